@@ -1,17 +1,29 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.runtime import SMALL_ROWS_SETTING
 from tillmark.sources.schemas import INVOICE_LINE
+from tillmark.sources.stored_table import StoredTable
 from tillmark.sources.tables import literal_table
 
+LARGE_TABLE_SETTINGS = {
+    SMALL_ROWS_SETTING: "10",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -50,12 +62,14 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str, *, may_be_empty: bool = False) -> None:
     """The frame has the column names, types and rows that the SQL gives on the folder's tables."""
     result = open_tables(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in result.types]
     assert frame.dtypes == list(zip(result.columns, types, strict=True))
-    assert_same_rows(rows_of(frame), result.fetchall())
+    expected = result.fetchall()
+    assert expected or may_be_empty, "an empty result proves nothing"
+    assert_same_rows(rows_of(frame), expected)
 
 
 def read_csv_folder(folder: str | Path) -> pd.DataFrame:
@@ -64,6 +78,25 @@ def read_csv_folder(folder: str | Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts], ignore_index=True)
 
 
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_after_write(number: int) -> Iterator[None]:
+    """Raise ``Stop`` as soon as this many new versions have been written to stored tables."""
+    write, written = StoredTable._write, itertools.count(1)
+
+    def write_then_stop(table, rows, version, kind):
+        is_new = not table.has(version)
+        write(table, rows, version, kind)
+        if is_new and next(written) >= number:
+            raise Stop
+
+    with patch.object(StoredTable, "_write", write_then_stop):
+        yield
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple((value is not None, value) if not isinstance(value, float) else (True, 0) for value in row)
     return exact, tuple(math.inf if math.isnan(value) else value for value in row if isinstance(value, float))

@@ -38,7 +38,7 @@ def as_whole_number(value: Column) -> Column:
 
 def comparable_money(amount: Column | str) -> Column:
     """An amount at four decimals, so that the order in which it was summed cannot break a tie."""
-    return F.round(amount, 4)
+    return F.rint(as_number(amount) * 10_000) / 10_000
 
 
 def constant(value: Any, data_type: str) -> Column:

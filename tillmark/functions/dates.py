@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
 
+# More days than lie between any two dates.
+_CALENDAR_DAYS = 4_000_000
+
 # yyyy-MM-dd with an optional HH:mm:ss. There is no year zero.
 _DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
@@ -17,7 +20,7 @@ def moment(value: datetime | None) -> Column:
 
 
 def plus_days(time: Column, days: int) -> Column:
-    """The same time of day, ``days`` later."""
+    """A timestamp or an interval, plus ``days`` times 24 hours."""
     return time + F.expr(f"INTERVAL '{days:d}' DAY")
 
 
@@ -26,9 +29,8 @@ def elapsed_days(start: Column, end: Column) -> Column:
 
     This is not ``datediff``, which counts midnights: 23:00 to 01:00 the next day is 0 days here.
     """
-    span = end - start
-    days = F.date_part(F.lit("DAY"), span)
-    return days.cast("bigint") - (span < F.make_dt_interval(days)).cast("bigint")
+    # Taking the days of an interval cuts towards zero, so the interval is made positive first.
+    return F.date_part(F.lit("DAY"), plus_days(end - start, _CALENDAR_DAYS)).cast("bigint") - _CALENDAR_DAYS
 
 
 def elapsed_weeks(start: Column, end: Column) -> Column:

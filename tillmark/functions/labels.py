@@ -50,7 +50,7 @@ def segment_label(code: Column, rules: Rules = SEGMENT_RULES, digits: int = 2) -
         possible: next((label for pattern, label in rules if re.search(pattern, possible)), possible)
         for possible in all_codes(digits)
     }
-    return F.coalesce(F.try_element_at(constant(labels, "map<string,string>"), code), code)
+    return F.try_element_at(constant(labels, "map<string,string>"), code)
 
 
 def tier_label(bin_no: Column, tiers: Sequence[str] = TIERS) -> Column:

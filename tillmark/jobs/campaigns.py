@@ -80,13 +80,13 @@ def audience_changes(
     new = channel.merge_updates(old, updates)
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     states = checkpoint(both.select("is_new", *needed)).frame
-    segments = rfm.score_customers(rfm.metrics_from_export(states, by=["is_new"], tie_break="master_id"))
+    segments = rfm.segment_table(rfm.metrics_from_export(states, by=["is_new"], tie_break="master_id"))
     members = audiences.select_audiences(states.select("is_new", "master_id", CATEGORIES), segments, wanted, ["is_new"])
     return audiences.membership_changes(members, "is_new")
 
 
 def _segments(customers: DataFrame, *, tie_break: str = "row_id", strict: bool = False) -> DataFrame:
-    return rfm.score_customers(rfm.metrics_from_export(customers, tie_break=tie_break), strict=strict)
+    return rfm.segment_table(rfm.metrics_from_export(customers, tie_break=tie_break), strict=strict)
 
 
 def _write_audience(members: DataFrame, name: str, output: str) -> None:

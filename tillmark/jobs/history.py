@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.snapshots import history_changes, monthly_snapshots, running_totals, segment_runs
+from tillmark.operators.snapshots import (
+    history_before,
+    history_changes,
+    monthly_snapshots,
+    running_totals,
+    segment_runs,
+)
 from tillmark.sources.folders import exists
 from tillmark.sources.sinks import replace_partitions, write_table
 from tillmark.sources.stored_table import StoredTable
@@ -30,13 +36,15 @@ class SnapshotTable:
         """Write, and return, the months that are not finished yet. Run it again to resume after a stop.
 
         A month is logged only after it is written, and writing it replaces what a stopped run left of it.
+        The newest month may still gain lines, so it stays unfinished until there is a later one.
         """
         totals = running_totals(clean_transactions(lines))
         finished = self.finished_months()
         missing = [month for month in totals.months if month not in finished]
         for months in batched(missing, months_per_write):
             replace_partitions(monthly_snapshots(totals, months), self.path, ["snapshot_month"])
-            self.log.append(literal_table(self.spark, [(months,)], self.log.schema), self.log.next_version())
+            over = [month for month in months if month < totals.months[-1]]
+            self.log.append(literal_table(self.spark, [(over,)], self.log.schema), self.log.next_version())
         return missing
 
     def rerun(self, lines: DataFrame, month: date) -> None:
@@ -59,7 +67,7 @@ class SnapshotTable:
 
 
 class SegmentHistory:
-    """Which segment each customer was in, from when to when. The table's version is its newest month."""
+    """Which segment each customer was in, from when to when."""
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         schema = f"customer_id {id_type}, valid_from date, valid_to date, segment string, snapshot_count bigint"
@@ -68,27 +76,39 @@ class SegmentHistory:
     def update(self, lines: DataFrame) -> None:
         """Bring the history up to the newest month in the lines.
 
-        A new table gets all earlier months in one pass; after that, each month is merged in on its own.
+        A new table gets all earlier months in one pass. After that each month is merged in on its own,
+        starting with the table's newest one, which may have gained lines since.
         """
         totals = running_totals(clean_transactions(lines))
-        newest = self.table.latest_version()
-        months = [month for month in totals.months if newest is None or _version(month) > newest]
+        stored = self.table.latest_version()
+        months = [month for month in totals.months if stored is None or stored < _versions(month).stop]
         snapshots, month_of = monthly_snapshots(totals, months), F.col("snapshot_month")
-        if newest is None and len(months) > 1:
+        if stored is None and len(months) > 1:
             earlier, months = months[:-1], months[-1:]
             runs = segment_runs(snapshots.where(month_of <= earlier[-1]), earlier)
-            self.table.replace(runs, _version(earlier[-1]))
+            self.table.replace(runs, _versions(earlier[-1]).start)
         for month in months:
             self.merge(snapshots.where(month_of == month), month)
 
     def merge(self, snapshot: DataFrame, month: date) -> None:
-        """Extend, close or open rows by the next month's segments. Merging a month again changes nothing."""
-        self.table.upsert(history_changes(self.table.read(), snapshot, month), _version(month))
+        """Extend, close or open rows by the next month's segments.
+
+        Merging the newest month again takes the place of its last merge, so the same snapshot changes nothing.
+        """
+        stored = self.table.latest_version()
+        if stored is not None and stored in _versions(month):
+            before = history_before(self.table.read(), month)
+            closed = before.where("valid_to IS NOT NULL")
+            self.table.replace(closed.unionByName(history_changes(before, snapshot, month)), stored + 1)
+        else:
+            self.table.upsert(history_changes(self.table.read(), snapshot, month), _versions(month).start)
 
     def read(self) -> DataFrame:
         """The whole history."""
         return self.table.read()
 
 
-def _version(month: date) -> int:
-    return month.year * 100 + month.month
+def _versions(month: date) -> range:
+    """The versions of a history whose newest month this is: yyyyMM, followed by six digits that count merges."""
+    first = (month.year * 100 + month.month) * 10**6
+    return range(first, first + 10**6)

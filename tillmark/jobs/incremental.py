@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import moment
@@ -37,10 +37,12 @@ class CustomerTotals:
     def merge(self, purchases: DataFrame, load: int) -> None:
         """Add cleaned lines as the load with this rising number. A load that is already in is skipped.
 
-        Both writes start from the tables as they stood before the load, so a stop between them does no harm.
+        Both writes start from the tables as they stood before the load, so a stopped load can be repeated.
         """
         if self.totals.has(load):
             return
+        if (started := self.invoices.latest_version()) not in (load, self.totals.latest_version()):
+            raise ValueError(f"load {started} was stopped halfway and must be repeated before load {load}")
         key, time = ["customer_id", "invoice"], F.col("invoice_date").cast("timestamp_ntz")
         saved = checkpoint(
             purchases.groupBy(key).agg(
@@ -54,7 +56,8 @@ class CustomerTotals:
         counted = self.invoices.read(before=load, only=broadcast_if_small(arrived.select(key), saved.rows))
         self.invoices.append(arrived.join(counted, key, "left_anti"), load)
 
-        known = self.totals.read(before=load, only=broadcast_if_small(arrived.select("customer_id"), saved.rows))
+        buyers = broadcast_if_small(arrived.select("customer_id").distinct(), saved.rows)
+        known = self.totals.read(before=load, only=buyers)
         new_invoices = self.invoices.written_as(load).selectExpr("customer_id", "1L AS total_transaction")
         added = arrived.unionByName(new_invoices, allowMissingColumns=True)
         customers = known.unionByName(added.drop("invoice")).groupBy("customer_id")
@@ -68,21 +71,27 @@ class CustomerTotals:
     def catch_up(self, lines: DataFrame, cuts: Iterable[datetime]) -> None:
         """Merge a raw ledger as one load per cut: the lines whose ``loaded_at`` is after the last load, up to the cut.
 
-        A load's number is its cut, so a later run resumes after the last complete load, whatever its own cuts.
+        A load's number is its cut. So a later run, whatever its own cuts, first finishes a load that was
+        stopped and then goes on from there.
         """
-        for cut in sorted(cuts):
-            last, load = self.totals.latest_version(), (cut - datetime.min) // _MICROSECOND
-            if last is None or load > last:
-                arrived = lines.where(F.col("loaded_at") <= moment(cut))
-                if last is not None:
-                    arrived = arrived.where(F.col("loaded_at") > moment(datetime.min + last * _MICROSECOND))
-                self.merge(clean_transactions(arrived), load)
+        loads = {(cut - datetime.min) // _MICROSECOND for cut in cuts}
+        if (started := self.invoices.latest_version()) is not None:
+            loads = {max(load, started) for load in loads | {started}}
+        for load in sorted(loads):
+            arrived = lines.where(_loaded_by(load))
+            if (last := self.totals.latest_version()) is not None:
+                arrived = arrived.where(~_loaded_by(last))
+            self.merge(clean_transactions(arrived), load)
 
     def read(self) -> DataFrame:
         """One row per customer."""
         return self.totals.read()
 
 
+def _loaded_by(load: int) -> Column:
+    return F.col("loaded_at") <= moment(datetime.min + load * _MICROSECOND)
+
+
 def even_cuts(lines: DataFrame, loads: int) -> list[datetime]:
     """Cuts that divide the time over which a ledger was loaded into equal parts; none for an empty ledger."""
     first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
@@ -117,7 +126,7 @@ class CurrentCustomers:
             raise RuntimeError("store the starting table before merging updates")
         saved = checkpoint(updates.select(self.table.schema.names))
         arrived = saved.frame
-        known = self.table.read(only=broadcast_if_small(arrived.select("master_id"), saved.rows))
+        known = self.table.read(only=broadcast_if_small(arrived.select("master_id").distinct(), saved.rows))
         winners = merge_updates(known.withColumn("stored", F.lit(True)), arrived.withColumn("stored", F.lit(False)))
         without_id = arrived.where("master_id IS NULL").distinct()
         in_parallel(

@@ -7,8 +7,11 @@ import numpy as np
 # Steps are in log-parameters. Convergence is quadratic, so a last step of 2e-3 leaves an error near 1e-5.
 _LAST_STEP = 2e-3
 _LONGEST_STEP = 2.0
-_FARTHEST = 60.0
+# Near a minimum the steps shrink. Steps that stay long while they gain nothing lead towards zero or infinity.
+_DRIFTING_STEP = 0.1
 _FLAT = 1e-10
+# An objective that still falls this far from the start has no lower bound.
+_FARTHEST = 60.0
 _NOISE = 1e-13
 
 
@@ -56,10 +59,11 @@ class NewtonSearch:
         curvatures, axes = np.linalg.eigh(hessian * np.outer(scale, scale))
         self._step = -scale * (axes @ (axes.T @ (gradient * scale) / np.maximum(np.abs(curvatures), 1e-12)))
         gain = -gradient @ self._step / 2
-        if np.abs(self._step).max() < _LAST_STEP and curvatures.min() > 0:
+        length, convex = np.abs(self._step).max(), curvatures.min() > 0
+        if length < _LAST_STEP and convex:
             self.best, self.objective = self.best * np.exp(self._step), self.objective - gain
             self.outcome = Outcome.MINIMUM
-        elif gain < _FLAT:
+        elif gain < _FLAT and (length > _DRIFTING_STEP or not convex):
             self.outcome = Outcome.LIMIT
         elif np.abs(np.log(self.best / self.start)).max() > _FARTHEST:
             self.outcome = Outcome.FAILED

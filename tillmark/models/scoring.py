@@ -1,7 +1,7 @@
 """The two models as sets of parameters whose predictions are Spark columns.
 
 The expressions read the ``frequency``, ``recency``, ``tenure`` and ``monetary`` columns of a lifetime
-summary. They run in the JVM and need no shuffle.
+summary, row by row, so scoring needs no shuffle.
 """
 
 import math
@@ -9,18 +9,17 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tillmark.functions.columns import constant, quoted
+from tillmark.functions.columns import quoted
+from tillmark.models.series import purchases_if_active
 
 # A number, or the name of a column where every row has its own model.
 Parameter = float | str
 
-# The length of a month in each unit that recency and tenure can be measured in.
-MONTH_LENGTHS = {"hour": 720.0, "day": 30.0, "week": 4.345, "month": 1.0}
-MONTHLY_DISCOUNT = 0.01
-
 
 @dataclass(frozen=True)
 class Model:
@@ -60,33 +59,29 @@ class PurchaseModel(Model):
 
     def probability_alive(self) -> Column:
         """The chance that the customer has not left."""
-        return F.expr(self._alive())
+        r, alpha, a, b = self._as_sql()
+        silence = f"({r} + frequency) * log1p((tenure - recency) / ({alpha} + recency))"
+        return F.expr(f"if(frequency = 0, 1D, 1 / (1 + exp(ln({a} / ({b} + (frequency - 1))) + {silence})))")
 
     def expected_purchases(self, horizon: float) -> Column:
         """The purchases expected within ``horizon``, given in the unit of recency and tenure."""
         return self.forecasts([horizon])[0]
 
-    def forecasts(self, horizons: Sequence[float]) -> Column:
-        """An array with ``expected_purchases`` for each horizon.
+    def forecasts(self, horizons: Sequence[float], discount_rate: float = 0.0) -> list[Column]:
+        """``expected_purchases`` for each horizon. Selected together, the columns are worked out together.
 
-        With c = a + b + x - 1 and z = h / (alpha + tenure + h), an active customer is expected to buy
-        ``c / (a - 1) * (1 - (1 - z) ** (a - 1) * 2F1(a + b - 1 - r, a - 1; c; z))`` times. In this form of
-        the series x stands only in denominators, so heavy buyers cannot overflow it. The division by a - 1
-        is carried out term by term, which keeps it accurate at and around a = 1, where fits often land.
+        With a ``discount_rate``, the horizons are the ends of successive periods, and the purchases of the
+        n-th period are discounted n times.
         """
-        if not all(horizon >= 0 for horizon in horizons):
-            raise ValueError("a forecast horizon cannot be negative")
-        r, alpha, a, b = self._as_sql()
-        top, bend, c = f"({a} + {b} - 1 - {r})", f"({a} - 1)", f"(({a} + {b} - 1) + frequency)"
-        # Terms shrink by about z each, after a start that is the longer the larger a and r are.
-        length = f"int((30 + 3 * greatest({a} - 2, 0)) / -ln(z) + greatest(-{top}, 0)) + 1"
-        series = f"""aggregate(
-            sequence({length}, 1, -1), 1D,
-            (rest, j) -> 1 + rest * z * ({top} + j) * ({bend} + j) / (({c} + j) * (j + 1)))"""
-        leading = f"coalesce(try_divide(-expm1({bend} * log1p(-z)), {bend}), -log1p(-z))"
-        if_active = f"{c} * {leading} - exp({bend} * log1p(-z)) * {top} * z * {series}"
-        shares = ", ".join(f"{_sql(h)} / (({alpha} + {_sql(h)}) + tenure)" for h in horizons)
-        return F.expr(f"transform(array({shares}), z -> if(z = 0, 0D, ({if_active}) * {self._alive()}))")
+        if not all(0 <= horizon < math.inf for horizon in horizons):
+            raise ValueError("a forecast horizon must be finite and not negative")
+
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def if_active(*columns: pa.Array) -> pa.Array:
+            return purchases_if_active(horizons, discount_rate, *columns)
+
+        active, alive = if_active("frequency", "tenure", *map(F.expr, self._as_sql())), self.probability_alive()
+        return [active[index] * alive for index in range(len(horizons))]
 
     def count_probability(self, purchases: int) -> Column:
         """The chance that a new customer makes exactly this many purchases within the row's tenure."""
@@ -106,11 +101,6 @@ class PurchaseModel(Model):
             chance += f" + ({leaving}) * (1 - {' - '.join(map(never_leaving, range(purchases)))})"
         return F.expr(chance)
 
-    def _alive(self) -> str:
-        r, alpha, a, b = self._as_sql()
-        silence = f"({r} + frequency) * log1p((tenure - recency) / ({alpha} + recency))"
-        return f"if(frequency = 0, 1D, 1 / (1 + exp(ln({a} / ({b} + (frequency - 1))) + {silence})))"
-
 
 @dataclass(frozen=True)
 class SpendModel(Model):
@@ -127,24 +117,5 @@ class SpendModel(Model):
         return F.expr(f"if({weight} > 0, {p} * ({v} + frequency * monetary) / {weight}, NULL)")
 
 
-def month_ends(months: int, unit: str = "week") -> list[float]:
-    """The horizons at which each of the next months ends."""
-    if months < 1:
-        raise ValueError("the horizon must be at least one month")
-    return [MONTH_LENGTHS[unit] * month for month in range(1, months + 1)]
-
-
-def discounted_purchases(forecasts: Column, months: int, discount_rate: float = MONTHLY_DISCOUNT) -> Column:
-    """The purchases of the first ``months``, each month's discounted to today.
-
-    ``forecasts`` is cumulative, at ``month_ends``. Summing by parts gives each entry a fixed weight,
-    so the costly array is read once.
-    """
-    factors = [(1 + discount_rate) ** -month for month in range(1, months + 1)]
-    weights = [factor - following for factor, following in zip(factors, [*factors[1:], 0.0], strict=True)]
-    weighted = F.zip_with(F.slice(forecasts, 1, months), constant(weights, "array<double>"), lambda e, w: e * w)
-    return F.aggregate(weighted, F.lit(0.0), lambda total, part: total + part)
-
-
 def _sql(value: Parameter) -> str:
     return quoted(value) if isinstance(value, str) else f"{float(value)!r}D"

@@ -23,7 +23,7 @@ def save_fit(spark: SparkSession, kind: type[Model], fit: Fit | None, path: str)
 def load_model[M: Model](spark: SparkSession, kind: type[M], path: str) -> M:
     """The model that ``save_fit`` stored."""
     row = spark.read.schema(kind.schema()).parquet(path).first()
-    if row is None or None in row:
+    if row is None or None in tuple(row):
         raise LookupError(f"{path} holds no fitted {kind.__name__}")
     return kind(*row)
 

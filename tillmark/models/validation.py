@@ -1,4 +1,4 @@
-"""How well the purchase model describes the past and foretells held-out weeks."""
+"""How well the models describe the past, and how well purchases are foretold for held-out weeks."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -12,6 +12,7 @@ from tillmark.functions.dates import elapsed_weeks, moment
 from tillmark.models.fitting import PURCHASE_PENALTY, PURCHASES, count_cells, fit_models, fit_purchase_model
 from tillmark.models.scoring import PurchaseModel
 from tillmark.operators.cleaning import clean_transactions, dated_before
+from tillmark.operators.lifetime import HISTORY, Frequency, with_history
 from tillmark.runtime import checkpoint
 from tillmark.sources.tables import literal_table
 
@@ -36,35 +37,58 @@ def frequency_calibration(summary: DataFrame, model: PurchaseModel, up_to: int =
     return tenures.agg(F.array(*entries).alias("entries")).select(F.inline("entries")).na.fill(0)
 
 
-def holdout_summary(lines: DataFrame, split: datetime, weeks: int) -> DataFrame:
-    """Repeat customers as they stood at ``split``, with ``actual_count``, their invoices in the weeks after."""
+def spend_independence(summary: DataFrame) -> DataFrame:
+    """One row: the correlation of frequency with spend per purchase, and that of their logarithms.
+
+    The spend model assumes that the two are independent, and misjudges frequent buyers where they are not.
+    """
+
+    def correlation(x: str, y: str) -> str:
+        return f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+
+    return summary.selectExpr(
+        "count(1) AS customer_count",
+        f"{correlation('frequency', 'monetary')} AS correlation",
+        f"{correlation('ln(frequency)', 'ln(monetary)')} AS log_correlation",
+    )
+
+
+def holdout_summary(lines: DataFrame, split: datetime, weeks: int, frequency: Frequency = "invoices") -> DataFrame:
+    """The customers' history as it stood at ``split``, with ``actual_count``, their invoices in the weeks after."""
     purchases = dated_before(clean_transactions(lines, positive_price=True), split + timedelta(weeks=weeks))
     time = F.col("invoice_date").cast("timestamp_ntz")
     past = F.when(time < moment(split), time)
     invoices = purchases.groupBy("customer_id", "invoice").agg(
         F.min(past).alias("first"), F.max(past).alias("last"), F.bool_or(past.isNull()).alias("held_out")
     )
-    customers = invoices.groupBy("customer_id").agg(
-        F.count("first").alias("frequency"),
-        elapsed_weeks(F.min("first"), F.max("last")).alias("recency"),
-        elapsed_weeks(F.min("first"), moment(split)).alias("tenure"),
+    totals = invoices.groupBy("customer_id").agg(
+        F.min("first").alias("first_purchase"),
+        F.max("last").alias("last_purchase"),
+        F.count("first").alias("total_transaction"),
         F.count_if("held_out").alias("actual_count"),
     )
-    return customers.where("frequency > 1")
+    return with_history(totals, split, frequency).select("customer_id", *HISTORY, "actual_count")
 
 
-def backtest(lines: DataFrame, split: datetime, weeks: int = 12, penalty: float = PURCHASE_PENALTY) -> DataFrame:
+def backtest(
+    lines: DataFrame,
+    split: datetime,
+    weeks: int = 12,
+    penalty: float = PURCHASE_PENALTY,
+    frequency: Frequency = "invoices",
+) -> DataFrame:
     """Fit on the lines before ``split``; per customer, ``predicted_count`` beside ``actual_count`` after it."""
-    summary = checkpoint(holdout_summary(lines, split, weeks)).frame
+    summary = checkpoint(holdout_summary(lines, split, weeks, frequency)).frame
     fit = fit_purchase_model(summary, penalty)
     predicted = fit.model.expected_purchases(weeks) if fit else F.lit(None).cast("double")
     return summary.select("customer_id", "frequency", predicted.alias("predicted_count"), "actual_count")
 
 
 def forecast_errors(backtested: DataFrame, by: str) -> DataFrame:
-    """Per value of ``by`` in a ``backtest``: the predicted and actual totals, ``rmse`` and ``mae``."""
+    """Per value of ``by`` in a ``backtest``: customers, predicted and actual totals, ``rmse`` and ``mae``."""
     error = F.col("predicted_count") - F.col("actual_count")
     return backtested.groupBy(by).agg(
+        F.count("*").alias("customer_count"),
         F.sum("predicted_count").alias("predicted_total"),
         F.sum("actual_count").alias("actual_total"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
@@ -75,7 +99,7 @@ def forecast_errors(backtested: DataFrame, by: str) -> DataFrame:
 def penalty_search(lines: DataFrame, split: datetime, penalties: Sequence[float], weeks: int = 12) -> DataFrame:
     """The ``forecast_errors`` of a ``backtest`` under each penalty; ``is_best`` marks the lowest ``rmse``.
 
-    All penalties are fitted in the same passes and judged in one more.
+    All penalties are fitted in the same passes and compared in one more.
     """
     summary = checkpoint(holdout_summary(lines, split, weeks)).frame
     cells = count_cells(PURCHASES, summary)
@@ -86,7 +110,8 @@ def penalty_search(lines: DataFrame, split: datetime, penalties: Sequence[float]
     models = [{"penalty": tried[key], **asdict(fit.checked().model)} for key, fit in fits.items()]
     each_model = F.inline(constant(models, f"array<struct<penalty double, {PurchaseModel.schema()}>>"))
     predicted = PurchaseModel.from_columns().expected_purchases(weeks)
-    errors = forecast_errors(summary.select("*", each_model).withColumn("predicted_count", predicted), "penalty")
+    backtested = summary.select("*", each_model).withColumn("predicted_count", predicted)
+    errors = forecast_errors(backtested, "penalty").drop("customer_count")
     ranked = sorted(errors.collect(), key=lambda row: (row.rmse, row.penalty))
     rows = [(*row, place == 0) for place, row in enumerate(ranked)]
     return literal_table(lines.sparkSession, sorted(rows), f"{errors.schema.toDDL()}, is_best boolean")

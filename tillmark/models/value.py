@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.models.scoring import MONTHLY_DISCOUNT, PurchaseModel, SpendModel, discounted_purchases, month_ends
+from tillmark.models.scoring import PurchaseModel, SpendModel
 
 DEFAULT_MONTHS = 3
+MONTHLY_DISCOUNT = 0.01
+
+# The length of a month in each unit that recency and tenure can be measured in.
+MONTH_LENGTHS = {"hour": 720.0, "day": 30.0, "week": 4.345, "month": 1.0}
 
 # The standard forecast columns and their horizons in weeks. Here a month is taken as four weeks.
 FORECAST_WEEKS = {"expected_purc_1_week": 1, "expected_purc_1_month": 4, "expected_purc_3_month": 12}
@@ -17,7 +21,7 @@ def with_forecasts(
     summary: DataFrame, model: PurchaseModel, horizons: Mapping[str, float] = FORECAST_WEEKS
 ) -> DataFrame:
     """Add a column of expected purchases for each named horizon."""
-    return summary.withColumns({name: model.expected_purchases(weeks) for name, weeks in horizons.items()})
+    return summary.withColumns(dict(zip(horizons, model.forecasts(list(horizons.values())), strict=True)))
 
 
 def with_expected_spend(summary: DataFrame, model: SpendModel) -> DataFrame:
@@ -34,8 +38,7 @@ def lifetime_value(
     unit: str = "week",
 ) -> Column:
     """The value expected over the next ``months``, discounted monthly. ``unit`` is that of the tenure."""
-    forecasts = purchases.forecasts(month_ends(months, unit))
-    return spend.expected_spend() * discounted_purchases(forecasts, months, discount_rate)
+    return spend.expected_spend() * _discounted_purchases(purchases, months, discount_rate, unit)[-1]
 
 
 def with_predictions(
@@ -49,23 +52,24 @@ def with_predictions(
 def value_by_horizon(
     summary: DataFrame, purchases: PurchaseModel, spend: SpendModel, horizons: Sequence[int]
 ) -> DataFrame:
-    """``clv`` per customer and ``horizon_months``. All horizons share one array of monthly forecasts."""
-    monthly = summary.select(
-        "customer_id",
-        spend.expected_spend().alias("spend"),
-        purchases.forecasts(month_ends(max(horizons))).alias("forecasts"),
-    )
+    """``clv`` per customer and ``horizon_months``. All horizons share one set of monthly forecasts."""
+    discounted, per_purchase = _discounted_purchases(purchases, max(horizons)), spend.expected_spend()
     values = [
-        F.struct(
-            F.lit(months).alias("horizon_months"),
-            (F.col("spend") * discounted_purchases(F.col("forecasts"), months)).alias("clv"),
-        )
+        F.struct(F.lit(months).alias("horizon_months"), (per_purchase * discounted[months - 1]).alias("clv"))
         for months in horizons
     ]
-    return monthly.select("customer_id", F.inline(F.array(*values)))
+    return summary.select("customer_id", F.inline(F.array(*values)))
 
 
 def forecast_total(summary: DataFrame, model: PurchaseModel, weeks: float) -> DataFrame:
     """One row: ``customer_count``, and ``expected_total``, the purchases of them all within ``weeks``."""
     total = F.coalesce(F.sum(model.expected_purchases(weeks)), F.lit(0.0))
     return summary.agg(F.count("*").alias("customer_count"), total.alias("expected_total"))
+
+
+def _discounted_purchases(
+    model: PurchaseModel, months: int, discount_rate: float = MONTHLY_DISCOUNT, unit: str = "week"
+) -> list[Column]:
+    if months < 1:
+        raise ValueError("the horizon must be at least one month")
+    return model.forecasts([MONTH_LENGTHS[unit] * month for month in range(1, months + 1)], discount_rate)

@@ -13,14 +13,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.columns import as_number, constant
+from tillmark.functions.columns import as_number, constant, quoted
 from tillmark.functions.labels import TIERS, tier_label
 from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import largest_group, values_at
+from tillmark.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from tillmark.quality import report
 from tillmark.runtime import checkpoint, is_small
 
-_SKETCH_ACCURACY = 10_000
 _SKETCH_STEPS = 1_000
 
 
@@ -113,7 +113,7 @@ def sketch_edges(frame: DataFrame, measures: Measures, bins: int) -> Edges:
     sketches = [_sketch(as_number(m.value)).alias(name) for name, m in measures.items()]
     tie = _tie_break(measures)
     spans = [F.array(F.min(tie), F.max(tie)).alias("_ties")] if tie else []
-    found = frame.agg(*sketches, *spans).first()
+    found = for_sketching(frame).agg(*sketches, *spans).first()
     edges = {}
     for name, measure in measures.items():
         if size := found[name].size:
@@ -175,27 +175,26 @@ def _bin_groups(
     """The number of groups has no bound, so their edges stay in a table and are joined back."""
     group_rows = rows if is_small(frame.sparkSession, rows) else largest_group(frame, by)
     per_group = _edge_table(frame, measures, bins, by, group_rows).groupBy(*by)
-    saved = checkpoint(
-        per_group.agg(
-            F.expr("map_from_entries(collect_list(struct(measure, edges))) AS _edges"),
-            F.expr("any(repeated) AS _repeated"),
-        ),
-        repeated=F.count_if("_repeated"),
-    )
+    own_edges = [F.first(F.when(F.col("measure") == name, F.col("edges")), True).alias(name) for name in measures]
+    slots = {name: [Edge(f"_{name}_{j}", f"_{name}_{j}_tie") for j in range(bins - 1)] for name in measures}
+    columns = [
+        f"{quoted(name)}[{j}].{part} AS {quoted(column)}"
+        for name, own in slots.items()
+        for j, slot in enumerate(own)
+        for part, column in slot._asdict().items()
+    ]
+    table = per_group.agg(F.bool_or("repeated").alias("_repeated"), *own_edges)
+    saved = checkpoint(table.selectExpr(*map(quoted, by), "_repeated", *columns), repeated=F.count_if("_repeated"))
     if repeated := saved.stats["repeated"]:
         report(f"tied values give repeated bin edges in {repeated} groups of {', '.join(by)}", strict=strict)
-    joined = lookup(frame, saved.frame.drop("_repeated"), by, "left", rows=saved.rows)
-    stored = {name: F.col("_edges")[name] for name in measures}
-    edges = {
-        name: [Edge(found[j]["value"], found[j]["tie"]) for j in range(bins - 1)]
-        for name, found in stored.items()
-    }
-    return apply_edges(joined, measures, edges).drop("_edges")
+    joined = lookup(frame, saved.frame, by, "left", rows=saved.rows)
+    edges = {name: [Edge(*map(F.col, slot)) for slot in own] for name, own in slots.items()}
+    return apply_edges(joined, measures, edges).select(*map(quoted, dict.fromkeys([*frame.columns, *measures])))
 
 
 def _sketch(value: Column) -> Column:
     levels = constant([step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)], "array<double>")
-    grid = F.percentile_approx(value, levels, _SKETCH_ACCURACY)
+    grid = F.percentile_approx(value, levels, QUANTILE_ACCURACY)
     return F.struct(F.count(value).alias("size"), grid.alias("grid"))
 
 
@@ -211,9 +210,8 @@ def _split_ties(
     value = as_number(measure.value)
     # Sketches hold doubles, which tell large ids apart only as distances from the lowest one.
     distance = (F.col(measure.tie_break).cast("decimal(20,0)") - lowest).cast("double")
-    found = frame.agg(
-        *(F.struct(F.count_if(value < edge.value), _sketch(F.when(value == edge.value, distance))) for edge in edges)
-    ).first()
+    runs = [F.struct(F.count_if(value < edge.value), _sketch(F.when(value == edge.value, distance))) for edge in edges]
+    found = for_sketching(frame).agg(*runs).first()
     return [
         Edge(edge.value, min(highest, lowest + int(_read_sketch(tied, position - below))))
         for edge, position, (below, tied) in zip(edges, positions, found, strict=True)

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.columns import comparable_money
 from tillmark.functions.dates import month_start
+from tillmark.operators.binning import Measure, quantile_bins
 
 
 def customer_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,3 +43,30 @@ def cohort_repeat_rates(totals: DataFrame) -> DataFrame:
     """``repeat_rates`` per calendar month of the first purchase."""
     cohorts = totals.withColumn("cohort_month", month_start(F.col("first_purchase")))
     return repeat_rates(cohorts, ["cohort_month"])
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Per ``cohort_month`` and ``month_no`` since it: the customers who bought, their share of it, and revenue."""
+    months = purchases.groupBy("customer_id", month_start(F.col("invoice_date")).alias("month")).agg(
+        F.sum("total_price").alias("spend")
+    )
+    aged = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = aged.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_no")).agg(
+        F.count("*").alias("active_count"), F.sum("spend").alias("revenue")
+    )
+    # Everyone buys in their first month, so no later month has more customers than the cohort's size.
+    cohort_size = F.max("active_count").over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("retention_rate", F.col("active_count") / cohort_size)
+
+
+def revenue_concentration(totals: DataFrame) -> DataFrame:
+    """Per ``decile`` of spend, 10 being the highest: customers, revenue, and its share alone and with those above."""
+    spend = Measure(comparable_money("total_purchase"))
+    deciles = quantile_bins(totals.select("total_purchase"), {"decile": spend}, 10)
+    sums = deciles.groupBy("decile").agg(F.count("*").alias("customer_count"), F.sum("total_purchase").alias("revenue"))
+    listed = sums.agg(F.collect_list(F.struct("*")).alias("deciles")).selectExpr("deciles", "inline(deciles)")
+    whole = "aggregate(deciles, 0D, (total, d) -> total + d.revenue)"
+    from_here = "aggregate(deciles, 0D, (total, d) -> total + if(d.decile >= decile, d.revenue, 0))"
+    return listed.selectExpr(
+        *sums.columns, f"try_divide(revenue, {whole}) AS share", f"try_divide({from_here}, {whole}) AS top_share"
+    )

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.runtime import checkpoint, is_small
+from tillmark.operators.sketches import frequent_values
+from tillmark.runtime import Checkpoint, checkpoint, is_small
+
+# Keys on less than this share of the rows are never salted, which bounds the number of those that are.
+_HOT_SHARE = 0.001
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None) -> DataFrame:
@@ -18,10 +22,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``table``, which has few rows per key, onto ``frame``, where a key may have any number.
 
-    ``how`` is ``inner``, ``left`` or ``left_semi``. ``rows`` is an upper bound on the size of ``table``
+    ``how`` is ``inner`` or one of the left joins. ``rows`` is an upper bound on the size of ``table``
     if the caller has one; otherwise the table is saved and counted. A small table is broadcast. For a
-    large one, the rows of ``frame`` are salted by their content, and each row of ``table`` is copied
-    only to the salts that its key really has. A hot key so spreads over all tasks, at no cost to rare ones.
+    large one, the rows of each hot key are dealt out over salts, and only those keys' rows of ``table``
+    are copied to every salt.
     """
     spark, keys = frame.sparkSession, list(keys)
     if not is_small(spark, rows):
@@ -29,10 +33,7 @@ def lookup(
         table, rows = saved.frame, saved.rows
     if is_small(spark, rows):
         return frame.join(F.broadcast(table), keys, how)
-    salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = frame.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {salts})"))
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(checkpoint(frame), table, keys, how)
 
 
 def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,3 +44,16 @@ def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> D
 def attach(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:
     """Put per-customer ``scores`` beside ``customers``; those without a score keep nulls."""
     return customers.join(scores, key, "left")
+
+
+def _salted_join(saved: Checkpoint, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows are salted by position, which also parts identical ones; only a saved table keeps its positions."""
+    salts = 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing the keys as the types that they are joined under makes both sides agree on which are hot.
+    shared = saved.frame.select(keys).union(table.select(keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared))
+    frequent = frequent_values(saved.frame.select(key_hash.alias("key")), "key", _HOT_SHARE, _HOT_SHARE / 2)
+    hot = key_hash.isin([key for key, rows in frequent.collect() if rows * salts > saved.rows])
+    dealt = F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(0).cast("int")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return saved.frame.withColumn("_salt", dealt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -20,6 +20,8 @@ from tillmark.operators.rfm import LEDGER_OFFSET_DAYS, analysis_time
 Frequency = Literal["invoices", "repeat"]
 Monetary = Literal["average", "total"]
 
+HISTORY = ("recency", "tenure", "frequency")
+
 
 def lifetime_summary(
     lines: DataFrame,
@@ -38,9 +40,12 @@ def lifetime_summary(
             ``repeat`` leaves out the first invoice and keeps everyone, as the published models do.
         monetary: spend per invoice, or in total.
     """
+    if monetary not in ("average", "total"):
+        raise ValueError("monetary is 'average' or 'total'")
     as_of = as_of or _default_analysis_time(lines)
     totals = customer_totals(dated_before(capped_transactions(lines), as_of))
-    return summarize_totals(totals, as_of, frequency=frequency, monetary=monetary)
+    spend = "total_purchase / total_transaction" if monetary == "average" else "total_purchase"
+    return with_history(totals, as_of, frequency).selectExpr("customer_id", *HISTORY, f"{spend} AS monetary")
 
 
 def purchase_history(
@@ -49,29 +54,20 @@ def purchase_history(
     """``lifetime_summary`` without ``monetary``, per group of ``by``. It needs no caps, so one scan less."""
     as_of = as_of or _default_analysis_time(lines)
     totals = customer_totals(dated_before(clean_transactions(lines, positive_price=True), as_of), by)
-    return summarize_totals(totals, as_of, by=by, frequency=frequency).drop("monetary")
+    return with_history(totals, as_of, frequency).select(*by, "customer_id", *HISTORY)
 
 
-def summarize_totals(
-    totals: DataFrame,
-    as_of: datetime | None,
-    *,
-    by: Sequence[str] = (),
-    frequency: Frequency = "invoices",
-    monetary: Monetary = "average",
-) -> DataFrame:
-    """``lifetime_summary`` from a table of ``customer_totals``."""
-    if frequency not in ("invoices", "repeat") or monetary not in ("average", "total"):
-        raise ValueError("frequency is 'invoices' or 'repeat', and monetary is 'average' or 'total'")
-    first, invoices, spend = F.col("first_purchase"), F.col("total_transaction"), F.col("total_purchase")
-    customers = totals.where(invoices > 1) if frequency == "invoices" else totals
-    return customers.select(
-        *by,
-        "customer_id",
-        F.when(invoices > 1, elapsed_weeks(first, F.col("last_purchase"))).otherwise(0.0).alias("recency"),
-        elapsed_weeks(first, moment(as_of)).alias("tenure"),
-        (invoices if frequency == "invoices" else invoices - 1).alias("frequency"),
-        (spend / invoices if monetary == "average" else spend).alias("monetary"),
+def with_history(totals: DataFrame, as_of: datetime | None, frequency: Frequency = "invoices") -> DataFrame:
+    """The rows of ``customer_totals`` that the purchase model takes, with recency, tenure and frequency."""
+    if frequency not in ("invoices", "repeat"):
+        raise ValueError("frequency is 'invoices' or 'repeat'")
+    first, invoices = F.col("first_purchase"), F.col("total_transaction")
+    return totals.where(invoices > (1 if frequency == "invoices" else 0)).withColumns(
+        {
+            "recency": F.when(invoices > 1, elapsed_weeks(first, F.col("last_purchase"))).otherwise(0.0),
+            "tenure": elapsed_weeks(first, moment(as_of)),
+            "frequency": invoices if frequency == "invoices" else invoices - 1,
+        }
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import as_number
 from tillmark.operators.cleaning import clean_transactions, with_line_total
 from tillmark.operators.quantiles import column_quantiles
+from tillmark.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from tillmark.sources.tables import literal_table
 
 CAPPED_COLUMNS = ("quantity", "price")
@@ -16,8 +17,6 @@ CAPPED_COLUMNS = ("quantity", "price")
 _LEVELS = (0.01, 0.99)
 _REACH = 1.5
 
-_SKETCH_ACCURACY = 10_000
-
 
 def outlier_limits(
     frame: DataFrame, columns: Sequence[str] = CAPPED_COLUMNS, *, approximate: bool = False
@@ -76,8 +75,8 @@ def _sketched_quantiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(as_number(name)).alias("value_count"),
-            F.percentile_approx(as_number(name), _LEVELS, _SKETCH_ACCURACY).alias("quantiles"),
+            F.percentile_approx(as_number(name), _LEVELS, QUANTILE_ACCURACY).alias("quantiles"),
         )
         for name in columns
     ]
-    return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return for_sketching(frame).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

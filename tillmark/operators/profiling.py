@@ -10,11 +10,6 @@ from tillmark.functions.columns import all_present, as_number, constant, quoted
 from tillmark.operators.quantiles import column_quantiles
 
 
-def profile_shape(frame: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``column_count``."""
-    return frame.selectExpr("count(1) AS row_count", f"{len(frame.columns)} AS column_count")
-
-
 def profile_columns(frame: DataFrame) -> DataFrame:
     """One row per column, from one scan: position, type, the table's size, and missing and present values."""
     present = F.array(*(F.count_if(all_present(frame, [name])) for name in frame.columns))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import all_present, constant
+from tillmark.operators.joins import broadcast_if_small, lookup
 from tillmark.runtime import checkpoint, is_small
 
 # monotonically_increasing_id() holds the partition above this many bits of row position.
@@ -53,54 +54,64 @@ def top_k(frame: DataFrame, k: int, value: Column | str, tie_break: str, by: Seq
     return listed.select(F.posexplode("entries.row")).selectExpr("pos + 1 AS place", "col.*")
 
 
-def sorted_runs(
+def values_at(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
+    positions: Sequence[str],
     *,
     weight: str | None = None,
     rows: int | None = None,
-    positions: Sequence[str] = (),
 ) -> DataFrame:
-    """Lay out each group of ``by`` in ascending ``order``, as runs of equal values.
-
-    Beside ``by`` and ``order``, a run has its ``length``, its 0-based ``start`` in the group, the group's
-    ``total`` length, and ``previous``, the ``order`` columns of the run before it as a struct.
+    """Exact order statistics: per group, its ``total`` and the array ``picked``, one struct per position.
 
     Args:
+        positions: 0-based SQL expressions over ``total``, such as ``(total - 1) div 2``.
         weight: a column that says how many rows each row stands for.
-        rows: an upper bound on the rows of any one group. If it is small, every row is a run of its own.
-            Otherwise equal values are counted first, so a value that is repeated often costs one row.
-        positions: SQL expressions over ``total``. If given, runs that cover none of them may be left out.
+        rows: an upper bound on the rows of any one group, for tables of mostly distinct values.
+            Without it, equal values are counted first, which shrinks a ledger to its distinct values.
     """
-    spark, length = frame.sparkSession, F.col(weight) if weight else F.lit(1)
-    if is_small(spark, rows):
-        return _runs_by_group(frame.select(*by, *order, length.alias("length")), by, order)
-    runs = checkpoint(frame.groupBy(*by, *order).agg(F.sum(length).alias("length")))
-    if is_small(spark, runs.rows) or is_small(spark, largest_group(runs.frame, by)):
-        return _runs_by_group(runs.frame, by, order)
-    return _runs_by_block(runs.frame, by, order, positions)
+    wanted = f"posexplode(array({', '.join(positions)})) AS (slot, position)"
+    covers = "start <= position AND position < start + length"
+    if rows is None or weight:
+        hits = sorted_runs(frame, by, order, weight=weight, positions=positions).selectExpr("*", wanted).where(covers)
+    elif is_small(frame.sparkSession, rows):
+        hits = rows_as_runs(frame, by, order).selectExpr("*", wanted).where(covers)
+    else:
+        # Row ids end the order, to spread a much-repeated value over blocks. Saved, they survive a retry.
+        distinct = checkpoint(frame.select(*by, *order, F.monotonically_increasing_id().alias("_row"))).frame
+        numbered = number_rows(distinct, [*by, *order, "_row"], "_number", start=0)
+        groups = numbered.groupBy(*by).agg(F.min("_number").alias("start"), F.count("*").alias("total"))
+        numbers = groups.selectExpr("*", wanted).selectExpr("start + position AS _number", "slot", "total")
+        hits = lookup(numbered, numbers, ["_number"])
+    picks = F.sort_array(F.collect_list(F.struct("slot", F.struct(*order).alias("values"))))
+    return hits.groupBy(*by).agg(F.max("total").alias("total"), picks["values"].alias("picked"))
 
 
-def values_at(
+def sorted_runs(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    positions: Sequence[str],
     *,
     weight: str | None = None,
-    rows: int | None = None,
+    positions: Sequence[str] = (),
 ) -> DataFrame:
-    """Exact order statistics: per group, its ``total`` and the array ``picked``, one struct per position.
+    """Lay out each group of ``by``, however large, in ascending ``order`` as runs of equal values.
 
-    ``positions`` are 0-based SQL expressions over ``total``, such as ``(total - 1) div 2``.
+    Beside ``by`` and ``order``, a run has its ``length``, its 0-based ``start`` in the group, the group's
+    ``total`` length, and ``previous``, the ``order`` columns of the run before it as a struct. Given
+    ``positions``, as in ``values_at``, runs that cover none of them may be left out.
     """
-    runs = sorted_runs(frame, by, order, weight=weight, rows=rows, positions=positions)
-    hits = runs.selectExpr("*", f"posexplode(array({', '.join(positions)})) AS (slot, position)").where(
-        "start <= position AND position < start + length"
-    )
-    picks = F.sort_array(F.collect_list(F.struct("slot", F.struct(*order).alias("values"))))
-    return hits.groupBy(*by).agg(F.max("total").alias("total"), picks["values"].alias("picked"))
+    spark, length = frame.sparkSession, F.sum(weight) if weight else F.count("*")
+    runs = checkpoint(frame.groupBy(*by, *order).agg(length.alias("length")))
+    if is_small(spark, runs.rows) or is_small(spark, largest_group(runs.frame, by)):
+        return _runs_by_group(runs.frame, by, order)
+    return _runs_by_block(runs.frame, by, order, positions)
+
+
+def rows_as_runs(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``sorted_runs`` in one shuffle, for groups that are known to be small: every row is a run of its own."""
+    return _runs_by_group(frame.select(*by, *order, F.expr("1L AS length")), by, order)
 
 
 def largest_group(frame: DataFrame, by: Sequence[str]) -> int:
@@ -122,23 +133,19 @@ def _runs_by_group(runs: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def _runs_by_block(
-    runs: DataFrame, by: Sequence[str], order: Sequence[str], positions: Sequence[str]
-) -> DataFrame:
+def _runs_by_block(runs: DataFrame, by: Sequence[str], order: Sequence[str], positions: Sequence[str]) -> DataFrame:
     # A range shuffle samples its bounds, so the blocks are saved before anything is counted on them.
-    ranged = runs.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
-    blocked = checkpoint(ranged).frame
-    sizes = blocked.groupBy(*by, "_block").agg(
-        F.sum("length").alias("length"), F.max(F.struct(*order)).alias("last")
-    )
-    blocks = _runs_by_group(sizes, by, ["_block", "last"])
+    blocked = checkpoint(runs.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())).frame
+    sizes = blocked.groupBy(*by, "_block").agg(F.sum("length").alias("length"), F.max(F.struct(*order)).alias("last"))
+    last_before = F.lag("last").over(Window.partitionBy(*by).orderBy("_block"))
+    blocks = _runs_by_group(sizes, by, ["_block"]).withColumn("previous", last_before)
     if positions:
         blocks = blocks.where(f"exists(array({', '.join(positions)}), p -> start <= p AND p < start + length)")
-    # One struct as the key lets null groups join too, and lets the window reuse the join's shuffle.
+    # Joining on one struct keeps the groups whose key is null.
     cell = F.struct(*by, "_block").alias("_cell")
-    outer = blocks.select(cell, F.expr("struct(start, total, previous.last AS previous) AS _outer"))
-    inner = _runs_by_group(blocked.select("*", cell).join(outer, "_cell"), ["_cell"], order)
-    return inner.select(
+    outer = checkpoint(blocks.select(cell, F.struct("start", "total", "previous").alias("_outer")))
+    placed = blocked.select("*", cell).join(broadcast_if_small(outer.frame, outer.rows), "_cell")
+    return _runs_by_group(placed, [*by, "_block"], order).select(
         *by,
         *order,
         "length",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import all_present, quoted
 from tillmark.functions.dates import elapsed_days
-from tillmark.operators.ranking import largest_group, sorted_runs
+from tillmark.operators.joins import lookup
+from tillmark.operators.ranking import rows_as_runs, sorted_runs
+from tillmark.runtime import checkpoint, small_rows
 
 
 @dataclass(frozen=True)
@@ -89,29 +91,16 @@ def longest_gap_days(runs: Runs) -> Column:
 def reduce_groups(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]]) -> DataFrame:
     """One row per non-null ``key``. ``reducers`` maps each input column to its reducers, by result name.
 
-    All columns go through the same shuffle: each row is split into one row per column, and each
-    reducer sees the runs of the other columns as nulls.
+    Ordinary groups are sorted and reduced in one shuffle. The few that are too large for one task are
+    found first, and take the longer way of being sorted in blocks.
     """
-    keyed = frame.where(F.col(key).isNotNull())
-    slots = [f"value_{number}" for number in range(len(reducers))]
-    values = [
-        F.when((F.col("column_no") == number) & all_present(frame, [name]), F.col(quoted(name))).alias(slots[number])
-        for number, name in enumerate(reducers)
-    ]
-    stacked = keyed.withColumn("column_no", F.expr(f"explode(sequence(0, {len(slots) - 1}))"))
-    # Missing values go to a group of their own, which keeps their key in the result but is never reduced.
-    present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
-    grouped = stacked.select(key, "column_no", *values).withColumn(
-        "column_no", F.expr(f"if({present}, column_no, -1 - column_no)")
-    )
-    runs = sorted_runs(grouped, [key, "column_no"], slots, rows=largest_group(keyed, [key]))
-
-    results = []
-    for number, own in enumerate(reducers.values()):
-        parts = (slots[number], "length", "start", "total", f"previous.{slots[number]}")
-        view = Runs(*(F.expr(f"if(column_no = {number}, {part}, NULL)") for part in parts))
-        results += [reducer(view).alias(name) for name, reducer in own.items()]
-    return runs.groupBy(key).agg(*results)
+    keyed = frame.where(F.col(key).isNotNull()).select(*map(quoted, dict.fromkeys([key, *reducers])))
+    sizes = keyed.groupBy(key).agg(F.count("*").alias("_size"))
+    large = checkpoint(sizes.where(F.col("_size") > small_rows(frame.sparkSession)).select(key))
+    if not large.rows:
+        return _reduce(keyed, key, reducers, rows_as_runs)
+    ordinary, hot = (lookup(keyed, large.frame, [key], how, rows=large.rows) for how in ("left_anti", "left_semi"))
+    return _reduce(ordinary, key, reducers, rows_as_runs).unionByName(_reduce(hot, key, reducers, sorted_runs))
 
 
 def reduce_groups_with_pandas(
@@ -128,6 +117,28 @@ def reduce_groups_with_pandas(
     )
 
 
+def _reduce(
+    frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]], lay_out: Callable[..., DataFrame]
+) -> DataFrame:
+    """Sort all columns at once: a row becomes one row per column, and a reducer sees other columns' runs as null."""
+    slots = [f"value_{number}" for number in range(len(reducers))]
+    values = [
+        F.when((F.col("column_no") == number) & all_present(frame, [name]), F.col(quoted(name))).alias(slots[number])
+        for number, name in enumerate(reducers)
+    ]
+    stacked = frame.withColumn("column_no", F.expr(f"explode(sequence(0, {len(slots) - 1}))"))
+    # Missing values go to a group of their own, which keeps their key in the result but is never reduced.
+    present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
+    grouped = stacked.select(key, "column_no", *values).withColumn("column_no", F.expr(f"if({present}, column_no, -1)"))
+
+    results = []
+    for number, own in enumerate(reducers.values()):
+        parts = (slots[number], "length", "start", "total", f"previous.{slots[number]}")
+        view = Runs(*(F.expr(f"if(column_no = {number}, {part}, NULL)") for part in parts))
+        results += [reducer(view).alias(name) for name, reducer in own.items()]
+    return lay_out(grouped, [key, "column_no"], slots).groupBy(key).agg(*results)
+
+
 def _aggregate(function: Callable[[pd.Series], Any], result_type: str) -> Callable[[str], Column]:
     def series_to_scalar(values: pd.Series) -> float:
         return function(values)

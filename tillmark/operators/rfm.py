@@ -114,23 +114,12 @@ def score_customers(
     The most recent customers score 5. Equal recencies share a score, as do equal spends. Frequencies
     are too heavily tied for that, so they are split by the tie-break column.
     """
-    binned = quantile_bins(
-        metrics.frame,
-        _measures(metrics, split_ties=True),
-        SCORE_LEVELS,
-        by=metrics.by,
-        rows=metrics.rows,
-        approximate=approximate,
-        strict=strict,
-    )
-    codes = {"rf_score": score_code(*SCORES[:2]), "rfm_score": score_code(*SCORES)}
-    coded = _recent_scores_high(binned).withColumns(codes)
-    return coded.withColumn("segment", segment_label(F.col("rf_score"), rules))
+    return _segmented(metrics, SCORES, rules, approximate, strict).withColumn("rfm_score", score_code(*SCORES))
 
 
 def segment_table(metrics: Metrics, *, rules: Rules = SEGMENT_RULES, strict: bool = False) -> DataFrame:
-    """The metrics with each customer's ``segment``."""
-    return score_customers(metrics, rules=rules, strict=strict).select(*metrics.frame.columns, "segment")
+    """The metrics with each customer's ``segment``. Spend plays no part in that, so it is not ranked."""
+    return _segmented(metrics, SCORES[:2], rules, False, strict).select(*metrics.frame.columns, "segment")
 
 
 def score_edges(metrics: Metrics) -> Edges:
@@ -177,6 +166,15 @@ def _with_recency(
     return frame.withColumn("recency", elapsed_days(F.col("last_purchase"), end)), saved.rows
 
 
+def _segmented(metrics: Metrics, scores: Sequence[str], rules: Rules, approximate: bool, strict: bool) -> DataFrame:
+    measures = {name: measure for name, measure in _measures(metrics, split_ties=True).items() if name in scores}
+    binned = quantile_bins(
+        metrics.frame, measures, SCORE_LEVELS, by=metrics.by, rows=metrics.rows, approximate=approximate, strict=strict
+    )
+    coded = _recent_scores_high(binned).withColumn("rf_score", score_code(*SCORES[:2]))
+    return coded.withColumn("segment", segment_label(F.col("rf_score"), rules))
+
+
 def _measures(metrics: Metrics, *, split_ties: bool) -> dict[str, Measure]:
     return {
         "recency_score": Measure("recency"),

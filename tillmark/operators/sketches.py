@@ -13,6 +13,14 @@ from tillmark.functions.dates import month_start
 _REGISTER_BITS = 14
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _FREQUENCY_ERROR = 3.5
+# A quantile sketch is off by at most one rank in this many.
+QUANTILE_ACCURACY = 10_000
+_MOST_SKETCHES = 10_000
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle: one task has to merge all their sketches."""
+    return frame.coalesce(_MOST_SKETCHES)
 
 
 def distinct_by_month(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -22,12 +30,12 @@ def distinct_by_month(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame
     """
     sketches = [_distinct_sketch(column).alias(name) for name, column in columns.items()]
     months = (
-        lines.where("invoice_date IS NOT NULL")
+        for_sketching(lines.where("invoice_date IS NOT NULL"))
         .groupBy(month_start(F.col("invoice_date")).alias("month"))
         .agg(F.count("*").alias("lines"), *sketches)
     )
     periods = months.withColumn("period_name", F.expr("explode(array(date_format(month, 'yyyy-MM'), 'all'))"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns]
+    estimates = [_distinct_estimate(F.hll_union_agg(name)).alias(name) for name in columns]
     return periods.groupBy("period_name").agg(F.sum("lines").alias("line_count"), *estimates)
 
 
@@ -38,8 +46,10 @@ def active_customers(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
     day's block plus the rest of the block before. Both are running unions, so a day's sketch is merged
     twice per span, however long the span is.
     """
-    days = purchases.groupBy(F.col("invoice_date").cast("date").alias("invoice_day")).agg(
-        F.count("*").alias("line_count"), _distinct_sketch("customer_id").alias("sketch")
+    days = (
+        for_sketching(purchases)
+        .groupBy(F.col("invoice_date").cast("date").alias("invoice_day"))
+        .agg(F.count("*").alias("line_count"), _distinct_sketch("customer_id").alias("sketch"))
     )
     placed = (
         days.withColumn("span", F.explode(constant(list(spans), "array<int>")))
@@ -57,8 +67,8 @@ def active_customers(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
             "reaches_back": F.bool_or("carried").over(backwards),
         }
     )
-    active = "hll_sketch_estimate(if(reaches_back, hll_union(this_block, block_before), this_block))"
-    estimates = unions.where("NOT carried").withColumn("active", F.expr(active))
+    whole_span = F.expr("if(reaches_back, hll_union(this_block, block_before), this_block)")
+    estimates = unions.where("NOT carried").withColumn("active", _distinct_estimate(whole_span))
     return estimates.groupBy("invoice_day", "line_count").agg(
         *(F.expr(f"max(if(span = {span}, active, NULL)) AS active_{span}") for span in spans)
     )
@@ -74,7 +84,7 @@ def frequent_values(frame: DataFrame, column: str, share: float, error: float) -
     most = math.ceil(1 / (share - error))
     counters = max(most, math.ceil(2 * _FREQUENCY_ERROR / error))
     name = quoted(column)
-    sketched = frame.where(f"{name} IS NOT NULL").selectExpr(
+    sketched = for_sketching(frame.where(f"{name} IS NOT NULL")).selectExpr(
         "count(1) AS total", f"approx_top_k({name}, {most}, {counters}) AS found"
     )
     frequent = sketched.selectExpr("total", "inline(found)").where(f"count >= total * {share - error / 2!r}D")
@@ -85,3 +95,8 @@ def _distinct_sketch(column: str) -> Column:
     # Hashing first admits any type, and makes empty text count, which the sketch would skip.
     name = quoted(column)
     return F.expr(f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_REGISTER_BITS})")
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which values came; a union forgets that order.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -89,3 +89,10 @@ def history_changes(history: DataFrame, snapshot: DataFrame, month: date) -> Dat
         'segment', nullif(latest, segment),
         'snapshot_count', 1L)"""
     return joined.selectExpr("customer_id", f"inline(array({old_row}, {new_row}))").where("segment IS NOT NULL")
+
+
+def history_before(history: DataFrame, month: date) -> DataFrame:
+    """The rows of ``segment_runs`` as they stood before ``month``, their newest snapshot, was merged in."""
+    extended = F.col("valid_to").isNull().cast("bigint")
+    undone = {"valid_to": F.nullif("valid_to", F.lit(month)), "snapshot_count": F.col("snapshot_count") - extended}
+    return history.where(F.col("valid_from") < month).withColumns(undone)

@@ -74,6 +74,16 @@ def holdout_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return validation.backtest(invoice_lines(spark, folder), HOLDOUT_START)
 
 
+def holdout_errors_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for which numbers of past purchases the held-out forecasts run too high or too low."""
+    return validation.forecast_errors(holdout_backtest(spark, folder), "frequency")
+
+
+def spend_independence(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the spend model's assumption that spend per purchase does not depend on how often people buy."""
+    return validation.spend_independence(_summary(spark, folder))
+
+
 def penalty_search(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the purchase model's penalty by its forecast error on the last twelve weeks."""
     return validation.penalty_search(invoice_lines(spark, folder), HOLDOUT_START, (0.0001, 0.001, 0.01, 0.1))

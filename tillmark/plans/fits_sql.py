@@ -39,3 +39,8 @@ FREQUENCY_CALIBRATION = f"""
            unnest([{", ".join(f"count(*) FILTER (x = {n})" for n in range(7))}]) AS observed_customers,
            unnest([{", ".join(f"coalesce(sum({_chance_of(n)}), 0)" for n in range(7))}]) AS modelled_customers
     FROM ({MODEL_INPUT})"""
+
+SPEND_INDEPENDENCE = f"""
+    SELECT count(*) AS customer_count, nullif(corr(x, monetary), 'NaN') AS correlation,
+           nullif(corr(ln(x), ln(monetary)), 'NaN') AS log_correlation
+    FROM ({MODEL_INPUT})"""

@@ -27,6 +27,16 @@ def cohort_repeat_rates(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_repeat_rates(customer_totals(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each month's new customers: how many buy, and for how much, in every later month."""
+    return customers.cohort_retention(purchases(spark, folder))
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much of the revenue comes from each tenth of the customers, ranked by spend."""
+    return customers.revenue_concentration(customer_totals(spark, folder))
+
+
 def customer_value_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Compute each customer's order value, purchase frequency, margin and lifetime value, without tiers."""
     return value_metrics(customer_totals(spark, folder))

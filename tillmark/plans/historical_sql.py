@@ -1,6 +1,6 @@
 """The results of ``historical`` in DuckDB SQL."""
 
-from tillmark.plans.shared_sql import PURCHASES, tier, tier_profile, top_rows
+from tillmark.plans.shared_sql import PURCHASES, quantile_bin, tier, tier_profile, top_rows
 
 CUSTOMER_TOTALS = f"""
     SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
@@ -20,6 +20,21 @@ COHORT_REPEAT_RATES = f"""
     FROM ({CUSTOMER_TOTALS})
     GROUP BY cohort_month"""
 
+COHORT_RETENTION = f"""
+    SELECT cohort_month, date_diff('month', cohort_month, invoice_date)::INTEGER AS month_no,
+           count(DISTINCT customer_id) AS active_count, sum(total_price) AS revenue,
+           active_count / any_value(customer_count) AS retention_rate
+    FROM ({PURCHASES}) JOIN ({CUSTOMER_TOTALS}) USING (customer_id)
+    JOIN ({COHORT_REPEAT_RATES}) ON cohort_month = date_trunc('month', first_purchase)
+    GROUP BY 1, 2"""
+
+_DECILES = f"SELECT *, {quantile_bin('round(total_purchase, 4)', 10)} AS decile FROM ({CUSTOMER_TOTALS})"
+
+REVENUE_CONCENTRATION = f"""
+    SELECT *, revenue / nullif(sum(revenue) OVER (), 0) AS share,
+           sum(revenue) OVER (ORDER BY decile DESC) / nullif(sum(revenue) OVER (), 0) AS top_share
+    FROM (SELECT decile, count(*) AS customer_count, sum(total_purchase) AS revenue FROM ({_DECILES}) GROUP BY 1)"""
+
 _RATIOS = f"""
     SELECT customer_id, total_transaction, total_unit, total_purchase,
            total_purchase / total_transaction AS avg_purchase_value,

@@ -41,4 +41,4 @@ SINK_CSV_KEYED = CUSTOMER_TOTALS
 
 SINK_CSV_NUMBERED = f"SELECT row_number() OVER (ORDER BY customer_id) - 1 AS row_no, * FROM ({CUSTOMER_TOTALS})"
 
-SINK_CSV_IDS = "SELECT master_id FROM channel_customers WHERE master_id IS NOT NULL"
+SINK_CSV_IDS = "SELECT master_id FROM channel_customers WHERE master_id <> ''"

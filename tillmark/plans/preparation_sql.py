@@ -5,7 +5,7 @@ from tillmark.plans.shared_sql import COMPLETE, PRICED_PURCHASES, PURCHASES
 CLEAN_TRANSACTIONS = PURCHASES
 
 CLEANING_AUDIT = f"""
-    WITH judged AS (
+    WITH labelled AS (
         SELECT *, CASE WHEN NOT ({COMPLETE}) THEN 'incomplete'
                        WHEN contains(invoice, 'C') THEN 'cancelled'
                        WHEN quantity <= 0 THEN 'bad_quantity'
@@ -15,7 +15,7 @@ CLEANING_AUDIT = f"""
     SELECT outcome, count(loaded_at) AS line_count, count(DISTINCT customer_id) AS customer_count,
            coalesce(sum(quantity * price) FILTER (NOT isnan(price)), 0) AS total_price
     FROM (SELECT unnest(['incomplete', 'cancelled', 'bad_quantity', 'bad_price', 'kept']) AS outcome)
-    LEFT JOIN judged USING (outcome)
+    LEFT JOIN labelled USING (outcome)
     GROUP BY outcome"""
 
 DROP_CANCELLED = "SELECT * FROM invoice_lines WHERE NOT coalesce(contains(invoice, 'C'), false)"

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,9 +63,14 @@ def checkpoint(frame: DataFrame, **stats: Column) -> Checkpoint:
     return Checkpoint(saved, measured.pop("_rows"), measured)
 
 
+def small_rows(spark: SparkSession) -> int:
+    """The most rows that may be broadcast, or sorted by one task."""
+    return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+
+
 def is_small(spark: SparkSession, rows: int | None) -> bool:
-    """Whether this many rows may be broadcast or sorted by one task. An unknown size never is."""
-    return rows is not None and rows <= int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+    """Whether a number of rows is within ``small_rows``. An unknown number never is."""
+    return rows is not None and rows <= small_rows(spark)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -78,3 +84,19 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -22,16 +22,23 @@ _WHOLE = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
 _LINE_BITS = 33
 
+# Spark's guesses, widened so that they do not change from one export to the next. Dates stay text.
+_INFERRED_TYPES = {"integer": "bigint", "long": "bigint", "decimal": "double", "double": "double", "boolean": "boolean"}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | T.StructType | None = None, *, multi_line: bool = False
 ) -> DataFrame:
-    """Read CSV files with headers, inferring the types if there is no schema.
+    """Read CSV files with headers. Without a schema, columns are inferred as bigint, double, boolean or string.
 
-    ``multi_line`` allows line breaks inside quotes, at the price that a file is no longer split over tasks.
+    Empty fields are null, quoted or not. ``multi_line`` allows line breaks inside quotes, at the price that
+    a file is no longer split over tasks.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
+    if schema is None:
+        guessed = reader.csv(path, inferSchema=True).schema
+        schema = ", ".join(f"{quoted(f.name)} {_INFERRED_TYPES.get(f.dataType.typeName(), 'string')}" for f in guessed)
+    return reader.csv(path, schema=schema)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +85,8 @@ def parse_records(lines: DataFrame, schema: T.StructType = EXPORT_RECORD) -> Dat
         f"if(status = '{OK}' AND fields[{i}] != '', {_typed(i, field)}, NULL) AS {quoted(field.name)}"
         for i, field in enumerate(schema)
     ]
-    judged = _split_fields(lines, len(schema)).withColumn("status", F.expr(status))
-    return judged.selectExpr("*", *values).drop("fields")
+    labelled = _split_fields(lines, len(schema)).withColumn("status", F.expr(status))
+    return labelled.selectExpr("*", *values).drop("fields")
 
 
 def infer_types(lines: DataFrame, names: list[str]) -> DataFrame:

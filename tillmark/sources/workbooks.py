@@ -15,11 +15,13 @@ from tillmark.quality import Kind, require_columns
 from tillmark.runtime import checkpoint, spread
 from tillmark.sources import xlsx
 from tillmark.sources.schemas import LEDGER_HEADERS, LEDGER_LINE
+from tillmark.sources.tables import literal_table
 
 # Ledgers keep one sheet per trading year, such as "Year 2009-2010".
 YEAR_SHEETS = re.compile("Year .*")
 
 _FILE_PATTERN = "*.[xX][lL][sS][xX]"
+_NAME_AND_CONTENT = ("input_file_name() AS file_name", "content")
 # Day counts, from 1899-12-30, of 1904-01-01 and of the first and last days that a date can have.
 _DAY_OF_1904, _FIRST_DAY, _LAST_DAY = 1_462, -693_593, 2_958_465
 
@@ -45,18 +47,18 @@ class DecodedWorkbooks:
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in a folder as ``file_id``, ``file_name`` and ``content``. The id is a hash of the path."""
-    return _as_workbook_files(spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN))
+    """The xlsx files in a folder as ``file_id``, ``file_name`` and ``content``. The id is a hash of the name."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN).selectExpr(*_NAME_AND_CONTENT)
+    # Spark lists a file of no bytes but gives no row for it, which would hide a failed upload.
+    listed = literal_table(spark, [(name, b"") for name in files.inputFiles()], "file_name string, content binary")
+    return _with_file_id(files.union(listed.join(files.select("file_name"), "file_name", "left_anti")))
 
 
 def stream_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """``read_workbook_files`` as a stream of the files that arrive in a folder."""
+    """``read_workbook_files`` as a stream of arriving files. Spark's file stream passes over those of no bytes."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_workbook_files(
-        spark.readStream.load(
-            folder, "binaryFile", layout, pathGlobFilter=_FILE_PATTERN, maxFilesPerTrigger=files_per_batch
-        )
-    )
+    reader = spark.readStream.options(pathGlobFilter=_FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
+    return _with_file_id(reader.load(folder, "binaryFile", layout).selectExpr(*_NAME_AND_CONTENT))
 
 
 def decode_workbooks(
@@ -91,8 +93,8 @@ def decode_workbooks(
     )
 
 
-def _as_workbook_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
+def _with_file_id(files: DataFrame) -> DataFrame:
+    return files.selectExpr("xxhash64(file_name) AS file_id", "file_name", "content")
 
 
 def _typed_cell(index: int, data_type: T.DataType) -> Column:

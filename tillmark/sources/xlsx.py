@@ -36,6 +36,7 @@ TEXT, NUMBER, ISO_DATE, NOTHING = "t", "n", "d", "-"
 _Cell = tuple[str, str | None]
 _NO_CELL: _Cell = (NOTHING, None)
 _ROWS_PER_BATCH = 10_000
+_CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -84,11 +85,11 @@ def _book_rows(content: bytes, sheet_pattern: str, headers: Sequence[str]) -> It
         from_1904 = any(node.get("date1904") in ("1", "true") for node in book.iter(f"{space}workbookPr"))
         strings = []
         if "sharedStrings" in links:
-            strings = [_text(item, space) for item in _elements(archive, links["sharedStrings"], f"{space}si")]
+            strings = [_text(item, space) for item in _children(archive, links["sharedStrings"], f"{space}sst")]
         for sheet in book.iter(f"{space}sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             if re.fullmatch(sheet_pattern, attributes["name"], re.DOTALL):
-                rows = _elements(archive, links[attributes["id"]], f"{space}row")
+                rows = _children(archive, links[attributes["id"]], f"*/{space}sheetData")
                 for row_no, kinds, cells in _sheet_rows(rows, space, strings, headers):
                     yield attributes["name"], row_no, from_1904, kinds, cells
 
@@ -103,12 +104,18 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element of a part, handed on and dropped as each chunk of the XML is parsed."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _sheet_rows(

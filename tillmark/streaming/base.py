@@ -6,13 +6,14 @@ There are no watermarks, because a line counts however late it comes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillmark.runtime import session_settings
+
 # State that grows with the data is kept on disk, and only its changes are uploaded after a batch.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,26 +62,11 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        with _settings(stream.sparkSession, self.settings):
+        # A query copies the session's settings as it starts, so they need to hold only for that moment.
+        with session_settings(stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all input that has not been seen yet, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

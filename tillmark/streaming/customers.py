@@ -10,7 +10,7 @@ from tillmark.models.value import with_forecasts
 from tillmark.operators import lapses, rfm
 from tillmark.operators.cleaning import clean_transactions, dated_before
 from tillmark.operators.joins import broadcast_if_small
-from tillmark.operators.lifetime import summarize_totals
+from tillmark.operators.lifetime import with_history
 from tillmark.runtime import checkpoint
 from tillmark.sources.stored_table import StoredTable
 from tillmark.streaming.base import StreamJob
@@ -68,7 +68,7 @@ class LiveForecasts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.merge(batch, batch_id)
-        summary = summarize_totals(self.customers.totals.written_as(batch_id), self.as_of)
+        summary = with_history(self.customers.totals.written_as(batch_id), self.as_of)
         scores = with_forecasts(summary, self.model).withColumn("p_alive", self.model.probability_alive())
         self.table.upsert(scores, batch_id)
 

@@ -16,7 +16,8 @@ class _StatefulTotals(StreamJob):
     """A streaming aggregation. Spark keeps the totals as state, and each batch upserts those it changed.
 
     Lines are summed in the tasks that read them before they reach the state, so a hot key costs one row
-    per task. The number of state partitions is fixed at the first start; by default there is one per core.
+    per task. The first start fixes the state's partitions: ``spark.sql.shuffle.partitions`` if that is set,
+    or else one per core.
     """
 
     output_mode = "update"
@@ -24,9 +25,9 @@ class _StatefulTotals(StreamJob):
     schema: str
     key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
         self.settings = {**self.settings, "spark.sql.shuffle.partitions": str(partitions)}
         self.table = StoredTable(spark, f"{folder}/{self.name}", self.schema, self.key)
 
