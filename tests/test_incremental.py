@@ -34,6 +34,7 @@ def test_loads_resume_after_a_stop_without_the_earlier_lines(spark, odd_tables,
     with stop_after_write(3), pytest.raises(Stop):
         CustomerTotals(spark, str(tmp_path)).catch_up(lines, cuts)
     resumed = CustomerTotals(spark, str(tmp_path))
+    resumed.totals.compact_every = resumed.invoices.compact_every = 2
     resumed.catch_up(lines.where(f"loaded_at > TIMESTAMP_NTZ '{cuts[0]}'"), even_cuts(lines, 3))
     assert_matches_sql(resumed.read(), odd_tables, upkeep_sql.INCREMENTAL_CUSTOMER_TOTALS)
 
@@ -63,6 +64,13 @@ def test_a_stopped_backfill_resumes_without_doubling_rows(spark, odd_tables, lin
     assert_matches_sql(table.read(), odd_tables, segments_sql.RFM_MONTHLY_SNAPSHOTS)
 
 
+def test_a_snapshot_counts_recency_to_the_microsecond(spark, tmp_path):
+    times = ["2021-01-09 10:00:00.000002", "2021-01-08 10:00:00.000002", "2021-01-08 10:00:00.000003"]
+    table = SnapshotTable(spark, str(tmp_path))
+    table.backfill(ledger(spark, [line("1", customer, time) for customer, time in enumerate(times)]))
+    assert rows_of(table.read(), "customer_id", "recency") == [(0, 2), (1, 3), (2, 2)]
+
+
 def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
     early = [line("1", 1, "2021-01-31 23:59"), line("2", 2, "2021-02-01")]
     table, january, february = SnapshotTable(spark, str(tmp_path)), date(2021, 1, 1), date(2021, 2, 1)

@@ -72,7 +72,7 @@ def test_every_query_is_listed_with_what_it_does(capsys):
 
 def test_a_query_runs_from_the_command_line(spark, odd_tables, tmp_path):
     main(["query", "top_products", odd_tables, "--output", str(tmp_path)])
-    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(profiles.top_products(spark, odd_tables))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/top_products")) == rows_of(profiles.top_products(spark, odd_tables))
 
 
 @pytest.mark.parametrize(

@@ -68,6 +68,11 @@ def test_the_analysis_time_and_the_rules_can_be_given(lines):
     assert rows_of(segments, "recency", "segment") == [(12, "fresh"), (16, "fresh"), (22, "34"), (26, "22"), (31, "11")]
 
 
+def test_lines_from_the_analysis_time_on_are_left_out(lines):
+    segments = segmentation.segment_ledger(lines, as_of=datetime(2021, 1, 3, 12))
+    assert rows_of(segments, "customer_id", "recency", "frequency") == [(1, 2, 1), (3, 1, 1)]
+
+
 def test_a_strict_run_stops_when_all_customers_are_equally_recent(spark):
     lines = ledger(spark, [line(str(n), n, "2021-01-01") for n in range(6)])
     with pytest.raises(DataQualityError, match="recency_score"):

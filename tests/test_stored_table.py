@@ -52,3 +52,12 @@ def test_compaction_keeps_the_rows_and_frees_the_older_folders(table):
     freed = [Path(folder).name for folder in table.superseded()]
     assert [name.split("_")[1] for name in freed] == ["0", "1", "2"]
     assert not any(name in file for name in freed for file in table.read(before=4).inputFiles())
+
+
+def test_appended_rows_keep_their_version_through_a_compaction(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/a table, odd name", "id bigint", compact_every=2)
+    for version in range(3):
+        table.append(spark.range(version + 1), version)
+    assert rows_of(table.read()) == [(0,), (0,), (0,), (1,), (1,), (2,)]
+    assert rows_of(table.written_as(2)) == [(0,), (1,), (2,)]
+    assert all("/whole_2_" in file for file in table.read().inputFiles())

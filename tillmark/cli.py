@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` prints")
     query.add_argument("tables", help="the folder of Parquet tables")
-    query.add_argument("--output", help="write the result here as Parquet, rather than show its first rows")
+    query.add_argument("--output", help="write the result as Parquet under this folder, rather than show it")
     command("segment", _segment, ledger, strict)
     command("value", _value, ledger, strict).add_argument("--profit-rate", type=float, default=DEFAULT_PROFIT_RATE)
     predict = command("predict", _predict, ledger)
@@ -67,7 +67,7 @@ def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
     result = all_queries()[options.name](build_session(), options.tables)
     if options.output:
-        write_table(result, options.output)
+        write_table(result, f"{options.output}/{options.name}")
     else:
         result.show()
 

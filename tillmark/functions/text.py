@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Java's own \w, \s and \d are ASCII only. Combining marks are not word characters.
 _WORD = r"[\p{L}\p{N}_]"
-_NON_WORD = r"[^\p{L}\p{N}_]"
+_NEITHER_WORD_NOR_BLANK = r"[^ \p{L}\p{N}_]"
 _SPACE = r"\p{IsWhite_Space}"
 _DIGIT = r"\p{Nd}"
 
@@ -47,7 +47,7 @@ def mask_vowels(text: Column, vowels: str = "aeiou", mask: str = "X") -> Column:
 
 def blank_non_word(text: Column) -> Column:
     """The text with each non-word code point replaced by one space; runs are not merged."""
-    return F.regexp_replace(text, _NON_WORD, " ")
+    return F.regexp_replace(text, _NEITHER_WORD_NOR_BLANK, " ")
 
 
 def starts_and_ends(text: Column, start: str, end: str) -> Column:

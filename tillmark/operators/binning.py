@@ -57,8 +57,8 @@ def quantile_bins(
 
     Args:
         by: bin each group against its own edges.
-        rows: an upper bound on the size of ``frame``, for callers that have saved it already.
-            Without it the frame is saved here, since it is read more than once.
+        rows: an upper bound on the size of ``frame``, or of each group, for callers that have saved it
+            already. Without it the frame is saved here, since it is read more than once.
         approximate: take the edges from a sketch, which needs no sort. Not available with ``by``.
         strict: stop, rather than warn, where ties make two exact edges equal.
     """

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import comparable_money, constant
@@ -16,7 +16,7 @@ from tillmark.functions.dates import elapsed_days, moment, plus_days
 from tillmark.functions.labels import SCORE_LEVELS, SEGMENT_RULES, Rules, all_codes, score_code, segment_label
 from tillmark.operators.binning import Edges, Measure, apply_edges, exact_edges, quantile_bins
 from tillmark.operators.channel import prepare_customers
-from tillmark.operators.cleaning import clean_transactions
+from tillmark.operators.cleaning import clean_transactions, dated_before
 from tillmark.operators.customers import customer_totals
 from tillmark.operators.joins import lookup
 from tillmark.quality import Kind, require_columns
@@ -35,7 +35,7 @@ class Metrics:
     """A saved table with ``recency``, ``frequency`` and ``monetary``, and how its rows are compared.
 
     Attributes:
-        rows: an upper bound on the size of ``frame``.
+        rows: an upper bound on the size of ``frame``, or of each of its groups.
         by: the columns within which customers are scored against each other.
         tie_break: the column that orders equal frequencies.
         summed: whether ``monetary`` was summed in no fixed order, and so is compared at four decimals.
@@ -48,38 +48,41 @@ class Metrics:
     summed: bool
 
 
-def analysis_time(frame: DataFrame, column: str, offset_days: int) -> DataFrame:
-    """One row: the ``latest`` value of a timestamp column, and ``analysis_time``, some days later."""
+def analysis_time(frame: DataFrame, column: str, offset_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``latest`` value of a timestamp column, and ``analysis_time``, some days later; overall or per group."""
     latest = F.max(F.col(column).cast("timestamp_ntz"))
-    return frame.agg(latest.alias("latest"), plus_days(latest, offset_days).alias("analysis_time"))
+    return frame.groupBy(*by).agg(latest.alias("latest"), plus_days(latest, offset_days).alias("analysis_time"))
 
 
 def metrics_from_totals(
-    totals: DataFrame,
-    *,
-    by: Sequence[str] = (),
-    as_of: datetime | None = None,
-    offset_days: int = LEDGER_OFFSET_DAYS,
+    totals: DataFrame, *, by: Sequence[str] = (), as_of: datetime | None = None, offset_days: int = LEDGER_OFFSET_DAYS
 ) -> Metrics:
     """The metrics of the customers with positive spend in a table of ``customer_totals``.
 
     Recency is counted up to ``as_of``, or else to ``offset_days`` after the group's latest purchase.
     """
-    customers = totals.select(
+    needed = totals.select(*by, "customer_id", "last_purchase", "total_transaction", "total_purchase")
+    dated, rows = _with_analysis_time(needed, by, as_of, offset_days)
+    return metrics_from_dated_totals(dated, rows, by)
+
+
+def metrics_from_dated_totals(totals: DataFrame, rows: int, by: Sequence[str]) -> Metrics:
+    """``metrics_from_totals`` for saved totals that carry their ``analysis_time``, at most ``rows`` per group."""
+    metrics = totals.where(comparable_money("total_purchase") > 0).select(
         *by,
         "customer_id",
-        "last_purchase",
+        _recency().alias("recency"),
         F.col("total_transaction").alias("frequency"),
         F.col("total_purchase").alias("monetary"),
     )
-    dated, rows = _with_recency(customers, by, as_of, offset_days)
-    spenders = dated.where(comparable_money("monetary") > 0).select(*by, "customer_id", *METRICS)
-    return Metrics(spenders, rows, by, tie_break="customer_id", summed=True)
+    return Metrics(metrics, rows, by, tie_break="customer_id", summed=True)
 
 
 def metrics_from_lines(lines: DataFrame, *, by: Sequence[str] = (), as_of: datetime | None = None) -> Metrics:
-    """The metrics of the customers with positive spend, from raw invoice lines."""
-    return metrics_from_totals(customer_totals(clean_transactions(lines), by), by=by, as_of=as_of)
+    """The metrics of the customers with positive spend in raw invoice lines, or in those before ``as_of``."""
+    purchases = clean_transactions(lines)
+    known = purchases if as_of is None else dated_before(purchases, as_of)
+    return metrics_from_totals(customer_totals(known, by), by=by, as_of=as_of)
 
 
 def metrics_from_export(
@@ -102,8 +105,9 @@ def metrics_from_export(
         F.col("order_num_total").alias("frequency"),
         F.col("customer_value_total").alias("monetary"),
     )
-    dated, rows = _with_recency(prepared, by, as_of, offset_days)
-    return Metrics(dated.select(*keys, *METRICS), rows, by, tie_break, summed=False)
+    dated, rows = _with_analysis_time(prepared, by, as_of, offset_days)
+    metrics = dated.withColumn("recency", _recency()).select(*keys, *METRICS)
+    return Metrics(metrics, rows, by, tie_break, summed=False)
 
 
 def score_customers(
@@ -150,20 +154,20 @@ def label_by_rules(scores: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(scores.drop("segment"), labels, ["rfm_score"])
 
 
-def _with_recency(
+def _with_analysis_time(
     customers: DataFrame, by: Sequence[str], as_of: datetime | None, offset_days: int
 ) -> tuple[DataFrame, int]:
+    """Save the customers, and return them with ``analysis_time``, and their number."""
     saved = checkpoint(customers, latest=F.max("last_purchase"))
-    frame = saved.frame
-    if as_of is not None:
-        end = moment(as_of)
-    elif by:
-        latest = frame.groupBy(*by).agg(F.max("last_purchase").alias("_latest"))
-        frame = lookup(frame, latest, by, rows=saved.rows)
-        end = plus_days(F.col("_latest"), offset_days)
-    else:
-        end = plus_days(moment(saved.stats["latest"]), offset_days)
-    return frame.withColumn("recency", elapsed_days(F.col("last_purchase"), end)), saved.rows
+    if by and as_of is None:
+        times = analysis_time(saved.frame, "last_purchase", offset_days, by)
+        return lookup(saved.frame, times, by, "left", rows=saved.rows), saved.rows
+    time = moment(as_of) if as_of else plus_days(moment(saved.stats["latest"]), offset_days)
+    return saved.frame.withColumn("analysis_time", time), saved.rows
+
+
+def _recency() -> Column:
+    return elapsed_days(F.col("last_purchase"), F.col("analysis_time"))
 
 
 def _segmented(metrics: Metrics, scores: Sequence[str], rules: Rules, approximate: bool, strict: bool) -> DataFrame:

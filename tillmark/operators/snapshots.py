@@ -2,23 +2,35 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import constant
-from tillmark.functions.dates import month_start
-from tillmark.operators.rfm import metrics_from_totals, segment_table
+from tillmark.functions.dates import month_start, plus_days
+from tillmark.operators.rfm import LEDGER_OFFSET_DAYS, metrics_from_dated_totals, segment_table
 from tillmark.runtime import checkpoint
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Each customer's totals so far, for every month in which they bought, and all such months in order."""
+    """What the snapshots of all months are made from.
+
+    Attributes:
+        frame: each customer's totals so far, for every ``month`` in which they bought, valid until ``next_month``.
+        latest: the latest purchase of every month that has one, in calendar order.
+        customers: the number of customers.
+    """
 
     frame: DataFrame
-    months: list[date]
+    latest: dict[date, datetime]
+    customers: int
+
+    @property
+    def months(self) -> list[date]:
+        """The months that have a snapshot."""
+        return list(self.latest)
 
 
 def running_totals(purchases: DataFrame) -> RunningTotals:
@@ -44,17 +56,24 @@ def running_totals(purchases: DataFrame) -> RunningTotals:
         F.sum("invoices").over(so_far).alias("total_transaction"),
         F.sum("spend").over(so_far).alias("total_purchase"),
     )
-    saved = checkpoint(totals, months=F.collect_set("month"))
-    return RunningTotals(saved.frame, sorted(saved.stats["months"]))
+    saved = checkpoint(totals, customers=F.count_if(F.col("next_month").isNull()))
+    latest = saved.frame.groupBy("month").agg(F.max("last_purchase")).collect()
+    return RunningTotals(saved.frame, dict(sorted(latest)), saved.stats["customers"])
 
 
 def monthly_snapshots(totals: RunningTotals, months: Sequence[date] | None = None) -> DataFrame:
     """The segment table at the end of each of ``months``, by default all, from the lines dated until then."""
-    wanted = constant(list(totals.months if months is None else months), "array<date>")
-    standing = totals.frame.withColumn("snapshot_month", F.explode(wanted)).where(
-        "month <= snapshot_month AND (snapshot_month < next_month OR next_month IS NULL)"
+    wanted = [
+        {"snapshot_month": month, "latest": latest}
+        for month, latest in totals.latest.items()
+        if months is None or month in months
+    ]
+    standing = (
+        totals.frame.select("*", F.inline(constant(wanted, "array<struct<snapshot_month date, latest timestamp_ntz>>")))
+        .where("month <= snapshot_month AND (snapshot_month < next_month OR next_month IS NULL)")
+        .withColumn("analysis_time", plus_days(F.col("latest"), LEDGER_OFFSET_DAYS))
     )
-    return segment_table(metrics_from_totals(standing, by=["snapshot_month"]))
+    return segment_table(metrics_from_dated_totals(standing, totals.customers, ["snapshot_month"]))
 
 
 def segment_runs(snapshots: DataFrame, months: Sequence[date]) -> DataFrame:

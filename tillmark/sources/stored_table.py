@@ -29,9 +29,9 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table that grows by ``append``, changes by ``upsert`` on its ``key``, or is swapped by ``replace``.
 
-    Versions are rising integers that the caller picks, such as the batch ids of a stream. An upsert
-    writes only the changed rows; every ``compact_every``-th one writes the whole table instead, which
-    bounds the work of reading it.
+    Versions are rising integers that the caller picks, such as the batch ids of a stream. Appends and upserts
+    write only their own rows. Every ``compact_every``-th one writes the whole table instead, which bounds the
+    work of reading it; pass None for a table that is too large to rewrite.
     """
 
     def __init__(
@@ -40,7 +40,7 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         key: Sequence[str] = (),
-        compact_every: int = 20,
+        compact_every: int | None = 20,
     ):
         self.spark = spark
         self.path = path
@@ -77,27 +77,28 @@ class StoredTable:
         rows = self._scan(live)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
-        return self._newest(rows) if self.key and len(live) > 1 else rows.select(self.schema.names)
+        return (self._newest(rows) if len(live) > 1 else rows).select(self.schema.names)
 
     def written_as(self, version: int) -> DataFrame:
-        """The rows that were written under one version."""
-        return self._scan([c for c in self._commits() if c.version == version]).drop("_version")
+        """The rows that were added or changed under one version."""
+        rows = self._scan([commit for commit in self._commits() if commit.version == version])
+        return rows.where(F.col("_version") == version).drop("_version")
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table without a key."""
-        self._write(rows, version, "change")
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, version, "whole")
+        if self.key:
+            raise ValueError("a table with a key takes upserts, not appends")
+        self._add(rows, version)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace the rows with these keys and insert the others. ``rows`` holds each key once."""
-        live = self._live(version)
-        if len(live) < self.compact_every:
-            self._write(rows, version, "change")
-        else:
-            self.replace(self._newest(self._stamped(rows, version).unionByName(self._scan(live))), version)
+        if not self.key:
+            raise ValueError("a table without a key takes appends, not upserts")
+        self._add(rows, version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(self._stamped(rows, version), version, "whole")
 
     def superseded(self) -> list[str]:
         """The folders that neither reads nor a replay of the last version need, for a retention job."""
@@ -126,15 +127,22 @@ class StoredTable:
         return self.spark.read.schema(stored).parquet(*(commit.path for commit in commits))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
-        return newest.select(*self.key, "_row.*").select(self.schema.names)
+        if not self.key:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in self.key))
+        return rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row")).select(*self.key, "_row.*")
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema).withColumn("_version", F.lit(version).cast("bigint"))
 
+    def _add(self, rows: DataFrame, version: int) -> None:
+        added = self._stamped(rows, version)
+        if self.compact_every and len(live := self._live(version)) >= self.compact_every:
+            self._write(self._newest(added.unionByName(self._scan(live))), version, "whole")
+        else:
+            self._write(added, version, "change")
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if not self.has(version):
-            writer = self._stamped(rows, version).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{kind}_{version}_{uuid.uuid4().hex[:8]}")

@@ -17,8 +17,9 @@ class LineCleaning(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = INVOICE_LINE):
         super().__init__(spark, folder)
-        self.clean = StoredTable(spark, f"{folder}/clean_lines", f"{schema.toDDL()}, total_price double")
-        self.rejected = StoredTable(spark, f"{folder}/rejected_lines", f"{schema.toDDL()}, outcome string")
+        line = schema.toDDL()
+        self.clean = StoredTable(spark, f"{folder}/clean_lines", f"{line}, total_price double", compact_every=None)
+        self.rejected = StoredTable(spark, f"{folder}/rejected_lines", f"{line}, outcome string", compact_every=None)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return label_outcomes(stream)
@@ -45,9 +46,8 @@ class WorkbookLoading(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = StoredTable(
-            spark, f"{folder}/ledger_lines", f"file_id bigint, sheet string, row_no bigint, {LEDGER_LINE.toDDL()}"
-        )
+        line = f"file_id bigint, sheet string, row_no bigint, {LEDGER_LINE.toDDL()}"
+        self.lines = StoredTable(spark, f"{folder}/ledger_lines", line, compact_every=None)
         self.unreadable = StoredTable(
             spark, f"{folder}/unreadable_files", "file_id bigint, file_name string, problem string"
         )
