@@ -5,7 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 
-log_gamma = np.vectorize(math.lgamma)
+
+def log_gamma(z):
+    distinct, index = np.unique(z, return_inverse=True)
+    return np.array([math.lgamma(value) for value in distinct])[index]
 
 
 def purchase_log_likelihood(parameters, x, recency, tenure):
@@ -62,15 +65,18 @@ def fitted_predictions(summary: pd.DataFrame) -> pd.DataFrame:
 
 
 def _minimize(objective, size: int) -> tuple[float, ...]:
-    """A simplex search over log-parameters."""
+    """A simplex search over log-parameters. A simplex can flatten and stall, so it is started twice."""
 
     def scored(point):
         return objective(np.exp(point)), tuple(point)
 
-    simplex = sorted(map(scored, [np.zeros(size), *np.eye(size)]))
-    while simplex[-1][0] - simplex[0][0] > 1e-12:
-        points = np.array([point for _, point in simplex])
-        centre = points[:-1].mean(axis=0)
-        best = min(scored(centre + reach * (centre - points[-1])) for reach in (2, 1, 0.5, -0.5))
-        simplex = sorted([*simplex[:-1], best] if best < simplex[-1] else map(scored, (points + points[0]) / 2))
-    return *np.exp(simplex[0][1]), simplex[0][0]
+    lowest = np.zeros(size)
+    for width in (1, 0.01):
+        simplex = sorted(map(scored, [lowest, *(lowest + width * np.eye(size))]))
+        while simplex[-1][0] - simplex[0][0] > 1e-12:
+            points = np.array([point for _, point in simplex])
+            centre = points[:-1].mean(axis=0)
+            best = min(scored(centre + reach * (centre - points[-1])) for reach in (2, 1, 0.5, -0.5))
+            simplex = sorted([*simplex[:-1], best] if best < simplex[-1] else map(scored, (points + points[0]) / 2))
+        value, lowest = simplex[0]
+    return *np.exp(lowest), value

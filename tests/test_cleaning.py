@@ -12,6 +12,7 @@ from tillmark.operators import cleaning
 from tillmark.operators.channel import check_dates
 from tillmark.operators.outliers import cap_outliers, capped_transactions
 from tillmark.quality import DataQualityError, SchemaError
+from tillmark.sources.schemas import LEDGER_HEADERS
 from tillmark.sources.tables import literal_table, read_table
 
 DAY = "2021-01-01"
@@ -41,6 +42,11 @@ def test_cleaning_the_stored_result_again_removes_nothing(spark, odd_tables, tmp
     assert rows_of(cleaning.clean_transactions(spark.read.parquet(f"{tmp_path}/clean_lines"))) == rows_of(cleaned)
 
 
+def test_spreadsheet_headers_become_standard_names(spark):
+    lines = ledger(spark, [])
+    assert cleaning.with_standard_names(lines.withColumnsRenamed(LEDGER_HEADERS)).columns == lines.columns
+
+
 def test_all_schema_problems_are_named_at_once(spark):
     lines = ledger(spark, []).drop("price").withColumn("invoice", F.lit(1))
     with pytest.raises(SchemaError, match="invoice is int, expected text; column price is missing"):

@@ -93,6 +93,17 @@ def test_a_folder_is_loaded_by_sheet_and_unreadable_files_are_reported(spark, tm
     assert "4 workbooks could not be read" in caplog.text
 
 
+def test_a_file_with_any_one_byte_changed_gives_all_its_lines_or_a_reason(spark):
+    sound = workbook({"Year 1": [HEADERS, *LINES]})
+    # The damage is made up for the test. Bytes 12 and 14 name other ways of compressing a part.
+    damaged = [sound[:at] + bytes([byte]) + sound[at + 1 :] for at in range(len(sound)) for byte in (0, 12, 14, 255)]
+    decoded = decode_workbooks(files_of(spark, *damaged))
+    readable = len(damaged) - decoded.unreadable_count
+    assert decoded.files.count() == len(damaged)
+    assert 0 < readable < len(damaged)
+    assert_same_rows(rows_of(decoded.lines, *LEDGER_LINE.names), LINES * readable)
+
+
 @pytest.fixture(scope="module")
 def sample_files(sample_tables):
     files = pq.read_table(f"{sample_tables}/workbooks.parquet").to_pylist()

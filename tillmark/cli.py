@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.jobs import campaigns, ingest, segmentation, valuation
 from tillmark.models.value import DEFAULT_MONTHS
+from tillmark.operators.cleaning import with_standard_names
 from tillmark.operators.historical_value import DEFAULT_PROFIT_RATE
 from tillmark.plans.catalog import all_queries
 from tillmark.quality import log
@@ -97,4 +98,4 @@ def _ledger(options: argparse.Namespace) -> DataFrame:
     spark = build_session()
     if options.sheet:
         return ingest.sheet_lines(read_workbook_files(spark, options.input), options.sheet, options.output)
-    return spark.read.parquet(options.input)
+    return with_standard_names(spark.read.parquet(options.input))

@@ -7,6 +7,7 @@ Cells carry a ``model`` key, so countries, penalties or resamples are all fitted
 
 import math
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -29,6 +30,7 @@ SPEND_PENALTY = 0.01
 MAX_PASSES = 100
 
 Figures = Mapping[str, float]
+Parameters = Mapping[Hashable, Sequence[float]]
 
 
 class ConvergenceError(RuntimeError):
@@ -59,13 +61,15 @@ class Family(ABC):
 
     Attributes:
         inputs: the customer columns that ``terms`` takes.
-        valid: a SQL condition that these columns must meet.
+        discrete: whether many customers share their inputs, so that counting them together pays.
+        valid: a SQL condition that the inputs must meet.
         figures: SQL aggregates over the cells, from which a search is set up.
     """
 
     model: type[Model]
     terms: likelihoods.Terms
     inputs: tuple[str, ...]
+    discrete: bool
     valid: str
     figures: Mapping[str, str]
 
@@ -88,6 +92,7 @@ class _Purchases(Family):
     model = PurchaseModel
     terms = staticmethod(likelihoods.purchase_terms)
     inputs = ("frequency", "recency", "tenure")
+    discrete = True
     valid = "frequency >= 0 AND frequency = rint(frequency) AND recency BETWEEN 0 AND tenure"
     figures = {
         "customers": "sum(weight)",
@@ -110,6 +115,7 @@ class _Spend(Family):
     model = SpendModel
     terms = staticmethod(likelihoods.spend_terms)
     inputs = ("frequency", "monetary")
+    discrete = False
     valid = "frequency >= 1 AND frequency = rint(frequency) AND monetary > 0"
     figures = {"customers": "sum(weight)"}
 
@@ -147,7 +153,10 @@ def count_cells(family: Family, customers: DataFrame, by: str | None = None) ->
     require_columns(customers, dict.fromkeys(family.inputs, Kind.NUMBER))
     model = F.col(by) if by else F.lit(0)
     inputs = customers.select(model.alias("model"), *(F.col(name).cast("double") for name in family.inputs))
-    cells = inputs.groupBy(inputs.columns).agg(F.expr("count(1) AS weight"))
+    if family.discrete:
+        cells = inputs.groupBy(inputs.columns).agg(F.expr("count(1) AS weight"))
+    else:
+        cells = inputs.withColumn("weight", F.lit(1))
     usable = all_present(cells, family.inputs) & F.expr(family.valid)
     saved = checkpoint(cells, invalid=F.sum(F.when(~usable, F.col("weight"))), **_figures(family))
     if invalid := saved.stats["invalid"]:
@@ -183,9 +192,8 @@ def fit_models(
         trials = {key: search.trial for key, search in searches.items() if search.outcome is Outcome.RUNNING}
         if not trials:
             break
-        partial_sums = _summed_terms(family, cells, trials)
-        for key, weight, *sums in partial_sums.groupBy("model").sum(*partial_sums.columns[1:]).collect():
-            searches[key].update(np.array(sums) / weight)
+        for key, means in _mean_terms(family, cells, trials).items():
+            searches[key].update(means)
     return {
         key: Fit(
             family.model(*search.best.tolist()),
@@ -207,7 +215,18 @@ def _figures(family: Family) -> dict[str, Column]:
     return {name: F.expr(aggregate) for name, aggregate in family.figures.items()}
 
 
-def _summed_terms(family: Family, cells: DataFrame, parameters: Mapping[Hashable, Sequence[float]]) -> DataFrame:
+def _mean_terms(family: Family, cells: DataFrame, parameters: Parameters) -> dict[Hashable, np.ndarray]:
+    """One pass over the cells. A single model leaves one row per task, which needs no shuffle to be added up."""
+    sums = _summed_terms(family, cells, parameters)
+    if len(parameters) > 1:
+        sums = sums.groupBy("model").sum(*sums.columns[1:])
+    totals = defaultdict(float)
+    for key, *values in sums.collect():
+        totals[key] += np.array(values)
+    return {key: total[1:] / total[0] for key, total in totals.items()}
+
+
+def _summed_terms(family: Family, cells: DataFrame, parameters: Parameters) -> DataFrame:
     """Per partition and model: ``sum_0`` is the weight, ``sum_1`` the log-likelihood, then its derivatives."""
     size, key = len(family.model.names()), cells.schema["model"].dataType
     sums = [StructField(f"sum_{i}", DoubleType()) for i in range(2 + size + size * (size + 1) // 2)]

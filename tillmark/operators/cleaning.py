@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import all_present, as_number
 from tillmark.functions.dates import moment
 from tillmark.quality import Kind, require_columns
+from tillmark.sources.schemas import LEDGER_HEADERS
 from tillmark.sources.tables import literal_table
 
 # A capital C anywhere in an invoice number marks a cancellation.
@@ -24,6 +25,11 @@ LINE_COLUMNS = {
 }
 
 
+def with_standard_names(lines: DataFrame) -> DataFrame:
+    """Rename the columns that still carry a spreadsheet header, such as ``Customer ID``."""
+    return lines.withColumnsRenamed({header: name for name, header in LEDGER_HEADERS.items()})
+
+
 def line_total() -> Column:
     """Quantity times price; null if either is missing."""
     return as_number("quantity") * as_number("price")

@@ -25,17 +25,8 @@ def outlier_limits(
 
     With ``approximate`` the percentiles come from a sketch, to 0.01% of rank, and no values are shuffled.
     """
-    quantiles = _sketched_quantiles(frame, columns) if approximate else _exact_quantiles(frame, columns)
-    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
-    reach = (high - low) * _REACH
-    return quantiles.select(
-        "column_name",
-        "value_count",
-        low.alias("p01"),
-        high.alias("p99"),
-        (low - reach).alias("low_limit"),
-        (high + reach).alias("up_limit"),
-    )
+    names = literal_table(frame.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(_limits(frame, columns, approximate), "column_name", "left").na.fill({"value_count": 0})
 
 
 def cap_outliers(
@@ -49,9 +40,9 @@ def cap_outliers(
 
     The columns become doubles. Missing values stay missing, and no row is dropped.
     """
-    capped = {}
-    for limits in outlier_limits(frame, columns, approximate=approximate).collect():
-        value = as_number(limits.column_name)
+    capped = {name: as_number(name) for name in columns}
+    for limits in _limits(frame, columns, approximate).collect():
+        value = capped[limits.column_name]
         cap = F.when(value > limits.up_limit, limits.up_limit)
         if lower:
             cap = cap.when(value < limits.low_limit, limits.low_limit)
@@ -64,10 +55,12 @@ def capped_transactions(lines: DataFrame, *, approximate: bool = False) -> DataF
     return with_line_total(cap_outliers(clean_transactions(lines, positive_price=True), approximate=approximate))
 
 
-def _exact_quantiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = literal_table(frame.sparkSession, [(name,) for name in columns], "column_name string")
-    found = column_quantiles(frame, columns, _LEVELS)
-    return names.join(F.broadcast(found), "column_name", "left").na.fill({"value_count": 0})
+def _limits(frame: DataFrame, columns: Sequence[str], approximate: bool) -> DataFrame:
+    quantiles = _sketched_quantiles(frame, columns) if approximate else column_quantiles(frame, columns, _LEVELS)
+    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
+    reach = (high - low) * _REACH
+    limits = {"p01": low, "p99": high, "low_limit": low - reach, "up_limit": high + reach}
+    return quantiles.withColumns(limits).drop("quantiles")
 
 
 def _sketched_quantiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ _SETTINGS = {
     # Compress checkpoints, and let Spark drop each one once no DataFrame uses it.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts are observed through listener events, which a busy application must not drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # Recording a Python call site for every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages, so their generated code is worth keeping.
