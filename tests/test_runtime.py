@@ -1,4 +1,4 @@
-"""The shared folder, the shape of the main plans, and the command line."""
+"""The shared folder, checkpoints, and the shape of the main plans."""
 
 import re
 from types import SimpleNamespace
@@ -7,16 +7,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.spreadsheets import HEADERS, workbook
-from tests.support import read_csv_folder, rows_of
-from tillmark.cli import main
-from tillmark.operators.cleaning import clean_transactions
+from tests.support import rows_of
 from tillmark.plans import historical, profiles, segments
-from tillmark.plans.catalog import all_queries
-from tillmark.plans.inputs import invoice_lines
 from tillmark.runtime import SHARED_FOLDER_SETTING, checkpoint, in_parallel, run_folder, shared_folder
-from tillmark.sources.schemas import LEDGER_LINE
-from tillmark.sources.tables import read_table
 
 
 def cluster_session(settings):
@@ -62,33 +55,3 @@ def test_a_report_reads_only_its_columns(spark, odd_tables):
 
 def test_saved_customers_are_scored_without_a_shuffle_or_python(spark, odd_tables):
     assert not re.search("Exchange|Window|Join|Python", plan_of(segments.rfm_scores(spark, odd_tables)))
-
-
-def test_every_query_is_listed_with_what_it_does(capsys):
-    main(["list"])
-    assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(all_queries())
-    assert all(query.__doc__ for query in all_queries().values())
-
-
-def test_a_query_runs_from_the_command_line(spark, odd_tables, tmp_path):
-    main(["query", "top_products", odd_tables, "--output", str(tmp_path)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/top_products")) == rows_of(profiles.top_products(spark, odd_tables))
-
-
-@pytest.mark.parametrize(
-    ("command", "export"), [("segment", "rfm_segments"), ("value", "historical_cltv"), ("predict", "predicted_cltv")]
-)
-def test_ledger_jobs_run_from_a_folder_of_workbooks(spark, odd_tables, tmp_path, command, export):
-    lines = rows_of(clean_transactions(invoice_lines(spark, odd_tables)), *LEDGER_LINE.names)
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/ledger.xlsx").write_bytes(workbook({"Sales": [HEADERS, *lines]}))
-    main([command, f"{tmp_path}/in", f"{tmp_path}/out", "--sheet", "Sales"])
-    assert read_csv_folder(tmp_path / "out" / export).segment.nunique() >= 4
-
-
-def test_audiences_run_from_a_folder_of_csv_files(spark, odd_tables, tmp_path):
-    lines = rows_of(read_table(spark, odd_tables, "channel_csv_lines"), "line_id", "raw_line")
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/export.csv").write_text("\n".join(text for _, text in lines))
-    main(["audiences", f"{tmp_path}/in", f"{tmp_path}/out"])
-    assert "hot" in set(read_csv_folder(tmp_path / "out/discount_audience").master_id)

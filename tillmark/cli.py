@@ -41,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("output", help="the folder under which the results are written")
     ledger = argparse.ArgumentParser(add_help=False, parents=[job])
     ledger.add_argument("--sheet", help="read this sheet of xlsx files, rather than invoice lines in Parquet")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=datetime.fromisoformat, help="the analysis time, such as 2011-12-11")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="stop on data problems rather than report them")
 
@@ -49,10 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` prints")
     query.add_argument("tables", help="the folder of Parquet tables")
     query.add_argument("--output", help="write the result as Parquet under this folder, rather than show it")
+    command("load-workbooks", _load_workbooks, job)
+    command("load-exports", _load_exports, job)
     command("segment", _segment, ledger, strict)
     command("value", _value, ledger, strict).add_argument("--profit-rate", type=float, default=DEFAULT_PROFIT_RATE)
-    predict = command("predict", _predict, ledger)
-    predict.add_argument("--as-of", type=datetime.fromisoformat, help="the analysis time, such as 2011-12-11")
+    command("fit", _fit, ledger, dated)
+    predict = command("predict", _predict, ledger, dated)
+    predict.add_argument("--models", help="use the models that `fit` wrote to this folder, rather than fit new ones")
     predict.add_argument("--months", type=int, default=DEFAULT_MONTHS)
     command("audiences", _audiences, job, strict)
     return parser
@@ -73,6 +78,16 @@ def _query(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _load_workbooks(options: argparse.Namespace) -> None:
+    """Load the year sheets of xlsx ledgers into a Parquet table."""
+    ingest.ingest_workbooks(read_workbook_files(build_session(), options.input), options.output)
+
+
+def _load_exports(options: argparse.Namespace) -> None:
+    """Load CSV customer exports into a Parquet table, setting malformed lines aside."""
+    ingest.ingest_exports(read_csv_lines(build_session(), options.input), options.output)
+
+
 def _segment(options: argparse.Namespace) -> None:
     """Export every customer's segment, and the list of new customers."""
     segments = segmentation.segment_ledger(_ledger(options), csv=True, output=options.output, strict=options.strict)
@@ -84,9 +99,19 @@ def _value(options: argparse.Namespace) -> None:
     valuation.value_from_history(_ledger(options), options.profit_rate, output=options.output, strict=options.strict)
 
 
+def _fit(options: argparse.Namespace) -> None:
+    """Fit the purchase and the spend model, and save both."""
+    valuation.fit_and_save_models(_ledger(options), options.output, options.as_of)
+
+
 def _predict(options: argparse.Namespace) -> None:
-    """Fit both models, and export every repeat customer's predicted value and tier."""
-    valuation.fit_and_predict_value(_ledger(options), options.as_of, options.months, output=options.output)
+    """Export every repeat customer's predicted value and tier."""
+    lines = _ledger(options)
+    if options.models:
+        models = valuation.load_models(lines.sparkSession, options.models)
+        valuation.predict_value(lines, *models, options.as_of, options.months, output=options.output)
+    else:
+        valuation.fit_and_predict_value(lines, options.as_of, options.months, output=options.output)
 
 
 def _audiences(options: argparse.Namespace) -> None:

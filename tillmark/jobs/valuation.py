@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.jobs.ingest import sheet_lines
-from tillmark.models.fitting import PURCHASE_PENALTY, SPEND_PENALTY, fit_purchase_model, fit_spend_model
+from tillmark.models.fitting import PURCHASE_PENALTY, SPEND_PENALTY, Fit, fit_purchase_model, fit_spend_model
 from tillmark.models.scoring import PurchaseModel, SpendModel
+from tillmark.models.store import load_model, save_fit
 from tillmark.models.value import DEFAULT_MONTHS, FORECAST_WEEKS, lifetime_value, with_predictions
 from tillmark.operators import rfm
 from tillmark.operators.binning import value_tiers
@@ -41,6 +42,19 @@ def value_workbooks_from_history(
     return value_from_history(sheet_lines(files, sheet, output), profit_rate, output=output)
 
 
+def fit_and_save_models(lines: DataFrame, output: str, as_of: datetime | None = None) -> None:
+    """Fit both models on raw invoice lines, and write them to ``purchase_model`` and ``spend_model``."""
+    purchases, spend = _fit_both(checkpoint(lifetime_summary(lines, as_of)).frame, PURCHASE_PENALTY, SPEND_PENALTY)
+    save_fit(lines.sparkSession, PurchaseModel, purchases, f"{output}/purchase_model")
+    save_fit(lines.sparkSession, SpendModel, spend, f"{output}/spend_model")
+
+
+def load_models(spark: SparkSession, folder: str) -> tuple[PurchaseModel, SpendModel]:
+    """The models that ``fit_and_save_models`` wrote, for ``predict_value``."""
+    purchases = load_model(spark, PurchaseModel, f"{folder}/purchase_model")
+    return purchases, load_model(spark, SpendModel, f"{folder}/spend_model")
+
+
 def predict_value(
     lines: DataFrame,
     purchases: PurchaseModel,
@@ -76,11 +90,7 @@ def fit_and_predict_value(
     """
     saved = checkpoint(lifetime_summary(lines, as_of, frequency=frequency, monetary=monetary))
     summary = saved.frame
-    purchases, spend = in_parallel(
-        lines.sparkSession,
-        lambda: fit_purchase_model(summary, purchase_penalty),
-        lambda: fit_spend_model(summary.where("frequency > 0"), spend_penalty),
-    )
+    purchases, spend = _fit_both(summary, purchase_penalty, spend_penalty)
     if not (purchases and spend):
         if saved.rows:
             report("the customers have too little history to fit the models on; predictions are null")
@@ -133,6 +143,14 @@ def scorecard(
     return write_table(card, f"{output}/scorecard") if output else card
 
 
+def _fit_both(summary: DataFrame, purchase_penalty: float, spend_penalty: float) -> list[Fit | None]:
+    return in_parallel(
+        summary.sparkSession,
+        lambda: fit_purchase_model(summary, purchase_penalty),
+        lambda: fit_spend_model(summary.where("frequency > 0"), spend_penalty),
+    )
+
+
 def _publish(predicted: DataFrame, output: str | None) -> DataFrame:
     tiered = value_tiers(predicted, "clv")
     if output:

@@ -8,6 +8,7 @@ So only the k - 1 edges have to be found; the rows themselves are binned where t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,16 @@ _SKETCH_STEPS = 1_000
 
 @dataclass(frozen=True)
 class Measure:
-    """A number to bin. Equal values share a bin, unless a unique ``tie_break`` column orders them."""
+    """A number to bin.
+
+    Attributes:
+        tie_break: a unique column that orders equal values. Without one, equal values share a bin.
+        few_values: a hint that counting a large table's distinct values is cheaper than sorting its rows.
+    """
 
     value: Column | str
     tie_break: str | None = None
+    few_values: bool = False
 
 
 class Edge(NamedTuple):
@@ -101,7 +108,7 @@ def apply_edges(frame: DataFrame, measures: Measures, edges: Edges) -> DataFrame
 def exact_edges(
     frame: DataFrame, measures: Measures, bins: int, *, rows: int | None = None, strict: bool = False
 ) -> Edges:
-    """The ``bins - 1`` exact edges of every measure that has values, all from the same pass."""
+    """The ``bins - 1`` exact edges of every measure that has values."""
     found = _edge_table(frame, measures, bins, (), rows).collect()
     if repeated := sorted(row.measure for row in found if row.repeated):
         report(f"tied values give repeated bin edges for {', '.join(repeated)}", strict=strict)
@@ -145,28 +152,37 @@ def _tie_break(measures: Measures) -> str | None:
     return next(iter(names), None)
 
 
-def _edge_table(
-    frame: DataFrame, measures: Measures, bins: int, by: Sequence[str], rows: int | None
-) -> DataFrame:
+def _edge_table(frame: DataFrame, measures: Measures, bins: int, by: Sequence[str], rows: int | None) -> DataFrame:
     """Per group and measure: the array ``edges``, and whether a bin has no width (``repeated``)."""
+    bottoms = [f"{j} * (total - 1) div {bins}" for j in range(bins)]
+    tops = [f"({j + 1} * (total - 1) + {bins - 1}) div {bins}" for j in range(bins)]
+    is_large = not is_small(frame.sparkSession, rows)
+    to_count = [name for name, measure in measures.items() if is_large and measure.few_values]
+    to_sort = [name for name in measures if name not in to_count]
+    found = [
+        values_at(_stacked(frame, measures, names, by), [*by, "measure"], ["value", "tie"], bottoms + tops, rows=bound)
+        for names, bound in ((to_count, None), (to_sort, rows))
+        if names
+    ]
+    repeated = " OR ".join(f"picked[{j}] = picked[{bins + j}]" for j in range(bins))
+    return reduce(DataFrame.unionByName, found).select(
+        *by, "measure", F.expr(f"slice(picked, 2, {bins - 1}) AS edges"), F.expr(f"{repeated} AS repeated")
+    )
+
+
+def _stacked(frame: DataFrame, measures: Measures, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row of ``measure``, ``value`` and ``tie`` for each named measure that a row has a value of."""
     tie = _tie_break(measures)
     no_tie = F.lit(None).cast(frame.schema[tie].dataType if tie else "int")
     entries = [
         F.struct(
             F.lit(name).alias("measure"),
-            as_number(measure.value).alias("value"),
-            (F.col(tie) if measure.tie_break else no_tie).alias("tie"),
+            as_number(measures[name].value).alias("value"),
+            (F.col(tie) if measures[name].tie_break else no_tie).alias("tie"),
         )
-        for name, measure in measures.items()
+        for name in names
     ]
-    values = frame.select(*by, F.inline(F.array(*entries))).where("value IS NOT NULL")
-    bottoms = [f"{j} * (total - 1) div {bins}" for j in range(bins)]
-    tops = [f"({j + 1} * (total - 1) + {bins - 1}) div {bins}" for j in range(bins)]
-    picked = values_at(values, [*by, "measure"], ["value", "tie"], bottoms + tops, rows=rows)
-    repeated = " OR ".join(f"picked[{j}] = picked[{bins + j}]" for j in range(bins))
-    return picked.select(
-        *by, "measure", F.expr(f"slice(picked, 2, {bins - 1}) AS edges"), F.expr(f"{repeated} AS repeated")
-    )
+    return frame.select(*by, F.inline(F.array(*entries))).where("value IS NOT NULL")
 
 
 def _bin_groups(

@@ -118,12 +118,13 @@ def score_customers(
     The most recent customers score 5. Equal recencies share a score, as do equal spends. Frequencies
     are too heavily tied for that, so they are split by the tie-break column.
     """
-    return _segmented(metrics, SCORES, rules, approximate, strict).withColumn("rfm_score", score_code(*SCORES))
+    segmented = _segmented(metrics, SCORES, rules, approximate=approximate, strict=strict)
+    return segmented.withColumn("rfm_score", score_code(*SCORES))
 
 
 def segment_table(metrics: Metrics, *, rules: Rules = SEGMENT_RULES, strict: bool = False) -> DataFrame:
     """The metrics with each customer's ``segment``. Spend plays no part in that, so it is not ranked."""
-    return _segmented(metrics, SCORES[:2], rules, False, strict).select(*metrics.frame.columns, "segment")
+    return _segmented(metrics, SCORES[:2], rules, strict=strict).select(*metrics.frame.columns, "segment")
 
 
 def score_edges(metrics: Metrics) -> Edges:
@@ -170,7 +171,9 @@ def _recency() -> Column:
     return elapsed_days(F.col("last_purchase"), F.col("analysis_time"))
 
 
-def _segmented(metrics: Metrics, scores: Sequence[str], rules: Rules, approximate: bool, strict: bool) -> DataFrame:
+def _segmented(
+    metrics: Metrics, scores: Sequence[str], rules: Rules, *, approximate: bool = False, strict: bool = False
+) -> DataFrame:
     measures = {name: measure for name, measure in _measures(metrics, split_ties=True).items() if name in scores}
     binned = quantile_bins(
         metrics.frame, measures, SCORE_LEVELS, by=metrics.by, rows=metrics.rows, approximate=approximate, strict=strict
@@ -180,9 +183,10 @@ def _segmented(metrics: Metrics, scores: Sequence[str], rules: Rules, approximat
 
 
 def _measures(metrics: Metrics, *, split_ties: bool) -> dict[str, Measure]:
+    frequency = Measure("frequency", metrics.tie_break) if split_ties else Measure("frequency", few_values=True)
     return {
-        "recency_score": Measure("recency"),
-        "frequency_score": Measure("frequency", metrics.tie_break if split_ties else None),
+        "recency_score": Measure("recency", few_values=True),
+        "frequency_score": frequency,
         "monetary_score": Measure(comparable_money("monetary") if metrics.summed else "monetary"),
     }
 
