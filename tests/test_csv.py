@@ -97,6 +97,20 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+def test_a_table_that_something_else_wrote_is_never_overwritten(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/ledger")
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(1), f"{tmp_path}/ledger")
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 3
+
+
+def test_an_output_that_gained_other_files_is_never_overwritten(spark, tmp_path):
+    sinks.write_csv(spark.range(1), f"{tmp_path}/out")
+    (tmp_path / "out/remarks.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="remarks.txt"):
+        sinks.write_csv(spark.range(1), f"{tmp_path}/out")
+
+
 def test_a_single_file_is_only_for_small_tables(spark, large_tables, tmp_path):
     sinks.write_csv(spark.range(10), str(tmp_path), single_file=True)
     assert len(list(tmp_path.glob("part-*"))) == 1

@@ -15,7 +15,7 @@ from tillmark.operators.snapshots import (
     segment_runs,
 )
 from tillmark.sources.folders import exists
-from tillmark.sources.sinks import replace_partitions, write_table
+from tillmark.sources.sinks import replace_partition, replace_partitions
 from tillmark.sources.stored_table import StoredTable
 from tillmark.sources.tables import literal_table
 
@@ -52,7 +52,7 @@ class SnapshotTable:
         month = month.replace(day=1)
         until_then = lines.where(F.col("invoice_date") < F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
         snapshot = monthly_snapshots(running_totals(clean_transactions(until_then)), [month])
-        write_table(snapshot.drop("snapshot_month"), f"{self.path}/snapshot_month={month}")
+        replace_partition(snapshot, self.path, "snapshot_month", month)
 
     def finished_months(self) -> set[date]:
         """The months that a backfill has completed."""

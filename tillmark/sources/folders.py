@@ -1,4 +1,4 @@
-"""Listing folders on whichever file system Spark reads and writes."""
+"""Looking at folders on whichever file system Spark reads and writes."""
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

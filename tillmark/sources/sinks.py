@@ -1,18 +1,20 @@
 """Writing results as CSV exports and Parquet tables.
 
-Every task writes its own part file, and a rerun replaces the earlier output. A folder that holds
-anything other than such output is refused, so a mistyped path cannot cost anyone their files.
+Every task writes its own part file, and a rerun replaces the earlier output. A hidden mark beside each
+output folder says that this module made it. Any other folder that is not empty is refused, as is a marked
+one that has gained other files, so a mistyped path cannot cost anyone their data.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import quoted
 from tillmark.operators.ranking import number_rows
 from tillmark.runtime import checkpoint, is_small
-from tillmark.sources.folders import list_folder
+from tillmark.sources.folders import exists, list_folder, touch
 
 # Quotes are doubled, as spreadsheets expect, and text is neither trimmed nor cut to milliseconds.
 CSV_DIALECT = {
@@ -37,9 +39,13 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     _writer(frame, path, partition_by, "dynamic").parquet(path)
 
 
-def write_csv(
-    frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), single_file: bool = False
-) -> int:
+def replace_partition(frame: DataFrame, path: str, column: str, value: date) -> None:
+    """Make ``frame`` the one partition of a Parquet table for this date, even if it has no rows."""
+    _claim(frame.sparkSession, path, [column])
+    frame.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value.isoformat()}")
+
+
+def write_csv(frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), single_file: bool = False) -> int:
     """Write a folder of CSV files with headers, and return the number of rows.
 
     ``single_file`` makes one part file, for handing a short list to a person; it refuses a large table.
@@ -68,11 +74,20 @@ def write_numbered_csv(frame: DataFrame, path: str, key: str = "customer_id") ->
 
 
 def _writer(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
-    ours = (*_OUTPUT_NAMES, *(f"{name}=" for name in partition_by))
-    if foreign := [name for name in list_folder(frame.sparkSession, path) if not name.startswith(ours)]:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
+    _claim(frame.sparkSession, path, partition_by)
     return frame.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by)
 
 
+def _claim(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    parent, slash, folder = path.rstrip("/").rpartition("/")
+    mark = f"{parent}{slash}.{folder}.tillmark"
+    marked = exists(spark, mark)
+    ours = (*_OUTPUT_NAMES, *(f"{name}=" for name in partition_by)) if marked else ()
+    if foreign := [name for name in list_folder(spark, path) if not name.startswith(ours)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not the output of an earlier run")
+    if not marked:
+        touch(spark, mark)
+
+
 def _stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
