@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, ledger, line, read_csv_folder, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, ledger, line, read_csv_folder, rows_of
 from tillmark.jobs import segmentation
 from tillmark.jobs.valuation import value_from_history
 from tillmark.operators import rfm
 from tillmark.operators.lifetime import lifetime_summary
+from tillmark.plans.segments import rfm_scores_frozen_edges
+from tillmark.plans.segments_sql import RFM_SCORES_FROZEN_EDGES
 from tillmark.quality import DataQualityError, SchemaError
 from tillmark.sources.tables import read_table
 
@@ -96,6 +98,13 @@ def test_frozen_edges_score_without_the_earlier_lines(spark, lines, tmp_path):
     assert rows_of(segmentation.score_with_frozen_edges(later, f"{tmp_path}/edges"), *rfm.SCORES) == [(None,) * 3]
 
 
+def test_without_a_first_year_there_are_no_frozen_scores(spark, lines, tmp_path):
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    scores = rfm_scores_frozen_edges(spark, str(tmp_path))
+    assert rows_of(scores, *rfm.SCORES) == [(None,) * 3] * 5
+    assert_matches_sql(scores, tmp_path, RFM_SCORES_FROZEN_EDGES)
+
+
 def test_the_day_offset_of_an_export_moves_recency_but_no_score(spark, odd_tables):
     customers = read_table(spark, odd_tables, "channel_customers")
     one, two = (segmentation.segment_export(customers, offset_days=days) for days in (1, 2))

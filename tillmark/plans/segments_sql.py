@@ -79,7 +79,7 @@ RFM_METRICS_FROM_SUMMARY = f"SELECT * EXCLUDE (rf_score, rfm_score, segment) FRO
 def _frozen_bin(value: str) -> str:
     edges = f"""
         SELECT list_transform([1, 2, 3, 4], lambda j: sorted[j * (len(sorted) - 1) // 5 + 1])
-        FROM (SELECT list({value} ORDER BY {value}) AS sorted FROM earlier)"""
+        FROM (SELECT list({value} ORDER BY {value}) AS sorted FROM earlier HAVING count(*) > 0)"""
     return f"(1 + len(list_filter(({edges}), lambda edge: edge < {value})))::INTEGER"
 
 
