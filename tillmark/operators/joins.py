@@ -1,15 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.sketches import frequent_values
-from tillmark.runtime import Checkpoint, checkpoint, is_small
+from tillmark.functions.columns import constant
+from tillmark.runtime import checkpoint, is_small, shuffle_partitions
 
-# Keys on less than this share of the rows are never salted, which bounds the number of those that are.
-_HOT_SHARE = 0.001
+# The most keys that are salted in one join, and the fewest rows that are worth a salt of their own.
+_MOST_HOT_KEYS = 1_000
+_ROWS_PER_SALT = 256
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None) -> DataFrame:
@@ -18,42 +20,75 @@ def broadcast_if_small(table: DataFrame, rows: int | None) -> DataFrame:
 
 
 def lookup(
-    frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, rows: int | None = None
+    frame: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    rows: int | None = None,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``table``, which has few rows per key, onto ``frame``, where a key may have any number.
+    """Join ``table``, which has few and narrow rows per key, onto ``frame``, where a key may have any number.
 
-    ``how`` is ``inner`` or one of the left joins. ``rows`` is an upper bound on the size of ``table``
-    if the caller has one; otherwise the table is saved and counted. A small table is broadcast. For a
-    large one, the rows of each hot key are dealt out over salts, and only those keys' rows of ``table``
-    are copied to every salt.
+    A small table is broadcast. For a large one, the keys of ``frame`` are counted first. If none is hot, this
+    is a plain join; otherwise the rows of each hot key are dealt out over salts.
+
+    Args:
+        how: ``inner`` or one of the left joins.
+        rows: an upper bound on the size of ``table``. Without it, the table is saved and counted.
+        row_key: columns of ``frame`` that tell the rows of one key apart, and whose hash picks their salt.
+            Without them, a ``frame`` with hot keys is saved, so that its rows can be salted by position.
     """
     spark, keys = frame.sparkSession, list(keys)
-    if not is_small(spark, rows):
+    if rows is None:
         saved = checkpoint(table)
         table, rows = saved.frame, saved.rows
     if is_small(spark, rows):
         return frame.join(F.broadcast(table), keys, how)
-    return _salted_join(checkpoint(frame), table, keys, how)
+    # Hashing the keys as the types that they are joined under makes both sides agree on which are hot.
+    shared = frame.select(keys).union(table.select(keys)).schema
+    salts = salts_per_key(frame, [F.col(field.name).cast(field.dataType) for field in shared])
+    if salts is None or row_key:
+        return salted_join(frame, table, keys, salts, F.xxhash64(*row_key or keys), how)
+    return salted_join(checkpoint(frame).frame, table, keys, salts, F.monotonically_increasing_id(), how)
+
+
+def salts_per_key(frame: DataFrame, keys: Sequence[Column | str]) -> Column | None:
+    """An expression for the number of parts that a row's key should be split into; ``None`` if no key is hot.
+
+    A part has at most a quarter of an even partition's rows. Only the key columns are read.
+    """
+    key_hash = F.xxhash64(*keys)
+    # The rollup's grand total is its largest count, so it comes along with the most frequent keys.
+    counts = frame.select(key_hash.alias("key")).rollup("key").count()
+    top = counts.orderBy(F.desc("count"), "key").limit(_MOST_HOT_KEYS + 1).collect()
+    part = max(_ROWS_PER_SALT, top[0]["count"] / (4 * shuffle_partitions(frame.sparkSession))) if top else 0
+    hot = {key: math.ceil(rows / part) for key, rows in top[1:] if rows > part}
+    if not hot:
+        return None
+    place = F.array_position(constant(list(hot), "array<bigint>"), key_hash).cast("int")
+    return F.when(key_hash.isin(list(hot)), F.get(constant(list(hot.values()), "array<int>"), place - 1)).otherwise(1)
+
+
+def salted_join(
+    frame: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None, deal: Column, how: str = "inner"
+) -> DataFrame:
+    """Join with each key of ``frame`` split into ``salts`` parts by the number ``deal``.
+
+    Only the hot keys' rows of ``table`` are copied, once per part. ``deal`` must come out the same on a retry.
+    """
+    if salts is None:
+        return frame.join(table, list(keys), how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = frame.withColumn("_salt", F.pmod(deal, salts).cast("int"))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()) -> DataFrame:
     """The rows whose ``keys`` occur in ``members``. Repeated rows stay, and a null key never matches."""
-    return lookup(frame, members.select(*keys).distinct(), keys, "left_semi").select(frame.columns)
+    return lookup(frame, members.select(*keys).distinct(), keys, "left_semi", row_key=row_key).select(frame.columns)
 
 
 def attach(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:
     """Put per-customer ``scores`` beside ``customers``; those without a score keep nulls."""
     return customers.join(scores, key, "left")
-
-
-def _salted_join(saved: Checkpoint, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Rows are salted by position, which also parts identical ones; only a saved table keeps its positions."""
-    salts = 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hashing the keys as the types that they are joined under makes both sides agree on which are hot.
-    shared = saved.frame.select(keys).union(table.select(keys)).schema
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared))
-    frequent = frequent_values(saved.frame.select(key_hash.alias("key")), "key", _HOT_SHARE, _HOT_SHARE / 2)
-    hot = key_hash.isin([key for key, rows in frequent.collect() if rows * salts > saved.rows])
-    dealt = F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(0).cast("int")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return saved.frame.withColumn("_salt", dealt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

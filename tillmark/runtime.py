@@ -73,6 +73,11 @@ def is_small(spark: SparkSession, rows: int | None) -> bool:
     return rows is not None and rows <= small_rows(spark)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of costly row-by-row work. Input with enough partitions is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

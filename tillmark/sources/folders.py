@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -13,16 +13,17 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.createNewFile(path)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and its path there."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
