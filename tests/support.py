@@ -10,6 +10,7 @@ from unittest.mock import patch
 
 import duckdb
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.runtime import SMALL_ROWS_SETTING
@@ -78,6 +79,33 @@ def read_csv_folder(folder: str | Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts], ignore_index=True)
 
 
+@contextmanager
+def checkpointed(spark: SparkSession) -> Iterator[list[int]]:
+    """The number of rows in each checkpoint that is made within the block."""
+    frame_type, sizes = type(spark.range(0)), []
+    original = frame_type.checkpoint
+
+    def counting(frame: DataFrame) -> DataFrame:
+        saved = original(frame)
+        sizes.append(saved.count())
+        return saved
+
+    with patch.object(frame_type, "checkpoint", counting):
+        yield sizes
+
+
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been read, over all scans."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counting, frame.schema), read
+
+
 class Stop(Exception):
     """Stands for the loss of the application."""
 

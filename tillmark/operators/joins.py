@@ -12,6 +12,8 @@ from tillmark.runtime import checkpoint, is_small, shuffle_partitions
 # The most keys that are salted in one join, and the fewest rows that are worth a salt of their own.
 _MOST_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 256
+# A Bloom filter has at most this many 64-bit words, however many keys there are.
+_BLOOM_WORDS = 1 << 22
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None) -> DataFrame:
@@ -45,22 +47,22 @@ def lookup(
         table, rows = saved.frame, saved.rows
     if is_small(spark, rows):
         return frame.join(F.broadcast(table), keys, how)
-    # Hashing the keys as the types that they are joined under makes both sides agree on which are hot.
-    shared = frame.select(keys).union(table.select(keys)).schema
-    salts = salts_per_key(frame, [F.col(field.name).cast(field.dataType) for field in shared])
+    salts = salts_per_key(frame, _as_joined(frame, table, keys))
     if salts is None or row_key:
         return salted_join(frame, table, keys, salts, F.xxhash64(*row_key or keys), how)
     return salted_join(checkpoint(frame).frame, table, keys, salts, F.monotonically_increasing_id(), how)
 
 
-def salts_per_key(frame: DataFrame, keys: Sequence[Column | str]) -> Column | None:
+def salts_per_key(frame: DataFrame, keys: Sequence[Column | str], weight: str | None = None) -> Column | None:
     """An expression for the number of parts that a row's key should be split into; ``None`` if no key is hot.
 
-    A part has at most a quarter of an even partition's rows. Only the key columns are read.
+    A part has at most a quarter of an even partition's rows. Only the key columns are read. If the keys
+    have been counted already, pass that table and name its counts as ``weight``.
     """
     key_hash = F.xxhash64(*keys)
     # The rollup's grand total is its largest count, so it comes along with the most frequent keys.
-    counts = frame.select(key_hash.alias("key")).rollup("key").count()
+    keyed = frame.select(key_hash.alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
+    counts = keyed.rollup("key").agg(F.sum("rows").alias("count"))
     top = counts.orderBy(F.desc("count"), "key").limit(_MOST_HOT_KEYS + 1).collect()
     part = max(_ROWS_PER_SALT, top[0]["count"] / (4 * shuffle_partitions(frame.sparkSession))) if top else 0
     hot = {key: math.ceil(rows / part) for key, rows in top[1:] if rows > part}
@@ -89,6 +91,34 @@ def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str], row_
     return lookup(frame, members.select(*keys).distinct(), keys, "left_semi", row_key=row_key).select(frame.columns)
 
 
+def bloom_split(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose ``keys`` may occur in ``members``, and the rows whose keys certainly do not.
+
+    The test is a broadcast Bloom filter of bounded size, so neither part is shuffled. Follow it with an exact join
+    on the first part. Of the other rows, about 1% slip in at 20 million members and a third at 100 million; that
+    costs shuffle but changes no result.
+    """
+    hashed = F.xxhash64(*_as_joined(frame, members, keys))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 48, 56)
+    )
+    word, bits = hashed.bitwiseAND(_BLOOM_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
+    bloom = members.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    passes = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(bits) == bits)
+    return frame.join(F.broadcast(bloom), passes, "left_semi"), frame.join(F.broadcast(bloom), passes, "left_anti")
+
+
+def possibly_among(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row of ``frame`` whose ``keys`` occur in ``members``, and a few others, without a shuffle."""
+    return bloom_split(frame, members, keys)[0]
+
+
 def attach(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:
     """Put per-customer ``scores`` beside ``customers``; those without a score keep nulls."""
     return customers.join(scores, key, "left")
+
+
+def _as_joined(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys as the types that they are joined under, so that both sides hash them alike."""
+    return [F.col(field.name).cast(field.dataType) for field in frame.select(*keys).union(table.select(*keys)).schema]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import keep_positive, line_total
-from tillmark.operators.joins import lookup
+from tillmark.operators.joins import broadcast_if_small
 from tillmark.operators.quantiles import exact_quantiles, stack_numbers
 from tillmark.operators.ranking import top_k
 from tillmark.operators.rfm import METRICS
@@ -73,7 +73,7 @@ def segment_top_products(purchases: DataFrame, segments: DataFrame, k: int, *, r
     Lines are summed per customer and product before they meet the segments. ``rows`` bounds those, if known.
     """
     bought = purchases.groupBy("customer_id", "description").agg(F.sum("quantity").alias("quantity"))
-    labelled = lookup(bought, segments.select("customer_id", "segment"), ["customer_id"], rows=rows)
+    labelled = bought.join(broadcast_if_small(segments.select("customer_id", "segment"), rows), "customer_id")
     totals = labelled.groupBy("segment", "description").agg(
         F.sum("quantity").alias("total_quantity"), F.count("*").alias("customer_count")
     )
@@ -105,3 +105,18 @@ def segment_tier_crosstab(scorecard: DataFrame) -> DataFrame:
 def _with_share(counts: DataFrame, within: str, name: str) -> DataFrame:
     whole = F.sum("customer_count").over(Window.partitionBy(within))
     return counts.withColumn(name, F.col("customer_count") / whole)
+
+
+def spend_by_rating(rated: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Per ``method``, a column of ratings, and ``label``: customers, their mean ``actual_spend`` and its share.
+
+    The customers that a method did not rate have a null label.
+    """
+    labels = rated.unpivot(["actual_spend"], list(methods), "method", "label").groupBy("method", "label")
+    sums = labels.agg(F.count("*").alias("customer_count"), F.sum("actual_spend").alias("spend"))
+    return sums.withColumns(
+        {
+            "mean_actual_spend": F.col("spend") / F.col("customer_count"),
+            "spend_share": F.try_divide("spend", F.sum("spend").over(Window.partitionBy("method"))),
+        }
+    ).drop("spend")

@@ -63,6 +63,19 @@ def checkpoint(frame: DataFrame, **stats: Column) -> Checkpoint:
     return Checkpoint(saved, measured.pop("_rows"), measured)
 
 
+def measure(frame: DataFrame, **stats: Column) -> Checkpoint:
+    """``checkpoint`` for a plain projection of a saved table: it takes the figures, and makes no second copy."""
+    aggregates = [column.alias(name) for name, column in stats.items()]
+    measured = frame.agg(F.expr("count(1) AS _rows"), *aggregates).first().asDict()
+    return Checkpoint(frame, measured.pop("_rows"), measured)
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """A file scan whose partitions are planned now, once, so that every pass sees each row at the same position."""
+    spark, rows = frame.sparkSession, frame._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
 def small_rows(spark: SparkSession) -> int:
     """The most rows that may be broadcast, or sorted by one task."""
     return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))

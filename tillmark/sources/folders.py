@@ -1,6 +1,6 @@
 """Looking at folders on whichever file system Spark reads and writes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -11,6 +11,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``file_name`` for every file that Spark has listed for a scan. The names stay in the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_name")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = locate(spark, location)
@@ -23,6 +31,22 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. The file must not exist yet."""
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of ``location``, as Spark resolves it."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and its path there."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
