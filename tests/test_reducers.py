@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, metered, rows_of
 from tillmark.operators import reducers
-from tillmark.operators.reducers import PandasReducer, reduce_groups, reduce_groups_with_pandas
+from tillmark.operators.reducers import PandasReducer, Plain, reduce_groups, reduce_groups_with_pandas
 from tillmark.sources.tables import literal_table
 
 
@@ -34,6 +34,25 @@ def test_several_own_reducers_per_column(spark, any_size, table):
     assert_same_rows(rows_of(reduce_groups(spark.createDataFrame(table), "k", wanted)), expected.itertuples())
 
 
+def test_groups_on_both_sides_of_the_size_limit_reach_a_reducer_alike(spark, any_size):
+    rows = [(key, float(n % distinct)) for key, distinct in enumerate([1, 10, 11]) for n in range(2 * distinct)]
+    wanted = {
+        "sum": lambda runs: F.sum(runs.value),
+        "count": lambda runs: F.count(runs.value),
+        "step": lambda runs: F.min(runs.value - runs.previous),
+    }
+    frame, read = metered(literal_table(spark, rows, "k int, x double"))
+    assert rows_of(reduce_groups(frame, "k", {"x": wanted})) == [(0, 0, 1, None), (1, 45, 10, 1), (2, 55, 11, 1)]
+    assert read.value == len(rows)
+
+
+def test_plain_aggregates_equal_pandas_alone_and_beside_ordered_ones(spark, any_size, table):
+    frame, wanted = spark.createDataFrame(table), {"sum": Plain(F.sum), "count": Plain(F.count)}
+    for own in (wanted, {"median": reducers.median, **wanted}):
+        expected = table.groupby("k").x.agg(list(own))
+        assert_same_rows(rows_of(reduce_groups(frame, "k", {"x": own})), expected.itertuples())
+
+
 def test_missing_values_are_skipped_and_null_keys_dropped(spark):
     rows = [(1, 1.0), (1, None), (1, math.nan), (1, 4.0), (2, None), (None, 9.0)]
     frame = literal_table(spark, rows, "k int, x double")

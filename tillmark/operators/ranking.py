@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import all_present, constant
 from tillmark.operators.joins import broadcast_if_small, lookup
-from tillmark.runtime import checkpoint, is_small
+from tillmark.runtime import checkpoint, is_small, small_rows
 
 # monotonically_increasing_id() holds the partition above this many bits of row position.
 _POSITION_BITS = 33
@@ -68,22 +68,15 @@ def values_at(
     Args:
         positions: 0-based SQL expressions over ``total``, such as ``(total - 1) div 2``.
         weight: a column that says how many rows each row stands for.
-        rows: an upper bound on the rows of any one group, for tables of mostly distinct values.
-            Without it, equal values are counted first, which shrinks a ledger to its distinct values.
+        rows: an upper bound on the rows of any one group. Unless that is small, equal values are counted
+            first, which shrinks a ledger to its distinct values.
     """
-    wanted = f"posexplode(array({', '.join(positions)})) AS (slot, position)"
-    covers = "start <= position AND position < start + length"
-    if rows is None or weight:
-        hits = sorted_runs(frame, by, order, weight=weight, positions=positions).selectExpr("*", wanted).where(covers)
-    elif is_small(frame.sparkSession, rows):
-        hits = rows_as_runs(frame, by, order).selectExpr("*", wanted).where(covers)
+    if is_small(frame.sparkSession, rows) and not weight:
+        runs = _runs_by_group(frame.select(*by, *order, F.expr("1L AS length")), by, order)
     else:
-        # Row ids end the order, to spread a much-repeated value over blocks. Saved, they survive a retry.
-        distinct = checkpoint(frame.select(*by, *order, F.monotonically_increasing_id().alias("_row"))).frame
-        numbered = number_rows(distinct, [*by, *order, "_row"], "_number", start=0)
-        groups = numbered.groupBy(*by).agg(F.min("_number").alias("start"), F.count("*").alias("total"))
-        numbers = groups.selectExpr("*", wanted).selectExpr("start + position AS _number", "slot", "total")
-        hits = lookup(numbered, numbers, ["_number"])
+        runs = sorted_runs(frame, by, order, weight=weight, positions=positions)
+    wanted = f"posexplode(array({', '.join(positions)})) AS (slot, position)"
+    hits = runs.selectExpr("*", wanted).where("start <= position AND position < start + length")
     picks = F.sort_array(F.collect_list(F.struct("slot", F.struct(*order).alias("values"))))
     return hits.groupBy(*by).agg(F.max("total").alias("total"), picks["values"].alias("picked"))
 
@@ -104,14 +97,18 @@ def sorted_runs(
     """
     spark, length = frame.sparkSession, F.sum(weight) if weight else F.count("*")
     runs = checkpoint(frame.groupBy(*by, *order).agg(length.alias("length")))
-    if is_small(spark, runs.rows) or is_small(spark, largest_group(runs.frame, by)):
+    if is_small(spark, runs.rows):
         return _runs_by_group(runs.frame, by, order)
-    return _runs_by_block(runs.frame, by, order, positions)
-
-
-def rows_as_runs(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``sorted_runs`` in one shuffle, for groups that are known to be small: every row is a run of its own."""
-    return _runs_by_group(frame.select(*by, *order, F.expr("1L AS length")), by, order)
+    # Only the groups that are too large for one task are sorted in blocks. A hash also names those with null keys.
+    named = runs.frame.withColumn("_group", F.xxhash64(F.lit(0), *by))
+    large = checkpoint(named.groupBy("_group").count().where(F.col("count") > small_rows(spark)))
+    if not large.rows:
+        return _runs_by_group(runs.frame, by, order)
+    ordinary, hot = (
+        lookup(named, large.frame, ["_group"], how, rows=large.rows, row_key=order).drop("_group")
+        for how in ("left_anti", "left_semi")
+    )
+    return _runs_by_group(ordinary, by, order).unionByName(_runs_by_block(hot, by, order, positions))
 
 
 def largest_group(frame: DataFrame, by: Sequence[str]) -> int:

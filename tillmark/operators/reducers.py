@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import all_present, quoted
 from tillmark.functions.dates import elapsed_days
-from tillmark.operators.joins import lookup
-from tillmark.operators.ranking import rows_as_runs, sorted_runs
-from tillmark.runtime import checkpoint, small_rows
+from tillmark.operators.ranking import sorted_runs
 
 
 @dataclass(frozen=True)
 class Runs:
-    """A group's non-missing values of one column in ascending order, as runs of equal values.
+    """A group's non-missing values of one column in ascending order, as one run per distinct value.
 
-    A reducer is any Spark aggregate over these columns that skips nulls. Equal values may come as
-    several runs, and the runs of a large group lie in many tasks.
+    A reducer is any Spark aggregate over these columns that skips nulls. It sees each distinct value once,
+    whatever the size of the group. For an aggregate over the rows themselves, use ``Plain``.
 
     Attributes:
         value: the value of the run.
@@ -46,6 +44,13 @@ class Runs:
 Reducer = Callable[[Runs], Column]
 
 
+@dataclass(frozen=True)
+class Plain:
+    """A reducer that needs no order: any Spark aggregate of a column, as in ``Plain(F.sum)``. NaN counts as null."""
+
+    aggregate: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class PandasReducer:
     """A reducer in Python, in two steps so that no call sees more than a part of a large group.
@@ -88,19 +93,24 @@ def longest_gap_days(runs: Runs) -> Column:
     return F.coalesce(F.max(elapsed_days(runs.previous, runs.value)), F.lit(0))
 
 
-def reduce_groups(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]]) -> DataFrame:
+def reduce_groups(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer | Plain]]) -> DataFrame:
     """One row per non-null ``key``. ``reducers`` maps each input column to its reducers, by result name.
 
-    Ordinary groups are sorted and reduced in one shuffle. The few that are too large for one task are
-    found first, and take the longer way of being sorted in blocks.
+    For reducers of ``Runs``, one scan counts equal values and only those counts are sorted. ``Plain`` reducers
+    share one ordinary aggregation.
     """
-    keyed = frame.where(F.col(key).isNotNull()).select(*map(quoted, dict.fromkeys([key, *reducers])))
-    sizes = keyed.groupBy(key).agg(F.count("*").alias("_size"))
-    large = checkpoint(sizes.where(F.col("_size") > small_rows(frame.sparkSession)).select(key))
-    if not large.rows:
-        return _reduce(keyed, key, reducers, rows_as_runs)
-    ordinary, hot = (lookup(keyed, large.frame, [key], how, rows=large.rows) for how in ("left_anti", "left_semi"))
-    return _reduce(ordinary, key, reducers, rows_as_runs).unionByName(_reduce(hot, key, reducers, sorted_runs))
+    keyed, plain, ordered = frame.where(F.col(key).isNotNull()), [], {}
+    for column, own in reducers.items():
+        for name, reducer in own.items():
+            if isinstance(reducer, Plain):
+                values = F.when(all_present(frame, [column]), F.col(quoted(column)))
+                plain.append(reducer.aggregate(values).alias(name))
+            else:
+                ordered.setdefault(column, {})[name] = reducer
+    result = _reduce_runs(keyed, key, ordered) if ordered else keyed.groupBy(key).agg(*plain)
+    if ordered and plain:
+        result = result.join(keyed.groupBy(key).agg(*plain), key)
+    return result.select(key, *(quoted(name) for own in reducers.values() for name in own))
 
 
 def reduce_groups_with_pandas(
@@ -117,9 +127,7 @@ def reduce_groups_with_pandas(
     )
 
 
-def _reduce(
-    frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]], lay_out: Callable[..., DataFrame]
-) -> DataFrame:
+def _reduce_runs(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]]) -> DataFrame:
     """Sort all columns at once: a row becomes one row per column, and a reducer sees other columns' runs as null."""
     slots = [f"value_{number}" for number in range(len(reducers))]
     values = [
@@ -136,7 +144,7 @@ def _reduce(
         parts = (slots[number], "length", "start", "total", f"previous.{slots[number]}")
         view = Runs(*(F.expr(f"if(column_no = {number}, {part}, NULL)") for part in parts))
         results += [reducer(view).alias(name) for name, reducer in own.items()]
-    return lay_out(grouped, [key, "column_no"], slots).groupBy(key).agg(*results)
+    return sorted_runs(grouped, [key, "column_no"], slots).groupBy(key).agg(*results)
 
 
 def _aggregate(function: Callable[[pd.Series], Any], result_type: str) -> Callable[[str], Column]:
