@@ -5,17 +5,20 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, checkpointed, rows_of
+from tillmark.operators import binning
 from tillmark.operators.binning import Measure, quantile_bins, value_tiers
-from tillmark.operators.joins import keep_members, lookup
+from tillmark.operators.joins import bloom_split, keep_members, lookup
 from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.ranking import number_rows, rank_first, sorted_runs, top_k
 from tillmark.quality import DataQualityError
+from tillmark.runtime import SMALL_ROWS_SETTING, session_settings
 from tillmark.sources.tables import literal_table
 
 tied_numbers = st.lists(st.integers(-3, 25).map(float), min_size=2, max_size=60)
@@ -119,6 +122,43 @@ def test_each_group_is_binned_against_its_own_edges(spark, any_size):
     assert column_of(binned, "bin") == list(table.groupby("g").x.transform(pd.qcut, 4, labels=False) + 1)
 
 
+@pytest.mark.parametrize("by", [[], ["g"]])
+@pytest.mark.parametrize("margin", [2.0, 0.1], ids=["brackets hold", "brackets miss"])
+def test_bracketed_edges_equal_qcut_without_saving_every_row(spark, monkeypatch, by, margin):
+    chance = np.random.default_rng(0)
+    table = pd.DataFrame(
+        {"id": range(60_000), "x": chance.lognormal(size=60_000), "tied": chance.geometric(0.6, 60_000)}
+    )
+    table["g"] = np.where(table.id % 50, 0, table.id % 7) if by else 0
+    measures = {"bin": Measure("x"), "tied_bin": Measure("tied", tie_break="id")}
+    monkeypatch.setattr(binning, "_MARGIN", margin)
+    with session_settings(spark, {SMALL_ROWS_SETTING: "20000"}), checkpointed(spark) as sizes:
+        binned = quantile_bins(spark.createDataFrame(pa.table(table)), measures, 5, by=by, rows=len(table))
+    groups = table.assign(tied=table.groupby("g").tied.rank(method="first")).groupby("g")
+    assert column_of(binned, "bin") == list(groups.x.transform(pd.qcut, 5, labels=False) + 1)
+    assert column_of(binned, "tied_bin") == list(groups.tied.transform(pd.qcut, 5, labels=False) + 1)
+    assert max(sizes) < len(measures) * len(table) / 4
+
+
+def test_a_large_lookup_saves_its_large_side_only_for_hot_keys_without_a_row_key(spark, large_tables):
+    table = spark.range(50).toDF("k")
+    for key, row_key in (("id", []), ("id div 3000", ["id"])):
+        rows = spark.range(4_000).selectExpr("id", f"{key} AS k")
+        with checkpointed(spark) as sizes:
+            assert rows_of(lookup(rows, table, ["k"], row_key=row_key)) == rows_of(rows.join(table, "k"))
+        assert sizes == [50]
+
+
+def test_a_bloom_split_loses_no_row_and_shuffles_none(spark):
+    rows = spark.range(20_000, numPartitions=5).selectExpr("nullif(id, 5) AS k")
+    doubtful, clear = bloom_split(rows, spark.range(0, 20_000, 100).selectExpr("int(id) AS k"), ["k"])
+    found = {key for (key,) in rows_of(doubtful)}
+    assert found >= set(range(0, 20_000, 100))
+    assert len(found) < 210
+    assert len(found) + clear.count() == 20_000
+    assert clear.rdd.getNumPartitions() == 5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, large_tables, how):
     rows = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 0 WHEN id < 290 THEN id END AS k")

@@ -4,11 +4,14 @@ Among n values ranked from 1, a rank falls in bin ``max(1, ceil(k * (rank - 1) /
 is not ``ntile``: seven values go to the bins 1, 1, 2, 3, 4, 5, 5. Equally, edge j is the value at the
 0-based sorted position ``floor(j * (n - 1) / k)``, and a bin is 1 plus the number of edges below the value.
 So only the k - 1 edges have to be found; the rows themselves are binned where they lie, without a shuffle.
+
+Finding the edges does not sort a large table. A sample brackets each edge, the rows between the brackets are merely
+counted, and only the few percent inside them are sorted. If an edge falls outside its bracket, the brackets widen.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +23,11 @@ from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import largest_group, values_at
 from tillmark.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from tillmark.quality import report
-from tillmark.runtime import checkpoint, is_small
+from tillmark.runtime import checkpoint, is_small, small_rows
 
 _SKETCH_STEPS = 1_000
+# A bracket first reaches this many square roots of the sample's size to each side: four standard errors or more.
+_MARGIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -31,12 +36,10 @@ class Measure:
 
     Attributes:
         tie_break: a unique column that orders equal values. Without one, equal values share a bin.
-        few_values: a hint that counting a large table's distinct values is cheaper than sorting its rows.
     """
 
     value: Column | str
     tie_break: str | None = None
-    few_values: bool = False
 
 
 class Edge(NamedTuple):
@@ -109,10 +112,13 @@ def exact_edges(
     frame: DataFrame, measures: Measures, bins: int, *, rows: int | None = None, strict: bool = False
 ) -> Edges:
     """The ``bins - 1`` exact edges of every measure that has values."""
-    found = _edge_table(frame, measures, bins, (), rows).collect()
+    for attempt in _edge_tables(frame, measures, bins, (), frame.count() if rows is None else rows):
+        found = attempt.collect()
+        if not any(row.missed for row in found):
+            break
     if repeated := sorted(row.measure for row in found if row.repeated):
         report(f"tied values give repeated bin edges for {', '.join(repeated)}", strict=strict)
-    return {row.measure: [Edge(*edge) for edge in row.edges] for row in found}
+    return {row.measure: [Edge(edge.value, edge.tie) for edge in row.edges] for row in found}
 
 
 def sketch_edges(frame: DataFrame, measures: Measures, bins: int) -> Edges:
@@ -152,35 +158,64 @@ def _tie_break(measures: Measures) -> str | None:
     return next(iter(names), None)
 
 
-def _edge_table(frame: DataFrame, measures: Measures, bins: int, by: Sequence[str], rows: int | None) -> DataFrame:
-    """Per group and measure: the array ``edges``, and whether a bin has no width (``repeated``)."""
+def _edge_tables(frame: DataFrame, measures: Measures, bins: int, by: Sequence[str], rows: int) -> Iterator[DataFrame]:
+    """Attempts with ever wider brackets. Each has, per group and measure: the array ``edges``, whether a bin has no
+    width (``repeated``), and whether the attempt failed (``missed``).
+    """
     bottoms = [f"{j} * (total - 1) div {bins}" for j in range(bins)]
     tops = [f"({j + 1} * (total - 1) + {bins - 1}) div {bins}" for j in range(bins)]
-    is_large = not is_small(frame.sparkSession, rows)
-    to_count = [name for name, measure in measures.items() if is_large and measure.few_values]
-    to_sort = [name for name in measures if name not in to_count]
-    found = [
-        values_at(_stacked(frame, measures, names, by), [*by, "measure"], ["value", "tie"], bottoms + tops, rows=bound)
-        for names, bound in ((to_count, None), (to_sort, rows))
-        if names
-    ]
     repeated = " OR ".join(f"picked[{j}] = picked[{bins + j}]" for j in range(bins))
-    return reduce(DataFrame.unionByName, found).select(
-        *by, "measure", F.expr(f"slice(picked, 2, {bins - 1}) AS edges"), F.expr(f"{repeated} AS repeated")
+    stacked, keys = _stacked(frame, measures, by), [*by, "measure"]
+    for attempt in count():
+        bracketed = _skip_between_brackets(stacked, keys, bins, rows, _MARGIN * 4**attempt)
+        yield values_at(bracketed, keys, ["value", "tie", "skipped"], bottoms + tops, rows=rows).select(
+            *keys,
+            F.expr(f"slice(picked, 2, {bins - 1}) AS edges"),
+            F.expr(f"{repeated} AS repeated"),
+            F.expr("array_max(picked.skipped) AS missed"),
+        )
+
+
+def _skip_between_brackets(stacked: DataFrame, keys: Sequence[str], bins: int, rows: int, margin: float) -> DataFrame:
+    """Mark the rows well inside a bin as ``skipped``, and give them one value, so that they count as one run."""
+    spark = stacked.sparkSession
+    if is_small(spark, rows):
+        return stacked.withColumn("skipped", F.lit(False))
+    reach = f"{margin} * sqrt(total)"
+    ends = {
+        f"_{side}_{j}": f"least(total - 1, greatest(0, bigint({j + step} * total / {bins} {sign} {reach})))"
+        for j in range(bins)
+        for side, step, sign in (("from", 0, "+"), ("to", 1, "-"))
+    }
+    sample = stacked.sample(0.9 * small_rows(spark) / rows, seed=0)
+    picked = values_at(sample, keys, ["value", "tie"], list(ends.values()), rows=small_rows(spark))
+    brackets = picked.select(*keys, *(F.col("picked")[slot].alias(name) for slot, name in enumerate(ends)))
+
+    def beyond(end: str, sign: str) -> str:
+        return f"(value {sign} {end}.value OR (value = {end}.value AND struct(value, tie) {sign} {end}))"
+
+    cases = " ".join(
+        f"WHEN {beyond(f'_from_{j}', '>')} AND {beyond(f'_to_{j}', '<')} THEN _from_{j}" for j in range(bins)
+    )
+    placed = lookup(stacked, brackets, keys, "left", row_key=["value", "tie"])
+    return placed.withColumn("_stand_in", F.expr(f"CASE {cases} END")).select(
+        *keys,
+        *(F.expr(f"nvl2(_stand_in, _stand_in.{name}, {name}) AS {name}") for name in ("value", "tie")),
+        F.expr("_stand_in IS NOT NULL AS skipped"),
     )
 
 
-def _stacked(frame: DataFrame, measures: Measures, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row of ``measure``, ``value`` and ``tie`` for each named measure that a row has a value of."""
+def _stacked(frame: DataFrame, measures: Measures, by: Sequence[str]) -> DataFrame:
+    """One row of ``measure``, ``value`` and ``tie`` for each measure that a row has a value of."""
     tie = _tie_break(measures)
     no_tie = F.lit(None).cast(frame.schema[tie].dataType if tie else "int")
     entries = [
         F.struct(
             F.lit(name).alias("measure"),
-            as_number(measures[name].value).alias("value"),
-            (F.col(tie) if measures[name].tie_break else no_tie).alias("tie"),
+            as_number(measure.value).alias("value"),
+            (F.col(tie) if measure.tie_break else no_tie).alias("tie"),
         )
-        for name in names
+        for name, measure in measures.items()
     ]
     return frame.select(*by, F.inline(F.array(*entries))).where("value IS NOT NULL")
 
@@ -190,7 +225,6 @@ def _bin_groups(
 ) -> DataFrame:
     """The number of groups has no bound, so their edges stay in a table and are joined back."""
     group_rows = rows if is_small(frame.sparkSession, rows) else largest_group(frame, by)
-    per_group = _edge_table(frame, measures, bins, by, group_rows).groupBy(*by)
     own_edges = [F.first(F.when(F.col("measure") == name, F.col("edges")), True).alias(name) for name in measures]
     slots = {name: [Edge(f"_{name}_{j}", f"_{name}_{j}_tie") for j in range(bins - 1)] for name in measures}
     columns = [
@@ -199,8 +233,14 @@ def _bin_groups(
         for j, slot in enumerate(own)
         for part, column in slot._asdict().items()
     ]
-    table = per_group.agg(F.bool_or("repeated").alias("_repeated"), *own_edges)
-    saved = checkpoint(table.selectExpr(*map(quoted, by), "_repeated", *columns), repeated=F.count_if("_repeated"))
+    flags = [F.bool_or(name).alias(f"_{name}") for name in ("repeated", "missed")]
+    for attempt in _edge_tables(frame, measures, bins, by, group_rows):
+        table = attempt.groupBy(*by).agg(*flags, *own_edges).selectExpr(
+            *map(quoted, by), "_repeated", "_missed", *columns
+        )
+        saved = checkpoint(table, repeated=F.count_if("_repeated"), missed=F.count_if("_missed"))
+        if not saved.stats["missed"]:
+            break
     if repeated := saved.stats["repeated"]:
         report(f"tied values give repeated bin edges in {repeated} groups of {', '.join(by)}", strict=strict)
     joined = lookup(frame, saved.frame, by, "left", rows=saved.rows)

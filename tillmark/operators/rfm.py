@@ -78,9 +78,11 @@ def metrics_from_dated_totals(totals: DataFrame, rows: int, by: Sequence[str]) -
     return Metrics(metrics, rows, by, tie_break="customer_id", summed=True)
 
 
-def metrics_from_lines(lines: DataFrame, *, by: Sequence[str] = (), as_of: datetime | None = None) -> Metrics:
+def metrics_from_lines(
+    lines: DataFrame, *, by: Sequence[str] = (), as_of: datetime | None = None, positive_quantity: bool = True
+) -> Metrics:
     """The metrics of the customers with positive spend in raw invoice lines, or in those before ``as_of``."""
-    purchases = clean_transactions(lines)
+    purchases = clean_transactions(lines, positive_quantity=positive_quantity)
     known = purchases if as_of is None else dated_before(purchases, as_of)
     return metrics_from_totals(customer_totals(known, by), by=by, as_of=as_of)
 
@@ -183,10 +185,9 @@ def _segmented(
 
 
 def _measures(metrics: Metrics, *, split_ties: bool) -> dict[str, Measure]:
-    frequency = Measure("frequency", metrics.tie_break) if split_ties else Measure("frequency", few_values=True)
     return {
-        "recency_score": Measure("recency", few_values=True),
-        "frequency_score": frequency,
+        "recency_score": Measure("recency"),
+        "frequency_score": Measure("frequency", metrics.tie_break if split_ties else None),
         "monetary_score": Measure(comparable_money("monetary") if metrics.summed else "monetary"),
     }
 
