@@ -16,10 +16,12 @@ _FREQUENCY_ERROR = 3.5
 # A quantile sketch is off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
 _MOST_SKETCHES = 10_000
+# Sketches that Spark can merge as values are first merged per this many tasks, so that the scan needs no cap.
+_TASKS_PER_MERGE = 1_000
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, without a shuffle: one task has to merge all their sketches."""
+    """The same rows in a bounded number of tasks, for quantile sketches: Spark merges all of those in one task."""
     return frame.coalesce(_MOST_SKETCHES)
 
 
@@ -30,8 +32,8 @@ def distinct_by_month(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame
     """
     sketches = [_distinct_sketch(column).alias(name) for name, column in columns.items()]
     months = (
-        for_sketching(lines.where("invoice_date IS NOT NULL"))
-        .groupBy(month_start(F.col("invoice_date")).alias("month"))
+        lines.where("invoice_date IS NOT NULL")
+        .groupBy(month_start(F.col("invoice_date")).alias("month"), _merge_group())
         .agg(F.count("*").alias("lines"), *sketches)
     )
     periods = months.withColumn("period_name", F.expr("explode(array(date_format(month, 'yyyy-MM'), 'all'))"))
@@ -47,9 +49,10 @@ def active_customers(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
     twice per span, however long the span is.
     """
     days = (
-        for_sketching(purchases)
-        .groupBy(F.col("invoice_date").cast("date").alias("invoice_day"))
-        .agg(F.count("*").alias("line_count"), _distinct_sketch("customer_id").alias("sketch"))
+        purchases.groupBy(F.col("invoice_date").cast("date").alias("invoice_day"), _merge_group())
+        .agg(F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("part"))
+        .groupBy("invoice_day")
+        .agg(F.sum("lines").alias("line_count"), F.hll_union_agg("part").alias("sketch"))
     )
     placed = (
         days.withColumn("span", F.explode(constant(list(spans), "array<int>")))
@@ -84,13 +87,19 @@ def frequent_values(frame: DataFrame, column: str, share: float, error: float) -
     most = math.ceil(1 / (share - error))
     counters = max(most, math.ceil(2 * _FREQUENCY_ERROR / error))
     name = quoted(column)
-    sketched = for_sketching(frame.where(f"{name} IS NOT NULL")).selectExpr(
-        "count(1) AS total", f"approx_top_k({name}, {most}, {counters}) AS found"
+    parts = frame.where(f"{name} IS NOT NULL").groupBy(_merge_group())
+    merged = parts.agg(F.expr("count(1) AS rows"), F.expr(f"approx_top_k_accumulate({name}, {counters}) AS part"))
+    sketched = merged.selectExpr(
+        "sum(rows) AS total", f"approx_top_k_estimate(approx_top_k_combine(part, {counters}), {most}) AS found"
     )
     frequent = sketched.selectExpr("total", "inline(found)").where(f"count >= total * {share - error / 2!r}D")
     return frequent.selectExpr(f"item AS {name}", "count AS line_estimate")
 
 
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE} AS merge_group")
+
+
 def _distinct_sketch(column: str) -> Column:
     # Hashing first admits any type, and makes empty text count, which the sketch would skip.
     name = quoted(column)

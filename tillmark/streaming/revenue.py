@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import plus_days, week_start
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.reports import invoiced_lines
+from tillmark.runtime import shuffle_partitions
 from tillmark.sources.stored_table import StoredTable
 from tillmark.streaming.base import DISK_STATE, StreamJob
 
@@ -16,8 +17,8 @@ class _StatefulTotals(StreamJob):
     """A streaming aggregation. Spark keeps the totals as state, and each batch upserts those it changed.
 
     Lines are summed in the tasks that read them before they reach the state, so a hot key costs one row
-    per task. The first start fixes the state's partitions: ``spark.sql.shuffle.partitions`` if that is set,
-    or else one per core.
+    per task. The first start fixes the state's partitions for good, so size ``state_partitions`` for the state to
+    come. It defaults to ``spark.sql.shuffle.partitions``, and never depends on the cores that happen to be there.
     """
 
     output_mode = "update"
@@ -25,9 +26,9 @@ class _StatefulTotals(StreamJob):
     schema: str
     key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
-        partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+        partitions = state_partitions or shuffle_partitions(spark)
         self.settings = {**self.settings, "spark.sql.shuffle.partitions": str(partitions)}
         self.table = StoredTable(spark, f"{folder}/{self.name}", self.schema, self.key)
 
