@@ -61,3 +61,14 @@ def test_appended_rows_keep_their_version_through_a_compaction(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (0,), (0,), (1,), (1,), (2,)]
     assert rows_of(table.written_as(2)) == [(0,), (1,), (2,)]
     assert all("/whole_2_" in file for file in table.read().inputFiles())
+
+
+def test_later_compactions_merge_only_the_recent_appends(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table", "id bigint", compact_every=2)
+    for version in range(10):
+        table.append(spark.range(version, version + 1), version)
+    assert rows_of(table.read()) == [(version,) for version in range(10)]
+    assert rows_of(table.read(before=8)) == [(version,) for version in range(8)]
+    folders = {Path(file).parent.name.rpartition("_")[0] for file in table.read().inputFiles()}
+    assert folders == {"whole_2", "merged_5", "merged_8", "change_9"}
+    assert len(table.superseded()) == 6

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,23 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import moment
 from tillmark.operators.channel import current_customers, merge_updates
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.joins import broadcast_if_small
-from tillmark.runtime import checkpoint, in_parallel
+from tillmark.operators.joins import broadcast_if_small, possibly_among
+from tillmark.runtime import Checkpoint, checkpoint, in_parallel, measure, run_folder
 from tillmark.sources.schemas import EXPORT_RECORD
+from tillmark.sources.sinks import write_table
 from tillmark.sources.stored_table import StoredTable
 
 _MICROSECOND = timedelta(microseconds=1)
+_INVOICE_KEY = ["customer_id", "invoice"]
+_MOST_RANGES = 32
 
 
 class CustomerTotals:
     """The stored ``customer_totals`` of all loads so far.
 
     Beside them lie the invoice numbers that each customer has been counted for, so an invoice whose
-    lines come in several loads counts once, and no line is ever read again.
+    lines come in several loads counts once, and no line is ever read again. A load looks only at the stored
+    numbers within its own ranges, and shuffles only those that a Bloom filter of its invoices lets through.
     """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
@@ -39,28 +44,21 @@ class CustomerTotals:
 
         Both writes start from the tables as they stood before the load, so a stopped load can be repeated.
         """
-        if self.totals.has(load):
-            return
+        if not self.totals.has(load):
+            self._merge_invoices(checkpoint(_invoice_totals(purchases)), load)
+
+    def _merge_invoices(self, saved: Checkpoint, load: int) -> None:
         if (started := self.invoices.latest_version()) not in (load, self.totals.latest_version()):
             raise ValueError(f"load {started} was stopped halfway and must be repeated before load {load}")
-        key, time = ["customer_id", "invoice"], F.col("invoice_date").cast("timestamp_ntz")
-        saved = checkpoint(
-            purchases.groupBy(key).agg(
-                F.min(time).alias("first_purchase"),
-                F.max(time).alias("last_purchase"),
-                F.sum("quantity").alias("total_unit"),
-                F.sum("total_price").alias("total_purchase"),
-            )
-        )
         arrived = saved.frame
-        counted = self.invoices.read(before=load, only=broadcast_if_small(arrived.select(key), saved.rows))
-        self.invoices.append(arrived.join(counted, key, "left_anti"), load)
+        counted = possibly_among(self.invoices.read(before=load).where(_in_ranges_of(arrived)), arrived, _INVOICE_KEY)
+        self.invoices.append(arrived.join(counted, _INVOICE_KEY, "left_anti").sortWithinPartitions("invoice"), load)
 
         buyers = broadcast_if_small(arrived.select("customer_id").distinct(), saved.rows)
         known = self.totals.read(before=load, only=buyers)
         new_invoices = self.invoices.written_as(load).selectExpr("customer_id", "1L AS total_transaction")
         added = arrived.unionByName(new_invoices, allowMissingColumns=True)
-        customers = known.unionByName(added.drop("invoice")).groupBy("customer_id")
+        customers = known.unionByName(added.select(known.columns)).groupBy("customer_id")
         merged = customers.agg(
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
@@ -68,32 +66,62 @@ class CustomerTotals:
         )
         self.totals.upsert(merged, load)
 
-    def catch_up(self, lines: DataFrame, cuts: Iterable[datetime]) -> None:
-        """Merge a raw ledger as one load per cut: the lines whose ``loaded_at`` is after the last load, up to the cut.
+    def catch_up(self, lines: DataFrame, cuts: Iterable[datetime] = ()) -> None:
+        """Merge the raw lines that were loaded after the last load: as one load up to each cut, and one for the rest.
 
-        A load's number is its cut. So a later run, whatever its own cuts, first finishes a load that was
-        stopped and then goes on from there.
+        The lines are read once, into invoice totals that are stored by load. Pass only new files if you can, since
+        older lines are read just to be skipped. A load's number is its latest ``loaded_at``. So a later run, whatever
+        its own cuts, first finishes a load that was stopped and then goes on from there.
         """
-        loads = {(cut - datetime.min) // _MICROSECOND for cut in cuts}
-        if (started := self.invoices.latest_version()) is not None:
-            loads = {max(load, started) for load in loads | {started}}
-        for load in sorted(loads):
-            arrived = lines.where(_loaded_by(load))
-            if (last := self.totals.latest_version()) is not None:
-                arrived = arrived.where(~_loaded_by(last))
-            self.merge(clean_transactions(arrived), load)
+        last, started = self.totals.latest_version(), self.invoices.latest_version()
+        ends = {_load_number(cut) for cut in cuts}
+        if started is not None:
+            ends = {max(end, started) for end in ends | {started}}
+        part = sum((_loaded_after(end).cast("int") for end in ends), F.lit(0))
+        fresh = clean_transactions(lines if last is None else lines.where(_loaded_after(last))).withColumn("part", part)
+        totals = _invoice_totals(fresh, ["part"], F.max("loaded_at").alias("loaded_at"))
+        staged = write_table(totals, run_folder(lines.sparkSession, "loads"), ["part"])
+        for number in range(len(ends) + 1):
+            load = measure(staged.where(F.col("part") == number), latest=F.max("loaded_at"))
+            if load.rows:
+                self._merge_invoices(load, _load_number(load.stats["latest"]))
 
     def read(self) -> DataFrame:
         """One row per customer."""
         return self.totals.read()
 
 
-def _loaded_by(load: int) -> Column:
-    return F.col("loaded_at") <= moment(datetime.min + load * _MICROSECOND)
+def _invoice_totals(purchases: DataFrame, by: Iterable[str] = (), *more: Column) -> DataFrame:
+    time = F.col("invoice_date").cast("timestamp_ntz")
+    return purchases.groupBy(*by, *_INVOICE_KEY).agg(
+        F.min(time).alias("first_purchase"),
+        F.max(time).alias("last_purchase"),
+        F.sum("quantity").alias("total_unit"),
+        F.sum("total_price").alias("total_purchase"),
+        *more,
+    )
+
+
+def _in_ranges_of(arrived: DataFrame) -> Column:
+    """A few ranges that cover a load's invoice numbers. Numbers rise with time, so Parquet skips most older files.
+
+    Each series of numbers, told by its first character and length, gets a range of its own.
+    """
+    series = F.pmod(F.hash(F.substring("invoice", 1, 1), F.length("invoice")), F.lit(_MOST_RANGES))
+    ranges = arrived.groupBy(series).agg(F.min("invoice"), F.max("invoice")).collect()
+    return reduce(lambda covered, row: covered | F.col("invoice").between(row[1], row[2]), ranges, F.lit(False))
+
+
+def _load_number(time: datetime) -> int:
+    return (time - datetime.min) // _MICROSECOND
+
+
+def _loaded_after(load: int) -> Column:
+    return F.col("loaded_at") > moment(datetime.min + load * _MICROSECOND)
 
 
 def even_cuts(lines: DataFrame, loads: int) -> list[datetime]:
-    """Cuts that divide the time over which a ledger was loaded into equal parts; none for an empty ledger."""
+    """Cuts that divide the time over which a ledger was loaded into equal parts, for a scan of ``loaded_at``."""
     first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     return [] if first is None else [last - (last - first) * part / loads for part in reversed(range(loads))]
 

@@ -5,7 +5,7 @@ A stream here reads the table's files in place, until it has taken in all of the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs.incremental import CurrentCustomers, CustomerTotals, even_cuts
+from tillmark.jobs.incremental import CurrentCustomers, CustomerTotals
 from tillmark.jobs.segmentation import segment_ledger
 from tillmark.operators.cleaning import dated_before, dated_from
 from tillmark.plans.inputs import ANALYSIS_TIME, PURCHASE_MODEL, SECOND_YEAR, channel_customers, invoice_lines
@@ -21,7 +21,7 @@ from tillmark.streaming.revenue import DailyRevenue, InvoiceTotals, SegmentReven
 def incremental_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Build the customer totals by merging the ledger in as three successive loads."""
     lines, totals = invoice_lines(spark, folder), CustomerTotals(spark, run_folder(spark, "customer_totals"))
-    totals.catch_up(lines, even_cuts(lines, loads=3))
+    totals.catch_up(lines, [SECOND_YEAR, HOLDOUT_START])
     return totals.read()
 
 

@@ -17,12 +17,12 @@ from pyspark.sql.types import LongType, StructType
 from tillmark.sources.folders import exists, list_folder
 from tillmark.sources.tables import literal_table
 
-_FOLDER_NAME = re.compile(r"(?P<kind>whole|change)_(?P<version>-?\d+)_[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(?P<kind>whole|merged|change)_(?P<version>-?\d+)_[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
     version: int
-    whole: bool
+    kind: str
     path: str
 
 
@@ -30,8 +30,9 @@ class StoredTable:
     """A table that grows by ``append``, changes by ``upsert`` on its ``key``, or is swapped by ``replace``.
 
     Versions are rising integers that the caller picks, such as the batch ids of a stream. Appends and upserts
-    write only their own rows. Every ``compact_every``-th one writes the whole table instead, which bounds the
-    work of reading it; pass None for a table that is too large to rewrite.
+    write only their own rows, and every ``compact_every``-th one compacts. An upsert then writes the whole table,
+    to drop replaced rows. An append only merges the small folders since the last compaction, so that no row is
+    rewritten twice. Pass None for a table that should never be rewritten.
     """
 
     def __init__(
@@ -63,8 +64,10 @@ class StoredTable:
         commits = self._commits()
         if not commits or version > commits[-1].version:
             return False
-        expired = commits[0].whole and version < commits[0].version
-        if expired or any(commit.version == version for commit in commits):
+        following = next(commit for commit in commits if commit.version >= version)
+        # The folder of a compacted version may have been removed since.
+        expired = following.kind == "merged" or (following.kind == "whole" and following == commits[0])
+        if expired or following.version == version:
             return True
         raise ValueError(f"version {version} comes after version {commits[-1].version} of {self.path}")
 
@@ -112,13 +115,17 @@ class StoredTable:
             folder = f"{self.path}/{found[0]}"
             if folder in self._complete or exists(self.spark, f"{folder}/_SUCCESS"):
                 self._complete.add(folder)
-                commits.append(_Commit(int(found["version"]), found["kind"] == "whole", folder))
+                commits.append(_Commit(int(found["version"]), found["kind"], folder))
         return sorted(commits)
 
     def _live(self, before: int | None) -> list[_Commit]:
         commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        last_whole = max((i for i, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[last_whole:]
+        live = []
+        for commit in commits:
+            if commit.kind != "change":
+                live = [earlier for earlier in live if commit.kind == "merged" and earlier.kind != "change"]
+            live.append(commit)
+        return live
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_version", LongType())
@@ -136,9 +143,10 @@ class StoredTable:
         return rows.select(self.schema.names).to(self.schema).withColumn("_version", F.lit(version).cast("bigint"))
 
     def _add(self, rows: DataFrame, version: int) -> None:
-        added = self._stamped(rows, version)
-        if self.compact_every and len(live := self._live(version)) >= self.compact_every:
-            self._write(self._newest(added.unionByName(self._scan(live))), version, "whole")
+        added, live = self._stamped(rows, version), self._live(version)
+        due = live if self.key else [commit for commit in live if commit.kind == "change"]
+        if self.compact_every and len(due) >= self.compact_every:
+            self._write(self._newest(added.unionByName(self._scan(due))), version, "whole" if due == live else "merged")
         else:
             self._write(added, version, "change")
 
