@@ -72,6 +72,12 @@ def test_revenue_by_fixed_segments_in_stopped_batches(spark, odd_tables, inbox,
     assert_matches_sql(result, odd_tables, upkeep_sql.STREAM_SEGMENT_REVENUE)
 
 
+def test_the_caller_sizes_the_state(spark, inbox, tmp_path):
+    deliver(inbox, ledger(spark, [line("1", 1, "2021-01-01")]).toArrow())
+    DailyRevenue(spark, f"{tmp_path}/job", state_partitions=3).catch_up(stream_table(spark, inbox, INVOICE_LINE))
+    assert sorted(part.name for part in (tmp_path / "job/checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
+
+
 def test_a_lapse_appears_without_new_lines_and_a_late_line_withdraws_it(spark, inbox, tmp_path):
     job, stream = LiveLapses(spark, f"{tmp_path}/job"), stream_table(spark, inbox, INVOICE_LINE)
     steps = [
@@ -112,4 +118,4 @@ def test_each_arriving_workbook_is_loaded_once(spark, inbox, tmp_path):
         (inbox / name).write_bytes(later)
     log = rows_of(job.catch_up(stream), "status", "line_count", "total_quantity")
     assert log == [("loaded", 0, 0), ("loaded", 1, 5), ("loaded", 1, 5), ("unreadable", 0, 0)]
-    assert (job.lines.read().count(), job.unreadable.read().count()) == (2, 1)
+    assert (job.read_lines().count(), job.unreadable.read().count()) == (2, 1)

@@ -8,7 +8,15 @@ from pyspark.sql.types import StructType
 
 from tests import brute_force
 from tests.spreadsheets import HEADERS, read_ledger, workbook
-from tests.support import assert_matches_sql, assert_same_rows, ledger, open_tables, read_csv_folder, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    checkpointed,
+    ledger,
+    open_tables,
+    read_csv_folder,
+    rows_of,
+)
 from tillmark.jobs.ingest import ingest_workbooks
 from tillmark.jobs.segmentation import segment_workbooks
 from tillmark.plans import fits, historical, historical_sql, loading, predictions_sql, segments, segments_sql, upkeep
@@ -87,7 +95,7 @@ def test_a_folder_is_loaded_by_sheet_and_unreadable_files_are_reported(spark, tm
     for _ in range(2):
         lines = ingest_workbooks(read_workbook_files(spark, str(inbox)), f"{tmp_path}/out")
     assert rows_of(lines.groupBy("sheet").count()) == [("Year 1", 4), ("Year 2", 2)]
-    assert (tmp_path / "out/ledger_lines/sheet=Year 2").is_dir()
+    assert (tmp_path / "out/ledger/part=lines/sheet=Year 2").is_dir()
     reported = rows_of(spark.read.parquet(f"{tmp_path}/out/unreadable_files"), "file_name", "problem")
     assert [name.rpartition("/")[2] for name, problem in reported if problem] == list(damaged)
     assert "4 workbooks could not be read" in caplog.text
@@ -98,7 +106,7 @@ def test_a_file_with_any_one_byte_changed_gives_all_its_lines_or_a_reason(spark)
     # The damage is made up for the test. Bytes 12 and 14 name other ways of compressing a part.
     damaged = [sound[:at] + bytes([byte]) + sound[at + 1 :] for at in range(len(sound)) for byte in (0, 12, 14, 255)]
     decoded = decode_workbooks(files_of(spark, *damaged))
-    readable = len(damaged) - decoded.unreadable_count
+    readable = len(damaged) - decoded.unreadable.count()
     assert decoded.files.count() == len(damaged)
     assert 0 < readable < len(damaged)
     assert_same_rows(rows_of(decoded.lines, *LEDGER_LINE.names), LINES * readable)
@@ -118,7 +126,9 @@ def sheet_as_ledger(spark, files, sheet, folder):
 
 def test_all_sample_lines(spark, sample_tables, sample_files):
     expected = [(file_id, *line) for file_id, lines in sample_files.items() for line in lines or []]
-    assert_same_rows(rows_of(loading.ingest_workbooks(spark, sample_tables)), expected)
+    with checkpointed(spark) as sizes:
+        assert_same_rows(rows_of(loading.ingest_workbooks(spark, sample_tables)), expected)
+    assert sizes == []
 
 
 def test_the_load_log_of_the_sample_files(spark, sample_tables, sample_files):

@@ -48,6 +48,12 @@ def week_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a timestamp; any other text gives null."""
+def parse_timestamp(text: Column, date_format: str | None = None) -> Column:
+    """Exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a timestamp; any other text gives null.
+
+    A ``date_format``, which is a Spark datetime pattern, takes the place of those two forms.
+    """
+    if date_format:
+        pattern = F.lit(date_format)
+        return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))

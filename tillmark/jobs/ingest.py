@@ -7,52 +7,50 @@ from pyspark.sql import functions as F
 
 from tillmark.operators import channel, cleaning
 from tillmark.quality import report
-from tillmark.runtime import checkpoint, in_parallel
+from tillmark.runtime import checkpoint
 from tillmark.sources.csv_files import OK, parse_records
 from tillmark.sources.schemas import EXPORT_RECORD, LEDGER_LINE
-from tillmark.sources.sinks import write_table
+from tillmark.sources.sinks import write_counted_table, write_table
 from tillmark.sources.workbooks import YEAR_SHEETS, DecodedWorkbooks, decode_workbooks
 
 
 def ingest_workbooks(files: DataFrame, output: str, sheet: str | re.Pattern = YEAR_SHEETS) -> DataFrame:
-    """Write and return ``ledger_lines``, divided by sheet. Files that cannot be read go to ``unreadable_files``.
+    """Decode workbooks straight into ``ledger/part=lines``, divided by sheet, and return those lines.
 
-    ``files`` is a table of workbooks, such as ``read_workbook_files`` makes from a folder.
+    ``files`` is a table of workbooks, such as ``read_workbook_files`` makes from a folder. They are all listed in
+    ``ledger/part=files``, and those that cannot be read also in ``unreadable_files``.
     """
-    decoded = decode_workbooks(files, sheet)
-    lines, _ = in_parallel(
-        files.sparkSession,
-        lambda: write_table(decoded.lines, f"{output}/ledger_lines", ["sheet"]),
-        lambda: _report_unreadable(decoded, output),
-    )
-    return lines
+    rows = decode_workbooks(files, sheet).rows.withColumn("part", F.expr("nvl2(sheet, 'lines', 'files')"))
+    decoded = DecodedWorkbooks(write_table(rows, f"{output}/ledger", ["part", "sheet"]).drop("part"))
+    _report_unreadable(decoded, output)
+    return decoded.lines
 
 
 def sheet_lines(files: DataFrame, sheet: str, output: str) -> DataFrame:
     """The invoice lines on one sheet of all workbooks. Files that cannot be read go to ``unreadable_files``."""
-    decoded = decode_workbooks(files, sheet)
+    decoded = DecodedWorkbooks(checkpoint(decode_workbooks(files, sheet).rows).frame)
     _report_unreadable(decoded, output)
     return decoded.lines.select(LEDGER_LINE.names)
 
 
 def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
-    """Write good CSV records to ``customer_records`` and other lines, with the reason, to ``malformed_lines``.
+    """Parse CSV lines straight into ``export_records``, whose folder ``status=ok`` is the table of good records.
 
-    ``lines`` is raw text, such as ``read_csv_lines`` makes from a folder. Returns every record's ``status``
-    and values.
+    ``lines`` is raw text, such as ``read_csv_lines`` makes from a folder. The other lines are listed in
+    ``malformed_lines`` with their place, text and reason. Returns every record's ``status`` and values.
     """
-    good = F.col("status") == OK
-    parsed = checkpoint(parse_records(lines), malformed=F.count_if(~good))
-    records = parsed.frame.select("line_id", "status", *EXPORT_RECORD.names)
-    rejects = parsed.frame.where(~good).selectExpr("line_id", "file_name", "line_no", "raw_line", "status AS reason")
-    in_parallel(
-        lines.sparkSession,
-        lambda: write_table(records.where(good).drop("status"), f"{output}/customer_records"),
-        lambda: write_table(rejects, f"{output}/malformed_lines"),
-    )
-    if malformed := parsed.stats["malformed"]:
+    bad, origin = F.col("status") != OK, ("file_name", "line_no", "raw_line")
+    parsed = parse_records(lines).withColumns({name: F.when(bad, F.col(name)) for name in origin})
+    stored = write_table(parsed, f"{output}/export_records", ["status"])
+    rejects = stored.where(bad).selectExpr("line_id", *origin, "status AS reason")
+    if malformed := write_counted_table(rejects, f"{output}/malformed_lines"):
         report(f"{malformed} malformed lines were set aside in {output}/malformed_lines")
-    return records
+    return stored.select("line_id", "status", *EXPORT_RECORD.names)
+
+
+def good_records(lines: DataFrame, output: str) -> DataFrame:
+    """``ingest_exports``, returning only the good records."""
+    return ingest_exports(lines, output).where(F.col("status") == OK).drop("status")
 
 
 def clean_ledger(lines: DataFrame, output: str) -> DataFrame:
@@ -60,14 +58,13 @@ def clean_ledger(lines: DataFrame, output: str) -> DataFrame:
     return write_table(cleaning.clean_transactions(lines), f"{output}/clean_lines")
 
 
-def prepare_export(customers: DataFrame, *, strict: bool = False) -> DataFrame:
+def prepare_export(customers: DataFrame, *, date_format: str | None = None, strict: bool = False) -> DataFrame:
     """The export with totals and parsed dates. Unparseable dates are reported, or stop a ``strict`` run."""
-    prepared = channel.prepare_customers(customers)
-    channel.check_dates(customers, strict=strict)
+    prepared = channel.prepare_customers(customers, date_format)
+    channel.check_dates(customers, date_format, strict=strict)
     return prepared
 
 
 def _report_unreadable(decoded: DecodedWorkbooks, output: str) -> None:
-    write_table(decoded.unreadable, f"{output}/unreadable_files")
-    if decoded.unreadable_count:
-        report(f"{decoded.unreadable_count} workbooks could not be read; see {output}/unreadable_files")
+    if unreadable := write_counted_table(decoded.unreadable, f"{output}/unreadable_files"):
+        report(f"{unreadable} workbooks could not be read; see {output}/unreadable_files")

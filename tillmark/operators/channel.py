@@ -28,23 +28,23 @@ def with_channel_totals(customers: DataFrame) -> DataFrame:
     return apply_to_columns(customers, _AMOUNTS, as_number).withColumns(totals)
 
 
-def parse_date_columns(frame: DataFrame) -> DataFrame:
+def parse_date_columns(frame: DataFrame, date_format: str | None = None) -> DataFrame:
     """Turn every text column with ``date`` in its name into timestamps. Unparseable text gives null."""
-    return apply_to_columns(frame, _date_text_columns(frame), parse_timestamp)
+    return apply_to_columns(frame, _date_text_columns(frame), lambda text: parse_timestamp(text, date_format))
 
 
-def prepare_customers(customers: DataFrame) -> DataFrame:
+def prepare_customers(customers: DataFrame, date_format: str | None = None) -> DataFrame:
     """The export with cross-channel totals and parsed dates."""
     require_columns(customers, EXPORT_COLUMNS)
-    return with_channel_totals(parse_date_columns(customers))
+    return with_channel_totals(parse_date_columns(customers, date_format))
 
 
-def check_dates(frame: DataFrame, *, strict: bool = False) -> dict[str, int]:
+def check_dates(frame: DataFrame, date_format: str | None = None, *, strict: bool = False) -> dict[str, int]:
     """Count and report, per date column, the values that ``parse_date_columns`` would turn into null."""
     texts = {name: F.col(quoted(name)) for name in _date_text_columns(frame)}
     if not texts:
         return {}
-    lost = [(F.count(text) - F.count(parse_timestamp(text))).alias(name) for name, text in texts.items()]
+    lost = [(F.count(text) - F.count(parse_timestamp(text, date_format))).alias(name) for name, text in texts.items()]
     counts = {name: count for name, count in frame.agg(*lost).first().asDict().items() if count}
     if counts:
         listed = ", ".join(f"{count} in {name}" for name, count in counts.items())
@@ -79,6 +79,20 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     return _latest_per_customer(both, F.struct("exported_at", "update_id"))
 
 
+def orders_since_export(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per customer of an export: whether the updates show that they ``bought`` again, and if so their ``added_spend``.
+
+    A missing order count, before or after, makes no buyer, and a missing spend gives null.
+    """
+    old = current_customers(customers.select("row_id", "master_id", *_AMOUNTS))
+    new = _latest_per_customer(updates.select(old.columns), F.struct("exported_at", "update_id"))
+    before, after = (with_channel_totals(state).select("master_id", *_TOTALS) for state in (old, new))
+    both = before.join(after.toDF("master_id", "orders", "spend"), "master_id", "left")
+    bought = F.coalesce(F.col("orders") > F.col("order_num_total"), F.lit(False))
+    added = F.when(bought, F.col("spend") - F.col("customer_value_total"))
+    return both.select("master_id", bought.alias("bought"), added.alias("added_spend"))
+
+
 def _latest_per_customer(frame: DataFrame, age: Column) -> DataFrame:
     # An aggregate, unlike a window, reduces a much-repeated id in every task before the shuffle.
     others = F.struct(*(quoted(name) for name in frame.columns if name != "master_id"))

@@ -48,8 +48,8 @@ def sink_csv_numbered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the customer export's ids as a one-column CSV list, and return what the files hold."""
-    ids = channel_customers(spark, folder).select("master_id").where("master_id != ''")
+    """Export the customer export's non-null ids as a one-column CSV list, and return what the files hold."""
+    ids = channel_customers(spark, folder).select("master_id").where("master_id IS NOT NULL")
     path = run_folder(spark, "customer_ids")
     sinks.write_csv(ids, path)
-    return read_csv(spark, path, ids.schema, multi_line=True)
+    return read_csv(spark, path, ids.schema, multi_line=True).na.fill("")

@@ -8,7 +8,7 @@ from tillmark.functions.columns import quoted
 from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import number_rows
 from tillmark.quality import Kind, require_columns
-from tillmark.runtime import checkpoint
+from tillmark.runtime import pinned
 from tillmark.sources.schemas import EXPORT_RECORD
 from tillmark.sources.sinks import CSV_DIALECT
 from tillmark.sources.tables import literal_table
@@ -45,7 +45,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in a folder as ``line_id``, ``file_name``, ``line_no`` and ``raw_line``.
 
     ``line_no`` counts from 1 in each file; ``line_id`` rises through each file and from file to file.
-    Large files are read in splits, and only the sizes of the splits are brought together to number them.
+    Large files are read in splits. A first pass counts the lines of each split, so the text is never copied.
     """
     text = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]*").selectExpr(
         "_metadata.file_path AS file_name",
@@ -53,11 +53,11 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS raw_line",
     )
-    lines = checkpoint(text).frame
+    lines = pinned(text)
     sizes = lines.groupBy("file_name", "split").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("size")
     splits = number_rows(sizes.withColumn("earlier", earlier), ["file_name", "split"], "split_no", start=0)
-    return lookup(lines, splits, ["file_name", "split"]).selectExpr(
+    return lookup(lines, splits, ["file_name", "split"], row_key=["position"]).selectExpr(
         f"shiftleft(split_no, {_LINE_BITS}) + position - first + 1 AS line_id",
         "file_name",
         "earlier + position - first + 1 AS line_no",

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import quoted
 from tillmark.operators.ranking import number_rows
-from tillmark.runtime import checkpoint, is_small
-from tillmark.sources.folders import exists, list_folder, touch
+from tillmark.sources.folders import exists, list_folder, touch, write_file
 
 # Quotes are doubled, as spreadsheets expect, and text is neither trimmed nor cut to milliseconds.
 CSV_DIALECT = {
@@ -34,6 +33,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _stored(frame, path)
 
 
+def write_counted_table(frame: DataFrame, path: str) -> int:
+    """Write a Parquet table, and return the number of rows."""
+    written = Observation()
+    _writer(frame.observe(written, F.expr("count(1) AS rows")), path, (), "static").parquet(path)
+    return written.get["rows"]
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only those partitions of a Parquet table for which ``frame`` has rows."""
     _writer(frame, path, partition_by, "dynamic").parquet(path)
@@ -45,22 +51,19 @@ def replace_partition(frame: DataFrame, path: str, column: str, value: date) ->
     frame.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value.isoformat()}")
 
 
-def write_csv(frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), single_file: bool = False) -> int:
-    """Write a folder of CSV files with headers, and return the number of rows.
-
-    ``single_file`` makes one part file, for handing a short list to a person; it refuses a large table.
-    """
-    if single_file:
-        saved = checkpoint(frame)
-        if not is_small(frame.sparkSession, saved.rows):
-            raise ValueError(f"{saved.rows} rows are too many for a single file")
-        frame = saved.frame.coalesce(1)
+def write_csv(frame: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> int:
+    """Write a folder of CSV files with headers, and return the number of rows."""
     written = Observation()
     counted = frame.observe(written, F.expr("count(1) AS rows"))
     _writer(counted, path, partition_by, "static").options(**CSV_DIALECT).csv(path)
     return written.get["rows"]
 
 
+def write_header_only(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Write a CSV file without rows, for a partition that Spark leaves out because it is empty."""
+    write_file(spark, f"{folder}/part-00000.csv", f"{','.join(names)}\n".encode())
+
+
 def write_keyed_csv(frame: DataFrame, path: str, key: str = "customer_id") -> int:
     """Write CSV with the key as the first column."""
     return write_csv(frame.select(key, *(quoted(name) for name in frame.columns if name != key)), path)

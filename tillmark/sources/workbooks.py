@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmark.functions.columns import as_whole_number
 from tillmark.quality import Kind, require_columns
-from tillmark.runtime import checkpoint, spread
+from tillmark.runtime import spread
 from tillmark.sources import xlsx
+from tillmark.sources.folders import listed_files
 from tillmark.sources.schemas import LEDGER_HEADERS, LEDGER_LINE
-from tillmark.sources.tables import literal_table
 
 # Ledgers keep one sheet per trading year, such as "Year 2009-2010".
 YEAR_SHEETS = re.compile("Year .*")
@@ -28,17 +28,19 @@ _DAY_OF_1904, _FIRST_DAY, _LAST_DAY = 1_462, -693_593, 2_958_465
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
-    """What a set of files held.
+    """What a set of files held. ``rows`` has the lines, and one row without a ``sheet`` for each file."""
 
-    Attributes:
-        lines: ``file_id``, ``sheet``, ``row_no`` and the declared columns, for every non-empty row.
-        files: ``file_id``, ``file_name`` and ``problem``, which is null if the file could be read.
-        unreadable_count: the number of files with a problem.
-    """
+    rows: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """``file_id``, ``sheet``, ``row_no`` and the declared columns, for every non-empty row."""
+        return self.rows.where("sheet IS NOT NULL").drop("file_name", "problem")
 
-    lines: DataFrame
-    files: DataFrame
-    unreadable_count: int
+    @property
+    def files(self) -> DataFrame:
+        """``file_id``, ``file_name`` and ``problem``, which is null if the file could be read."""
+        return self.rows.where("sheet IS NULL").select("file_id", "file_name", "problem")
 
     @property
     def unreadable(self) -> DataFrame:
@@ -50,8 +52,8 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files in a folder as ``file_id``, ``file_name`` and ``content``. The id is a hash of the name."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN).selectExpr(*_NAME_AND_CONTENT)
     # Spark lists a file of no bytes but gives no row for it, which would hide a failed upload.
-    listed = literal_table(spark, [(name, b"") for name in files.inputFiles()], "file_name string, content binary")
-    return _with_file_id(files.union(listed.join(files.select("file_name"), "file_name", "left_anti")))
+    empty = listed_files(files).join(files.select("file_name"), "file_name", "left_anti")
+    return _with_file_id(files.union(empty.withColumn("content", F.lit(b""))))
 
 
 def stream_workbook_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -68,10 +70,11 @@ def decode_workbooks(
     schema: T.StructType = LEDGER_LINE,
     headers: Mapping[str, str] = LEDGER_HEADERS,
 ) -> DecodedWorkbooks:
-    """Read the sheet with this name, or all sheets that match this pattern, from every file, once.
+    """Read the sheet with this name, or all sheets that match this pattern, from every file.
 
     Row 1 holds the headers, in any order; ``headers`` gives them where they differ from the column names.
     A missing header, a blank or error cell, and a value that does not fit the column's type all give null.
+    Nothing is decoded yet; save the result's ``rows`` before using more than one part of it.
     """
     require_columns(files, {"file_id": Kind.NUMBER, "file_name": Kind.TEXT, "content": Kind.BYTES})
     unpack = partial(
@@ -83,14 +86,7 @@ def decode_workbooks(
         unpack, from_arrow_schema(xlsx.RAW_ROWS)
     )
     typed = [_typed_cell(index, field.dataType).alias(field.name) for index, field in enumerate(schema)]
-    saved = checkpoint(
-        raw.select("file_id", "file_name", "problem", "sheet", "row_no", *typed), unreadable=F.count("problem")
-    )
-    return DecodedWorkbooks(
-        lines=saved.frame.where("sheet IS NOT NULL").drop("file_name", "problem"),
-        files=saved.frame.where("sheet IS NULL").select("file_id", "file_name", "problem"),
-        unreadable_count=saved.stats["unreadable"],
-    )
+    return DecodedWorkbooks(raw.select("file_id", "file_name", "problem", "sheet", "row_no", *typed))
 
 
 def _with_file_id(files: DataFrame) -> DataFrame:

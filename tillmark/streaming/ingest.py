@@ -8,7 +8,7 @@ from tillmark.operators.cleaning import KEPT, label_outcomes, with_line_total
 from tillmark.runtime import in_parallel
 from tillmark.sources.schemas import INVOICE_LINE, LEDGER_LINE
 from tillmark.sources.stored_table import StoredTable
-from tillmark.sources.workbooks import decode_workbooks
+from tillmark.sources.workbooks import DecodedWorkbooks, decode_workbooks
 from tillmark.streaming.base import StreamJob
 
 
@@ -39,15 +39,15 @@ class LineCleaning(StreamJob):
 
 
 class WorkbookLoading(StreamJob):
-    """Appends the lines of arriving workbooks to ``ledger_lines``, and one row per file to ``load_log``.
+    """Decodes arriving workbooks straight into ``ledger``, and appends one row per file to ``load_log``.
 
     A file that cannot be read does not stop the stream: it goes to ``unreadable_files`` with the reason.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        line = f"file_id bigint, sheet string, row_no bigint, {LEDGER_LINE.toDDL()}"
-        self.lines = StoredTable(spark, f"{folder}/ledger_lines", line, compact_every=None)
+        row = f"file_id bigint, file_name string, problem string, sheet string, row_no bigint, {LEDGER_LINE.toDDL()}"
+        self.ledger = StoredTable(spark, f"{folder}/ledger", row, compact_every=None)
         self.unreadable = StoredTable(
             spark, f"{folder}/unreadable_files", "file_id bigint, file_name string, problem string"
         )
@@ -58,21 +58,21 @@ class WorkbookLoading(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_workbooks(batch)
-        files = decoded.files.unionByName(decoded.lines, allowMissingColumns=True).groupBy("file_id")
-        loads = files.agg(
+        self.ledger.append(decode_workbooks(batch).rows, batch_id)
+        decoded = DecodedWorkbooks(self.ledger.written_as(batch_id))
+        loads = decoded.rows.groupBy("file_id").agg(
             F.expr("if(count(problem) > 0, 'unreadable', 'loaded') AS status"),
             F.expr("count(row_no) AS line_count"),
             F.expr("coalesce(sum(quantity), 0) AS total_quantity"),
             F.expr("max(invoice_date) AS last_invoice_date"),
         )
-        in_parallel(
-            batch.sparkSession,
-            lambda: self.lines.append(decoded.lines, batch_id),
-            lambda: self.unreadable.append(decoded.unreadable, batch_id),
-        )
+        self.unreadable.append(decoded.unreadable, batch_id)
         self.log.append(loads, batch_id)
 
+    def read_lines(self) -> DataFrame:
+        """The invoice lines of all files loaded so far."""
+        return DecodedWorkbooks(self.ledger.read()).lines
+
     def read(self) -> DataFrame:
         """The load log. A file enters it only once its lines are stored."""
         return self.log.read()
