@@ -11,10 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from tests.support import read_csv_folder, rows_of
+from tests.support import checkpointed, read_csv_folder, rows_of
 from tillmark.jobs import campaigns
 from tillmark.jobs.ingest import ingest_exports
 from tillmark.jobs.segmentation import segment_ledger
+from tillmark.plans.loading import sink_csv_ids
 from tillmark.quality import DataQualityError
 from tillmark.runtime import session_settings
 from tillmark.sources import sinks
@@ -77,7 +78,7 @@ def test_malformed_lines_are_set_aside_with_their_place_and_reason(spark, odd_ta
         records = ingest_exports(lines, str(tmp_path))
     malformed = lines.join(records.where("status != 'ok'").select("line_id", "status"), "line_id")
     assert rows_of(spark.read.parquet(f"{tmp_path}/malformed_lines")) == rows_of(malformed) != []
-    stored = spark.read.parquet(f"{tmp_path}/customer_records")
+    stored = spark.read.parquet(f"{tmp_path}/export_records/status=ok").drop("file_name", "line_no", "raw_line")
     assert rows_of(stored) == rows_of(records.where("status = 'ok'").drop("status"))
 
 
@@ -111,11 +112,17 @@ def test_an_output_that_gained_other_files_is_never_overwritten(spark, tmp_path)
         sinks.write_csv(spark.range(1), f"{tmp_path}/out")
 
 
-def test_a_single_file_is_only_for_small_tables(spark, large_tables, tmp_path):
-    sinks.write_csv(spark.range(10), str(tmp_path), single_file=True)
-    assert len(list(tmp_path.glob("part-*"))) == 1
-    with pytest.raises(ValueError, match="too many"):
-        sinks.write_csv(spark.range(11), str(tmp_path), single_file=True)
+def test_raw_text_is_not_copied_on_its_way_to_parquet(spark, large_tables, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join(f"{number},,,,,,,1,1,1,1," for number in range(501)))
+    with checkpointed(spark) as sizes:
+        assert ingest_exports(read_csv_lines(spark, str(tmp_path)), f"{tmp_path}/out").count() == 500
+    assert max(sizes) == 1
+
+
+def test_an_id_list_keeps_empty_ids(spark, tmp_path):
+    ids = literal_table(spark, [("a",), ("",), (" ",), (None,)], "master_id string")
+    ids.write.parquet(f"{tmp_path}/channel_customers.parquet")
+    assert rows_of(sink_csv_ids(spark, str(tmp_path))) == [("",), (" ",), ("a",)]
 
 
 def test_each_audience_is_its_own_list_and_its_size_is_logged(spark, odd_tables, tmp_path, caplog):
@@ -139,6 +146,14 @@ def test_each_campaign_has_its_own_folder_until_a_rerun_drops_it(spark, odd_tabl
     assert sorted(read_csv_folder(folder).itertuples(index=False)) == rows_of(members, "master_id")
 
 
+def test_a_campaign_without_members_gets_a_header(spark, sample_tables, tmp_path):
+    customers, requests = (read_table(spark, sample_tables, name) for name in ("channel_customers", "campaigns"))
+    members = campaigns.export_campaigns(customers, requests, str(tmp_path))
+    lists = [read_csv_folder(folder) for folder in (tmp_path / "campaign_audiences").glob("campaign_id=*")]
+    assert [list(listed.columns) for listed in lists] == [["master_id"]] * requests.count()
+    assert (min(map(len, lists)), sum(map(len, lists))) == (0, members.count())
+
+
 def test_each_segment_has_its_own_mailing_list(spark, odd_tables, tmp_path):
     segments = segment_ledger(read_table(spark, odd_tables, "invoice_lines"))
     campaigns.export_mailing_lists(segments, read_table(spark, odd_tables, "contacts"), str(tmp_path))

@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.jobs.ingest import ingest_exports
+from tillmark.jobs.ingest import good_records
 from tillmark.operators import audiences, channel, rfm
 from tillmark.operators.audiences import CATEGORIES, STANDING_AUDIENCES, Audience
 from tillmark.operators.contacts import mailing_list
 from tillmark.quality import log
 from tillmark.runtime import checkpoint, in_parallel
-from tillmark.sources.csv_files import OK
-from tillmark.sources.sinks import write_csv, write_numbered_csv
+from tillmark.sources.sinks import write_csv, write_header_only, write_numbered_csv
+
+# Days from the latest order to the analysis time, when segmenting for audiences.
+_OFFSET_DAYS = 2
 
 
 def export_new_customers(segments: DataFrame, output: str) -> DataFrame:
@@ -42,11 +44,14 @@ def export_audiences(
     return members
 
 
-def audiences_from_csv(lines: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
+def audiences_from_csv(
+    lines: DataFrame, output: str, *, date_format: str | None = None, strict: bool = False
+) -> DataFrame:
     """``ingest_exports``, then ``export_audiences``. Unparseable dates are reported, or stop a ``strict`` run."""
-    records = ingest_exports(lines, output).where(F.col("status") == OK)
-    channel.check_dates(records, strict=strict)
-    return export_audiences(records, output, tie_break="line_id", strict=strict)
+    records = good_records(lines, output)
+    channel.check_dates(records, date_format, strict=strict)
+    dated = channel.parse_date_columns(records, date_format)
+    return export_audiences(dated, output, tie_break="line_id", strict=strict)
 
 
 def campaign_members(customers: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -55,12 +60,24 @@ def campaign_members(customers: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def export_campaigns(customers: DataFrame, campaigns: DataFrame, output: str) -> DataFrame:
-    """Write ``campaign_members`` to ``campaign_audiences``, in one folder per campaign, and return them."""
-    members = checkpoint(campaign_members(customers, campaigns)).frame
-    write_csv(members, f"{output}/campaign_audiences", partition_by=["campaign_id"])
+    """Write ``campaign_members`` to ``campaign_audiences``, in one folder per campaign, and return them.
+
+    A campaign that selects nobody gets a file with the header alone, which tells it from a failed export.
+    """
+    members, path = checkpoint(campaign_members(customers, campaigns)).frame, f"{output}/campaign_audiences"
+    write_csv(members, path, partition_by=["campaign_id"])
+    empty = campaigns.select("campaign_id").subtract(members.select("campaign_id").distinct())
+    for (campaign_id,) in empty.toLocalIterator():
+        write_header_only(customers.sparkSession, f"{path}/campaign_id={campaign_id}", ["master_id"])
     return members
 
 
+def measure_response(customers: DataFrame, updates: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How many of each campaign's audience the later exports show to have ordered, against the other customers."""
+    outcomes = channel.orders_since_export(customers, updates)
+    return audiences.campaign_response(campaign_members(customers, campaigns), outcomes, campaigns)
+
+
 def export_mailing_lists(segments: DataFrame, contacts: DataFrame, output: str) -> DataFrame:
     """Write and return ``mailing_lists``: names and addresses, in one folder per segment."""
     listed = checkpoint(mailing_list(segments, contacts)).frame
@@ -86,7 +103,8 @@ def audience_changes(
 
 
 def _segments(customers: DataFrame, *, tie_break: str = "row_id", strict: bool = False) -> DataFrame:
-    return rfm.segment_table(rfm.metrics_from_export(customers, tie_break=tie_break), strict=strict)
+    metrics = rfm.metrics_from_export(customers, tie_break=tie_break, offset_days=_OFFSET_DAYS)
+    return rfm.segment_table(metrics, strict=strict)
 
 
 def _write_audience(members: DataFrame, name: str, output: str) -> None:

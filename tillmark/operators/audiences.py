@@ -55,7 +55,8 @@ def campaign_audiences(customers: DataFrame, segments: DataFrame, campaigns: Dat
     held = segments.where("master_id IS NOT NULL").select("master_id", "segment").distinct()
     wanted = campaigns.select("campaign_id", "interests", F.explode(F.array_distinct("segments")).alias("segment"))
     profiles = customers.where("master_id IS NOT NULL").select("master_id", CATEGORIES).distinct()
-    offers = lookup(lookup(profiles, held, ["master_id"]), wanted, ["segment"])
+    segmented = lookup(profiles, held, ["master_id"], row_key=[CATEGORIES])
+    offers = lookup(segmented, wanted, ["segment"], row_key=["master_id", CATEGORIES])
     waived = "interests IS NULL OR size(interests) = 0"
     matching = offers.where(f"{waived} OR exists(interests, text -> contains({CATEGORIES}, text))")
     return matching.select("campaign_id", "master_id").distinct()
@@ -86,6 +87,25 @@ def audience_overlap(members: DataFrame) -> DataFrame:
     )
 
 
+def campaign_response(members: DataFrame, outcomes: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign, even with no members: how many of its audience bought and what they added, against everyone else.
+
+    ``outcomes`` has ``bought`` and ``added_spend`` for every customer. Those outside an audience are the totals minus
+    the audience, so they are never listed per campaign. A ratio with a zero divisor is null.
+    """
+    saved = checkpoint(outcomes, buyers=F.count_if("bought"))
+    reached = lookup(members, saved.frame, ["master_id"], rows=saved.rows, row_key=["campaign_id"])
+    sums = reached.groupBy("campaign_id").agg(
+        F.count("*").alias("audience_size"),
+        F.count_if("bought").alias("buyer_count"),
+        F.sum("added_spend").alias("added_spend"),
+    )
+    response = F.try_divide("buyer_count", "audience_size")
+    rest = F.try_divide(saved.stats["buyers"] - F.col("buyer_count"), saved.rows - F.col("audience_size"))
+    rates = {"response_rate": response, "rest_rate": rest, "lift": F.try_divide(response, rest)}
+    return campaigns.select("campaign_id").join(sums, "campaign_id", "left").na.fill(0).withColumns(rates)
+
+
 def membership_changes(members: DataFrame, is_new: str) -> DataFrame:
     """Who is in an audience in only one of two states, which the boolean column ``is_new`` tells apart."""
     states = members.groupBy("audience", "master_id").agg(

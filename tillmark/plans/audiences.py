@@ -48,6 +48,12 @@ def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.export_campaigns(customers, requests, run_folder(spark, "campaigns"))
 
 
+def campaign_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how many of each campaign's audience went on to order, against the customers that it left out."""
+    updates, requests = read_table(spark, folder, "channel_updates"), read_table(spark, folder, "campaigns")
+    return campaigns.measure_response(channel_customers(spark, folder), updates, requests)
+
+
 def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how many customers each pair of campaigns would both contact."""
     members = campaigns.campaign_members(channel_customers(spark, folder), read_table(spark, folder, "campaigns"))
