@@ -5,8 +5,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_matches_sql, ledger, line, rows_of, stop_after_write
-from tillmark.jobs.history import SegmentHistory, SnapshotTable
+from tests.support import Stop, assert_matches_sql, ledger, line, metered, rows_of, stop_after_write
+from tillmark.jobs.history import SegmentHistory, SnapshotTable, restate_segments
 from tillmark.jobs.incremental import CurrentCustomers, CustomerTotals, even_cuts
 from tillmark.operators.cleaning import clean_transactions, dated_before
 from tillmark.plans import segments_sql, upkeep_sql
@@ -39,6 +39,31 @@ def test_loads_resume_after_a_stop_without_the_earlier_lines(spark, odd_tables,
     assert_matches_sql(resumed.read(), odd_tables, upkeep_sql.INCREMENTAL_CUSTOMER_TOTALS)
 
 
+def test_all_loads_together_read_each_line_once(spark, odd_tables, lines, tmp_path):
+    totals, (counted, read) = CustomerTotals(spark, str(tmp_path)), metered(lines)
+    totals.catch_up(counted, [datetime(2010, 6, 1), datetime(2011, 6, 1)])
+    assert_matches_sql(totals.read(), odd_tables, upkeep_sql.INCREMENTAL_CUSTOMER_TOTALS)
+    assert len(list((tmp_path / "customer_totals").iterdir())) == 3
+    assert read.value == lines.count()
+
+
+def test_a_load_skips_the_stored_invoices_outside_its_ranges(spark, tmp_path):
+    def load(number: int, *invoices: str) -> None:
+        totals.merge(
+            clean_transactions(ledger(spark, [line(invoice, 1, "2021-01-01") for invoice in invoices])), number
+        )
+
+    totals = CustomerTotals(spark, str(tmp_path))
+    load(1, "100", "101")
+    load(2, "200", "A100")
+    # The first load's data pages are wiped on purpose, so that reading them would fail.
+    for file in tmp_path.glob("counted_invoices/change_1_*/*.parquet"):
+        file.write_bytes(b"PAR1" + bytes(40) + file.read_bytes()[44:])
+        file.with_name(f".{file.name}.crc").unlink()
+    load(3, "200", "201", "A100")
+    assert rows_of(totals.read(), "total_transaction") == [(5,)]
+
+
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, odd_tables, tmp_path):
     customers, updates = channel_customers(spark, odd_tables), read_table(spark, odd_tables, "channel_updates")
     updates = updates.union(updates.limit(1).withColumns({"update_id": F.lit(999), "master_id": F.lit(None)}))
@@ -89,6 +114,18 @@ def test_merging_month_by_month_gives_the_whole_history(spark, odd_tables, lines
     assert_matches_sql(history.read(), odd_tables, segments_sql.SEGMENT_HISTORY)
 
 
+@pytest.mark.parametrize("repair", ["update", "restate"])
+def test_late_lines_in_closed_months_reach_the_history(spark, sample_tables, tmp_path, repair):
+    history, lines = SegmentHistory(spark, str(tmp_path)), invoice_lines(spark, sample_tables)
+    history.update(lines.where("loaded_at < TIMESTAMP_NTZ '2011-12-02'"))
+    for _ in range(2):
+        if repair == "update":
+            history.update(lines)
+        else:
+            restate_segments(lines, str(tmp_path), history)
+        assert_matches_sql(history.read(), sample_tables, segments_sql.SEGMENT_HISTORY)
+
+
 def test_a_customer_who_drops_out_and_returns_gets_a_new_row(spark, tmp_path):
     history, months = SegmentHistory(spark, str(tmp_path)), [date(2021, month, 1) for month in (1, 2, 4, 5)]
     present = literal_table(spark, [(1, "promising")], "customer_id bigint, segment string")

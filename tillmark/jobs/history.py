@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.snapshots import (
+    RunningTotals,
     history_before,
     history_changes,
     monthly_snapshots,
+    restatements,
     running_totals,
     segment_runs,
+    spliced_history,
 )
 from tillmark.sources.folders import exists
-from tillmark.sources.sinks import replace_partition, replace_partitions
+from tillmark.sources.sinks import replace_partition, replace_partitions, write_table
 from tillmark.sources.stored_table import StoredTable
 from tillmark.sources.tables import literal_table
 
@@ -72,15 +75,31 @@ class SegmentHistory:
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         schema = f"customer_id {id_type}, valid_from date, valid_to date, segment string, snapshot_count bigint"
         self.table = StoredTable(spark, f"{folder}/segment_history", schema, key=["customer_id", "valid_from"])
+        self.counted = StoredTable(spark, f"{folder}/counted_lines", "month date, line_count bigint")
 
     def update(self, lines: DataFrame) -> None:
-        """Bring the history up to the newest month in the lines.
+        """Bring the history in line with the whole ledger, as if it had been built in one pass.
 
-        A new table gets all earlier months in one pass. After that each month is merged in on its own,
-        starting with the table's newest one, which may have gained lines since.
+        A new table gets all earlier months in one pass. After that each month is merged in on its own, starting with
+        the table's newest one. If a closed month has gained lines since, the history is rebuilt from that month on.
         """
         totals = running_totals(clean_transactions(lines))
         stored = self.table.latest_version()
+        changed = [month for month, _ in totals.line_counts.items() ^ dict(self.counted.read().collect()).items()]
+        if stored is not None and changed and _versions(min(changed)).stop <= stored:
+            self.rebuild(totals, min(changed))
+        else:
+            self._extend(totals, stored)
+        counts = literal_table(lines.sparkSession, totals.line_counts.items(), self.counted.schema)
+        self.counted.replace(counts, self.counted.next_version())
+
+    def rebuild(self, totals: RunningTotals, since: date) -> None:
+        """Work out the history anew from the month ``since`` on. Earlier months are kept, and are not ranked again."""
+        snapshots = monthly_snapshots(totals, [month for month in totals.months if month >= since])
+        version = max(self.table.next_version(), _versions(max([since, *totals.months])).start)
+        self.table.replace(spliced_history(self.table.read(), snapshots, totals.months, since), version)
+
+    def _extend(self, totals: RunningTotals, stored: int | None) -> None:
         months = [month for month in totals.months if stored is None or stored < _versions(month).stop]
         snapshots, month_of = monthly_snapshots(totals, months), F.col("snapshot_month")
         if stored is None and len(months) > 1:
@@ -103,11 +122,30 @@ class SegmentHistory:
         else:
             self.table.upsert(history_changes(self.table.read(), snapshot, month), _versions(month).start)
 
+    def newest_month(self) -> date | None:
+        """The last month that was merged in, if any."""
+        stored = self.table.latest_version()
+        return None if stored is None else date(*divmod(stored // 10**6, 100), 1)
+
     def read(self) -> DataFrame:
         """The whole history."""
         return self.table.read()
 
 
+def restate_segments(lines: DataFrame, output: str, history: SegmentHistory | None = None) -> DataFrame:
+    """Write and return ``segment_restatements``: whose published segment in a closed month late lines have changed.
+
+    A stored ``history`` is repaired from the earliest such month on. Running this again changes nothing.
+    """
+    purchases = clean_transactions(lines)
+    totals = running_totals(purchases)
+    corrections = write_table(restatements(purchases, totals), f"{output}/segment_restatements")
+    if history and totals.months:
+        affected = corrections.agg(F.min("snapshot_month")).first()[0] or totals.months[-1]
+        history.rebuild(totals, min(affected, history.newest_month() or totals.months[0]))
+    return corrections
+
+
 def _versions(month: date) -> range:
     """The versions of a history whose newest month this is: yyyyMM, followed by six digits that count merges."""
     first = (month.year * 100 + month.month) * 10**6

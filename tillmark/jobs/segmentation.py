@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.labels import SEGMENT_RULES, Rules
 from tillmark.jobs.campaigns import export_new_customers
-from tillmark.jobs.ingest import sheet_lines
+from tillmark.jobs.ingest import good_records, sheet_lines
 from tillmark.models.store import load_edges, save_edges
 from tillmark.operators import rfm
-from tillmark.operators.channel import check_dates
+from tillmark.operators.channel import check_dates, parse_date_columns
 from tillmark.runtime import in_parallel
 from tillmark.sources.sinks import write_keyed_csv
 
@@ -20,25 +20,27 @@ def segment_ledger(
     csv: bool = False,
     output: str | None = None,
     as_of: datetime | None = None,
+    positive_quantity: bool = True,
     rules: Rules = SEGMENT_RULES,
     strict: bool = False,
 ) -> DataFrame:
     """Recency, frequency, monetary and segment of every customer with positive spend in raw invoice lines.
 
     With ``csv`` the table is also written to ``rfm_segments`` in the folder ``output``. Ties so heavy that
-    two bin edges coincide are reported, or stop a ``strict`` run.
+    two bin edges coincide are reported, or stop a ``strict`` run. Without ``positive_quantity``, returns count too.
     """
     if csv and not output:
         raise ValueError("writing CSV needs an output folder")
-    segments = rfm.segment_table(rfm.metrics_from_lines(lines, as_of=as_of), rules=rules, strict=strict)
+    metrics = rfm.metrics_from_lines(lines, as_of=as_of, positive_quantity=positive_quantity)
+    segments = rfm.segment_table(metrics, rules=rules, strict=strict)
     if csv:
         write_keyed_csv(segments, f"{output}/rfm_segments")
     return segments
 
 
-def segment_workbooks(files: DataFrame, sheet: str, output: str, *, strict: bool = False) -> DataFrame:
+def segment_workbooks(files: DataFrame, sheet: str, output: str, **options) -> DataFrame:
     """``segment_ledger`` for one sheet of all workbooks; writes ``rfm_segments`` and ``new_customers``."""
-    segments = segment_ledger(sheet_lines(files, sheet, output), csv=True, output=output, strict=strict)
+    segments = segment_ledger(sheet_lines(files, sheet, output), csv=True, output=output, **options)
     export_new_customers(segments, output)
     return segments
 
@@ -48,21 +50,38 @@ def segment_export(
     *,
     tie_break: str = "row_id",
     offset_days: int = rfm.EXPORT_OFFSET_DAYS,
+    date_format: str | None = None,
     rules: Rules = SEGMENT_RULES,
     strict: bool = False,
 ) -> DataFrame:
     """Metrics, scores, codes and segment for every row of a customer export.
 
-    Unparseable dates and repeated bin edges are reported, or stop a ``strict`` run.
+    Unparseable dates and repeated bin edges are reported, or stop a ``strict`` run. ``date_format`` is as in
+    ``parse_timestamp``.
     """
+    dated = parse_date_columns(customers, date_format)
     metrics, _ = in_parallel(
         customers.sparkSession,
-        lambda: rfm.metrics_from_export(customers, tie_break=tie_break, offset_days=offset_days),
-        lambda: check_dates(customers, strict=strict),
+        lambda: rfm.metrics_from_export(dated, tie_break=tie_break, offset_days=offset_days),
+        lambda: check_dates(customers, date_format, strict=strict),
     )
     return rfm.score_customers(metrics, rules=rules, strict=strict)
 
 
+def segment_csv(lines: DataFrame, output: str, *, date_format: str | None = None, strict: bool = False) -> DataFrame:
+    """From raw CSV exports to ``rfm_segments``, written as CSV under ``output``, with one row per good record.
+
+    ``lines`` is raw text, such as ``read_csv_lines`` makes from a folder of plain exports. Equal frequencies go by
+    ``line_id``, which there means by file name and then line. Malformed lines are set aside and affect no score.
+    """
+    scored = segment_export(good_records(lines, output), tie_break="line_id", date_format=date_format, strict=strict)
+    segments = scored.selectExpr(
+        "line_id", "master_id AS customer_id", *rfm.METRICS, "rf_score", "rfm_score", "segment"
+    )
+    write_keyed_csv(segments, f"{output}/rfm_segments")
+    return segments
+
+
 def freeze_edges(lines: DataFrame, path: str) -> None:
     """Save the quintile edges of these lines' customers, for ``score_with_frozen_edges``."""
     save_edges(lines.sparkSession, rfm.score_edges(rfm.metrics_from_lines(lines)), path)

@@ -1,16 +1,16 @@
 """Segments as they stood at the end of each month, and each customer's history of segments."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import constant
 from tillmark.functions.dates import month_start, plus_days
 from tillmark.operators.rfm import LEDGER_OFFSET_DAYS, metrics_from_dated_totals, segment_table
-from tillmark.runtime import checkpoint
+from tillmark.runtime import checkpoint, in_parallel
 
 
 @dataclass(frozen=True)
@@ -21,11 +21,13 @@ class RunningTotals:
         frame: each customer's totals so far, for every ``month`` in which they bought, valid until ``next_month``.
         latest: the latest purchase of every month that has one, in calendar order.
         customers: the number of customers.
+        line_counts: the number of lines in each month.
     """
 
     frame: DataFrame
     latest: dict[date, datetime]
     customers: int
+    line_counts: dict[date, int]
 
     @property
     def months(self) -> list[date]:
@@ -33,32 +35,39 @@ class RunningTotals:
         return list(self.latest)
 
 
-def running_totals(purchases: DataFrame) -> RunningTotals:
+def running_totals(purchases: DataFrame, counts_from: Column | None = None) -> RunningTotals:
     """Reduce the cleaned lines, in one scan, to all that any month's snapshot needs.
 
     Lines are summed per month before any window, so a window holds at most one row per calendar month.
+    A line belongs to the month of its ``invoice_date``, or else to that of the time ``counts_from``.
     """
     time = F.col("invoice_date").cast("timestamp_ntz")
-    invoice_months = purchases.groupBy("customer_id", "invoice", month_start(time).alias("month")).agg(
-        F.max(time).alias("latest"), F.sum("total_price").alias("spend")
+    month = month_start(time if counts_from is None else counts_from)
+    invoice_months = purchases.groupBy("customer_id", "invoice", month.alias("month")).agg(
+        F.max(time).alias("latest"), F.sum("total_price").alias("spend"), F.count("*").alias("lines")
     )
     opens_invoice = F.col("month") == F.min("month").over(Window.partitionBy("customer_id", "invoice"))
     customer_months = invoice_months.withColumn("opens_invoice", opens_invoice).groupBy("customer_id", "month")
     monthly = customer_months.agg(
-        F.max("latest").alias("latest"), F.count_if("opens_invoice").alias("invoices"), F.sum("spend").alias("spend")
+        F.max("latest").alias("latest"),
+        F.count_if("opens_invoice").alias("invoices"),
+        F.sum("spend").alias("spend"),
+        F.sum("lines").alias("lines"),
     )
     so_far = Window.partitionBy("customer_id").orderBy("month")
     totals = monthly.select(
         "customer_id",
         "month",
         F.lead("month").over(so_far).alias("next_month"),
-        F.col("latest").alias("last_purchase"),
+        "lines",
+        F.max("latest").over(so_far).alias("last_purchase"),
         F.sum("invoices").over(so_far).alias("total_transaction"),
         F.sum("spend").over(so_far).alias("total_purchase"),
     )
     saved = checkpoint(totals, customers=F.count_if(F.col("next_month").isNull()))
-    latest = saved.frame.groupBy("month").agg(F.max("last_purchase")).collect()
-    return RunningTotals(saved.frame, dict(sorted(latest)), saved.stats["customers"])
+    months = sorted(saved.frame.groupBy("month").agg(F.max("last_purchase"), F.sum("lines")).collect())
+    latest, line_counts = ({row.month: row[column] for row in months} for column in (1, 2))
+    return RunningTotals(saved.frame, latest, saved.stats["customers"], line_counts)
 
 
 def monthly_snapshots(totals: RunningTotals, months: Sequence[date] | None = None) -> DataFrame:
@@ -76,6 +85,29 @@ def monthly_snapshots(totals: RunningTotals, months: Sequence[date] | None = Non
     return segment_table(metrics_from_dated_totals(standing, totals.customers, ["snapshot_month"]))
 
 
+def restatements(purchases: DataFrame, totals: RunningTotals) -> DataFrame:
+    """Whose segment differs between a month's first edition, from the lines loaded by its close, and its snapshot.
+
+    ``totals`` are the ``running_totals`` of the same cleaned lines. ``late_line_count`` counts the customer's lines
+    that the first edition lacked. It may be 0, since scores are relative.
+    """
+    known = running_totals(purchases, F.greatest("invoice_date", "loaded_at"))
+    by_close = {month: [time for since, time in known.latest.items() if since <= month] for month in totals.months}
+    published = replace(known, latest={month: max(times) for month, times in by_close.items() if times})
+    key = ["snapshot_month", "customer_id"]
+    first, final = in_parallel(
+        purchases.sparkSession,
+        lambda: monthly_snapshots(published).selectExpr(*key, "segment AS first_segment"),
+        lambda: monthly_snapshots(totals).selectExpr(*key, "segment AS final_segment"),
+    )
+    dated, loaded = month_start(F.col("invoice_date")), month_start(F.col("loaded_at"))
+    late = purchases.where(dated < loaded).groupBy("customer_id", dated.alias("dated"), loaded.alias("loaded")).count()
+    missed = late.withColumn("snapshot_month", F.expr("explode(sequence(dated, loaded - 1, INTERVAL 1 MONTH))"))
+    counts = missed.groupBy(key).agg(F.sum("count").alias("late_line_count"))
+    changed = first.join(final, key, "full").where("first_segment IS DISTINCT FROM final_segment")
+    return changed.join(counts, key, "left").na.fill({"late_line_count": 0})
+
+
 def segment_runs(snapshots: DataFrame, months: Sequence[date]) -> DataFrame:
     """One row per customer and unbroken run of snapshots in one segment. ``months`` lists all snapshots.
 
@@ -115,3 +147,23 @@ def history_before(history: DataFrame, month: date) -> DataFrame:
     extended = F.col("valid_to").isNull().cast("bigint")
     undone = {"valid_to": F.nullif("valid_to", F.lit(month)), "snapshot_count": F.col("snapshot_count") - extended}
     return history.where(F.col("valid_from") < month).withColumns(undone)
+
+
+def spliced_history(history: DataFrame, snapshots: DataFrame, months: Sequence[date], since: date) -> DataFrame:
+    """The ``segment_runs`` of ``history`` before the month ``since``, continued by the ``snapshots`` from then on.
+
+    ``months`` lists all snapshots. A run that the two parts share is joined up again.
+    """
+    earlier, later = [month for month in months if month < since], [month for month in months if month >= since]
+    seam = F.lit(later[0] if later else None).cast("date")
+    kept, added = history.where(F.col("valid_from") < since), segment_runs(snapshots, later)
+    closed, opening = F.coalesce(F.col("valid_to") < since, F.lit(False)), F.col("valid_from") == seam
+    length = len(earlier) + 1 - F.array_position(constant(earlier, "array<date>"), F.col("valid_from"))
+    cut = kept.where(~closed).withColumns({"valid_to": seam, "snapshot_count": length})
+    at_seam = cut.unionByName(added.where(opening)).groupBy("customer_id", "segment")
+    joined = at_seam.agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.sum("snapshot_count").alias("snapshot_count"),
+    )
+    return kept.where(closed).unionByName(joined).unionByName(added.where(~opening))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.jobs import segmentation
-from tillmark.jobs.history import SegmentHistory, SnapshotTable
+from tillmark.jobs.history import SegmentHistory, SnapshotTable, restate_segments
 from tillmark.operators import reports, rfm
 from tillmark.operators.cleaning import clean_transactions, dated_before, dated_from
 from tillmark.operators.clustering import cluster_customers
@@ -32,6 +32,11 @@ def rfm_segments_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.segment_workbooks(files, FIRST_YEAR_SHEET, run_folder(spark, "workbook_segments"))
 
 
+def rfm_segments_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from raw CSV customer exports all the way to the exported segment table."""
+    return segmentation.segment_csv(read_table(spark, folder, "channel_csv_lines"), run_folder(spark, "csv_segments"))
+
+
 def rfm_segments_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Segment customers against the others in their own country, all countries at once."""
     return rfm.segment_table(rfm.metrics_from_lines(invoice_lines(spark, folder), by=["country"]))
@@ -122,5 +127,10 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def segment_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """List whose segment in a closed month changes once the lines that arrived late are counted."""
+    return restate_segments(invoice_lines(spark, folder), run_folder(spark, "restatements"))
+
+
 def _ledger_metrics(spark: SparkSession, folder: str) -> rfm.Metrics:
     return rfm.metrics_from_lines(invoice_lines(spark, folder))

@@ -1,5 +1,6 @@
 """The results of ``segments`` in DuckDB SQL."""
 
+from tillmark.plans.loading_sql import INGEST_CHANNEL_CSV
 from tillmark.plans.preparation_sql import prepared_customers
 from tillmark.plans.shared_sql import PURCHASES, SECOND_YEAR, quantile_bin, top_rows, whole_days
 
@@ -73,6 +74,10 @@ RFM_SEGMENTS_FROM_SUMMARY = f"""
     SELECT row_id, master_id AS customer_id, recency, frequency, monetary, rf_score, rfm_score, segment
     FROM ({scored_export("FROM channel_customers", "row_id")})"""
 
+RFM_SEGMENTS_FROM_CSV = f"""
+    SELECT line_id, master_id AS customer_id, recency, frequency, monetary, rf_score, rfm_score, segment
+    FROM ({scored_export(f"FROM ({INGEST_CHANNEL_CSV}) WHERE status = 'ok'", "line_id")})"""
+
 RFM_METRICS_FROM_SUMMARY = f"SELECT * EXCLUDE (rf_score, rfm_score, segment) FROM ({RFM_SEGMENTS_FROM_SUMMARY})"
 
 
@@ -139,3 +144,17 @@ SEGMENT_HISTORY = f"""
            segment, count(*) AS snapshot_count
     FROM (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY customer_id ORDER BY snapshot_month) AS run FROM marked)
     GROUP BY customer_id, segment, run"""
+
+_IN_TIME = "loaded_at < snapshot_month + INTERVAL 1 MONTH"
+
+SEGMENT_RESTATEMENTS = f"""
+    SELECT snapshot_month, customer_id, first_segment, final_segment, coalesce(late, 0) AS late_line_count
+    FROM (
+        SELECT scope AS snapshot_month, customer_id, segment AS first_segment
+        FROM ({scored_ledger(f"FROM ({_LINES_SO_FAR}) WHERE {_IN_TIME}", "snapshot_month")}))
+    FULL JOIN (SELECT snapshot_month, customer_id, segment AS final_segment FROM ({RFM_MONTHLY_SNAPSHOTS}))
+        USING (snapshot_month, customer_id)
+    LEFT JOIN (
+        SELECT snapshot_month, customer_id, count(*) AS late FROM ({_LINES_SO_FAR}) WHERE NOT {_IN_TIME} GROUP BY ALL)
+        USING (snapshot_month, customer_id)
+    WHERE first_segment IS DISTINCT FROM final_segment"""
