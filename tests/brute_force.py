@@ -54,13 +54,14 @@ def forecasts(parameters, weeks: float, customers: pd.DataFrame) -> np.ndarray:
     return np.array([forecast(parameters, weeks, c.frequency, c.recency, c.tenure) for c in customers.itertuples()])
 
 
-def fitted_predictions(summary: pd.DataFrame) -> pd.DataFrame:
+def fitted_predictions(summary: pd.DataFrame, purchase_history: pd.DataFrame | None = None) -> pd.DataFrame:
     """A lifetime summary with the forecasts, expected spend, three-month value and tier of the best models."""
-    purchases, (p, q, v, _) = best_purchase_model(summary), best_spend_model(summary)
+    history = summary if purchase_history is None else purchase_history
+    purchases, (p, q, v, _) = best_purchase_model(history), best_spend_model(summary)
     spend = p * (v + summary.frequency * summary.monetary) / (p * summary.frequency + q - 1)
-    monthly = np.diff([forecasts(purchases, 4.345 * month, summary) for month in (1, 2, 3)], axis=0, prepend=0)
+    monthly = np.diff([forecasts(purchases, 4.345 * month, history) for month in (1, 2, 3)], axis=0, prepend=0)
     clv = spend * sum(gain / 1.01**month for month, gain in enumerate(monthly, start=1))
-    horizons = {f"weeks_{weeks}": forecasts(purchases, weeks, summary) for weeks in (1, 4, 12)}
+    horizons = {f"weeks_{weeks}": forecasts(purchases, weeks, history) for weeks in (1, 4, 12)}
     return summary.assign(**horizons, spend=spend, clv=clv, segment=pd.qcut(clv, 4, labels=list("DCBA")))
 
 

@@ -1,7 +1,7 @@
 """Fits on Spark against a brute-force search on the same customers."""
 
 from dataclasses import astuple
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.spreadsheets import HEADERS, workbook
 from tests.support import assert_same_rows, ledger, line, open_tables, read_csv_folder, rows_of
-from tillmark.jobs.valuation import fit_and_predict_value
+from tillmark.jobs.ratings import METHODS, compare_ratings
+from tillmark.jobs.valuation import fit_and_predict_value, predict_value, value_all_buyers
 from tillmark.models import fitting, validation
 from tillmark.models.bootstrap import bootstrap_intervals, resample
 from tillmark.models.fitting import ConvergenceError, fit_purchase_model, fit_spend_model
@@ -18,11 +20,22 @@ from tillmark.models.grouped import fit_purchase_models
 from tillmark.models.newton import Outcome
 from tillmark.models.scoring import PurchaseModel, SpendModel
 from tillmark.models.store import load_model, save_fit
+from tillmark.operators.lifetime import lifetime_summary
 from tillmark.plans import fits
-from tillmark.plans.inputs import ANALYSIS_TIME, HOLDOUT_START, invoice_lines
+from tillmark.plans.historical_sql import HISTORICAL_CLTV
+from tillmark.plans.inputs import (
+    ANALYSIS_TIME,
+    HOLDOUT_START,
+    PURCHASE_MODEL,
+    SECOND_YEAR_SHEET,
+    SPEND_MODEL,
+    invoice_lines,
+)
 from tillmark.plans.predictions_sql import LIFETIME_SUMMARY
-from tillmark.plans.shared_sql import PRICED_PURCHASES
+from tillmark.plans.segments_sql import RFM_SEGMENTS
+from tillmark.plans.shared_sql import PRICED_PURCHASES, PURCHASES
 from tillmark.quality import DataQualityError
+from tillmark.sources.schemas import WORKBOOK_FILE
 from tillmark.sources.tables import literal_table
 
 HISTORY = "frequency double, recency double, tenure double"
@@ -39,8 +52,9 @@ def history(purchases: pd.DataFrame, as_of) -> pd.DataFrame:
     return pd.DataFrame({"frequency": customers.invoice.nunique(), **weeks})
 
 
-def backtest(purchases: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    past = history(purchases, HOLDOUT_START).query("frequency > 1")
+def backtest(purchases: pd.DataFrame, penalty: float, all_buyers: bool = False) -> pd.DataFrame:
+    past = history(purchases, HOLDOUT_START)
+    past = past.assign(frequency=past.frequency - 1) if all_buyers else past.query("frequency > 1")
     held_out = purchases[purchases.invoice_date.between(HOLDOUT_START, HOLDOUT_START + timedelta(84), "left")]
     return past[["frequency"]].assign(
         predicted=brute_force.forecasts(brute_force.best_purchase_model(past, penalty), 12, past),
@@ -119,8 +133,36 @@ def test_a_fit_that_runs_out_of_passes_raises(spark, summary, monkeypatch):
         fit_spend_model(spark.createDataFrame(summary))
 
 
-def test_a_fit_in_which_nobody_leaves_is_usable_and_reported(spark, caplog):
-    fit = fit_purchase_model(literal_table(spark, FAITHFUL_BUYERS, HISTORY))
+@pytest.mark.parametrize(
+    ("query", "today"),
+    [
+        (fits.bgnbd_fit, ANALYSIS_TIME),
+        (fits.bgnbd_fit_all_buyers, ANALYSIS_TIME),
+        (fits.predicted_cltv_fitted, ANALYSIS_TIME),
+        (fits.predicted_cltv_all_buyers, ANALYSIS_TIME),
+        (fits.predicted_cltv_from_workbooks, ANALYSIS_TIME),
+        (fits.holdout_backtest, HOLDOUT_START),
+        (fits.holdout_backtest_all_buyers, HOLDOUT_START),
+        (fits.penalty_search, HOLDOUT_START),
+        (fits.rating_comparison, HOLDOUT_START),
+    ],
+)
+def test_a_ledger_in_which_nobody_leaves_stops_the_job_and_saves_no_model(spark, tmp_path, monkeypatch, query, today):
+    lines = [
+        line(f"{customer}-{n}", customer, today - timedelta(days=round(7 * weeks * n / (x - 1)), hours=1), n + 1, weeks)
+        for customer, (x, weeks, _) in enumerate(FAITHFUL_BUYERS)
+        for n in range(int(x))
+    ]
+    ledger(spark, lines).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    content = workbook({SECOND_YEAR_SHEET: [HEADERS, *(each[:8] for each in lines)]})
+    literal_table(spark, [(1, "a.xlsx", content)], WORKBOOK_FILE).write.parquet(f"{tmp_path}/workbooks.parquet")
+    monkeypatch.setattr(fits, "save_fit", lambda *_: pytest.fail("a model was saved"))
+    with pytest.raises(ConvergenceError, match="levels off"):
+        query(spark, str(tmp_path))
+
+
+def test_a_fit_in_which_nobody_leaves_can_be_accepted_and_is_reported(spark, caplog):
+    fit = fit_purchase_model(literal_table(spark, FAITHFUL_BUYERS, HISTORY), accept_limit=True)
     assert fit.outcome is Outcome.LIMIT
     assert fit.model.a / fit.model.b < 1e-8
     assert "levels off" in caplog.text
@@ -151,6 +193,55 @@ def test_predictions_from_fitted_models(spark, odd_tables, large_tables, summary
     assert_same_rows(rows_of(fits.predicted_cltv_fitted(spark, odd_tables)), expected, tolerance=1e-3)
 
 
+def test_one_time_buyers_get_a_value(spark, odd_tables):
+    lines = invoice_lines(spark, odd_tables)
+    repeats = lifetime_summary(lines, ANALYSIS_TIME, frequency="repeat").toPandas()
+    expected = brute_force.fitted_predictions(repeats.assign(frequency=repeats.frequency + 1), purchase_history=repeats)
+    assert (repeats.frequency == 0).any()
+    assert_same_rows(rows_of(fits.predicted_cltv_all_buyers(spark, odd_tables)), expected.itertuples(index=False), 1e-3)
+    by_option = rows_of(
+        fit_and_predict_value(lines, ANALYSIS_TIME, frequency="repeat"), "customer_id", "clv", "segment"
+    )
+    assert_same_rows(by_option, expected[["customer_id", "clv", "segment"]].itertuples(index=False), 1e-3)
+
+
+def test_the_discount_rate_and_the_lower_cap_reach_the_result(spark):
+    lines = [line(str(n), 1, datetime(2021, 1, 1) + timedelta(n), price=100.0 if n else 1.0) for n in range(200)]
+
+    def predicted(**options):
+        return predict_value(ledger(spark, lines), PURCHASE_MODEL, SPEND_MODEL, months=1, **options).first()
+
+    usual = predicted()
+    assert predicted(discount_rate=0.5).clv == pytest.approx(usual.clv * 1.01 / 1.5)
+    assert (usual.monetary, predicted(lower=True).monetary) == (99.505, 100.0)
+
+
+def test_ratings_come_from_the_past_alone_and_stand_beside_later_spend(spark, odd_tables, tmp_path):
+    tables, split = open_tables(odd_tables), f"TIMESTAMP '{HOLDOUT_START}'"
+    later = f"FROM ({PURCHASES}) WHERE invoice_date >= {split} AND invoice_date < {split} + INTERVAL 84 DAY"
+    spent = dict(tables.sql(f"SELECT customer_id, sum(total_price) {later} GROUP BY ALL").fetchall())
+    tables.execute(f"CREATE TABLE past AS FROM invoice_lines WHERE invoice_date < {split}")
+    tables.execute("CREATE OR REPLACE VIEW invoice_lines AS FROM past")
+    segments, tiers = (
+        dict(tables.sql(sql)["customer_id", "segment"].fetchall()) for sql in (RFM_SEGMENTS, HISTORICAL_CLTV)
+    )
+    fitted = brute_force.fitted_predictions(tables.sql(LIFETIME_SUMMARY).df())
+    predicted = {row.customer_id: (row.segment, row.clv, row.weeks_12 * row.spend) for row in fitted.itertuples()}
+    expected = [
+        (customer, segments.get(customer), tier, *predicted.get(customer, [None] * 3), spent.get(customer, 0.0))
+        for customer, tier in tiers.items()
+    ]
+    rated = compare_ratings(invoice_lines(spark, odd_tables), HOLDOUT_START, str(tmp_path))
+    assert_same_rows(rows_of(rated), expected, tolerance=1e-3)
+    report = spark.read.parquet(f"{tmp_path}/rating_report")
+    assert_same_rows(
+        rows_of(report.groupBy("method").sum("customer_count", "spend_share")), [(m, len(tiers), 1.0) for m in METHODS]
+    )
+    unrated = [row[-1] for row in expected if row[3] is None]
+    found = rows_of(report.where("method = 'predicted_tier' AND label IS NULL"), "customer_count", "mean_actual_spend")
+    assert_same_rows(found, [(len(unrated), np.mean(unrated))])
+
+
 def test_a_second_penalty_changes_only_the_value_and_the_export_is_numbered(spark, odd_tables, summary, tmp_path):
     fit_and_predict_value(invoice_lines(spark, odd_tables), ANALYSIS_TIME, output=str(tmp_path), clv_penalty=0.1)
     exported = read_csv_folder(tmp_path / "predicted_cltv").drop(columns="segment").astype(float)
@@ -166,6 +257,7 @@ def test_without_repeat_customers_nothing_is_predicted(spark):
     assert predicted.isEmpty()
     assert predicted.dtypes[-2:] == [("clv", "double"), ("segment", "string")]
     assert bootstrap_intervals(predicted).isEmpty()
+    assert value_all_buyers(lines).isEmpty()
 
 
 def test_backtest(spark, odd_tables, purchases):
@@ -192,6 +284,11 @@ def test_a_backtest_on_repeat_purchases_covers_one_time_buyers(spark, odd_tables
     assert rows_of(tested, "customer_id", "frequency") == list(repeats.items())
 
 
+def test_backtest_of_all_buyers(spark, odd_tables, purchases):
+    expected = backtest(purchases, 0.001, all_buyers=True).itertuples()
+    assert_same_rows(rows_of(fits.holdout_backtest_all_buyers(spark, odd_tables)), expected, tolerance=1e-3)
+
+
 def test_penalty_search(spark, odd_tables, purchases):
     expected = [(penalty, *errors(backtest(purchases, penalty))) for penalty in (0.0001, 0.001, 0.01, 0.1)]
     best = min(expected, key=lambda row: row[3])
@@ -221,6 +318,15 @@ def test_bootstrap_equals_refitting_each_resample(spark, summary):
     assert_same_rows(rows_of(bootstrap_intervals(customers, replicates=4)), expected, tolerance=1e-2)
 
 
+def test_a_replicate_without_a_minimizer_stops_the_bootstrap(spark):
+    # Only one customer has left, so the resamples that miss them have no minimizer.
+    rows = [(n, *own, 10.0 + n % 7) for n, own in enumerate([*FAITHFUL_BUYERS, (20.0, 4.0, 40.0)])]
+    customers = literal_table(spark, rows, f"customer_id bigint, {HISTORY}, monetary double")
+    with pytest.raises(ConvergenceError, match="levels off"):
+        bootstrap_intervals(customers, replicates=10)
+    assert bootstrap_intervals(customers, replicates=10, accept_limit=True).first().replicate_count == 10
+
+
 def test_bootstrap_intervals_enclose_the_estimates(spark, sample_tables):
     intervals = fits.clv_bootstrap_intervals(spark, sample_tables).toPandas()
     assert len(intervals) == 8

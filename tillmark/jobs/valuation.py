@@ -9,14 +9,14 @@ from tillmark.jobs.ingest import sheet_lines
 from tillmark.models.fitting import PURCHASE_PENALTY, SPEND_PENALTY, Fit, fit_purchase_model, fit_spend_model
 from tillmark.models.scoring import PurchaseModel, SpendModel
 from tillmark.models.store import load_model, save_fit
-from tillmark.models.value import DEFAULT_MONTHS, FORECAST_WEEKS, lifetime_value, with_predictions
+from tillmark.models.value import DEFAULT_MONTHS, FORECAST_WEEKS, MONTHLY_DISCOUNT, lifetime_value, with_predictions
 from tillmark.operators import rfm
 from tillmark.operators.binning import value_tiers
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.customers import customer_totals
 from tillmark.operators.historical_value import DEFAULT_PROFIT_RATE, historical_value
 from tillmark.operators.joins import attach
-from tillmark.operators.lifetime import Frequency, Monetary, lifetime_summary
+from tillmark.operators.lifetime import INVOICE_COUNT, Frequency, Monetary, lifetime_summary
 from tillmark.quality import report
 from tillmark.runtime import checkpoint, in_parallel
 from tillmark.sources.sinks import write_keyed_csv, write_numbered_csv, write_table
@@ -63,12 +63,16 @@ def predict_value(
     months: int = DEFAULT_MONTHS,
     *,
     output: str | None = None,
+    discount_rate: float = MONTHLY_DISCOUNT,
+    lower: bool = False,
 ) -> DataFrame:
     """Forecasts, expected spend, ``clv`` and tier of every repeat customer, under given models.
 
     With ``output``, the table is written to ``predicted_cltv`` in that folder, led by a row number.
+    ``discount_rate`` is per month, and ``lower`` also caps quantities and prices at the lower outlier limit.
     """
-    return _publish(with_predictions(lifetime_summary(lines, as_of), purchases, spend, months), output)
+    summary = lifetime_summary(lines, as_of, lower=lower)
+    return _publish(with_predictions(summary, purchases, spend, months, discount_rate=discount_rate), output)
 
 
 def fit_and_predict_value(
@@ -77,37 +81,81 @@ def fit_and_predict_value(
     months: int = DEFAULT_MONTHS,
     *,
     output: str | None = None,
+    **options,
+) -> DataFrame:
+    """``predict_value`` with both models fitted on the same lines. ``options`` are those of ``fit_and_score``."""
+    return _publish(fit_and_score(lines, as_of, months, **options), output)
+
+
+def value_all_buyers(
+    lines: DataFrame,
+    as_of: datetime | None = None,
+    months: int = DEFAULT_MONTHS,
+    discount_rate: float = MONTHLY_DISCOUNT,
+    *,
+    output: str | None = None,
+    lower: bool = False,
+) -> DataFrame:
+    """``fit_and_predict_value`` for the whole customer base, with one-time and repeat buyers ranked together.
+
+    The purchase model learns from repeat purchases, but the ``frequency`` returned counts the first invoice too.
+    There are no rows if nobody has bought twice.
+    """
+    scored = fit_and_score(lines, as_of, months, frequency="repeat", discount_rate=discount_rate, lower=lower)
+    valued = scored.where("expected_purc_1_week IS NOT NULL")
+    return _publish(valued.withColumn("frequency", F.expr(INVOICE_COUNT["repeat"])), output)
+
+
+def fit_and_score(
+    lines: DataFrame,
+    as_of: datetime | None = None,
+    months: int = DEFAULT_MONTHS,
+    *,
     purchase_penalty: float = PURCHASE_PENALTY,
     spend_penalty: float = SPEND_PENALTY,
     clv_penalty: float | None = None,
     frequency: Frequency = "invoices",
     monetary: Monetary = "average",
+    discount_rate: float = MONTHLY_DISCOUNT,
+    lower: bool = False,
 ) -> DataFrame:
-    """``predict_value`` with both models fitted on the same lines. A fit that does not converge raises.
+    """Fit both models on raw invoice lines and score their customers, without tiers. A fit without a minimum raises.
 
-    ``clv_penalty`` fits a second purchase model for ``clv`` alone. ``frequency`` and ``monetary`` are
-    the options of ``lifetime_summary``.
+    ``clv_penalty`` fits a second purchase model for ``clv`` alone. ``frequency``, ``monetary`` and ``lower`` are
+    the options of ``lifetime_summary``. The spend model always counts every invoice.
     """
-    saved = checkpoint(lifetime_summary(lines, as_of, frequency=frequency, monetary=monetary))
-    summary = saved.frame
-    purchases, spend = _fit_both(summary, purchase_penalty, spend_penalty)
+    saved = checkpoint(lifetime_summary(lines, as_of, frequency=frequency, monetary=monetary, lower=lower))
+    summary, terms = saved.frame, {"discount_rate": discount_rate, "invoices": INVOICE_COUNT[frequency]}
+    purchases, spend = _fit_both(summary, purchase_penalty, spend_penalty, frequency)
     if not (purchases and spend):
         if saved.rows:
             report("the customers have too little history to fit the models on; predictions are null")
         unknown = dict.fromkeys([*FORECAST_WEEKS, "expected_average_profit", "clv"], F.lit(None).cast("double"))
-        return _publish(summary.withColumns(unknown), output)
-    predicted = with_predictions(summary, purchases.model, spend.model, months)
-    if clv_penalty is not None:
-        refitted = fit_purchase_model(summary, clv_penalty).model
-        predicted = predicted.withColumn("clv", lifetime_value(refitted, spend.model, months))
-    return _publish(predicted, output)
+        return summary.withColumns(unknown)
+    predicted = with_predictions(summary, purchases.model, spend.model, months, **terms)
+    if clv_penalty is None:
+        return predicted
+    refitted = fit_purchase_model(summary, clv_penalty).model
+    return predicted.withColumn("clv", lifetime_value(refitted, spend.model, months, **terms))
 
 
 def fit_and_predict_workbooks(
-    files: DataFrame, sheet: str, output: str, as_of: datetime | None = None, months: int = DEFAULT_MONTHS
+    files: DataFrame, sheet: str, output: str, as_of: datetime | None = None, months: int = DEFAULT_MONTHS, **options
 ) -> DataFrame:
     """``fit_and_predict_value`` for one sheet of all workbooks."""
-    return fit_and_predict_value(sheet_lines(files, sheet, output), as_of, months, output=output)
+    return fit_and_predict_value(sheet_lines(files, sheet, output), as_of, months, output=output, **options)
+
+
+def past_ratings(lines: DataFrame) -> DataFrame:
+    """Each customer's spend, ``cltv``, ``historical_tier`` and ``rfm_segment``, from one scan of raw invoice lines."""
+    totals = checkpoint(customer_totals(clean_transactions(lines))).frame
+    valued, segments = in_parallel(
+        lines.sparkSession, lambda: historical_value(totals), lambda: rfm.segment_table(rfm.metrics_from_totals(totals))
+    )
+    return attach(
+        valued.selectExpr("customer_id", "total_purchase", "cltv", "segment AS historical_tier"),
+        segments.selectExpr("customer_id", "segment AS rfm_segment"),
+    )
 
 
 def scorecard(
@@ -123,31 +171,23 @@ def scorecard(
     Each of the three keeps its own cleaning and ranks its own customers; the first two share one scan.
     """
 
-    def past() -> DataFrame:
-        totals = checkpoint(customer_totals(clean_transactions(lines))).frame
-        valued, segments = in_parallel(
-            lines.sparkSession,
-            lambda: historical_value(totals),
-            lambda: rfm.segment_table(rfm.metrics_from_totals(totals)),
-        )
-        return attach(
-            valued.selectExpr("customer_id", "total_purchase", "cltv", "segment AS historical_tier"),
-            segments.selectExpr("customer_id", "segment AS rfm_segment"),
-        )
-
     def future() -> DataFrame:
         values = lifetime_summary(lines, as_of).select("customer_id", lifetime_value(purchases, spend).alias("clv"))
         return value_tiers(values, "clv", name="predicted_tier")
 
-    card = attach(*in_parallel(lines.sparkSession, past, future))
+    card = attach(*in_parallel(lines.sparkSession, lambda: past_ratings(lines), future))
     return write_table(card, f"{output}/scorecard") if output else card
 
 
-def _fit_both(summary: DataFrame, purchase_penalty: float, spend_penalty: float) -> list[Fit | None]:
+def _fit_both(
+    summary: DataFrame, purchase_penalty: float, spend_penalty: float, frequency: Frequency = "invoices"
+) -> list[Fit | None]:
+    """Fit both models on a saved summary."""
+    by_invoices = summary.withColumn("frequency", F.expr(INVOICE_COUNT[frequency]))
     return in_parallel(
         summary.sparkSession,
         lambda: fit_purchase_model(summary, purchase_penalty),
-        lambda: fit_spend_model(summary.where("frequency > 0"), spend_penalty),
+        lambda: fit_spend_model(by_invoices, spend_penalty, saved=True),
     )
 
 

@@ -2,12 +2,11 @@
 
 This is the Poisson bootstrap: in each replicate, every customer counts a Poisson(1) number of times.
 The counts come from a hash of customer and replicate, so resamples need no shuffle, are never stored,
-and are the same in every pass and after the loss of an executor.
+and are the same in every pass and after the loss of an executor. A pass of a fit reads each customer once, and
+works out their counts inside the task.
 """
 
-import math
 from dataclasses import asdict
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,50 +15,66 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import constant
 from tillmark.models import fitting
 from tillmark.models.fitting import PURCHASE_PENALTY, PURCHASES, SPEND, SPEND_PENALTY, ConvergenceError, Family, Fit
+from tillmark.models.likelihoods import POISSON_BOUNDS
 from tillmark.models.newton import Outcome
 from tillmark.models.scoring import Model, PurchaseModel, SpendModel
 from tillmark.models.value import DEFAULT_MONTHS, lifetime_value
-from tillmark.quality import report
 from tillmark.runtime import checkpoint, in_parallel, spread
 from tillmark.sources.tables import literal_table
 
 _ORIGINAL = 0
-# A Poisson(1) count is this large less than once in 1e13 draws.
-_MOST_DRAWS = 16
 _SCHEMA = "quantity string, estimate double, std_error double, lower double, upper double, replicate_count int"
 
 
 def resample(customers: DataFrame, replicates: int, seed: int) -> DataFrame:
     """Each customer with a ``weight`` in every ``model`` that draws them. Model 0 is the original sample."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MOST_DRAWS))
-    poisson = " ".join(f"WHEN _draw < {bound!r}D THEN {count}" for count, bound in enumerate(cumulative))
+    poisson = " ".join(f"WHEN _draw < {bound!r}D THEN {count}" for count, bound in enumerate(POISSON_BOUNDS.tolist()))
     return (
         customers.withColumn("model", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(replicates))))
-        .withColumn("_draw", F.xxhash64("customer_id", "model", F.lit(seed)) / 2.0**64 + 0.5)
-        .withColumn("weight", F.expr(f"CASE WHEN model = {_ORIGINAL} THEN 1 {poisson} ELSE {_MOST_DRAWS} END"))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), "customer_id", "model") / 2.0**64 + 0.5)
+        .withColumn("weight", F.expr(f"CASE WHEN model = {_ORIGINAL} THEN 1 {poisson} ELSE {len(POISSON_BOUNDS)} END"))
         .where("weight > 0")
         .drop("_draw")
     )
 
 
 def bootstrap_intervals(
-    summary: DataFrame, *, replicates: int = 100, level: float = 0.95, months: int = DEFAULT_MONTHS, seed: int = 0
+    summary: DataFrame,
+    *,
+    replicates: int = 100,
+    level: float = 0.95,
+    months: int = DEFAULT_MONTHS,
+    seed: int = 0,
+    accept_limit: bool = False,
 ) -> DataFrame:
     """One row per parameter, and one for ``total_clv``: the estimate, its standard error and its interval.
 
     Both models are refitted on every replicate, all in the same passes and starting from the estimate.
     A replicate's ``total_clv`` values its own customers under its own parameters, scaled to the true number
-    of customers. ``lower`` and ``upper`` are percentiles of the replicates whose fits converged.
+    of customers. ``lower`` and ``upper`` are percentiles of all replicates. Leaving any out would narrow them, so
+    a replicate that cannot be fitted raises. ``accept_limit`` lets those count whose objective only levels off.
     """
     if replicates < 2 or not 0 < level < 1:
         raise ValueError("intervals need at least two replicates and a level between 0 and 1")
     spark = summary.sparkSession
     customers = checkpoint(spread(checkpoint(summary).frame))
     draws = resample(customers.frame, replicates, seed)
+    seeded = customers.frame.withColumn("draw", F.xxhash64(F.lit(seed), "customer_id"))
+
+    def refit(family: Family, original: Fit | None, penalty: float) -> dict[int, Model]:
+        if original is None:
+            return {}
+        figures = fitting.model_figures(family, draws.where(F.col("model") != _ORIGINAL)).collect()
+        fits = fitting.fit_models(family, seeded, {row.model: row.asDict() for row in figures}, penalty, original.model)
+        if len(fits) < replicates:
+            raise ConvergenceError(f"{replicates - len(fits)} of {replicates} replicates have nothing to fit")
+        settled = {key: fit.checked(accept_limit=accept_limit).model for key, fit in fits.items()}
+        return {_ORIGINAL: original.model, **settled}
+
     purchases, spends = in_parallel(
         spark,
-        lambda: _refit(PURCHASES, fitting.fit_purchase_model(customers.frame), draws, PURCHASE_PENALTY),
-        lambda: _refit(SPEND, fitting.fit_spend_model(customers.frame), draws, SPEND_PENALTY),
+        lambda: refit(PURCHASES, fitting.fit_purchase_model(customers.frame), PURCHASE_PENALTY),
+        lambda: refit(SPEND, fitting.fit_spend_model(customers.frame, saved=True), SPEND_PENALTY),
     )
     results = {key: asdict(purchases[key]) | asdict(spends[key]) for key in purchases.keys() & spends.keys()}
     if not results:
@@ -68,10 +83,6 @@ def bootstrap_intervals(
         results[key]["total_clv"] = mean_value * customers.rows
 
     estimate = results.pop(_ORIGINAL)
-    if len(results) < 2:
-        raise ConvergenceError(f"only {len(results)} of {replicates} replicates could be fitted")
-    if len(results) < replicates:
-        report(f"{replicates - len(results)} of {replicates} replicates could not be fitted and are left out")
     rows = []
     for name, value in estimate.items():
         values = [result[name] for result in results.values()]
@@ -80,16 +91,6 @@ def bootstrap_intervals(
     return literal_table(spark, rows, _SCHEMA)
 
 
-def _refit(family: Family, original: Fit | None, draws: DataFrame, penalty: float) -> dict[int, Model]:
-    if original is None:
-        return {}
-    resampled = draws.where(F.col("model") != _ORIGINAL)
-    figures = {row.model: row.asDict() for row in fitting.model_figures(family, resampled).collect()}
-    fits = fitting.fit_models(family, resampled, figures, penalty, start=original.model)
-    settled = {key: fit.model for key, fit in fits.items() if fit.outcome in (Outcome.MINIMUM, Outcome.LIMIT)}
-    return {_ORIGINAL: original.model, **settled}
-
-
 def _mean_values(draws: DataFrame, parameters: dict[int, dict], replicates: int, months: int) -> DataFrame:
     layout = f"array<struct<{PurchaseModel.schema()}, {SpendModel.schema()}>>"
     by_model = constant([parameters.get(key) for key in range(replicates + 1)], layout)

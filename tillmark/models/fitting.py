@@ -2,7 +2,8 @@
 
 Customers with equal inputs are first counted into weighted *cells*. Each pass sums the likelihood and
 its derivatives over the cells and returns one row per model, from which the next parameters follow.
-Cells carry a ``model`` key, so countries, penalties or resamples are all fitted in the same passes.
+Cells carry a ``model`` key, so countries or penalties are all fitted in the same passes. Cells for resamples
+carry a ``draw`` instead, from which each task makes their weight in every model.
 """
 
 import math
@@ -16,14 +17,14 @@ from typing import Self
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tillmark.functions.columns import all_present, constant
 from tillmark.models import likelihoods
 from tillmark.models.newton import NewtonSearch, Outcome
 from tillmark.models.scoring import Model, PurchaseModel, SpendModel
 from tillmark.quality import DataQualityError, Kind, report, require_columns
-from tillmark.runtime import Checkpoint, checkpoint
+from tillmark.runtime import Checkpoint, checkpoint, measure
 
 PURCHASE_PENALTY = 0.001
 SPEND_PENALTY = 0.01
@@ -46,10 +47,10 @@ class Fit:
     objective: float
     outcome: Outcome
 
-    def checked(self) -> Self:
-        """This fit, if it converged. One that did so at the edge of the parameters' range is reported."""
+    def checked(self, *, accept_limit: bool = False) -> Self:
+        """This fit, if it found a minimum. With ``accept_limit``, one that only levels off is reported and returned."""
         name = type(self.model).__name__
-        if self.outcome is Outcome.LIMIT:
+        if accept_limit and self.outcome is Outcome.LIMIT:
             report(f"{name}: {self.outcome.value}; using {self.model}")
         elif self.outcome is not Outcome.MINIMUM:
             raise ConvergenceError(f"{name} did not converge: {self.outcome.value}")
@@ -126,14 +127,25 @@ class _Spend(Family):
 PURCHASES, SPEND = _Purchases(), _Spend()
 
 
-def fit_purchase_model(customers: DataFrame, penalty: float = PURCHASE_PENALTY) -> Fit | None:
-    """Fit BG/NBD on ``frequency``, ``recency`` and ``tenure``. None if nobody bought or has any tenure."""
-    return _fit_one(PURCHASES, customers, penalty)
+def fit_purchase_model(
+    customers: DataFrame, penalty: float = PURCHASE_PENALTY, *, accept_limit: bool = False
+) -> Fit | None:
+    """Fit BG/NBD on ``frequency``, ``recency`` and ``tenure``. None if nobody bought or has any tenure.
+
+    A fit without a minimizer raises. That is so when nobody ever lapses; ``accept_limit`` then returns the point
+    at which the search stopped, whose forecasts are usable although its ``a`` and ``b`` mean nothing.
+    """
+    fit = _fit_one(PURCHASES, count_cells(PURCHASES, customers), penalty)
+    return fit and fit.checked(accept_limit=accept_limit)
 
 
-def fit_spend_model(customers: DataFrame, penalty: float = SPEND_PENALTY) -> Fit | None:
-    """Fit Gamma-Gamma on ``frequency`` and ``monetary``. None if there are no customers."""
-    return _fit_one(SPEND, customers, penalty)
+def fit_spend_model(customers: DataFrame, penalty: float = SPEND_PENALTY, *, saved: bool = False) -> Fit | None:
+    """Fit Gamma-Gamma on ``frequency`` and ``monetary``. None without customers; a fit without a minimizer raises.
+
+    ``saved`` says that ``customers`` is cheap to read in every pass, so that no copy is needed.
+    """
+    fit = _fit_one(SPEND, count_cells(SPEND, customers, saved=saved), penalty)
+    return fit and fit.checked()
 
 
 def log_likelihood(customers: DataFrame, model: Model) -> DataFrame:
@@ -148,7 +160,7 @@ def log_likelihood(customers: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def count_cells(family: Family, customers: DataFrame, by: str | None = None) -> Checkpoint:
+def count_cells(family: Family, customers: DataFrame, by: str | None = None, *, saved: bool = False) -> Checkpoint:
     """Validate the customers and save them as cells, with the column ``by`` as the model key."""
     require_columns(customers, dict.fromkeys(family.inputs, Kind.NUMBER))
     model = F.col(by) if by else F.lit(0)
@@ -158,10 +170,11 @@ def count_cells(family: Family, customers: DataFrame, by: str | None = None) ->
     else:
         cells = inputs.withColumn("weight", F.lit(1))
     usable = all_present(cells, family.inputs) & F.expr(family.valid)
-    saved = checkpoint(cells, invalid=F.sum(F.when(~usable, F.col("weight"))), **_figures(family))
-    if invalid := saved.stats["invalid"]:
+    stats = {"invalid": F.sum(F.when(~usable, F.col("weight"))), **_figures(family)}
+    measured = measure(cells, **stats) if saved and not family.discrete else checkpoint(cells, **stats)
+    if invalid := measured.stats["invalid"]:
         raise DataQualityError(f"{invalid} customers break the model's condition: {family.valid}")
-    return saved
+    return measured
 
 
 def model_figures(family: Family, cells: DataFrame) -> DataFrame:
@@ -205,10 +218,8 @@ def fit_models(
     }
 
 
-def _fit_one(family: Family, customers: DataFrame, penalty: float) -> Fit | None:
-    cells = count_cells(family, customers)
-    fit = fit_models(family, cells.frame, {0: cells.stats}, penalty).get(0) if cells.rows else None
-    return fit and fit.checked()
+def _fit_one(family: Family, cells: Checkpoint, penalty: float) -> Fit | None:
+    return fit_models(family, cells.frame, {0: cells.stats}, penalty).get(0) if cells.rows else None
 
 
 def _figures(family: Family) -> dict[str, Column]:
@@ -228,17 +239,16 @@ def _mean_terms(family: Family, cells: DataFrame, parameters: Parameters) -> dic
 
 def _summed_terms(family: Family, cells: DataFrame, parameters: Parameters) -> DataFrame:
     """Per partition and model: ``sum_0`` is the weight, ``sum_1`` the log-likelihood, then its derivatives."""
-    size, key = len(family.model.names()), cells.schema["model"].dataType
+    size, resampled = len(family.model.names()), "draw" in cells.columns
+    key = IntegerType() if resampled else cells.schema["model"].dataType
+    if resampled:
+        reducer, rows = likelihoods.sum_resampled_terms, cells.select("draw", *family.inputs)
+    else:
+        wanted = F.array_contains(constant(list(parameters), f"array<{key.simpleString()}>"), F.col("model"))
+        reducer, rows = likelihoods.sum_terms, cells.where(wanted).select("model", "weight", *family.inputs)
+    values = np.array(list(parameters.values()), dtype=float)
     sums = [StructField(f"sum_{i}", DoubleType()) for i in range(2 + size + size * (size + 1) // 2)]
-    wanted = F.array_contains(constant(list(parameters), f"array<{key.simpleString()}>"), F.col("model"))
-    reduce_partition = partial(
-        likelihoods.sum_terms,
-        terms=family.terms,
-        models=list(parameters),
-        parameters=np.array(list(parameters.values()), dtype=float),
-    )
-    return (
-        cells.where(wanted)
-        .select("model", "weight", *family.inputs)
-        .mapInArrow(reduce_partition, StructType([StructField("model", key), *sums]))
+    return rows.mapInArrow(
+        partial(reducer, terms=family.terms, models=list(parameters), parameters=values),
+        StructType([StructField("model", key), *sums]),
     )

@@ -21,6 +21,13 @@ Terms = Callable[..., list[np.ndarray]]
 
 _GAMMA_SHIFT = 8
 
+# The distribution function of Poisson(1), up to a count that is exceeded less than once in 1e13 draws.
+POISSON_BOUNDS = np.cumsum(np.exp(-1) / np.cumprod(np.maximum(1.0, np.arange(16))))
+# The five primes of XXH64.
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
 
 def log_gamma(z: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function and its first two derivatives, as three rows, for z > 0.
@@ -112,10 +119,35 @@ def sum_terms(
         keys = pa.array(models, batch.schema.field("model").type) if keys is None else keys
         index = pc.index_in(batch["model"], keys).to_numpy()
         weight, *data = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
-        own = parameters.T if len(models) == 1 else parameters.T[:, index]
+        own = parameters.T[:, index[:1] if (index == index[:1]).all() else index]
         with np.errstate(all="ignore"):
             values = [1.0, *terms(own, *data)]
             sums = sums + np.array([np.bincount(index, weight * value, len(models)) for value in values])
     if keys is not None:
         seen = sums[0] > 0
         yield pa.record_batch({"model": keys.filter(seen), **{f"sum_{i}": s[seen] for i, s in enumerate(sums)}})
+
+
+def sum_resampled_terms(
+    batches: Iterator[pa.RecordBatch], terms: Terms, models: Sequence[int], parameters: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """``sum_terms`` over Poisson resamples, for customers that come once each, led by a 64-bit ``draw``."""
+
+    def resamples() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for model in models:
+                uniform = _hash_on(batch["draw"].to_numpy(), model) / 2.0**64 + 0.5
+                weight = np.searchsorted(POISSON_BOUNDS, uniform, side="right")
+                weighted = batch.set_column(0, "weight", pa.array(weight))
+                yield weighted.add_column(0, "model", pa.array(np.full(len(batch), model, np.int32))).filter(weight > 0)
+
+    return sum_terms(resamples(), terms, models, parameters)
+
+
+def _hash_on(hashes: np.ndarray, number: int) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives if one more int column follows those that made ``hashes``."""
+    state = (hashes.view(np.uint64) + _PRIMES[4] + 4) ^ (_PRIMES[:1] * number)
+    state = (state << 23 | state >> 41) * _PRIMES[1] + _PRIMES[2]
+    state = (state ^ state >> 33) * _PRIMES[1]
+    state = (state ^ state >> 29) * _PRIMES[2]
+    return (state ^ state >> 32).view(np.int64)

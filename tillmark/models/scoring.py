@@ -110,11 +110,14 @@ class SpendModel(Model):
     q: Parameter
     v: Parameter
 
-    def expected_spend(self) -> Column:
-        """The expected value of one purchase; null where too few purchases leave that mean infinite."""
+    def expected_spend(self, invoices: str = "frequency") -> Column:
+        """The expected value of one purchase; null where too few purchases leave that mean infinite.
+
+        ``invoices`` is SQL for the number of invoices that ``monetary`` is the mean of.
+        """
         p, q, v = self._as_sql()
-        weight = f"({p} * frequency + {q} - 1)"
-        return F.expr(f"if({weight} > 0, {p} * ({v} + frequency * monetary) / {weight}, NULL)")
+        weight = f"({p} * ({invoices}) + {q} - 1)"
+        return F.expr(f"if({weight} > 0, {p} * ({v} + ({invoices}) * monetary) / {weight}, NULL)")
 
 
 def _sql(value: Parameter) -> str:

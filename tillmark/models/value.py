@@ -24,9 +24,9 @@ def with_forecasts(
     return summary.withColumns(dict(zip(horizons, model.forecasts(list(horizons.values())), strict=True)))
 
 
-def with_expected_spend(summary: DataFrame, model: SpendModel) -> DataFrame:
+def with_expected_spend(summary: DataFrame, model: SpendModel, invoices: str = "frequency") -> DataFrame:
     """Add ``expected_average_profit``: the expected value of one purchase, with no margin applied."""
-    return summary.withColumn("expected_average_profit", model.expected_spend())
+    return summary.withColumn("expected_average_profit", model.expected_spend(invoices))
 
 
 def lifetime_value(
@@ -36,17 +36,25 @@ def lifetime_value(
     *,
     discount_rate: float = MONTHLY_DISCOUNT,
     unit: str = "week",
+    invoices: str = "frequency",
 ) -> Column:
     """The value expected over the next ``months``, discounted monthly. ``unit`` is that of the tenure."""
-    return spend.expected_spend() * _discounted_purchases(purchases, months, discount_rate, unit)[-1]
+    return spend.expected_spend(invoices) * _discounted_purchases(purchases, months, discount_rate, unit)[-1]
 
 
 def with_predictions(
-    summary: DataFrame, purchases: PurchaseModel, spend: SpendModel, months: int = DEFAULT_MONTHS
+    summary: DataFrame,
+    purchases: PurchaseModel,
+    spend: SpendModel,
+    months: int = DEFAULT_MONTHS,
+    *,
+    discount_rate: float = MONTHLY_DISCOUNT,
+    invoices: str = "frequency",
 ) -> DataFrame:
-    """Add the standard forecasts, the expected spend and ``clv``."""
-    scored = with_expected_spend(with_forecasts(summary, purchases), spend)
-    return scored.withColumn("clv", lifetime_value(purchases, spend, months))
+    """Add the standard forecasts, the expected spend and ``clv``. ``invoices`` is as in ``expected_spend``."""
+    scored = with_expected_spend(with_forecasts(summary, purchases), spend, invoices)
+    value = lifetime_value(purchases, spend, months, discount_rate=discount_rate, invoices=invoices)
+    return scored.withColumn("clv", value)
 
 
 def value_by_horizon(

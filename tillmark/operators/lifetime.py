@@ -20,6 +20,9 @@ from tillmark.operators.rfm import LEDGER_OFFSET_DAYS, analysis_time
 Frequency = Literal["invoices", "repeat"]
 Monetary = Literal["average", "total"]
 
+# The number of a customer's invoices, under each way of counting frequency.
+INVOICE_COUNT = {"invoices": "frequency", "repeat": "frequency + 1"}
+
 HISTORY = ("recency", "tenure", "frequency")
 
 
@@ -29,6 +32,7 @@ def lifetime_summary(
     *,
     frequency: Frequency = "invoices",
     monetary: Monetary = "average",
+    lower: bool = False,
 ) -> DataFrame:
     """``recency``, ``tenure``, ``frequency`` and ``monetary`` per customer, from raw invoice lines.
 
@@ -39,11 +43,12 @@ def lifetime_summary(
         frequency: ``invoices`` counts every invoice and keeps only customers with more than one.
             ``repeat`` leaves out the first invoice and keeps everyone, as the published models do.
         monetary: spend per invoice, or in total.
+        lower: also cap values at the lower outlier limit.
     """
     if monetary not in ("average", "total"):
         raise ValueError("monetary is 'average' or 'total'")
     as_of = as_of or _default_analysis_time(lines)
-    totals = customer_totals(dated_before(capped_transactions(lines), as_of))
+    totals = customer_totals(dated_before(capped_transactions(lines, lower=lower), as_of))
     spend = "total_purchase / total_transaction" if monetary == "average" else "total_purchase"
     return with_history(totals, as_of, frequency).selectExpr("customer_id", *HISTORY, f"{spend} AS monetary")
 

@@ -50,9 +50,10 @@ def cap_outliers(
     return frame.withColumns(capped)
 
 
-def capped_transactions(lines: DataFrame, *, approximate: bool = False) -> DataFrame:
+def capped_transactions(lines: DataFrame, *, lower: bool = False, approximate: bool = False) -> DataFrame:
     """The lines that spend is modelled on: cleaned, with positive prices, and totalled after capping."""
-    return with_line_total(cap_outliers(clean_transactions(lines, positive_price=True), approximate=approximate))
+    purchases = clean_transactions(lines, positive_price=True)
+    return with_line_total(cap_outliers(purchases, lower=lower, approximate=approximate))
 
 
 def _limits(frame: DataFrame, columns: Sequence[str], approximate: bool) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.jobs import valuation
+from tillmark.jobs import ratings, valuation
 from tillmark.models import validation
 from tillmark.models.bootstrap import bootstrap_intervals
 from tillmark.models.fitting import fit_purchase_model, fit_spend_model, log_likelihood
@@ -28,6 +28,12 @@ def predicted_cltv_fitted(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.fit_and_predict_value(invoice_lines(spark, folder), ANALYSIS_TIME, output=output)
 
 
+def predicted_cltv_all_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit both models on the ledger, then value, tier and export every customer, one-time buyers included."""
+    output = run_folder(spark, "all_buyers_value")
+    return valuation.value_all_buyers(invoice_lines(spark, folder), ANALYSIS_TIME, output=output)
+
+
 def predicted_cltv_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both models on the second year of the spreadsheet ledgers, then value, tier and export its customers."""
     files, output = read_table(spark, folder, "workbooks"), run_folder(spark, "workbook_predictions")
@@ -74,6 +80,17 @@ def holdout_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return validation.backtest(invoice_lines(spark, folder), HOLDOUT_START)
 
 
+def holdout_backtest_all_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest the purchase model on the repeat purchases of all buyers, one-time buyers included."""
+    tested = validation.backtest(invoice_lines(spark, folder), HOLDOUT_START, frequency="repeat")
+    return tested.where("predicted_count IS NOT NULL").withColumnRenamed("frequency", "repeat_count")
+
+
+def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate customers by segment, past value and predicted value, beside what they spent in the next twelve weeks."""
+    return ratings.compare_ratings(invoice_lines(spark, folder), HOLDOUT_START, run_folder(spark, "ratings"))
+
+
 def holdout_errors_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Show for which numbers of past purchases the held-out forecasts run too high or too low."""
     return validation.forecast_errors(holdout_backtest(spark, folder), "frequency")
