@@ -8,6 +8,7 @@ from tillmark.cli import main
 from tillmark.plans import profiles
 from tillmark.plans.catalog import all_queries
 from tillmark.plans.inputs import purchases
+from tillmark.quality import DataQualityError
 from tillmark.sources.csv_files import read_csv
 from tillmark.sources.schemas import LEDGER_LINE
 from tillmark.sources.tables import read_table
@@ -43,10 +44,11 @@ def test_a_query_is_written_under_its_name(spark, odd_tables, tmp_path):
 def test_raw_files_are_loaded_without_losing_a_line(spark, lines, raw_files, tmp_path):
     for command in ("load-workbooks", "load-exports"):
         main([command, str(raw_files), str(tmp_path)])
-    loaded = spark.read.parquet(f"{tmp_path}/ledger_lines")
+    loaded = spark.read.parquet(f"{tmp_path}/ledger/part=lines")
     assert rows_of(loaded, *LEDGER_LINE.names) == lines
     _, *records = (raw_files / "export.csv").read_text(encoding="utf-8").split("\n")
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("customer_records", "malformed_lines")]
+    tables = ("export_records/status=ok", "malformed_lines")
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in tables]
     assert sum(sizes) == len(list(filter(None, records)))
 
 
@@ -70,3 +72,17 @@ def test_saved_models_predict_as_freshly_fitted_ones_do(spark, odd_tables, tmp_p
 def test_audiences_come_from_a_folder_of_csv_files(spark, raw_files, tmp_path):
     main(["audiences", str(raw_files), str(tmp_path)])
     assert "hot" in set(read_csv_folder(tmp_path / "discount_audience").master_id)
+
+
+def test_plain_exports_are_segmented_in_file_order_under_the_given_date_format(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, days in {"b.csv": (4, 5), "a.csv": (1, 2, 3)}.items():
+        records = [f"id{day},,,,0{day}.05.2021 10:00,,,1,1,{day},0," for day in days]
+        (tmp_path / "in" / name).write_text("\n".join(["header", *records, "cut off"]))
+    main(["segment-exports", f"{tmp_path}/in", str(tmp_path), "--date-format", "dd.MM.yyyy HH:mm", "--strict"])
+    exported = read_csv_folder(tmp_path / "rfm_segments").sort_values("customer_id")
+    assert exported.columns[0] == "customer_id"
+    assert list(exported.rfm_score) == ["111", "222", "333", "444", "555"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/malformed_lines"), "line_no") == [(4,), (5,)]
+    with pytest.raises(DataQualityError, match="5 in last_order_date"):
+        main(["segment-exports", f"{tmp_path}/in", str(tmp_path), "--strict"])

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillmark.jobs import campaigns, ingest, segmentation, valuation
-from tillmark.models.value import DEFAULT_MONTHS
+from tillmark.models.value import DEFAULT_MONTHS, MONTHLY_DISCOUNT
 from tillmark.operators.cleaning import with_standard_names
 from tillmark.operators.historical_value import DEFAULT_PROFIT_RATE
 from tillmark.plans.catalog import all_queries
@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--as-of", type=datetime.fromisoformat, help="the analysis time, such as 2011-12-11")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="stop on data problems rather than report them")
+    exports = argparse.ArgumentParser(add_help=False, parents=[job, strict])
+    exports.add_argument("--date-format", help="the pattern of the dates, such as dd.MM.yyyy")
 
     command("list", _list)
     query = command("query", _query)
@@ -53,13 +55,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write the result as Parquet under this folder, rather than show it")
     command("load-workbooks", _load_workbooks, job)
     command("load-exports", _load_exports, job)
-    command("segment", _segment, ledger, strict)
+    segment = command("segment", _segment, ledger, strict)
+    segment.add_argument("--keep-returns", action="store_true", help="also count lines without a positive quantity")
+    command("segment-exports", _segment_exports, exports)
     command("value", _value, ledger, strict).add_argument("--profit-rate", type=float, default=DEFAULT_PROFIT_RATE)
     command("fit", _fit, ledger, dated)
     predict = command("predict", _predict, ledger, dated)
-    predict.add_argument("--models", help="use the models that `fit` wrote to this folder, rather than fit new ones")
+    scope = predict.add_mutually_exclusive_group()
+    scope.add_argument("--models", help="use the models that `fit` wrote to this folder, rather than fit new ones")
+    scope.add_argument("--all-buyers", action="store_true", help="value one-time buyers too")
     predict.add_argument("--months", type=int, default=DEFAULT_MONTHS)
-    command("audiences", _audiences, job, strict)
+    predict.add_argument("--discount-rate", type=float, default=MONTHLY_DISCOUNT, help="per month")
+    predict.add_argument("--lower-cap", action="store_true", help="also cap values at the lower outlier limit")
+    command("audiences", _audiences, exports)
     return parser
 
 
@@ -90,10 +98,20 @@ def _load_exports(options: argparse.Namespace) -> None:
 
 def _segment(options: argparse.Namespace) -> None:
     """Export every customer's segment, and the list of new customers."""
-    segments = segmentation.segment_ledger(_ledger(options), csv=True, output=options.output, strict=options.strict)
+    segments = segmentation.segment_ledger(
+        _ledger(
+            options
+        ), csv=True, output=options.output, positive_quantity=not options.keep_returns, strict=options.strict
+    )
     campaigns.export_new_customers(segments, options.output)
 
 
+def _segment_exports(options: argparse.Namespace) -> None:
+    """Export the segment of every record in CSV customer exports."""
+    lines = read_csv_lines(build_session(), options.input)
+    segmentation.segment_csv(lines, options.output, date_format=options.date_format, strict=options.strict)
+
+
 def _value(options: argparse.Namespace) -> None:
     """Export every customer's historical lifetime value and tier."""
     valuation.value_from_history(_ledger(options), options.profit_rate, output=options.output, strict=options.strict)
@@ -105,18 +123,21 @@ def _fit(options: argparse.Namespace) -> None:
 
 
 def _predict(options: argparse.Namespace) -> None:
-    """Export every repeat customer's predicted value and tier."""
+    """Export each customer's predicted value and tier."""
     lines = _ledger(options)
+    settings = {"output": options.output, "discount_rate": options.discount_rate, "lower": options.lower_cap}
     if options.models:
         models = valuation.load_models(lines.sparkSession, options.models)
-        valuation.predict_value(lines, *models, options.as_of, options.months, output=options.output)
+        valuation.predict_value(lines, *models, options.as_of, options.months, **settings)
     else:
-        valuation.fit_and_predict_value(lines, options.as_of, options.months, output=options.output)
+        job = valuation.value_all_buyers if options.all_buyers else valuation.fit_and_predict_value
+        job(lines, options.as_of, options.months, **settings)
 
 
 def _audiences(options: argparse.Namespace) -> None:
     """Export the new-brand and discount lists from CSV customer exports."""
-    campaigns.audiences_from_csv(read_csv_lines(build_session(), options.input), options.output, strict=options.strict)
+    lines = read_csv_lines(build_session(), options.input)
+    campaigns.audiences_from_csv(lines, options.output, date_format=options.date_format, strict=options.strict)
 
 
 def _ledger(options: argparse.Namespace) -> DataFrame:
