@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from tillmark.llm.arrays import bounds_of, ranges, sum_rows
 from tillmark.llm.gru import Adam, AttentiveGru, sigmoid
 from tillmark.llm.labelled import ConstantClassifier, Sample, TextClassifier, classifier_score
-from tillmark.llm.words import fold_case, split_words
+from tillmark.llm.words import Words, fold_case, split_words
 
-_NGRAM_SIZE = 4
-_NGRAM_BITS = 19
-_VECTOR_SIZE = 8
+_NGRAM_SIZE = 5
+_STEM_SIZES = (4, 5, 6, 7)
+_NGRAM_BITS = 20
+_VECTOR_SIZE = 4
 _MIN_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 3
 _CUE_SCALE = 8
@@ -87,9 +88,8 @@ class ToxicityModel:
         places = np.minimum(ranges(0, per_text) * self.stride, np.maximum(0, sizes - self.window))
         places = places + np.arange(self.window)[:, None]
         places = np.where(places < sizes, places + np.repeat(bounds_of(counts)[:-1], per_text), -1)
-        ngrams = distinct.ngram_buckets(_NGRAM_SIZE, _NGRAM_BITS)
         rows = _rows_of(self.vocabulary, hashes)
-        return _Windows(np.append(indices, -1)[places], bounds_of(per_text), rows, ngrams, distinct.lengths)
+        return _Windows(np.append(indices, -1)[places], bounds_of(per_text), rows, *_spelling(distinct))
 
     def _embed(self, windows: _Windows) -> np.ndarray:
         """The input vector of each distinct word, and last the zeros for padding."""
@@ -115,8 +115,8 @@ def fit_toxicity(
     """Train on a bounded sample, with windows of ``window`` words every ``stride`` words.
 
     The first component of every vector starts as a cue: how surely that word or n-gram marks a document as toxic. For
-    the first half of the steps the cues choose the window to learn from, since an untrained network would choose at random.
-    A sample that lacks one of the labels gives a constant model.
+    the first half of the steps the cues choose the window to learn from, since an untrained network would choose at
+    random. A sample that lacks one of the labels gives a constant model.
     """
     if not 0 < stride <= window:
         raise ValueError("stride must be from 1 to the window's length, so that windows cover the text")
@@ -142,12 +142,20 @@ def drop_toxic(docs: DataFrame, model: TextClassifier, threshold: float = 0.5) -
     return docs.where(classifier_score(docs.sparkSession, model) < threshold)
 
 
+def _spelling(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each word's n-grams, and their number. Leading n-grams of several sizes stand for its stem."""
+    stems = np.column_stack([words.prefixes(size).hashes() >> (64 - _NGRAM_BITS) for size in _STEM_SIZES])
+    places = np.repeat(bounds_of(words.lengths)[:-1], len(_STEM_SIZES))
+    buckets = np.insert(words.ngram_buckets(_NGRAM_SIZE, _NGRAM_BITS), places, stems.ravel())
+    return buckets, words.lengths + len(_STEM_SIZES)
+
+
 def _count_documents(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, and per label the number of documents that have each word and each n-gram."""
     ngram_counts, seen = np.zeros((2, 1 << _NGRAM_BITS), np.int32), ([], [])
     for row, label in enumerate(sample.labels):
         distinct, hashes, _ = split_words(fold_case(sample.texts[row : row + 1]))[0].distinct()
-        ngram_counts[label, distinct.ngram_buckets(_NGRAM_SIZE, _NGRAM_BITS)] += 1
+        ngram_counts[label, _spelling(distinct)[0]] += 1
         seen[label].append(hashes)
     seen = [np.sort(np.concatenate(hashes)) for hashes in seen]
     words, documents = np.unique(np.concatenate(seen), return_counts=True)
@@ -157,7 +165,7 @@ def _count_documents(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _initial_vectors(counts: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """Small random vectors, led by a cue that is near zero unless the feature is in many documents, nearly all toxic."""
+    """Small random vectors, led by a cue that is high only for features of many documents, nearly all toxic."""
     documents, base_rate = counts.sum(axis=0), (counts[1].sum() + 1) / (counts.sum() + 2)
     excess = (counts[1] - base_rate * documents) / ((1 - base_rate) * (documents + _PRIOR_DOCUMENTS))
     vectors = 0.02 * chance.standard_normal((counts.shape[1], _VECTOR_SIZE), np.float32)

@@ -33,6 +33,10 @@ class Words:
         """The words at ``indices``."""
         return Words(self.data, self.starts[indices], self.lengths[indices])
 
+    def prefixes(self, size: int) -> "Words":
+        """The first ``size`` bytes of each word."""
+        return Words(self.data, self.starts, np.minimum(self.lengths, size))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every byte of each word."""
         hashes = scramble(_load(self.data, self.starts, self.lengths) + self.lengths.astype(np.uint64) * _ODD)
