@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and the next stage reads that."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet for the next to read."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         written = store(stage(spark, docs, sf_dir), name)

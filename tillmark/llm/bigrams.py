@@ -92,8 +92,9 @@ class CellLayout:
         return Tokens(symbols, tokens.words, tokens.counts)
 
     def deal(self, symbols: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the ascending indices of its pairs. ``contexts`` and ``words`` are indices into ``symbols``."""
-        hashes, parts = (symbol_hash(symbols) >> 32).astype(np.uint32), self.parts.take(symbols, mode="clip").astype(np.uint32)
+        """Each cell with the ascending indices of its pairs. ``contexts`` and ``words`` index ``symbols``."""
+        hashes = (symbol_hash(symbols) >> 32).astype(np.uint32)
+        parts = self.parts.take(symbols, mode="clip").astype(np.uint32)
         return by_destination(((hashes % self.cells)[contexts] + hashes[words] % parts[contexts]) % self.cells)
 
     def split_contexts(self, cell: int) -> np.ndarray:

@@ -93,7 +93,7 @@ class CodeReader:
         return int(self.tokens(position, position + 1)[0])
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``. Beside their own chunks and bits, this reads 68 bytes per level at most."""
+        """The ids from ``start`` up to ``stop``. Beside their own data, this reads at most 68 bytes per level."""
         if not 0 <= start <= stop <= len(self):
             raise IndexError(f"tokens {start} to {stop} are not within {len(self)}")
         return self._symbols.take(self._numbers(0, int(start), int(stop - start)))

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tillmark.llm.arrays import binary_runs, bounds_of, list_runs
 from tillmark.llm.golomb import decode_sorted, encode_sorted
 from tillmark.llm.saving import save
-from tillmark.llm.selection import identified_texts, possibly_among, split_by_ids
+from tillmark.llm.selection import identified_texts
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups, text_function
 from tillmark.llm.words import fold_case
-from tillmark.operators.joins import lookup, salts_per_key
+from tillmark.operators.joins import bloom_split, lookup, possibly_among, salts_per_key
 
 _DIGEST_BYTES = 32
 _ROWS_PER_SENDER = 1 << 17
@@ -43,7 +43,9 @@ def exact_duplicate_groups(docs: DataFrame, *, precision_bits: int = 10) -> Data
     """
     texts = identified_texts(docs)
     marked = save(mark_suspects(texts, precision_bits)).frame
-    unique = marked.where("NOT suspect").selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest")
+    unique = marked.where("NOT suspect").selectExpr(
+        "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest"
+    )
     groups = unique.unionByName(_compare_bytes(texts, marked.where("suspect")))
     return groups.select("doc_id", "keep_id", "group_size", "kept", _as_hex(F.col("digest")).alias("text_sha256"))
 
@@ -52,7 +54,7 @@ def drop_exact_duplicates(docs: DataFrame, *, precision_bits: int = 10) -> DataF
     """The rows of ``docs``, with all columns, that ``exact_duplicate_groups`` keeps, and those without an id."""
     copies = exact_duplicate_groups(docs, precision_bits=precision_bits).where("group_size > 1")
     verdicts = save(copies.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"))).frame
-    doubtful, clear = split_by_ids(docs, verdicts)
+    doubtful, clear = bloom_split(docs, verdicts, ["doc_id"])
     digest = text_function(docs.sparkSession, lambda texts: _digests(fold_case(texts)), "binary")("text")
     keyed = doubtful.select("doc_id", _as_hex(digest).alias("text_sha256"), F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy(F.xxhash64("row.text")))
@@ -109,7 +111,9 @@ class _Exchange:
                 answers = zip(bitmaps.as_py(), self._by_owner(distinct)[1], strict=True)
                 elsewhere = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(sent)) for bits, sent in answers]
                 suspect = (here + np.concatenate(elsewhere) > 1)[indices]
-                each = binary_runs(np.frombuffer(digests.as_py(), np.uint8), np.arange(len(doc_ids) + 1) * _DIGEST_BYTES)
+                each = binary_runs(
+                    np.frombuffer(digests.as_py(), np.uint8), np.arange(len(doc_ids) + 1) * _DIGEST_BYTES
+                )
                 yield pa.record_batch({"doc_id": doc_ids.values, "digest": each, "suspect": suspect})
 
     def _fingerprints(self, digests: pa.BinaryScalar) -> np.ndarray:
@@ -126,7 +130,9 @@ def _digest_blocks(batches: Batches) -> Batches:
     doc_ids, digests = [], []
 
     def block() -> pa.RecordBatch:
-        return pa.record_batch({"doc_ids": list_runs(np.array(doc_ids), [0, len(doc_ids)]), "digests": [b"".join(digests)]})
+        return pa.record_batch(
+            {"doc_ids": list_runs(np.array(doc_ids), [0, len(doc_ids)]), "digests": [b"".join(digests)]}
+        )
 
     for chunk in _fold(batches):
         doc_ids += chunk["doc_id"].to_pylist()
@@ -140,11 +146,17 @@ def _digest_blocks(batches: Batches) -> Batches:
 
 def _compare_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group the suspects by their bytes. A hot text is grouped in salted parts, whose leaders then meet."""
-    folded = map_batches(possibly_among(texts, suspects), _fold, "doc_id long, digest binary, folded binary")
+    folded = map_batches(
+        possibly_among(texts, suspects, ["doc_id"]), _fold, "doc_id long, digest binary, folded binary"
+    )
     salts = salts_per_key(suspects, ["digest"])
-    salted = folded.join(suspects, ["doc_id", "digest"], "left_semi").withColumn("salts", F.lit(1) if salts is None else salts)
+    salted = folded.join(suspects, ["doc_id", "digest"], "left_semi").withColumn(
+        "salts", F.lit(1) if salts is None else salts
+    )
 
-    part = Window.partitionBy("digest", "folded", F.pmod(F.xxhash64("doc_id"), F.col("salts"))).orderBy(F.desc("doc_id"))
+    part = Window.partitionBy(
+        "digest", "folded", F.pmod(F.xxhash64("doc_id"), F.col("salts"))
+    ).orderBy(F.desc("doc_id"))
     leads = F.row_number().over(part) == 1
     members = salted.select(
         "doc_id",
@@ -160,7 +172,9 @@ def _compare_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     joined_parts = saved.frame.where(F.col("folded").isNotNull()).select(
         "leader", "digest", F.max("leader").over(whole).alias("last"), F.sum("part_size").over(whole).alias("size")
     )
-    placed = lookup(saved.frame, joined_parts, ["leader", "digest"], "left", rows=saved.stats["split_parts"], row_key=["doc_id"])
+    placed = lookup(
+        saved.frame, joined_parts, ["leader", "digest"], "left", rows=saved.stats["split_parts"], row_key=["doc_id"]
+    )
     keep_id = F.coalesce("last", "leader")
     return placed.select(
         "doc_id",
@@ -174,7 +188,9 @@ def _compare_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 def _fold(batches: Batches) -> Batches:
     for chunk in in_chunks(batches, "text"):
         folded = fold_case(chunk["text"])
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": _digests(folded), "folded": folded.cast(pa.binary())})
+        yield pa.record_batch(
+            {"doc_id": chunk["doc_id"], "digest": _digests(folded), "folded": folded.cast(pa.binary())}
+        )
 
 
 def _digests(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,9 @@ _QUERIES_PER_LANE = 128
 _NODES_PER_STEP = 16
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 256, skip_self: bool = True) -> DataFrame:
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 256, skip_self: bool = True
+) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product that a search finds for each row of ``queries``.
 
     Queries stream through every shard. There they keep the best ``beam`` nodes seen, and follow the links of the best
@@ -71,9 +73,13 @@ def _search_lane(k: int, beam: int, skip_self: bool, _: int, batches: Batches) -
             shard = shard or _Shard(pa.concat_batches(nodes))
             query_ids = queries["query_id"].to_numpy()
             asked = zip(query_ids, as_matrix(queries["vector"]), strict=True)
-            ids, scores = zip(*(shard.nearest(query, k, beam, own if skip_self else None) for own, query in asked), strict=True)
+            ids, scores = zip(
+                *(shard.nearest(query, k, beam, own if skip_self else None) for own, query in asked), strict=True
+            )
             repeated = np.repeat(query_ids, [len(found) for found in ids])
-            yield pa.record_batch({"query_id": repeated, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+            yield pa.record_batch(
+                {"query_id": repeated, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
+            )
 
 
 class _Shard:

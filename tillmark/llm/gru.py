@@ -47,7 +47,14 @@ class AttentiveGru:
 
         gates = 3 * hidden
         bias = np.zeros((2, gates, 1), dtype)
-        return cls(draw(2, gates, features), draw(2, gates, hidden), bias, draw(2 * hidden), draw(2 * hidden), np.zeros(1, dtype))
+        return cls(
+            draw(2, gates, features),
+            draw(2, gates, hidden),
+            bias,
+            draw(2 * hidden),
+            draw(2 * hidden),
+            np.zeros(1, dtype),
+        )
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -58,7 +65,9 @@ class AttentiveGru:
         """The logit of each window. Steps that are not ``present`` get no attention."""
         return self._pool(self._states(inputs), present)[0]
 
-    def gradients(self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def gradients(
+        self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray]:
         """The gradients of the mean cross-entropy, for ``parameters`` and for ``inputs``."""
         steps: list[_Step] = []
         states = self._states(inputs, steps)
@@ -108,7 +117,7 @@ class AttentiveGru:
         return states
 
     def _pool(self, states: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Logits, attention weights and each step's vote. The output layer is linear, so it can go before the pooling."""
+        """Logits, attention weights and each step's vote. The output layer is linear, so it goes before pooling."""
         energies = np.where(present, self.attention @ states, _MASKED)
         weights = np.exp(energies - energies.max(axis=0)) * present
         weights /= np.maximum(weights.sum(axis=0), 1)

@@ -9,10 +9,13 @@ from typing import NamedTuple
 
 # Element names, by their meaning in the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_CONTROLS = set("button select textarea".split())
+_UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split()) | _CONTROLS
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = set("address article body br center details div dl fieldset figure hr main ol section summary table tr ul".split())
+_CONTAINERS = set(
+    "address article body br center details div dl fieldset figure hr main ol section summary table tr ul".split()
+)
 _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 
 # Words by which sites commonly name what surrounds an article, in a class, an id or an ARIA role.

@@ -38,7 +38,7 @@ _CELL_SLOT, _TEXT_SLOT = -1, 1 << 62
 
 @dataclass(frozen=True)
 class Sampler:
-    """The priors, and how long to sample: ``exchanges`` with the parent, each after ``sweeps`` over every restaurant."""
+    """The priors, and how long to sample: ``exchanges`` with the parent, each after ``sweeps`` over all cells."""
 
     contexts: Prior = Prior(discount=0.85, strength=100.0)
     parent: Prior = Prior(discount=0.6, strength=100.0)
@@ -49,7 +49,7 @@ class Sampler:
 
 @dataclass(frozen=True)
 class _Parent:
-    """The shared restaurant's totals. Counts of tables here, as in owners' answers, are sums over ``sweeps`` seatings."""
+    """The shared restaurant's totals. ``tables`` is a sum over the seatings of the last sweeps."""
 
     words: int = 0
     customers: int = 0
@@ -90,12 +90,16 @@ class LanguageModel:
         scorer = partial(_score_lane, self.sampler, self.parent, self.tokens, smoothing)
         sums = ("n_tokens", "n_known", "base_score", "score")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        parts = map_groups(copies.union(requests), "lane", scorer, schema, order=["slot"], groups=cells * int(lanes.max()))
+        parts = map_groups(
+            copies.union(requests), "lane", scorer, schema, order=["slot"], groups=cells * int(lanes.max())
+        )
         totals = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums))
         return totals.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler(), *, tokens_per_cell: int = 2_000_000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, sampler: Sampler = Sampler(), *, tokens_per_cell: int = 2_000_000
+) -> LanguageModel:
     """Learn from the ``text`` of every row, null counting as empty. Without any rows, every token has probability 1."""
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     layout = spark.sparkContext.broadcast(CellLayout.plan(texts, tokens_per_cell))
@@ -107,7 +111,9 @@ def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler(), *, tokens_
     answers, parent = _exchange(cells.frame, count, sampler, None, 0)
     for turn in range(1, sampler.exchanges + 1):
         reseat = partial(_reseat_cell, sampler, parent, turn)
-        reseated = store(map_groups(_state(cells, answers), "cell", reseat, _CELL_SCHEMA, order=["slot"], groups=count), "cells")
+        reseated = store(
+            map_groups(_state(cells, answers), "cell", reseat, _CELL_SCHEMA, order=["slot"], groups=count), "cells"
+        )
         cells.discard()
         answers.discard()
         cells = reseated
@@ -131,7 +137,9 @@ class _Cell:
         return np.bincount(indices, amounts, len(self.symbols)).astype(np.int64)
 
     def as_row(self, cell: int) -> pa.RecordBatch:
-        return pa.record_batch({"cell": [cell], "tokens": [self.customers.sum()], "parcel": [pack(*vars(self).values())]})
+        return pa.record_batch(
+            {"cell": [cell], "tokens": [self.customers.sum()], "parcel": [pack(*vars(self).values())]}
+        )
 
 
 @dataclass(frozen=True)
@@ -144,7 +152,9 @@ class _Answer:
     summed_parent_tables: np.ndarray
 
     def parent_probabilities(self, sampler: Sampler, parent: _Parent) -> np.ndarray:
-        own = sampler.parent.own_share(self.parent_customers, self.summed_parent_tables / sampler.sweeps, parent.customers)
+        own = sampler.parent.own_share(
+            self.parent_customers, self.summed_parent_tables / sampler.sweeps, parent.customers
+        )
         return own + sampler.parent.backoff(parent.tables / sampler.sweeps, parent.customers) / (parent.words + 1)
 
 
@@ -188,7 +198,9 @@ def _add_up(pending: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np
     return symbols, pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.add.reduceat(counts[order], firsts)
 
 
-def _exchange(cells: DataFrame, count: int, sampler: Sampler, parent: _Parent | None, turn: int) -> tuple[ScratchTable, _Parent]:
+def _exchange(
+    cells: DataFrame, count: int, sampler: Sampler, parent: _Parent | None, turn: int
+) -> tuple[ScratchTable, _Parent]:
     """Send every cell's counts per symbol to the owners, and store their answers."""
 
     def report(batches: Batches) -> Batches:
@@ -202,11 +214,14 @@ def _exchange(cells: DataFrame, count: int, sampler: Sampler, parent: _Parent |
                     cell.per_symbol(cell.words, cell.tables),
                 )
                 for owner, own in by_destination(_owners_of(cell.symbols, count)):
-                    yield pa.record_batch({"owner": [owner], "cell": [number], "parcel": [pack(*(each[own] for each in counts))]})
+                    message = pack(*(each[own] for each in counts))
+                    yield pa.record_batch({"owner": [owner], "cell": [number], "parcel": [message]})
 
     reports = map_batches(cells, report, "owner long, cell long, parcel binary")
     schema = "cell long, slot long, parcel binary, words long, customers long, tables long"
-    answers = map_groups(reports, "owner", partial(_reseat_parent, sampler, parent, turn), schema, order=["cell"], groups=_owners(count))
+    answers = map_groups(
+        reports, "owner", partial(_reseat_parent, sampler, parent, turn), schema, order=["cell"], groups=_owners(count)
+    )
     stored = store(answers, "answers", **{name: F.coalesce(F.sum(name), F.lit(0)) for name in vars(_Parent())})
     return stored, _Parent(**stored.stats)
 
@@ -217,14 +232,18 @@ def _reseat_parent(sampler: Sampler, parent: _Parent | None, turn: int, owner: i
     reports = [unpack(parcel) for parcel in _parcels([inbox])]
     indices = factorize(np.concatenate([report[0] for report in reports]))[1]
     customers, summed_tables, served = (
-        np.bincount(indices, np.concatenate([report[column] for report in reports])).astype(np.int64) for column in (1, 2, 3)
+        np.bincount(
+            indices, np.concatenate([report[column] for report in reports])
+        ).astype(np.int64) for column in (1, 2, 3)
     )
     tables = np.full(len(served), sampler.sweeps)
     if parent:
         # The parent is one restaurant, so all owners must make the same auxiliary draws.
-        shared, chance = np.random.default_rng([sampler.seed, turn]), np.random.default_rng([sampler.seed, turn, 1, owner])
+        shared = np.random.default_rng([sampler.seed, turn])
+        chance = np.random.default_rng([sampler.seed, turn, 1, owner])
         draws = sampler.parent.draw_openness(np.full(sampler.sweeps, parent.tables / sampler.sweeps), shared)
-        tables = sum(draw_tables(served, np.full(len(served), draw / (parent.words + 1)), sampler.parent.discount, chance) for draw in draws)
+        uniform = np.full(len(served), 1 / (parent.words + 1))
+        tables = sum(draw_tables(served, draw * uniform, sampler.parent.discount, chance) for draw in draws)
     asked = np.split(indices, np.cumsum([len(report[0]) for report in reports])[:-1])
     once = np.arange(len(inbox)) == 0
     yield pa.record_batch(
@@ -267,14 +286,18 @@ def _send_texts(layout: Broadcast, lanes: np.ndarray, batches: Batches) -> Batch
             present, counts = np.unique(rows[own], return_counts=True)
             pairs = tokens.symbols[contexts[own]], tokens.symbols[tokens.words[own]]
             parcels[cell + len(lanes) * (sender % int(lanes[cell]))] = pack(doc_ids[present], counts, *pairs)
-        yield pa.record_batch({"lane": list(parcels), "slot": [_TEXT_SLOT] * len(parcels), "parcel": list(parcels.values())})
+        yield pa.record_batch(
+            {"lane": list(parcels), "slot": [_TEXT_SLOT] * len(parcels), "parcel": list(parcels.values())}
+        )
 
 
 def _copy_to_lanes(lanes: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
         cells = batch["cell"].to_numpy()
         for copy in range(lanes[cells].max()):
-            copied = pa.record_batch({"lane": cells + len(lanes) * copy, "slot": batch["slot"], "parcel": batch["parcel"]})
+            copied = pa.record_batch(
+                {"lane": cells + len(lanes) * copy, "slot": batch["slot"], "parcel": batch["parcel"]}
+            )
             yield copied.filter(lanes[cells] > copy)
 
 
@@ -292,9 +315,10 @@ def _score_lane(sampler: Sampler, parent: _Parent, tokens: int, smoothing: float
 class _Scorer:
     """One cell's terms of each document's scores.
 
-    ``P(word | context)`` is ``backoff(context) × parent(word) × lift(context, word)``, where the lift is 1 for a pair that
-    training never saw. Because the boundary closes a text into a ring, its contexts are the same tokens as its words.
-    So ``parent(context)`` may stand in for ``parent(word)`` in the product, and a cell needs to know only its own pairs.
+    ``P(word | context)`` is ``backoff(context) × parent(word) × lift(context, word)``, where the lift is 1 for a pair
+    that training never saw. Because the boundary closes a text into a ring, its contexts are the same tokens as its
+    words. So ``parent(context)`` may stand in for ``parent(word)`` in the product, and a cell needs to know only its
+    own pairs.
     """
 
     def __init__(self, cell: _Cell, answer: _Answer, sampler: Sampler, parent: _Parent, tokens: int, smoothing: float):
@@ -302,7 +326,9 @@ class _Scorer:
         answer = _Answer(*(np.append(counts, 0) for counts in vars(answer).values()))
         probabilities = answer.parent_probabilities(sampler, parent)
         backoff = sampler.contexts.backoff(answer.summed_tables / sampler.sweeps, answer.customers)
-        own = sampler.contexts.own_share(cell.customers, cell.summed_tables / sampler.sweeps, answer.customers[cell.contexts])
+        own = sampler.contexts.own_share(
+            cell.customers, cell.summed_tables / sampler.sweeps, answer.customers[cell.contexts]
+        )
         self._log_lift = np.append(np.log10(1 + own / (backoff[cell.contexts] * probabilities[cell.words])), 0)
         self._log_rest = np.log10(backoff * probabilities)
         self._log_base = np.log10((answer.customers + smoothing) / (tokens + smoothing * (parent.words + 1)))

@@ -92,7 +92,9 @@ def _with_targets(queues: DataFrame, limit: float, max_repeats: int) -> DataFram
     supplied = save(queues.withColumn("supply", F.col("source_size") * max_repeats)).frame
     runs_out = [F.col("supply") / F.col("weight"), F.col("queue")]
     weighted = save(supplied.where("weight > 0"), supply=F.sum("supply"))
-    later = totals_before(weighted.frame, [key.desc() for key in runs_out], later_supply="supply", later_weight="weight")
+    later = totals_before(
+        weighted.frame, [key.desc() for key in runs_out], later_supply="supply", later_weight="weight"
+    )
     used_up = (weighted.stats["supply"] or 0) - F.col("supply") - F.col("later_supply")
     level = later.agg(F.max((limit - used_up) / (F.col("weight") + F.col("later_weight")))).first()[0] or 0.0
     return supplied.withColumn("target", F.least(F.col("supply").cast("double"), F.col("weight") * level))

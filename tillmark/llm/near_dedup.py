@@ -2,7 +2,8 @@
 
 A document gets ``m`` half keys, each from a small collection of minhashes, and every pair of half keys is the key of
 one table. So 24 collections of 3 give 276 tables of 6 minhashes from 72 minhashes, where plain banding would compute
-1,656. With those defaults, a pair at similarity 0.75 shares no table once in 28,000 times, and at 0.8 once in a million.
+1,656. With those defaults, a pair at similarity 0.75 shares no table once in 28,000 times, and at 0.8 once in a
+million.
 See Andoni and Indyk (2006), "Efficient Algorithms for Substring Near Neighbor Problem".
 
 The pairs of a bucket are never listed. Each document is first verified against one leader, which settles groups of
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from tillmark.llm.arrays import bounds_of, list_runs, scramble
 from tillmark.llm.components import Components
 from tillmark.llm.saving import ScratchTable, save, store
-from tillmark.llm.selection import identified_texts, possibly_among, split_by_ids
+from tillmark.llm.selection import identified_texts
 from tillmark.llm.shingles import SketchPanel, are_similar, minhashes, parity_sketch, shingle_sets
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups
-from tillmark.operators.joins import lookup, salted_join, salts_per_key
+from tillmark.operators.joins import bloom_split, lookup, possibly_among, salted_join, salts_per_key
 
 _CHUNK_BYTES = 1 << 20
 
@@ -38,7 +39,8 @@ class Banding:
     Attributes:
         percent: the least Jaccard similarity of two linked documents.
         tile_rows: the documents on each side of a tile.
-        partners: how many partners a document first proposes per tile. If that cuts any off, the search is repeated with
+        partners: how many partners a document first proposes per tile. If that cuts any off, the search is repeated
+        with
             more on whatever is still unconnected, so it changes no result.
     """
 
@@ -61,17 +63,20 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     Returns:
         Per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is connected with) and ``kept``.
     """
-    return _components(docs, banding).selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    return _components(docs, banding).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """One row of ``docs``, with all columns, for each component of ``near_duplicate_groups``, and the rows without id."""
+    """One row of ``docs``, with all columns, per component of ``near_duplicate_groups``, and those without id."""
     contested = _components(docs, banding).where("doc_id <> component_id OR repeats > 1")
-    verdicts = save(contested.selectExpr("doc_id", "version", "doc_id = component_id AS kept")).frame
-    doubtful, clear = split_by_ids(docs, verdicts)
+    verdicts = save(contested.selectExpr("doc_id", "doc_id = component_id AS kept")).frame
+    doubtful, clear = bloom_split(docs, verdicts, ["doc_id"])
     judged = doubtful.select("doc_id", F.struct("*").alias("row")).join(verdicts, "doc_id", "left")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.coalesce("row.text", F.lit(""))).desc()))
-    return clear.union(judged.withColumn("repeat", repeat).where("kept IS NULL OR (kept AND repeat = 1)").select("row.*"))
+    by_version = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.coalesce("row.text", F.lit(""))).desc())
+    numbered = judged.withColumn("repeat", F.row_number().over(by_version))
+    return clear.union(numbered.where("kept IS NULL OR (kept AND repeat = 1)").select("row.*"))
 
 
 def _components(docs: DataFrame, banding: Banding) -> DataFrame:
@@ -79,14 +84,16 @@ def _components(docs: DataFrame, banding: Banding) -> DataFrame:
     schema = "doc_id long, version long, n_shingles long, digest binary, halves array<long>"
     rows = map_batches(texts, partial(_sign, banding), schema)
     chosen = F.max(F.struct("version", "n_shingles", "digest", "halves")).alias("row")
-    signed = store(rows.groupBy("doc_id").agg(chosen, F.count("*").alias("repeats")).select("doc_id", "repeats", "row.*"), "signatures")
+    by_id = rows.groupBy("doc_id").agg(chosen, F.count("*").alias("repeats"))
+    signed = store(by_id.select("doc_id", "repeats", "row.*"), "signatures")
 
     # Documents with the same set go through the search as one.
     first = F.min(F.struct("doc_id", "version", "halves")).alias("first")
     sets = store(signed.frame.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
     members = _bucket_members(sets.frame)
-    wanted = save(sets.frame.select("doc_id", "version").join(members.frame.select("doc_id").distinct(), "doc_id")).frame
-    found = possibly_among(texts, wanted).join(wanted, ["doc_id", "version"], "left_semi")
+    in_buckets = members.frame.select("doc_id").distinct()
+    wanted = save(sets.frame.select("doc_id", "version").join(in_buckets, "doc_id")).frame
+    found = possibly_among(texts, wanted, ["doc_id"]).join(wanted, ["doc_id", "version"], "left_semi")
     candidates = store(found.dropDuplicates(["doc_id", "version"]).drop("version"), "candidates")
 
     components = Components(docs.sparkSession)
@@ -136,8 +143,11 @@ def _bucket_members(sets: DataFrame) -> ScratchTable:
     halves = sets.select("doc_id", F.explode("halves").alias("half"))
     shared = save(halves.groupBy("half").count().where(F.col("count") > 1))
     useful = lookup(halves, shared.frame, ["half"], rows=shared.rows, row_key=["doc_id"])
-    gathered = useful.groupBy("doc_id").agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("centrality"))
-    firsts = save(gathered.where(F.size("halves") > 1)).frame.select("*", F.posexplode("halves").alias("place", "first"))
+    gathered = useful.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("centrality")
+    )
+    paired = save(gathered.where(F.size("halves") > 1)).frame
+    firsts = paired.select("*", F.posexplode("halves").alias("place", "first"))
     pairs = firsts.select("*", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))).alias("second"))
     entries = pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "centrality")
 
@@ -145,20 +155,23 @@ def _bucket_members(sets: DataFrame) -> ScratchTable:
     standing = F.col("centrality") + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     counted = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("doc_id", standing).alias("leader"))
     buckets = save(counted.where("size > 1").drop("size"))
-    return store(lookup(entries, buckets.frame, ["bucket"], rows=buckets.rows, row_key=["doc_id"]).drop("centrality"), "buckets")
+    members = lookup(entries, buckets.frame, ["bucket"], rows=buckets.rows, row_key=["doc_id"])
+    return store(members.drop("centrality"), "buckets")
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
     """Each document with the leader that it meets in the most tables."""
     meetings = members.where("doc_id <> leader").groupBy("doc_id", "leader").count()
-    return meetings.groupBy(F.col("doc_id").alias("left")).agg(F.max(F.struct("count", "leader"))["leader"].alias("right"))
+    return meetings.groupBy(F.col("doc_id").alias("left")).agg(
+        F.max(F.struct("count", "leader"))["leader"].alias("right")
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     """The pairs of ``left`` and ``right`` whose full sets are similar. One ``right`` may be in any number of them."""
 
     def texts_of(side: str) -> DataFrame:
-        return possibly_among(texts.toDF(side, f"{side}_text"), pairs, side)
+        return possibly_among(texts.toDF(side, f"{side}_text"), pairs, [side])
 
     def verify(batches: Batches) -> Batches:
         for chunk in in_chunks(batches, "left_text", "right_text", size=_CHUNK_BYTES):
@@ -167,19 +180,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame
             yield chunk.select(["left", "right"]).filter(similar)
 
     with_left = pairs.select("left", "right").join(texts_of("left"), "left")
-    with_both = salted_join(with_left, texts_of("right"), ["right"], salts_per_key(pairs, ["right"]), F.xxhash64("left"))
+    with_both = salted_join(
+        with_left, texts_of("right"), ["right"], salts_per_key(pairs, ["right"]), F.xxhash64("left")
+    )
     return map_batches(with_both, verify, "left long, right long")
 
 
 def _open_pools(members: DataFrame, components: Components) -> DataFrame | None:
     """The buckets that still hold several components, or ``None`` if there are none.
 
-    Buckets are pooled under their largest component, so that it is sent once rather than once per table. Its own members
-    need no comparison with each other; the rest of a pool are its strays.
+    Buckets are pooled under their largest component, so that it is sent once rather than once per table. Its own
+    members need no comparison with each other; the rest of a pool are its strays.
     """
     labelled = components.label(members.select("bucket", "doc_id"), "doc_id", "component", "bucket")
     shares = labelled.groupBy("bucket", "component").count()
-    mixed = shares.groupBy("bucket").agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("pool"))
+    mixed = shares.groupBy("bucket").agg(
+        F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("pool")
+    )
     buckets = save(mixed.where("components > 1").drop("components"))
     if not buckets.rows:
         return None
@@ -199,14 +216,16 @@ def _compare_in_tiles(pools: DataFrame, texts: DataFrame, banding: Banding, part
     stray = F.col("component") != F.col("pool")
     height, width = F.ceil(F.count_if(stray) / banding.tile_rows), F.ceil(F.count("*") / banding.tile_rows)
     grids = save(pools.groupBy("pool").agg(height.alias("height"), width.alias("width")))
-    sketches = map_batches(possibly_among(texts, pools), sketch, "doc_id long, size long, sketch binary")
+    sketches = map_batches(possibly_among(texts, pools, ["doc_id"]), sketch, "doc_id long, size long, sketch binary")
     placed = lookup(pools, grids.frame, ["pool"], rows=grids.rows, row_key=["doc_id"]).join(sketches, "doc_id")
 
     # A stray asks in every tile of its row, and each member answers in every tile of its column.
     row, column = F.pmod(F.xxhash64("doc_id"), F.col("height")), F.pmod(F.xxhash64("doc_id"), F.col("width"))
     along_row = F.sequence(row * F.col("width"), (row + 1) * F.col("width") - 1)
     down_column = F.sequence(column, F.col("height") * F.col("width") - 1, F.col("width"))
-    cells = placed.withColumn("cell", F.explode(F.when(stray, F.array_union(along_row, down_column)).otherwise(down_column)))
+    cells = placed.withColumn(
+        "cell", F.explode(F.when(stray, F.array_union(along_row, down_column)).otherwise(down_column))
+    )
     tiles = cells.select(
         F.xxhash64("pool", "cell").alias("tile"),
         stray.alias("stray"),

@@ -84,7 +84,9 @@ def build_graph(
             break
 
     linked = nodes.join(_neighbourhoods(graph.frame, layout), "node")
-    placed = linked.select(layout.shard.alias("shard"), layout.position.alias("position"), "vec_id", "vector", "neighbours")
+    placed = linked.select(
+        layout.shard.alias("shard"), layout.position.alias("position"), "vec_id", "vector", "neighbours"
+    )
     finished = store(placed, "neighbour-graph").frame
     graph.discard()
     return NeighbourGraph(vectors, finished, shards, dimension)
@@ -169,12 +171,18 @@ def _improve(graph: DataFrame, layout: _Layout, scored: bool) -> DataFrame:
         F.explode("blocks").alias("block"), "node", "vector", F.get("links", layout.degree - 1).alias("worst")
     )
     rows = members.unionByName(around, allowMissingColumns=True)
-    offers = map_groups(rows, "block", partial(_compare, layout), "node long, links array<long>", order=["node"], groups=layout.blocks)
+    offers = map_groups(
+        rows, "block", partial(_compare, layout), "node long, links array<long>", order=["node"], groups=layout.blocks
+    )
 
     offered = offers.groupBy("node").agg(F.flatten(F.collect_list("links")).alias("offered"))
     pooled = F.array_distinct(F.concat("links", F.coalesce("offered", F.array())))
-    merged = known.join(offered, "node", "left").withColumn("best", F.slice(F.sort_array(pooled, False), 1, layout.degree))
-    return merged.select("node", "vector", F.size(F.array_except("best", "links")).alias("renewed"), F.col("best").alias("links"))
+    merged = known.join(offered, "node", "left").withColumn(
+        "best", F.slice(F.sort_array(pooled, False), 1, layout.degree)
+    )
+    return merged.select(
+        "node", "vector", F.size(F.array_except("best", "links")).alias("renewed"), F.col("best").alias("links")
+    )
 
 
 def _compare(layout: _Layout, _: int, batches: Batches) -> Batches:

@@ -71,7 +71,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, pieces_per_pool: int = 10_0
         packer = SumOfSquaresPacker(capacity)
         for batch in batches:
             sequence, offset = np.array([packer.place(size) for size in batch["row"].field("length").to_pylist()]).T
-            yield pa.record_batch({"row": batch["row"], "sequence_id": pool << _SEQUENCE_BITS | sequence, "offset": offset})
+            yield pa.record_batch(
+                {"row": batch["row"], "sequence_id": pool << _SEQUENCE_BITS | sequence, "offset": offset}
+            )
 
     schema = pooled.selectExpr("row", "pool AS sequence_id", "pool AS offset").schema
     order = [F.floor(F.log2("row.length")).desc(), draw]

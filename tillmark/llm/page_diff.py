@@ -3,9 +3,9 @@
 Pages that lie next to each other in a host's path order nearly always share their template. Their text lines are
 aligned by longest common subsequence, and the shared lines are deleted. This needs no knowledge of any site's markup.
 
-Differencing alone errs in two ways: it keeps furniture that changes from page to page, such as adverts and comments, and
-it deletes paragraphs that two articles happen to share. So where the markup declares a line to be furniture or article
-prose, that corrects the outcome.
+Differencing alone errs in two ways: it keeps furniture that changes from page to page, such as adverts and comments,
+and it deletes paragraphs that two articles happen to share. So where the markup declares a line to be furniture or
+article prose, that corrects the outcome.
 """
 
 from collections.abc import Sequence
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillmark.llm.arrays import bounds_of, list_runs
 from tillmark.llm.html_lines import Role, page_lines
 from tillmark.llm.saving import save, store
-from tillmark.llm.selection import split_by_ids
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups
+from tillmark.operators.joins import bloom_split
 from tillmark.operators.ranking import number_rows
 
 _URL = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -35,9 +35,9 @@ _MOST_TABLE_BITS = 1 << 26
 def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each page's article in page order, one per line.
 
-    Every row gives one result, also with a null or repeated id; other columns are ignored. Null HTML gives an empty text.
-    A page is not differenced with a copy of itself. One without a partner, for want of a URL or of another page on its
-    host, loses only what its markup declares. Pairing moves line hashes, not texts.
+    Every row gives one result, also with a null or repeated id; other columns are ignored. Null HTML gives an empty
+    text. A page is not differenced with a copy of itself. One without a partner, for want of a URL or of another page
+    on its host, loses only what its markup declares. Pairing moves line hashes, not texts.
 
     Args:
         use_markup: whether the markup's declarations correct the differencing.
@@ -48,9 +48,10 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
             sources = (html.decode(errors="replace") for html in chunk["html"].to_pylist())
             lines, roles = zip(*map(page_lines, sources), strict=True)
             bounds, flat = bounds_of([len(own) for own in lines]), list(chain.from_iterable(lines))
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(line.encode()) for line in flat), np.uint64)
             outline = {
                 "roles": np.fromiter(chain.from_iterable(roles), np.int8) * use_markup,
-                "hashes": np.fromiter((xxhash.xxh3_64_intdigest(line.encode()) for line in flat), np.uint64).view(np.int64),
+                "hashes": hashes.view(np.int64),
                 "sizes": np.fromiter(map(len, flat), np.int32),
                 "lines": pa.array(flat, pa.string()),
             }
@@ -63,9 +64,11 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     parsed = store(read.withColumn("row", F.monotonically_increasing_id()), "page-lines").frame
 
     deletions = save(_deletions(parsed.drop("lines"))).frame
-    touched, untouched = split_by_ids(parsed, deletions, "row")
+    touched, untouched = bloom_split(parsed, deletions, ["row"])
     marked = touched.join(deletions, "row", "left").unionByName(untouched, allowMissingColumns=True)
-    kept = F.zip_with("lines", F.coalesce("verdicts", "roles"), lambda line, role: F.when(role != Role.FURNITURE.value, line))
+    kept = F.zip_with(
+        "lines", F.coalesce("verdicts", "roles"), lambda line, role: F.when(role != Role.FURNITURE.value, line)
+    )
     return marked.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
@@ -87,7 +90,13 @@ def _deletions(outlines: DataFrame) -> DataFrame:
     located = outlines.withColumns({"host": host, "path": path}).where("host <> '' AND size(hashes) > 0").drop("url")
     numbered = number_rows(located, ["host", "path", "page_id", F.xxhash64("hashes"), "row"], "number")
     runs = F.array_distinct(F.array(*(F.expr(f"(number + {step}) div {_PAGES_PER_RUN}") for step in (-1, 0, 1))))
-    return map_groups(numbered.withColumn("run", F.explode(runs)), "run", _diff_run, "row long, verdicts array<byte>", order=["number"])
+    return map_groups(
+        numbered.withColumn("run", F.explode(runs)),
+        "run",
+        _diff_run,
+        "row long, verdicts array<byte>",
+        order=["number"],
+    )
 
 
 def _diff_run(run: int, batches: Batches) -> Batches:

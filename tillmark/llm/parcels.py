@@ -1,4 +1,4 @@
-"""Several arrays of non-negative integers as one compressed value, so that a shuffle row can carry thousands of counts."""
+"""Several integer arrays as one compressed value, so that a shuffle row can carry thousands of counts."""
 
 import io
 
@@ -16,7 +16,10 @@ def pack(*arrays: np.ndarray) -> bytes:
         narrow, wide = np.minimum(values, _WIDE).astype("<u4"), values[values >= _WIDE]
         sections += [np.array([len(narrow), len(wide)], "<u8"), *narrow.view(np.uint8).reshape(-1, 4).T, wide]
     compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(section.nbytes for section in sections))
-    blocks = [compressor.compress(section.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for section in sections]
+    blocks = [
+        compressor.compress(section.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for section in sections
+    ]
     return b"".join(blocks) + compressor.flush()
 
 

@@ -6,8 +6,8 @@ needs only these counts. With ``T`` tables in all, and ``G`` the parent's probab
     θ (θ + d) ... (θ + (T - 1) d)  ×  the product over dishes of  S(c, t) G^t
 
 where the generalized Stirling number ``S`` sums the weights of all ways to seat ``c`` customers at ``t`` tables. An
-auxiliary draw ``z ~ Gamma(θ / d + T)`` makes the dishes independent, each with weight ``S(c, t) (d z G)^t``. So one sweep
-draws ``z`` for every restaurant, and then reseats all customers of every dish at once.
+auxiliary draw ``z ~ Gamma(θ / d + T)`` makes the dishes independent, each with weight ``S(c, t) (d z G)^t``. So one
+sweep draws ``z`` for every restaurant, and then reseats all customers of every dish at once.
 See Teh (2006), "A Bayesian Interpretation of Interpolated Kneser-Ney", and Buntine and Hutter (2010).
 """
 
@@ -55,7 +55,8 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, cha
     for count in range(2, EXACT_CUSTOMERS + 1):
         dishes = order[bounds[count] : bounds[count + 1]]
         if len(dishes):
-            logs = _log_stirling(discount)[count, 1 : count + 1, None] + np.arange(count)[:, None] * np.log(weights[dishes])
+            seatings = _log_stirling(discount)[count, 1 : count + 1, None]
+            logs = seatings + np.arange(count)[:, None] * np.log(weights[dishes])
             cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
             tables[dishes] += (cumulative < chance.random(len(dishes)) * cumulative[-1]).sum(axis=0)
     large = order[bounds[-1] :]
@@ -79,8 +80,9 @@ def _log_stirling(discount: float) -> np.ndarray:
 def _normal_limit(customers: np.ndarray, weights: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
     """The mean and variance of the tables of large dishes.
 
-    Table sizes form a Poisson process, tilted by ``x`` per customer so that ``weight × x (1 - x)^(d - 1)`` customers are
-    expected. Conditioning on exactly that many removes part of the variance. Newton's method finds the log-odds of ``x``.
+    Table sizes form a Poisson process, tilted by ``x`` per customer so that ``weight × x (1 - x)^(d - 1)`` customers
+    are expected. Conditioning on exactly that many removes part of the variance. Newton's method finds the log-odds of
+    ``x``.
     """
     odds = target = np.log(customers / weights)
     for _ in range(20):

@@ -1,42 +1,10 @@
-"""Finding a minority of documents by id, without shuffling the texts of all the others."""
+"""The columns of a document table that the operators work on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many ids there are.
-FILTER_WORDS = 1 << 22
-
-
-def split_by_ids(frame: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """The rows of ``frame`` whose ``key`` may be in ``ids``, and the rows whose key certainly is not.
-
-    The test is a broadcast Bloom filter of bounded size, so neither part is shuffled. Follow it with an exact join
-    on the first part. Of the other rows, about 1% slip in at 20 million ids and a third at 100 million; that costs
-    shuffle but changes no result.
-    """
-    word, bits = _place(ids[key])
-    bloom = ids.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
-    word, bits = _place(frame[key])
-    passes = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(bits) == bits)
-    return frame.join(F.broadcast(bloom), passes, "left_semi"), frame.join(F.broadcast(bloom), passes, "left_anti")
-
-
-def possibly_among(frame: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Every row of ``frame`` whose ``key`` is in ``ids``, and a few others."""
-    return split_by_ids(frame, ids, key)[0]
-
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a bigint and ``text`` with null as empty, for the rows that have an id."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.where(F.col("doc_id").isNotNull())
-
-
-def _place(key: Column) -> tuple[Column, Column]:
-    """A key's word of the filter, and its three bits there."""
-    hashed = F.xxhash64(key.cast("long"))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
-        for shift in (40, 48, 56)
-    )
-    return hashed.bitwiseAND(FILTER_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)

@@ -52,7 +52,7 @@ def are_similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
 
 
 def parity_sketch(members: np.ndarray) -> bytes:
-    """A bitmap in which each member flips one bit. Two sketches never differ in more bits than their sets in members."""
+    """A bitmap in which each member flips one bit. Sketches never differ in more bits than their sets in members."""
     width = min(_MOST_SKETCH_BITS, max(64, 1 << (_SKETCH_BITS_PER_SHINGLE * len(members)).bit_length()))
     return np.packbits(np.bincount((members & (width - 1)).view(np.int64), minlength=width) & 1).tobytes()
 

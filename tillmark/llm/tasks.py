@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.runtime import run_folder, shuffle_partitions
-from tillmark.sources.folders import locate
+from tillmark.sources.folders import qualified, write_file
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,13 +30,9 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    file_system, path = locate(spark, f"{run_folder(spark, 'code')}/{_ARCHIVE}")
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
+    location = f"{run_folder(spark, 'code')}/{_ARCHIVE}"
+    write_file(spark, location, content.getvalue())
+    context.addPyFile(qualified(spark, location))
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:

@@ -22,7 +22,7 @@ from tillmark.llm.selection import identified_texts
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups, slices
 from tillmark.llm.tokens import document_encoder
 from tillmark.llm.totals import totals_before
-from tillmark.sources.folders import list_folder, locate
+from tillmark.sources.folders import list_folder, locate, qualified
 
 _INDEX = "index"
 _INDEX_SCHEMA = "file string, first_doc_id long, last_doc_id long, documents long, tokens long, bytes long"
@@ -108,5 +108,4 @@ def open_token_file(location: str) -> Iterator[CodeReader]:
 
 def _uri(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, under the scheme by which PyArrow knows that file system."""
-    file_system, path = locate(spark, folder)
-    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
+    return re.sub(r"^s3[an]:", "s3:", qualified(spark, folder))

@@ -60,7 +60,9 @@ class Encoder:
         self._hashes = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._spans = np.zeros((1 << _SLOT_BITS, 2), np.int32)
         self._pool = np.zeros(0, ID_TYPE)
-        probe = pa.array([" ".join([*(f"It{mark}s a{mark}{mark}\t42 é\r\n" for mark in string.punctuation), *reserved])])
+        probe = pa.array(
+            [" ".join([*(f"It{mark}s a{mark}{mark}\t42 é\r\n" for mark in string.punctuation), *reserved])]
+        )
         self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
