@@ -27,7 +27,7 @@ _POSITION_MASK = (1 << 32) - 1
 _BLOCKS_PER_SHARD = 8
 _NODES_PER_PASS = 128
 _PAIRS_PER_PASS = 8_192
-_SETTLED_SHARE = 0.1
+_SETTLED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index the ``usable_vectors`` of ``embeddings`` that have its most common length. Identical vectors share a node.
 
-    Passes end once one of them renews less than a tenth of the links.
+    Passes end once one of them renews less than 2% of the links.
     """
     usable = store(usable_vectors(embeddings), "vectors").frame
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
