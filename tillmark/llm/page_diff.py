@@ -1,7 +1,8 @@
 """Main-text extraction by differencing each page with the page of the nearest URL.
 
-Pages that lie next to each other in a host's path order nearly always share their template. Their text lines are
-aligned by longest common subsequence, and the shared lines are deleted. This needs no knowledge of any site's markup.
+Pages that lie near each other in a host's path order mostly share their template. Each page is paired with the nearest
+one that does. Their text lines are aligned by longest common subsequence, and the shared lines are deleted. This needs
+no knowledge of any site's markup.
 
 Differencing alone errs in two ways: it keeps furniture that changes from page to page, such as adverts and comments,
 and it deletes paragraphs that two articles happen to share. So where the markup declares a line to be furniture or
@@ -9,6 +10,7 @@ article prose, that corrects the outcome.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 from os.path import commonprefix
 
@@ -26,13 +28,13 @@ from tillmark.operators.joins import bloom_split
 from tillmark.operators.ranking import number_rows
 
 _URL = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_PAGES_PER_RUN = 64
+_PAGES_PER_RUN = 128
 # A partner that leaves less than this share of a page's text is more likely a copy of it than a sibling.
 _LEAST_LEFT = 0.1
 _MOST_TABLE_BITS = 1 << 26
 
 
-def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, reach: int = 16, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each page's article in page order, one per line.
 
     Every row gives one result, also with a null or repeated id; other columns are ignored. Null HTML gives an empty
@@ -40,6 +42,7 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     on its host, loses only what its markup declares. Pairing moves line hashes, not texts.
 
     Args:
+        reach: how many pages to each side in path order may become the partner, for sites that mix templates.
         use_markup: whether the markup's declarations correct the differencing.
     """
 
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     read = map_batches(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html), parse, schema)
     parsed = store(read.withColumn("row", F.monotonically_increasing_id()), "page-lines").frame
 
-    deletions = save(_deletions(parsed.drop("lines"))).frame
+    deletions = save(_deletions(parsed.drop("lines"), reach)).frame
     touched, untouched = bloom_split(parsed, deletions, ["row"])
     marked = touched.join(deletions, "row", "left").unionByName(untouched, allowMissingColumns=True)
     kept = F.zip_with(
@@ -80,49 +83,51 @@ def common_lines(first: Sequence[int], second: Sequence[int]) -> list[int]:
     return [places[index] for index in aligned]
 
 
-def _deletions(outlines: DataFrame) -> DataFrame:
+def _deletions(outlines: DataFrame, reach: int) -> DataFrame:
     """For each ``row`` that loses lines to its partner, ``verdicts``: its roles with those lines made furniture.
 
-    Pages are numbered along (host, path) by a range sort and cut into short runs, each with a page from the runs on
+    Pages are numbered along (host, path) by a range sort and cut into short runs, each with ``reach`` more pages on
     either side. So a large host spreads over many tasks, and partners do not depend on the partitioning.
     """
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
     located = outlines.withColumns({"host": host, "path": path}).where("host <> '' AND size(hashes) > 0").drop("url")
     numbered = number_rows(located, ["host", "path", "page_id", F.xxhash64("hashes"), "row"], "number")
-    runs = F.array_distinct(F.array(*(F.expr(f"(number + {step}) div {_PAGES_PER_RUN}") for step in (-1, 0, 1))))
-    return map_groups(
-        numbered.withColumn("run", F.explode(runs)),
-        "run",
-        _diff_run,
-        "row long, verdicts array<byte>",
-        order=["number"],
-    )
+    runs = F.sequence(*(F.expr(f"(number + {step}) div {_PAGES_PER_RUN}") for step in (-reach, reach)))
+    in_runs = numbered.withColumn("run", F.explode(runs))
+    return map_groups(in_runs, "run", partial(_diff_run, reach), "row long, verdicts array<byte>", order=["number"])
 
 
-def _diff_run(run: int, batches: Batches) -> Batches:
-    pages, results = [page for batch in batches for page in batch.to_pylist()], []
+def _diff_run(reach: int, run: int, batches: Batches) -> Batches:
+    pages, results = [page | {"set": set(page["hashes"])} for batch in batches for page in batch.to_pylist()], []
     for place, page in enumerate(pages):
         if page["number"] // _PAGES_PER_RUN == run:
-            around = pages[max(0, place - 1) : place] + pages[place + 1 : place + 2]
+            around = pages[max(0, place - reach) : place] + pages[place + 1 : place + 1 + reach]
             deleted = _template_lines(page, [other for other in around if other["host"] == page["host"]])
-            if deleted:
-                verdicts = [Role.FURNITURE if line in deleted else role for line, role in enumerate(page["roles"])]
+            verdicts = [Role.FURNITURE if line in deleted else role for line, role in enumerate(page["roles"])]
+            if verdicts != page["roles"]:
                 results.append({"row": page["row"], "verdicts": verdicts})
     if results:
         yield pa.RecordBatch.from_pylist(results, pa.schema({"row": pa.int64(), "verdicts": pa.list_(pa.int8())}))
 
 
 def _template_lines(page: dict, neighbours: list[dict]) -> set[int]:
-    """The undeclared lines shared with the nearest neighbour that shares any and is not a copy of the page."""
-    roles, sizes = page["roles"], page["sizes"]
-    content = sum(size for size, role in zip(sizes, roles, strict=True) if role != Role.FURNITURE)
-    fallback, most_left = set(), 0
-    for other in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-        shared = {line for line in common_lines(page["hashes"], other["hashes"]) if roles[line] == Role.UNDECLARED}
-        left = content - sum(sizes[line] for line in shared)
-        if shared and left >= _LEAST_LEFT * content:
+    """The lines shared with the nearest neighbour that has the page's template and is not a copy of the page.
+
+    Sharing the first or the last line is the sign of a common template. Declared article prose is never deleted.
+    """
+
+    def remoteness(other: dict) -> tuple:
+        framed = any(page["hashes"][end] == other["hashes"][end] for end in (0, -1))
+        return not framed, -len(commonprefix([page["path"], other["path"]])), abs(page["number"] - other["number"])
+
+    roles, fallback, most_left = page["roles"], set(), 0
+    content = {line: size for line, size in enumerate(page["sizes"]) if roles[line] != Role.FURNITURE}
+    for other in sorted((other for other in neighbours if not page["set"].isdisjoint(other["set"])), key=remoteness):
+        shared = {line for line in common_lines(page["hashes"], other["hashes"]) if roles[line] != Role.ARTICLE}
+        left = sum(size for line, size in content.items() if line not in shared)
+        if left >= _LEAST_LEFT * sum(content.values()):
             return shared
-        if shared and left > most_left and other["path"] != page["path"]:
+        if left > most_left and other["path"] != page["path"]:
             fallback, most_left = shared, left
     return fallback
 
