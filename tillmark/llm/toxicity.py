@@ -22,7 +22,8 @@ _STEM_SIZES = (4, 5, 6, 7)
 _NGRAM_BITS = 20
 _VECTOR_SIZE = 4
 _MIN_DOCUMENTS = 3
-_PRIOR_DOCUMENTS = 3
+# A cue is at half strength when chance alone would give its record about once in e to this power.
+_PRIOR_SURPRISE = 6
 _CUE_SCALE = 8
 _WINDOWS_PER_PASS = 384
 _DOCUMENTS_PER_STEP = 32
@@ -51,9 +52,10 @@ class ToxicityModel:
     stride: int
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability of its most toxic window. A text without words is one empty window."""
+        """For each text, the probability of its most toxic window. A text without words scores 0."""
         windows = self._cut(texts)
         logits = self._window_logits(windows, self._embed(windows))
+        logits[windows.words[0] < 0] = -np.inf
         return sigmoid(np.maximum.reduceat(logits, windows.bounds[:-1]).astype(np.float64))
 
     def learn(self, texts: pa.Array, labels: np.ndarray, optimizer: Adam, rate: float, guided: bool) -> None:
@@ -167,7 +169,8 @@ def _count_documents(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _initial_vectors(counts: np.ndarray, chance: np.random.Generator) -> np.ndarray:
     """Small random vectors, led by a cue that is high only for features of many documents, nearly all toxic."""
     documents, base_rate = counts.sum(axis=0), (counts[1].sum() + 1) / (counts.sum() + 2)
-    excess = (counts[1] - base_rate * documents) / ((1 - base_rate) * (documents + _PRIOR_DOCUMENTS))
+    prior_documents = _PRIOR_SURPRISE / -np.log(base_rate)
+    excess = (counts[1] - base_rate * documents) / ((1 - base_rate) * (documents + prior_documents))
     vectors = 0.02 * chance.standard_normal((counts.shape[1], _VECTOR_SIZE), np.float32)
     vectors[:, 0] = _CUE_SCALE * np.maximum(excess, 0) ** 4
     return vectors
