@@ -19,6 +19,7 @@ from tillmark.llm.words import split_words
 _NGRAM_SIZES = (3, 5)
 _BUCKET_BITS = 19
 _END_OF_TEXT = 1
+_LONGEST_STEP = 1.0
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,9 @@ def fit_quality(
         document = weights @ own
         error = _softmax(output @ document)
         error[sample.labels[row]] -= 1
-        error *= rate * (1 - update / updates)
+        # Short texts have large gradients, so an update may move its own text's logits only so far.
+        steepness = weights @ weights * np.sum(output**2) + document @ document
+        error *= min(rate * (1 - update / updates), _LONGEST_STEP / steepness)
         vectors[buckets] = own - np.outer(weights, error @ output)
         output -= np.outer(error, document)
     return QualityModel(vectors, output, np.array([0, sample.prior_shift]))
