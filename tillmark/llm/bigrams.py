@@ -64,18 +64,15 @@ class CellLayout:
     def plan(cls, texts: DataFrame, tokens_per_cell: int) -> "CellLayout":
         """Count the corpus to number its most frequent words. This decides where counts go, never what they are."""
 
-        def repeated_words(batches: Batches) -> Batches:
+        def count_words(batches: Batches) -> Batches:
             for chunk in in_chunks(batches, "text"):
                 tokens = Tokens.hashed(chunk["text"])
-                counts = np.bincount(tokens.words)
-                listed = (counts > 2) | (tokens.symbols == BOUNDARY)
-                hashes, counts = np.append(tokens.symbols[listed], -1), np.append(counts[listed], counts[~listed].sum())
-                yield pa.record_batch({"hash": hashes, "tokens": counts})
+                yield pa.record_batch({"hash": tokens.symbols, "tokens": np.bincount(tokens.words)})
 
-        listed = map_batches(texts.select("text"), repeated_words, "hash long, tokens long")
+        listed = map_batches(texts.select("text"), count_words, "hash long, tokens long")
         counted = save(listed.groupBy("hash").agg(F.sum("tokens").alias("tokens")), total=F.sum("tokens"))
         order = [F.col("hash") != BOUNDARY, F.desc("tokens"), "hash"]
-        top = counted.frame.where("hash >= 0").orderBy(*order).limit(NUMBERED_WORDS).toArrow()
+        top = counted.frame.orderBy(*order).limit(NUMBERED_WORDS).toArrow()
         hashes, counts = (column.to_numpy() if len(top) else np.zeros(1, np.int64) for column in top.columns)
 
         total = counted.stats["total"] or 1

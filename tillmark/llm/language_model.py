@@ -183,7 +183,10 @@ def _open_cell(sampler: Sampler, layout: Broadcast, cell: int, batches: Batches)
     symbols = np.concatenate([symbols, np.setdiff1d(layout.value.split_contexts(cell), symbols, assume_unique=True)])
     order = np.lexsort((symbols, _owners_of(symbols, layout.value.cells)))
     places, ones = np.argsort(order), np.ones(len(counts), np.int64)
-    yield _Cell(symbols[order], places[contexts], places[words], counts, ones, ones * sampler.sweeps).as_row(cell)
+    # In a fixed order, dishes get the same random draws however their counts arrived.
+    dishes = np.argsort(places[contexts] << 32 | places[words])
+    contexts, words = places[contexts[dishes]], places[words[dishes]]
+    yield _Cell(symbols[order], contexts, words, counts[dishes], ones, ones * sampler.sweeps).as_row(cell)
 
 
 def _add_up(pending: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -90,4 +90,6 @@ def _normal_limit(customers: np.ndarray, weights: np.ndarray, discount: float) -
         odds = odds - (odds + discount * log_rest - target) / (1 + discount * np.expm1(log_rest))
     mean = -weights / discount * np.expm1(discount * log_rest)
     rest = np.exp(log_rest)
-    return mean, np.maximum(0, mean - customers * rest / (rest + (1 - discount) * (1 - rest)))
+    variance = np.maximum(0, mean - customers * rest / (rest + (1 - discount) * (1 - rest)))
+    # Where one table seats nearly everyone, the others are Poisson, and that one comes on top of them.
+    return mean + variance / mean, variance
