@@ -77,13 +77,13 @@ def build_graph(
     start = nodes.select("node", F.col("vector").cast("array<float>"), F.array_distinct(F.array(*drawn)).alias("links"))
     graph = store(start, "graph")
     for number in range(max_passes):
-        improved = _improve(graph.frame, layout, scored=number > 0)
+        improved = _improve(graph.frame, layout, number)
         previous, graph = graph, store(improved, "graph", renewed=F.sum("renewed"))
         previous.discard()
         if (graph.stats["renewed"] or 0) <= _SETTLED_SHARE * degree * graph.rows:
             break
 
-    linked = nodes.join(_neighbourhoods(graph.frame, layout), "node")
+    linked = nodes.join(_neighbourhoods(graph.frame, layout, F.desc("back")), "node")
     placed = linked.select(
         layout.shard.alias("shard"), layout.position.alias("position"), "vec_id", "vector", "neighbours"
     )
@@ -142,17 +142,18 @@ class _Layout:
         return self.shard * self.per_shard + position
 
 
-def _neighbourhoods(graph: DataFrame, layout: _Layout) -> DataFrame:
-    """Per ``node``, the positions of itself, of its neighbours, and of the nearest nodes that have it as a neighbour.
+def _neighbourhoods(graph: DataFrame, layout: _Layout, preference: Column) -> DataFrame:
+    """Per ``node``, the positions of itself, of its neighbours, and of some nodes that have it as a neighbour.
 
-    Every task keeps only its best reverse links per node ahead of the shuffle, so a hub does not make a large group.
+    Those are the first by ``preference``, an order of the reverse links ``back``. Every task keeps only its own first
+    ones per node ahead of the shuffle, so a hub does not make a large group.
     """
     link, target = F.col("link"), F.col("link").bitwiseAND(_POSITION_MASK)
     turned = graph.select("node", F.explode("links").alias("link")).select(
         layout.node_at(target).alias("target"), (link - target + layout.position).alias("back")
     )
-    nearest = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("back")))
-    reverse = turned.withColumn("place", nearest).where(F.col("place") <= layout.degree)
+    place = F.row_number().over(Window.partitionBy("target").orderBy(preference))
+    reverse = turned.withColumn("place", place).where(F.col("place") <= layout.degree)
     backs = reverse.groupBy("target").agg(F.collect_list("back").alias("backs"))
     both = F.concat(F.array(layout.position), "links", F.coalesce("backs", F.array()))
     positions = F.transform(both, lambda each: each.bitwiseAND(_POSITION_MASK).cast("int"))
@@ -160,13 +161,14 @@ def _neighbourhoods(graph: DataFrame, layout: _Layout) -> DataFrame:
     return joined.select("node", F.sort_array(F.array_distinct(positions)).alias("neighbours"))
 
 
-def _improve(graph: DataFrame, layout: _Layout, scored: bool) -> DataFrame:
+def _improve(graph: DataFrame, layout: _Layout, number: int) -> DataFrame:
     """One pass. Neighbourhoods are compared in blocks, so a vector travels once per block rather than once per link."""
-    around = _neighbourhoods(graph, layout).withColumn("block", layout.block)
+    # Reverse neighbours are drawn afresh in every pass, so that all followers of a hub get to meet its neighbours.
+    around = _neighbourhoods(graph, layout, F.xxhash64(F.lit(number), "back")).withColumn("block", layout.block)
     wanted = around.select("node", "block", F.explode("neighbours").alias("position"))
     blocks = wanted.groupBy(layout.node_at(F.col("position")).alias("node")).agg(F.collect_set("block").alias("blocks"))
     # The first links are random and have no scores: they only say whom to compare.
-    known = graph.select("node", "vector", (F.col("links") if scored else F.array().cast("array<long>")).alias("links"))
+    known = graph.select("node", "vector", (F.col("links") if number else F.array().cast("array<long>")).alias("links"))
     members = known.join(blocks, "node").select(
         F.explode("blocks").alias("block"), "node", "vector", F.get("links", layout.degree - 1).alias("worst")
     )
