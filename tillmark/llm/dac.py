@@ -7,8 +7,8 @@ See Brisaboa, Ladra and Navarro (2013), "DACs: Bringing Direct Access to Variabl
 
 Layout, little-endian::
 
-    "TMDAC001", documents u64, symbols u64, levels u64
-    chunks per level u64[levels], id of each number u32[symbols]
+    "TMDAC001", documents u64, symbols u64, levels u32, bytes per id u32
+    chunks per level u64[levels], the id of each number [symbols]
     doc_id i64[documents], token bounds i64[documents + 1]
     per level: chunks u8[n]; except in the last, bitmap u8[(n + 7) // 8] and rank directory u32[n // 512 + 1]
 """
@@ -22,7 +22,7 @@ import numpy as np
 from tillmark.llm.arrays import bounds_of
 
 _MAGIC = b"TMDAC001"
-_HEADER = struct.Struct("<8sQQQ")
+_HEADER = struct.Struct("<8sQQII")
 _RANK_BITS = 512
 
 
@@ -45,8 +45,9 @@ def write_codes(file: BinaryIO, doc_ids: np.ndarray, lengths: np.ndarray, ids: n
         sections += [bitmap, bounds_of(np.bitwise_count(blocks).sum(axis=1)).astype("<u4")]
         rest = rest.compress(goes_on) >> 8
 
-    file.write(_HEADER.pack(_MAGIC, len(doc_ids), len(symbols), len(sizes)))
-    tables = np.array(sizes, "<u8"), symbols.astype("<u4"), doc_ids.astype("<i8"), bounds_of(lengths).astype("<i8")
+    symbols = symbols.astype(np.min_scalar_type(len(counts) - 1).newbyteorder("<"))
+    file.write(_HEADER.pack(_MAGIC, len(doc_ids), len(symbols), len(sizes), symbols.itemsize))
+    tables = np.array(sizes, "<u8"), symbols, doc_ids.astype("<i8"), bounds_of(lengths).astype("<i8")
     for section in (*tables, *sections):
         file.write(section.tobytes())
 
@@ -64,12 +65,12 @@ class CodeReader:
 
     def __init__(self, file: BinaryIO):
         self._file = file
-        magic, self._documents, symbols, levels = _HEADER.unpack(self._read(0, "u1", _HEADER.size))
+        magic, self._documents, symbols, levels, width = _HEADER.unpack(self._read(0, "u1", _HEADER.size))
         if magic != _MAGIC:
             raise ValueError("not a file of directly addressable codes")
         sizes = self._read(_HEADER.size, "<u8", levels).tolist()
-        self._symbols = self._read(_HEADER.size + 8 * levels, "<u4", symbols)
-        self._tables = _HEADER.size + 8 * levels + 4 * symbols
+        self._symbols = self._read(_HEADER.size + 8 * levels, f"<u{width}", symbols).astype("<u4")
+        self._tables = _HEADER.size + 8 * levels + width * symbols
         self._length, self._levels = sizes[0], []
         position = self._tables + 8 * (2 * self._documents + 1)
         for size in sizes:
