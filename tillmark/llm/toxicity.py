@@ -83,7 +83,7 @@ class ToxicityModel:
 
     def _cut(self, texts: pa.Array) -> _Windows:
         words, counts = split_words(fold_case(texts))
-        distinct, hashes, indices = words.distinct()
+        distinct, hashes, indices = words.without_closing_marks().distinct()
         per_text = 1 + np.maximum(0, -(-(counts - self.window) // self.stride))
         sizes = np.repeat(counts, per_text)
         # The last window is moved back to end with the text, so only texts shorter than a window are padded.
@@ -127,6 +127,7 @@ def fit_toxicity(
     chance = np.random.default_rng(seed)
     vocabulary, word_counts, ngram_counts = _count_documents(sample)
     word_vectors, ngram_vectors = (_initial_vectors(counts, chance) for counts in (word_counts, ngram_counts))
+    word_vectors[-1] = 0
     network = AttentiveGru.random(2 * _VECTOR_SIZE, hidden, chance)
     model = ToxicityModel(vocabulary, word_vectors, ngram_vectors, network, window, stride)
 
@@ -156,12 +157,13 @@ def _count_documents(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The vocabulary, and per label the number of documents that have each word and each n-gram."""
     ngram_counts, seen = np.zeros((2, 1 << _NGRAM_BITS), np.int32), ([], [])
     for row, label in enumerate(sample.labels):
-        distinct, hashes, _ = split_words(fold_case(sample.texts[row : row + 1]))[0].distinct()
+        words, _ = split_words(fold_case(sample.texts[row : row + 1]))
+        distinct, hashes, _ = words.without_closing_marks().distinct()
         ngram_counts[label, _spelling(distinct)[0]] += 1
         seen[label].append(hashes)
     seen = [np.sort(np.concatenate(hashes)) for hashes in seen]
-    words, documents = np.unique(np.concatenate(seen), return_counts=True)
-    vocabulary = words[documents >= _MIN_DOCUMENTS]
+    found, documents = np.unique(np.concatenate(seen), return_counts=True)
+    vocabulary = found[documents >= _MIN_DOCUMENTS]
     word_counts = [np.bincount(_rows_of(vocabulary, hashes), minlength=len(vocabulary) + 1) for hashes in seen]
     return vocabulary, np.array(word_counts), ngram_counts
 

@@ -3,6 +3,7 @@
 A word is a run of characters other than the space and the ASCII controls from tab to carriage return.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from tillmark.llm.arrays import bounds_of, factorize, ranges, scramble
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = 0x20
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -37,6 +39,14 @@ class Words:
         """The first ``size`` bytes of each word."""
         return Words(self.data, self.starts, np.minimum(self.lengths, size))
 
+    def without_closing_marks(self) -> "Words":
+        """Each word without up to eight ASCII punctuation marks at its end, but never without its first byte."""
+        lengths, marked = self.lengths.copy(), np.arange(len(self))
+        for _ in range(8):
+            marked = marked[_IS_MARK[self.data[self.starts[marked] + lengths[marked] - 1]] & (lengths[marked] > 1)]
+            lengths[marked] -= 1
+        return Words(self.data, self.starts, lengths)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every byte of each word."""
         hashes = scramble(_load(self.data, self.starts, self.lengths) + self.lengths.astype(np.uint64) * _ODD)
