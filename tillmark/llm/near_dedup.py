@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import bounds_of, list_runs, scramble
 from tillmark.llm.components import Components
-from tillmark.llm.saving import ScratchTable, save, store
+from tillmark.llm.saving import save, store
 from tillmark.llm.selection import identified_texts
 from tillmark.llm.shingles import SketchPanel, are_similar, minhashes, parity_sketch, shingle_sets
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups
-from tillmark.operators.joins import bloom_split, lookup, possibly_among, salted_join, salts_per_key
+from tillmark.operators.joins import bloom_split, keep_members, lookup, possibly_among, salted_join, salts_per_key
 
 _CHUNK_BYTES = 1 << 20
 
@@ -90,21 +90,22 @@ def _components(docs: DataFrame, banding: Banding) -> DataFrame:
     # Documents with the same set go through the search as one.
     first = F.min(F.struct("doc_id", "version", "halves")).alias("first")
     sets = store(signed.frame.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
-    members = _bucket_members(sets.frame)
-    in_buckets = members.frame.select("doc_id").distinct()
-    wanted = save(sets.frame.select("doc_id", "version").join(in_buckets, "doc_id")).frame
-    found = possibly_among(texts, wanted, ["doc_id"]).join(wanted, ["doc_id", "version"], "left_semi")
+    paired = save(_with_shared_halves(sets.frame)).frame
+    found = possibly_among(texts, paired, ["doc_id"]).join(paired, ["doc_id", "version"], "left_semi")
     candidates = store(found.dropDuplicates(["doc_id", "version"]).drop("version"), "candidates")
 
     components = Components(docs.sparkSession)
-    components.add_links(_verified(save(_leader_pairs(members.frame)).frame, candidates.frame, banding))
-    partners, cut_off = banding.partners, True
-    while cut_off and (pools := _open_pools(members.frame, components)) is not None:
+    components.add_links(_verified(save(_leader_pairs(paired)).frame, candidates.frame, banding))
+    members, partners = _in_tables(components.label(paired, "doc_id", "component", "version")), banding.partners
+    while (pools := _open_pools(members)) is not None:
         proposed = save(_compare_in_tiles(pools, candidates.frame, banding, partners), cut_off=F.max("cut_off"))
         if proposed.rows:
             components.add_links(_verified(proposed.frame, candidates.frame, banding))
-        partners, cut_off = partners * 16, proposed.stats["cut_off"]
-    members.discard()
+        if not proposed.stats["cut_off"]:
+            break
+        unfinished = pools.join(proposed.frame.where("cut_off"), F.col("doc_id") == F.col("left"), "left_semi")
+        again = keep_members(pools, unfinished, ["pool"], ["doc_id"]).withColumnRenamed("pool", "bucket")
+        members, partners = components.label(again, "doc_id", "component", "bucket"), partners * 16
     candidates.discard()
 
     labelled = components.label(sets.frame, "doc_id", "component_id", "digest").select("digest", "component_id")
@@ -133,38 +134,44 @@ def _sign(banding: Banding, batches: Batches) -> Batches:
         )
 
 
-def _bucket_members(sets: DataFrame) -> ScratchTable:
-    """``bucket``, ``doc_id`` and the bucket's ``leader``, for every table bucket with more than one document.
+def _with_shared_halves(sets: DataFrame) -> DataFrame:
+    """The documents that share two or more half keys, with those keys and their summed counts as ``centrality``.
 
-    A half key that no other document has cannot be part of a shared key. Dropping those first leaves the buckets as
-    they are, and spares most documents all of their table keys. The leader is the member whose half keys are most
-    common, and so tends to lie in the middle of its group.
+    A half key that no other document has cannot be part of a shared table key. Dropping those first leaves the
+    buckets as they are, and spares most documents all of their table keys.
     """
-    halves = sets.select("doc_id", F.explode("halves").alias("half"))
-    shared = save(halves.groupBy("half").count().where(F.col("count") > 1))
-    useful = lookup(halves, shared.frame, ["half"], rows=shared.rows, row_key=["doc_id"])
-    gathered = useful.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("centrality")
-    )
-    paired = save(gathered.where(F.size("halves") > 1)).frame
+    halves = sets.select("doc_id", "version", F.explode("halves").alias("half"))
+    shared = save(halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1")).frame
+    gathered = _join_groups(halves, shared, "half").groupBy("doc_id", "version")
+    listed = gathered.agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("size").alias("centrality"))
+    return listed.where(F.size("halves") > 1)
+
+
+def _in_tables(paired: DataFrame) -> DataFrame:
+    """Each document once for every pair of its half keys, which names its ``bucket`` in that table."""
     firsts = paired.select("*", F.posexplode("halves").alias("place", "first"))
-    pairs = firsts.select("*", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))).alias("second"))
-    entries = pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "centrality")
+    pairs = firsts.withColumn("second", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
+    return pairs.withColumn("bucket", F.xxhash64("first", "second")).drop("halves", "place", "first", "second")
 
-    # Ties in centrality are broken by a fraction made from the id, which keeps this a hash aggregation.
-    standing = F.col("centrality") + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    counted = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("doc_id", standing).alias("leader"))
-    buckets = save(counted.where("size > 1").drop("size"))
-    members = lookup(entries, buckets.frame, ["bucket"], rows=buckets.rows, row_key=["doc_id"])
-    return store(members.drop("centrality"), "buckets")
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The rows of the listed groups, beside their group's row. Groups are salted by their known ``size``."""
+    salts = salts_per_key(groups, [key], "size")
+    return salted_join(possibly_among(rows, groups, [key]), groups, [key], salts, F.xxhash64("doc_id"))
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each document with the leader that it meets in the most tables."""
-    meetings = members.where("doc_id <> leader").groupBy("doc_id", "leader").count()
-    return meetings.groupBy(F.col("doc_id").alias("left")).agg(
-        F.max(F.struct("count", "leader"))["leader"].alias("right")
-    )
+
+def _leader_pairs(paired: DataFrame) -> DataFrame:
+    """Each document with the leader that it meets in the most tables.
+
+    A bucket's leader is the member whose half keys are most common, which tends to lie in the middle of its group.
+    """
+    members = _in_tables(paired)
+    # Ties are broken by a fraction made from the id, which keeps this a hash aggregation.
+    standing = F.col("centrality") + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("doc_id", standing).alias("leader"))
+    led = _join_groups(members, save(buckets.where("size > 1")).frame, "bucket").where("doc_id <> leader")
+    meetings = led.groupBy(F.col("doc_id").alias("left"), "leader").count()
+    return meetings.groupBy("left").agg(F.max(F.struct("count", "leader"))["leader"].alias("right"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
@@ -186,22 +193,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame
     return map_batches(with_both, verify, "left long, right long")
 
 
-def _open_pools(members: DataFrame, components: Components) -> DataFrame | None:
+def _open_pools(members: DataFrame) -> DataFrame | None:
     """The buckets that still hold several components, or ``None`` if there are none.
 
     Buckets are pooled under their largest component, so that it is sent once rather than once per table. Its own
     members need no comparison with each other; the rest of a pool are its strays.
     """
-    labelled = components.label(members.select("bucket", "doc_id"), "doc_id", "component", "bucket")
-    shares = labelled.groupBy("bucket", "component").count()
-    mixed = shares.groupBy("bucket").agg(
-        F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("pool")
-    )
-    buckets = save(mixed.where("components > 1").drop("components"))
-    if not buckets.rows:
+    shares = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = shares.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+    mixed = save(buckets.where("size > largest.count").selectExpr("bucket", "size", "largest.component AS pool"))
+    if not mixed.rows:
         return None
-    pooled = lookup(labelled, buckets.frame, ["bucket"], rows=buckets.rows, row_key=["doc_id"])
-    return save(pooled.select("pool", "doc_id", "component").distinct()).frame
+    return save(_join_groups(members, mixed.frame, "bucket").select("pool", "doc_id", "component").distinct()).frame
 
 
 def _compare_in_tiles(pools: DataFrame, texts: DataFrame, banding: Banding, partners: int) -> DataFrame:
