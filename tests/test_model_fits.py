@@ -223,9 +223,10 @@ def test_ratings_come_from_the_past_alone_and_stand_beside_later_spend(spark, od
     tables.execute(f"CREATE TABLE past AS FROM invoice_lines WHERE invoice_date < {split}")
     tables.execute("CREATE OR REPLACE VIEW invoice_lines AS FROM past")
     segments, tiers = (
-        dict(tables.sql(sql)["customer_id", "segment"].fetchall()) for sql in (RFM_SEGMENTS, HISTORICAL_CLTV)
+        dict(tables.sql(sql).project("customer_id, segment").fetchall()) for sql in (RFM_SEGMENTS, HISTORICAL_CLTV)
     )
-    fitted = brute_force.fitted_predictions(tables.sql(LIFETIME_SUMMARY).df())
+    at_split = LIFETIME_SUMMARY.replace(str(ANALYSIS_TIME.date()), str(HOLDOUT_START.date()))
+    fitted = brute_force.fitted_predictions(tables.sql(at_split).df())
     predicted = {row.customer_id: (row.segment, row.clv, row.weeks_12 * row.spend) for row in fitted.itertuples()}
     expected = [
         (customer, segments.get(customer), tier, *predicted.get(customer, [None] * 3), spent.get(customer, 0.0))

@@ -12,8 +12,10 @@ from tillmark.runtime import checkpoint, is_small, shuffle_partitions
 # The most keys that are salted in one join, and the fewest rows that are worth a salt of their own.
 _MOST_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 256
+
 # A Bloom filter has at most this many 64-bit words, however many keys there are.
-_BLOOM_WORDS = 1 << 22
+BLOOM_WORDS_SETTING = "spark.tillmark.bloomFilterWords"
+DEFAULT_BLOOM_WORDS = 1 << 20
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None) -> DataFrame:
@@ -95,15 +97,16 @@ def bloom_split(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> tu
     """The rows of ``frame`` whose ``keys`` may occur in ``members``, and the rows whose keys certainly do not.
 
     The test is a broadcast Bloom filter of bounded size, so neither part is shuffled. Follow it with an exact join
-    on the first part. Of the other rows, about 1% slip in at 20 million members and a third at 100 million; that
-    costs shuffle but changes no result.
+    on the first part. Of the other rows, about 1% slip in at five members per word of the filter, and a third at 25;
+    that costs shuffle but changes no result.
     """
     hashed = F.xxhash64(*_as_joined(frame, members, keys))
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 48, 56)
     )
-    word, bits = hashed.bitwiseAND(_BLOOM_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
+    words = int(frame.sparkSession.conf.get(BLOOM_WORDS_SETTING, str(DEFAULT_BLOOM_WORDS)))
+    word, bits = F.pmod(hashed, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
     bloom = members.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
     passes = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(bits) == bits)
     return frame.join(F.broadcast(bloom), passes, "left_semi"), frame.join(F.broadcast(bloom), passes, "left_anti")

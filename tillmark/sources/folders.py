@@ -14,7 +14,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 def listed_files(scan: DataFrame) -> DataFrame:
     """``file_name`` for every file that Spark has listed for a scan. The names stay in the JVM."""
     spark = scan.sparkSession
-    names = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
     return DataFrame(listed.toDF(), spark).toDF("file_name")
 
