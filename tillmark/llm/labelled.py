@@ -58,11 +58,13 @@ def labelled_sample(
     *,
     rows_per_class: int = 3_000,
     bytes_per_class: int = 8 << 20,
+    bytes_per_text: int = 256 << 10,
     seed: int = 0,
 ) -> Sample:
     """A random sample of whole labelled texts, with at most ``rows_per_class`` and ``bytes_per_class`` per label.
 
-    Labels other than 0 and 1, and those without a document, are ignored. Of repeated labels the highest counts.
+    Texts above ``bytes_per_text`` are not drawn, so that a few cannot use up the sample. Labels other than 0 and 1, and
+    those without a document, are ignored. Of repeated labels the highest counts.
     The sample depends only on the rows and ``seed``.
     """
     texts = identified_texts(docs)
@@ -75,7 +77,7 @@ def labelled_sample(
     sizes = drawn.groupBy("draw", "label").agg(F.count("*"), F.sum(F.octet_length("text")))
     room, chosen = np.array([[rows_per_class, bytes_per_class]] * 2), []
     for draw, label, *size in sorted(sizes.collect()):
-        if (size <= room[label]).all():
+        if size[1] <= bytes_per_text and (size <= room[label]).all():
             room[label] -= size
             chosen.append(draw)
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))

@@ -20,6 +20,7 @@ _NGRAM_SIZES = (3, 5)
 _BUCKET_BITS = 19
 _END_OF_TEXT = 1
 _LONGEST_STEP = 1.0
+_MOST_EPOCHS = 100
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,7 @@ def fit_quality(
     bags = [_Features.of(sample.texts[row : row + 1]).bag() for row in range(documents)]
     vectors = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
     output = chance.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
+    updates = min(updates, _MOST_EPOCHS * documents)
     order = np.concatenate([chance.permutation(documents) for _ in range(-(-updates // documents))])[:updates]
     for update, row in enumerate(order):
         buckets, weights = bags[row]

@@ -82,7 +82,8 @@ def text_function(
         return pa.concat_arrays([function(texts[part]) for part in slices(byte_lengths(texts), CHUNK_BYTES)])
 
     ship_package(spark)
-    return F.arrow_udf(in_slices, data_type)
+    udf = F.arrow_udf(in_slices, data_type)
+    return lambda text: udf(F.coalesce(text, F.lit("")))
 
 
 def in_chunks(batches: Batches, *columns: str, size: int = CHUNK_BYTES) -> Batches:

@@ -132,8 +132,9 @@ def fit_toxicity(
     model = ToxicityModel(vocabulary, word_vectors, ngram_vectors, network, window, stride)
 
     optimizer, classes = Adam(network.parameters), [np.flatnonzero(sample.labels == label) for label in (0, 1)]
+    per_class = min(_DOCUMENTS_PER_STEP // 2, *map(len, classes))
     for step in range(steps):
-        batch = np.concatenate([chance.choice(rows, _DOCUMENTS_PER_STEP // 2) for rows in classes])
+        batch = np.concatenate([chance.choice(rows, per_class, replace=False) for rows in classes])
         slowed = rate * min(1, 2 - 2 * step / steps)
         model.learn(sample.texts.take(batch), sample.labels[batch], optimizer, slowed, guided=2 * step < steps)
     network.output_bias[:] += sample.prior_shift + np.log(len(classes[1]) / len(classes[0]))
