@@ -2,8 +2,7 @@
 
 A document gets ``m`` half keys, each from a small collection of minhashes, and every pair of half keys is the key of
 one table. So 24 collections of 3 give 276 tables of 6 minhashes from 72 minhashes, where plain banding would compute
-1,656. With those defaults, a pair at similarity 0.75 shares no table once in 28,000 times, and at 0.8 once in a
-million.
+1,656. A pair at similarity 0.75 then shares no table once in 28,000 times, and at 0.8 once in a million.
 See Andoni and Indyk (2006), "Efficient Algorithms for Substring Near Neighbor Problem".
 
 The pairs of a bucket are never listed. Each document is first verified against one leader, which settles groups of
@@ -40,8 +39,7 @@ class Banding:
         percent: the least Jaccard similarity of two linked documents.
         tile_rows: the documents on each side of a tile.
         partners: how many partners a document first proposes per tile. If that cuts any off, the search is repeated
-        with
-            more on whatever is still unconnected, so it changes no result.
+            with more on whatever is still unconnected, so it changes no result.
     """
 
     shingle_words: int = 5
@@ -52,6 +50,11 @@ class Banding:
     partners: int = 32
     seed: int = 0
 
+    def __post_init__(self):
+        sizes = self.shingle_words, self.collections - 1, self.hashes_per_collection, self.tile_rows, self.partners
+        if min(sizes) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("banding needs positive sizes, two collections or more, and a percent from 1 to 100")
+
 
 def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Connect documents whose sets of word shingles are similar. The smallest id of each component stays.
@@ -63,9 +66,8 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     Returns:
         Per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is connected with) and ``kept``.
     """
-    return _components(docs, banding).selectExpr(
-        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
-    )
+    placed = _components(docs, banding)
+    return placed.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
