@@ -68,17 +68,17 @@ AUDIENCE_CHANGES = f"""
     SELECT *, 'removed' AS change_type FROM (FROM earlier EXCEPT FROM later)"""
 
 _TOTALS = """
-    SELECT master_id,
-           nullif(order_num_total_ever_online + order_num_total_ever_offline, 'NaN') AS orders,
-           nullif(customer_value_total_ever_online + customer_value_total_ever_offline, 'NaN') AS spend"""
+    SELECT master_id, order_num_total_ever_online + order_num_total_ever_offline AS orders,
+           customer_value_total_ever_online + customer_value_total_ever_offline AS spend"""
 
 CAMPAIGN_RESPONSE = f"""
     WITH outcomes AS (
-        SELECT master_id, (later.orders > earlier.orders) IS TRUE AS bought, later.spend - earlier.spend AS added
+        SELECT master_id, later.spend - earlier.spend AS added,
+               (later.orders > earlier.orders AND NOT isnan(later.orders)) IS TRUE AS bought
         FROM ({_TOTALS} {_LAST_ROWS}) AS earlier
         JOIN ({_TOTALS} FROM ({UPSERT_CHANNEL_CUSTOMERS})) AS later USING (master_id))
     SELECT campaign_id, count(chosen) AS audience_size, count(chosen) FILTER (bought) AS buyer_count,
-           coalesce(sum(added) FILTER (chosen AND bought), 0) AS added_spend,
+           coalesce(sum(added) FILTER (chosen AND bought AND NOT isnan(added)), 0) AS added_spend,
            avg(bought::INTEGER) FILTER (chosen) AS response_rate,
            avg(bought::INTEGER) FILTER (chosen IS NULL) AS rest_rate, response_rate / nullif(rest_rate, 0) AS lift
     FROM campaigns LEFT JOIN outcomes ON true

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.jobs.incremental import CurrentCustomers, CustomerTotals
 from tillmark.jobs.segmentation import segment_ledger
 from tillmark.operators.cleaning import dated_before, dated_from
-from tillmark.plans.inputs import ANALYSIS_TIME, PURCHASE_MODEL, SECOND_YEAR, channel_customers, invoice_lines
+from tillmark.plans.inputs import (
+    ANALYSIS_TIME,
+    HOLDOUT_START,
+    PURCHASE_MODEL,
+    SECOND_YEAR,
+    channel_customers,
+    invoice_lines,
+)
 from tillmark.runtime import run_folder
 from tillmark.sources.schemas import INVOICE_LINE, WORKBOOK_FILE
 from tillmark.sources.tables import read_table, table_path
