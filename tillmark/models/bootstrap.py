@@ -16,7 +16,6 @@ from tillmark.functions.columns import constant
 from tillmark.models import fitting
 from tillmark.models.fitting import PURCHASE_PENALTY, PURCHASES, SPEND, SPEND_PENALTY, ConvergenceError, Family, Fit
 from tillmark.models.likelihoods import POISSON_BOUNDS
-from tillmark.models.newton import Outcome
 from tillmark.models.scoring import Model, PurchaseModel, SpendModel
 from tillmark.models.value import DEFAULT_MONTHS, lifetime_value
 from tillmark.runtime import checkpoint, in_parallel, spread
