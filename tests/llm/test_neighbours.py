@@ -54,6 +54,15 @@ def test_search_has_high_recall_exact_scores_and_ties_to_the_smaller_id(spark, g
     assert np.mean(recalls) > 0.95
 
 
+def test_every_tight_cluster_is_reached_although_the_graph_falls_apart(spark):
+    chance = np.random.default_rng(1)
+    centres = chance.normal(size=(300, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate((centres.repeat(10, axis=0) + chance.normal(0, 0.002, (3_000, 16))).tolist()))
+    found = search_graph(build_graph(table, degree=8), table.where("vec_id % 20 = 0"), 9, beam=16)
+    assert np.mean([query // 10 == near // 10 for query, near in rows_of(found, "query_id", "vec_id")]) > 0.95
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [2, 0]), (1, [2, 0]), (2, [-1, 3e38])]
     unusable = [(3, None), (4, [0, 0]), (5, [1, None]), (6, [1, math.nan]), (7, [math.inf, 1]), (8, []), (9, [1, 1, 1])]

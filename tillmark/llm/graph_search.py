@@ -90,6 +90,8 @@ class _Shard:
         self._neighbours = padded(nodes["neighbours"], 0)
         self._ids, self._id_counts = nodes["ids"].flatten().to_numpy(), nodes["ids"].value_lengths().to_numpy()
         self._id_starts = bounds_of(self._id_counts)
+        self._entries = _entry_points(self._neighbours)
+        self._entry_vectors = self._vectors[self._entries]
 
     def nearest(self, query: np.ndarray, k: int, beam: int, skipped: int | None) -> tuple[np.ndarray, np.ndarray]:
         nodes = self._walk((query / np.abs(query).max()).astype(np.float32), beam)
@@ -100,9 +102,8 @@ class _Shard:
         return ids[best], scores[best]
 
     def _walk(self, query: np.ndarray, beam: int) -> np.ndarray:
-        """The final beam. Positions are in random order, so the first ones serve as scattered entry points."""
-        nodes = np.arange(min(beam, len(self._vectors)))
-        distances = -(self._vectors[nodes] @ query)
+        """The nodes of the final beam."""
+        nodes, distances = self._entries, -(self._entry_vectors @ query)
         seen, explored = np.zeros((2, len(self._vectors)), bool)
         seen[nodes] = True
         while True:
@@ -118,3 +119,13 @@ class _Shard:
             seen[reached] = True
             nodes = np.concatenate([nodes, reached])
             distances = np.concatenate([distances, -(self._vectors.take(reached, axis=0) @ query)])
+
+
+def _entry_points(neighbours: np.ndarray) -> np.ndarray:
+    """Nodes that between them link to all others. Tight clusters have no links outward, and each needs its own."""
+    covered, entries = np.zeros(len(neighbours), bool), []
+    for node, linked in enumerate(neighbours):
+        if not covered[node]:
+            covered[linked] = True
+            entries.append(node)
+    return np.array(entries)
