@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +61,11 @@ def salts_per_key(frame: DataFrame, keys: Sequence[Column | str], weight: str |
     have been counted already, pass that table and name its counts as ``weight``.
     """
     key_hash = F.xxhash64(*keys)
-    # The rollup's grand total is its largest count, so it comes along with the most frequent keys.
-    keyed = frame.select(key_hash.alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
-    counts = keyed.rollup("key").agg(F.sum("rows").alias("count"))
-    top = counts.orderBy(F.desc("count"), "key").limit(_MOST_HOT_KEYS + 1).collect()
-    part = max(_ROWS_PER_SALT, top[0]["count"] / (4 * shuffle_partitions(frame.sparkSession))) if top else 0
-    hot = {key: math.ceil(rows / part) for key, rows in top[1:] if rows > part}
+    counts = frame.groupBy(key_hash.alias("key")).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
+    share = F.sum("rows") / (4 * shuffle_partitions(frame.sparkSession))
+    part = counts.agg(F.greatest(share, F.lit(_ROWS_PER_SALT))).scalar()
+    split = counts.select("key", F.ceil(F.col("rows") / part).alias("salts")).where("salts > 1")
+    hot = dict(split.orderBy(F.desc("salts"), "key").limit(_MOST_HOT_KEYS).collect())
     if not hot:
         return None
     place = F.array_position(constant(list(hot), "array<bigint>"), key_hash).cast("int")
