@@ -21,6 +21,7 @@ from tillmark.llm.words import fold_case, split_words
 BOUNDARY = 0
 NUMBERED_WORDS = 1 << 18
 
+_MOST_RANKED_WORDS = 1 << 23
 _SPREAD_CELLS = 64
 _LEAST_CELL_TOKENS = 100_000
 
@@ -71,11 +72,12 @@ class CellLayout:
 
         listed = map_batches(texts.select("text"), count_words, "hash long, tokens long")
         counted = save(listed.groupBy("hash").agg(F.sum("tokens").alias("tokens")), total=F.sum("tokens"))
-        order = [F.col("hash") != BOUNDARY, F.desc("tokens"), "hash"]
-        top = counted.frame.orderBy(*order).limit(NUMBERED_WORDS).toArrow()
+        total, is_word = counted.stats["total"] or 1, F.col("hash") != BOUNDARY
+        # Only a bounded number of words can have this share of the corpus, so one task can rank them.
+        frequent = counted.frame.where(~is_word | (F.col("tokens") >= total / _MOST_RANKED_WORDS))
+        top = frequent.orderBy(is_word, F.desc("tokens"), "hash").limit(NUMBERED_WORDS).toArrow()
         hashes, counts = (column.to_numpy() if len(top) else np.zeros(1, np.int64) for column in top.columns)
 
-        total = counted.stats["total"] or 1
         cells = max(math.ceil(total / tokens_per_cell), min(_SPREAD_CELLS, math.ceil(total / _LEAST_CELL_TOKENS)))
         parts = np.clip(np.ceil(counts / (total / cells / 8)), 1, cells).astype(np.int64)
         numbers = np.argsort(hashes)
