@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
-from tillmark.llm.graph_search import search_graph
+from tillmark.llm.graph_search import measure_recall, search_graph
 from tillmark.llm.nn_descent import build_graph
 from tillmark.sources.tables import literal_table
 
@@ -52,6 +52,7 @@ def test_search_has_high_recall_exact_scores_and_ties_to_the_smaller_id(spark, g
         assert list(ids) == sorted(ids, key=lambda each: (-truth[each], each))
         recalls.append(np.isin(np.argsort(-truth, kind="stable")[:10], ids))
     assert np.mean(recalls) > 0.95
+    assert measure_recall(graph, queries, 10, beam=48) == pytest.approx(np.mean(recalls))
 
 
 def test_every_tight_cluster_is_reached_although_the_graph_falls_apart(spark):

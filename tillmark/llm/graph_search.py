@@ -19,13 +19,14 @@ _NODES_PER_STEP = 16
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int = 256, skip_self: bool = True
+    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int | None = 256, skip_self: bool = True
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product that a search finds for each row of ``queries``.
 
     Queries stream through every shard. There they keep the best ``beam`` nodes seen, and follow the links of the best
     unexplored ones until none is left. The beam is then scored in double precision, with ties to the smaller id.
     Queries that could not have been indexed get no rows. With ``skip_self``, a query never finds its own id.
+    Without a ``beam``, every vector is scored, which is exact.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
@@ -52,7 +53,7 @@ def search_graph(
     found = map_groups(
         nodes.unionByName(visits, allowMissingColumns=True),
         "lane",
-        partial(_search_lane, k, max(beam, k + 1), skip_self),
+        partial(_search_lane, k, beam and max(beam, k + 1), skip_self),
         "query_id long, vec_id long, score double",
         order=[F.asc_nulls_last("position")],
         groups=graph.shards * lanes,
@@ -61,7 +62,14 @@ def search_graph(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_lane(k: int, beam: int, skip_self: bool, _: int, batches: Batches) -> Batches:
+def measure_recall(graph: NeighbourGraph, queries: DataFrame, k: int, **options) -> float | None:
+    """The share of the true ``k`` nearest that ``search_graph`` finds with these options; None if there are none."""
+    exact = search_graph(graph, queries, k, **options | {"beam": None}).select("query_id", "vec_id")
+    compared = exact.join(search_graph(graph, queries, k, **options), ["query_id", "vec_id"], "left")
+    return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
+
+def _search_lane(k: int, beam: int | None, skip_self: bool, _: int, batches: Batches) -> Batches:
     """Load a shard, whose nodes come first, and answer the queries that follow."""
     nodes, shard = [], None
     for batch in batches:
@@ -93,8 +101,11 @@ class _Shard:
         self._entries = _entry_points(self._neighbours)
         self._entry_vectors = self._vectors[self._entries]
 
-    def nearest(self, query: np.ndarray, k: int, beam: int, skipped: int | None) -> tuple[np.ndarray, np.ndarray]:
-        nodes = self._walk((query / np.abs(query).max()).astype(np.float32), beam)
+    def nearest(
+        self, query: np.ndarray, k: int, beam: int | None, skipped: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        direction = (query / np.abs(query).max()).astype(np.float32)
+        nodes = self._walk(direction, beam) if beam else np.arange(len(self._exact))
         ids = self._ids[ranges(self._id_starts[nodes], self._id_counts[nodes])]
         scores = np.repeat((self._exact[nodes] * query).sum(axis=1), self._id_counts[nodes])
         order = np.lexsort((ids, -scores))
