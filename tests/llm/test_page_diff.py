@@ -59,7 +59,7 @@ def test_common_lines_are_a_longest_common_subsequence(first, second, table_bits
     ids=["markup", "furniture", "article", "layout", "main", "broken", "deep"],
 )
 def test_what_the_markup_declares(html, expected):
-    assert [line for line, role in zip(*page_lines(html), strict=True) if role != Role.FURNITURE] == expected
+    assert [line.text for line in page_lines(html) if line.role != Role.FURNITURE] == expected
 
 
 @pytest.mark.parametrize("use_markup", [True, False])
@@ -73,6 +73,14 @@ def test_differencing_removes_each_sections_template(spark, any_size, use_markup
     assert rows_of(extract_main_text(pages(spark, rows), use_markup=use_markup), "page_id", "text") == expected
 
 
+def test_unmarked_remarks_after_the_article_go_but_an_advert_does_not_end_it(spark):
+    html = """<div class=a><h1>Title {0}</h1><p>First part of story {0}.</p><div>Buy now</div><p>Rest {0}.</p></div>
+        <div>What readers say</div><div class=b><p>Remark on {0}</p></div>"""
+    rows = [(number, f"http://a.example/{number}", html.format(number)) for number in range(3)]
+    expected = [(number, f"Title {number}\nFirst part of story {number}.\nRest {number}.") for number in range(3)]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_copies_and_shared_paragraphs_do_not_cost_the_article(spark):
     twice, shared = plain_page("a", "Fetched twice"), "<article><p>Both quote this.</p><p>{}</p></article>"
     rows = [

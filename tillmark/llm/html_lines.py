@@ -1,6 +1,7 @@
 """Reading a page as lines of visible text, each with what its markup says about it."""
 
 import re
+import zlib
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
@@ -21,8 +22,8 @@ _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 # Words by which sites commonly name what surrounds an article, in a class, an id or an ARIA role.
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related
-    share sidebar social sponsor sponsored subscribe""".split()
+    contentinfo cookie cookies copyright discussion foot footer header masthead menu nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe""".split()
 )
 _LAYOUT_WORDS = {"has", "no", "with", "without"}
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{20,})")
@@ -36,8 +37,17 @@ class Role(IntEnum):
     ARTICLE = 2
 
 
-def page_lines(html: str) -> tuple[list[str], list[Role]]:
-    """The non-empty blocks of a page in order, with references decoded and white space collapsed, and their roles.
+class Line(NamedTuple):
+    """A block of text. ``style`` is a hash of the names and classes of the blocks that it lies in."""
+
+    text: str
+    role: Role
+    style: int
+    in_article: bool
+
+
+def page_lines(html: str) -> list[Line]:
+    """The non-empty blocks of a page in order, with references decoded and white space collapsed.
 
     Scripts, styles, comments, controls and hidden elements give no text. Broken markup is read as far as it goes.
     """
@@ -45,14 +55,11 @@ def page_lines(html: str) -> tuple[list[str], list[Role]]:
     reader.feed(_OVERLONG_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:19] or 0}", html))
     reader.close()
     reader.end_line()
-    inside, outside = (
-        sum(len(text) for text, role, in_article in reader.lines if role != Role.FURNITURE and in_article == where)
-        for where in (True, False)
-    )
+    content = [line for line in reader.lines if line.role != Role.FURNITURE]
     # An article element with little of the page's text is a teaser, and says nothing about the rest.
-    declared = 2 * inside > outside
-    roles = [Role.FURNITURE if declared and not in_article else role for _, role, in_article in reader.lines]
-    return [text for text, *_ in reader.lines], roles
+    if 3 * sum(len(line.text) for line in content if line.in_article) <= sum(len(line.text) for line in content):
+        return reader.lines
+    return [line if line.in_article else line._replace(role=Role.FURNITURE) for line in reader.lines]
 
 
 class _Element(NamedTuple):
@@ -62,12 +69,13 @@ class _Element(NamedTuple):
     article: bool = False
     prose: bool = False
     link: bool = False
+    style: int = 0
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines: list[tuple[str, Role, bool]] = []
+        self.lines: list[Line] = []
         self._stack, self._open = [_Element("")], Counter()
         self._texts: list[str] = []
         self._places: list[_Element] = []
@@ -105,7 +113,7 @@ class _LineReader(HTMLParser):
                 role = Role.ARTICLE
             else:
                 role = Role.FURNITURE if all(place.link for place in content) else Role.UNDECLARED
-            self.lines.append((text, role, self._places[0].article))
+            self.lines.append(Line(text, role, self._places[0].style, self._places[0].article))
         self._texts, self._places = [], []
 
     def _close(self, tag: str) -> None:
@@ -126,11 +134,14 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     furniture = not main and (parent.furniture or bool(labels))
     article = parent.article or main or tag == "article"
     prose = tag in _PROSE or tag == "article" or (parent.prose and tag not in _BLOCKS)
-    return _Element(tag, unseen, furniture, article, prose, parent.link or (tag == "a" and "href" in attributes))
+    link = parent.link or (tag == "a" and "href" in attributes)
+    style = zlib.crc32(f"{tag}.{attributes.get('class')}".encode(), parent.style) if tag in _BLOCKS else parent.style
+    return _Element(tag, unseen, furniture, article, prose, link, style)
 
 
 @lru_cache(maxsize=4_096)
 def _furniture_words(*values: str | None) -> frozenset[str]:
     """The furniture words in an element's names, except in names like ``has-sidebar`` that describe a layout."""
-    names = (set(re.findall("[a-z]+", name.lower())) for value in values for name in (value or "").split())
+    parted = (re.sub("(?<=[a-z])(?=[A-Z])", "-", name) for value in values for name in (value or "").split())
+    names = (set(re.findall("[a-z]+", name.lower())) for name in parted)
     return frozenset(word for words in names if not words & _LAYOUT_WORDS for word in words & _FURNITURE_WORDS)

@@ -6,9 +6,10 @@ no knowledge of any site's markup.
 
 Differencing alone errs in two ways: it keeps furniture that changes from page to page, such as adverts and comments,
 and it deletes paragraphs that two articles happen to share. So where the markup declares a line to be furniture or
-article prose, that corrects the outcome.
+article prose, that corrects the outcome. And once the template resumes after the body text, the article is over.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from itertools import chain
@@ -24,11 +25,16 @@ from tillmark.llm.arrays import bounds_of, list_runs
 from tillmark.llm.html_lines import Role, page_lines
 from tillmark.llm.saving import save, store
 from tillmark.llm.tasks import Batches, in_chunks, map_batches, map_groups
-from tillmark.operators.joins import bloom_split
+from tillmark.operators.joins import bloom_split, broadcast_if_small
 from tillmark.operators.ranking import number_rows
 
 _URL = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
+_PARSED = """
+    page_id long, url string,
+    roles array<byte>, styles array<int>, hashes array<long>, sizes array<int>, lines array<string>"""
 _PAGES_PER_RUN = 128
+# Against the limit on broadcasts, the verdicts on this many lines count as one row.
+_LINES_PER_ROW = 64
 # A partner that leaves less than this share of a page's text is more likely a copy of it than a sibling.
 _LEAST_LEFT = 0.1
 _MOST_TABLE_BITS = 1 << 26
@@ -49,26 +55,27 @@ def extract_main_text(pages: DataFrame, *, reach: int = 16, use_markup: bool = T
     def parse(batches: Batches) -> Batches:
         for chunk in in_chunks(batches, "html"):
             sources = (html.decode(errors="replace") for html in chunk["html"].to_pylist())
-            lines, roles = zip(*map(page_lines, sources), strict=True)
+            lines = [page_lines(source) for source in sources]
             bounds, flat = bounds_of([len(own) for own in lines]), list(chain.from_iterable(lines))
-            hashes = np.fromiter((xxhash.xxh3_64_intdigest(line.encode()) for line in flat), np.uint64)
+            hashes = np.array([xxhash.xxh3_64_intdigest(line.text.encode()) for line in flat], np.uint64)
             outline = {
-                "roles": np.fromiter(chain.from_iterable(roles), np.int8) * use_markup,
+                "roles": np.array([line.role if use_markup else Role.UNDECLARED for line in flat], np.int8),
+                "styles": np.array([line.style for line in flat], np.uint32).view(np.int32),
                 "hashes": hashes.view(np.int64),
-                "sizes": np.fromiter(map(len, flat), np.int32),
-                "lines": pa.array(flat, pa.string()),
+                "sizes": np.array([len(line.text) for line in flat], np.int32),
+                "lines": pa.array([line.text for line in flat], pa.string()),
             }
             lists = {name: list_runs(values, bounds) for name, values in outline.items()}
             yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], **lists})
 
     html = F.coalesce("html", F.lit("")).cast("binary").alias("html")
-    schema = "page_id long, url string, roles array<byte>, hashes array<long>, sizes array<int>, lines array<string>"
-    read = map_batches(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html), parse, schema)
+    read = map_batches(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html), parse, _PARSED)
     parsed = store(read.withColumn("row", F.monotonically_increasing_id()), "page-lines").frame
 
-    deletions = save(_deletions(parsed.drop("lines"), reach)).frame
-    touched, untouched = bloom_split(parsed, deletions, ["row"])
-    marked = touched.join(deletions, "row", "left").unionByName(untouched, allowMissingColumns=True)
+    deletions = save(_deletions(parsed.drop("lines"), reach), weight=F.sum(F.ceil(F.size("verdicts") / _LINES_PER_ROW)))
+    touched, untouched = bloom_split(parsed, deletions.frame, ["row"])
+    judged = touched.join(broadcast_if_small(deletions.frame, deletions.stats["weight"] or 0), "row", "left")
+    marked = judged.unionByName(untouched, allowMissingColumns=True)
     kept = F.zip_with(
         "lines", F.coalesce("verdicts", "roles"), lambda line, role: F.when(role != Role.FURNITURE.value, line)
     )
@@ -103,6 +110,7 @@ def _diff_run(reach: int, run: int, batches: Batches) -> Batches:
         if page["number"] // _PAGES_PER_RUN == run:
             around = pages[max(0, place - reach) : place] + pages[place + 1 : place + 1 + reach]
             deleted = _template_lines(page, [other for other in around if other["host"] == page["host"]])
+            deleted |= _trailing_lines(page, deleted)
             verdicts = [Role.FURNITURE if line in deleted else role for line, role in enumerate(page["roles"])]
             if verdicts != page["roles"]:
                 results.append({"row": page["row"], "verdicts": verdicts})
@@ -132,6 +140,17 @@ def _template_lines(page: dict, neighbours: list[dict]) -> set[int]:
     return fallback
 
 
+def _trailing_lines(page: dict, template: set[int]) -> set[int]:
+    """The undeclared lines beyond the first template line after the body, the style with the most text left."""
+    left = [line for line, role in enumerate(page["roles"]) if role != Role.FURNITURE and line not in template]
+    sizes = Counter()
+    for line in left:
+        sizes[page["styles"][line]] += page["sizes"][line]
+    body_end = max(left, key=lambda line: (sizes[page["styles"][line]], line), default=0)
+    resumes = min((line for line in template if line > body_end), default=len(page["roles"]))
+    return {line for line in left if line > resumes and page["roles"][line] == Role.UNDECLARED}
+
+
 def _align(first: list[int], second: list[int]) -> list[int]:
     """A longest common subsequence from a table of one bit per cell; a table too large is halved, after Hirschberg."""
     if first == second:
