@@ -187,6 +187,8 @@ def _skip_between_brackets(stacked: DataFrame, keys: Sequence[str], bins: int, r
         for j in range(bins)
         for side, step, sign in (("from", 0, "+"), ("to", 1, "-"))
     }
+    # The true extremes cannot lie inside those of the sample.
+    ends |= {"_from_0": "0", f"_to_{bins - 1}": "total - 1"}
     sample = stacked.sample(0.9 * small_rows(spark) / rows, seed=0)
     picked = values_at(sample, keys, ["value", "tie"], list(ends.values()), rows=small_rows(spark))
     brackets = picked.select(*keys, *(F.col("picked")[slot].alias(name) for slot, name in enumerate(ends)))

@@ -101,9 +101,11 @@ def sorted_runs(
         return _runs_by_group(runs.frame, by, order)
     # Only the groups that are too large for one task are sorted in blocks. A hash also names those with null keys.
     named = runs.frame.withColumn("_group", F.xxhash64(F.lit(0), *by))
-    large = checkpoint(named.groupBy("_group").count().where(F.col("count") > small_rows(spark)))
+    large = checkpoint(named.groupBy("_group").count().where(F.col("count") > small_rows(spark)), runs=F.sum("count"))
     if not large.rows:
         return _runs_by_group(runs.frame, by, order)
+    if large.stats["runs"] == runs.rows:
+        return _runs_by_block(runs.frame, by, order, positions)
     ordinary, hot = (
         lookup(named, large.frame, ["_group"], how, rows=large.rows, row_key=order).drop("_group")
         for how in ("left_anti", "left_semi")
