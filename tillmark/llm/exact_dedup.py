@@ -146,17 +146,13 @@ def _digest_blocks(batches: Batches) -> Batches:
 
 def _compare_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group the suspects by their bytes. A hot text is grouped in salted parts, whose leaders then meet."""
-    folded = map_batches(
-        possibly_among(texts, suspects, ["doc_id"]), _fold, "doc_id long, digest binary, folded binary"
-    )
-    salts = salts_per_key(suspects, ["digest"])
-    salted = folded.join(suspects, ["doc_id", "digest"], "left_semi").withColumn(
-        "salts", F.lit(1) if salts is None else salts
-    )
+    doubtful = possibly_among(texts, suspects, ["doc_id"])
+    folded = map_batches(doubtful, _fold, "doc_id long, digest binary, folded binary")
+    fetched, salts = folded.join(suspects, ["doc_id", "digest"], "left_semi"), salts_per_key(suspects, ["digest"])
+    salted = fetched.withColumn("salts", F.lit(1) if salts is None else salts)
 
-    part = Window.partitionBy(
-        "digest", "folded", F.pmod(F.xxhash64("doc_id"), F.col("salts"))
-    ).orderBy(F.desc("doc_id"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.col("salts"))
+    part = Window.partitionBy("digest", "folded", salt).orderBy(F.desc("doc_id"))
     leads = F.row_number().over(part) == 1
     members = salted.select(
         "doc_id",
