@@ -13,7 +13,7 @@ from tillmark.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a toxicity model accepts, after learning from the folder's ``labels``."""
-    return drop_toxic(docs, fit_toxicity(queries.training_sample(docs, sf_dir, "toxic")), queries.TOXIC_FROM)
+    return drop_toxic(docs, queries.trained(fit_toxicity, docs, sf_dir, "toxic"), queries.TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, invented_word, prose, with_clashing_columns
 from tests.support import rows_of
 from tillmark.llm.gru import AttentiveGru
-from tillmark.llm.labelled import Sample, classifier_score, labelled_sample
+from tillmark.llm.labelled import Sample, classifier_score, fit_on_sample
 from tillmark.llm.quality import fit_quality
 from tillmark.llm.toxicity import drop_toxic, fit_toxicity
 from tillmark.sources.tables import literal_table
@@ -38,6 +38,11 @@ def sample(seed: int, change, changed_label: int) -> Sample:
     return Sample(pa.array(changed), labels)
 
 
+def labelled_sample(*arguments, **bounds) -> Sample:
+    """The sample that a fit would be given."""
+    return fit_on_sample(lambda given: given, *arguments, **bounds)
+
+
 @pytest.fixture(scope="module")
 def toxicity():
     return fit_toxicity(sample(0, insulting, 1))

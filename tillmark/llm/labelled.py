@@ -1,6 +1,9 @@
-"""What the text classifiers share: a bounded training sample, and scoring a column with a fitted model."""
+"""What the text classifiers share: training on a bounded sample, and scoring a column with a fitted model."""
 
 import math
+import pickle
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.saving import save
 from tillmark.llm.selection import identified_texts
-from tillmark.llm.tasks import text_function
+from tillmark.llm.tasks import Batches, map_batches, text_function
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,8 @@ def in_held_out_fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")) % folds == 0
 
 
-def labelled_sample(
+def fit_on_sample[Model](
+    fit: Callable[[Sample], Model],
     docs: DataFrame,
     labels: DataFrame,
     column: str,
@@ -60,12 +64,12 @@ def labelled_sample(
     bytes_per_class: int = 8 << 20,
     bytes_per_text: int = 256 << 10,
     seed: int = 0,
-) -> Sample:
-    """A random sample of whole labelled texts, with at most ``rows_per_class`` and ``bytes_per_class`` per label.
+) -> Model:
+    """Run ``fit`` on a random sample of whole texts, with at most ``rows_per_class`` and ``bytes_per_class`` per label.
 
-    Texts above ``bytes_per_text`` are not drawn, so that a few cannot use up the sample. Labels other than 0 and 1, and
-    those without a document, are ignored. Of repeated labels the highest counts.
-    The sample depends only on the rows and ``seed``.
+    The sample goes to one task, and only the model comes back. Texts above ``bytes_per_text`` are not drawn, so that a
+    few cannot use it up. Labels other than 0 and 1, and those without a document, are ignored. Of repeated labels the
+    highest counts. The sample depends only on the rows and ``seed``.
     """
     texts = identified_texts(docs)
     given = labels.select("doc_id", F.col(column).cast("int").alias("label")).where(F.col("label").isin(0, 1))
@@ -80,11 +84,20 @@ def labelled_sample(
         if size[1] <= bytes_per_text and (size <= room[label]).all():
             room[label] -= size
             chosen.append(draw)
+    if not chosen:
+        return fit(Sample(pa.array([], pa.string()), np.zeros(0, np.int32)))
+    prior = _log_odds(known.stats["ones"], known.rows)
+
+    def train(batches: Batches) -> Batches:
+        rows = pa.concat_batches(list(batches))
+        sampled = rows["label"].to_numpy()
+        model = fit(Sample(rows["text"], sampled, prior - _log_odds(sampled.sum(), len(sampled))))
+        yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), 1)]})
+
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    table = drawn.join(F.broadcast(wanted), "draw").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
-    sampled = table["label"].to_numpy()
-    shift = _log_odds(known.stats["ones"], known.rows) - _log_odds(sampled.sum(), len(sampled))
-    return Sample(table["text"].combine_chunks(), sampled, shift)
+    sample = drawn.join(F.broadcast(wanted), "draw").repartition(1).sortWithinPartitions("draw", "text")
+    [(model,)] = map_batches(sample, train, "model binary").collect()
+    return pickle.loads(zlib.decompress(model))
 
 
 def classifier_score(spark: SparkSession, model: TextClassifier, text: Column | str = "text") -> Column:

@@ -111,7 +111,8 @@ def _components(docs: DataFrame, banding: Banding) -> DataFrame:
     candidates.discard()
 
     labelled = components.label(sets.frame, "doc_id", "component_id", "digest").select("digest", "component_id")
-    placed = lookup(signed.frame.drop("halves"), labelled, ["digest"], "left", rows=sets.rows, row_key=["doc_id"])
+    salts = salts_per_key(signed.frame, ["digest"])
+    placed = salted_join(signed.frame.drop("halves"), labelled, ["digest"], salts, F.xxhash64("doc_id"), "left")
     return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

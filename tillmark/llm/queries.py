@@ -1,11 +1,13 @@
 """Ready-made corpus queries over a folder of tables: ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm.exact_dedup import exact_duplicate_groups
 from tillmark.llm.graph_search import search_graph
-from tillmark.llm.labelled import Sample, TextClassifier, classifier_score, in_held_out_fold, labelled_sample
+from tillmark.llm.labelled import Sample, TextClassifier, classifier_score, fit_on_sample, in_held_out_fold
 from tillmark.llm.language_model import fit_language_model
 from tillmark.llm.mixing import cycle_weights, fair_schedule, words_taken
 from tillmark.llm.near_dedup import near_duplicate_groups
@@ -46,13 +48,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    return _predictions(docs, fit_toxicity(training_sample(docs, folder, "toxic")), TOXIC_FROM)
+    return _predictions(docs, trained(fit_toxicity, docs, folder, "toxic"), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, by a model that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, folder, "documents")
-    return _predictions(docs, fit_quality(training_sample(docs, folder, "quality")), GOOD_FROM)
+    return _predictions(docs, trained(fit_quality, docs, folder, "quality"), GOOD_FROM)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +101,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(read_table(spark, folder, "documents"))
 
 
-def training_sample(docs: DataFrame, folder: str, label: str) -> Sample:
-    """A sample of the documents that have ``label`` in the folder's ``labels``, without the held-out fifth."""
+def trained(fit: Callable[[Sample], TextClassifier], docs: DataFrame, folder: str, label: str) -> TextClassifier:
+    """A classifier for ``label`` in the folder's ``labels``, learnt without the held-out fifth."""
     labels = read_table(docs.sparkSession, folder, "labels")
-    return labelled_sample(docs, labels.where(~in_held_out_fold("doc_id", CLASSIFIER_FOLDS)), label)
+    return fit_on_sample(fit, docs, labels.where(~in_held_out_fold("doc_id", CLASSIFIER_FOLDS)), label)
 
 
 def mix_schedule(docs: DataFrame) -> DataFrame:

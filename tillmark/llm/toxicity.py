@@ -126,7 +126,7 @@ def fit_toxicity(
         return ConstantClassifier.of(sample)
     chance = np.random.default_rng(seed)
     vocabulary, word_counts, ngram_counts = _count_documents(sample)
-    word_vectors, ngram_vectors = (_initial_vectors(counts, chance) for counts in (word_counts, ngram_counts))
+    word_vectors, ngram_vectors = _initial_vectors(word_counts), _initial_vectors(ngram_counts)
     word_vectors[-1] = 0
     network = AttentiveGru.random(2 * _VECTOR_SIZE, hidden, chance)
     model = ToxicityModel(vocabulary, word_vectors, ngram_vectors, network, window, stride)
@@ -169,12 +169,12 @@ def _count_documents(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return vocabulary, np.array(word_counts), ngram_counts
 
 
-def _initial_vectors(counts: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """Small random vectors, led by a cue that is high only for features of many documents, nearly all toxic."""
+def _initial_vectors(counts: np.ndarray) -> np.ndarray:
+    """Zero vectors, led by a cue that is high only for features of many documents, nearly all toxic."""
     documents, base_rate = counts.sum(axis=0), (counts[1].sum() + 1) / (counts.sum() + 2)
     prior_documents = _PRIOR_SURPRISE / -np.log(base_rate)
     excess = (counts[1] - base_rate * documents) / ((1 - base_rate) * (documents + prior_documents))
-    vectors = 0.02 * chance.standard_normal((counts.shape[1], _VECTOR_SIZE), np.float32)
+    vectors = np.zeros((counts.shape[1], _VECTOR_SIZE), np.float32)
     vectors[:, 0] = _CUE_SCALE * np.maximum(excess, 0) ** 4
     return vectors
 
