@@ -93,6 +93,17 @@ def test_outlier_limits(spark, tables):
         assert limits == pytest.approx([p01 - 1.5 * (p99 - p01), p99 + 1.5 * (p99 - p01)])
 
 
+def test_condensed_values_keep_their_ranks_across_many_uneven_merge_groups(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    rows = spark.range(300_000, numPartitions=12).where("id < 100000 OR id % 7 = 0")
+    values = rows.selectExpr("'x' AS name", "if(id % 11 = 0, NULL, sqrt(id) + id % 100) AS value")
+    points, weights = np.array(sorted(rows_of(sketches.condensed(values, ["name"]), "value", "weight"))).T
+    exact = np.sort(values.toPandas().value.dropna())
+    assert weights.sum() == len(exact)
+    assert sketches._QUANTILE_POINTS < len(points) <= 6 * sketches._QUANTILE_POINTS
+    assert np.abs(np.cumsum(weights) - np.searchsorted(exact, points)).max() <= 0.0004 * len(exact)
+
+
 def test_segments_from_estimated_edges(spark, tables):
     scored = estimates.approx_rfm_segments(spark, tables)
     exact = open_tables(tables).sql(segments_sql.RFM_METRICS).fetchall()

@@ -14,18 +14,17 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillmark.functions.columns import as_number, constant, quoted
+from tillmark.functions.columns import as_number, quoted
 from tillmark.functions.labels import TIERS, tier_label
 from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import largest_group, values_at
-from tillmark.operators.sketches import QUANTILE_ACCURACY, for_sketching
+from tillmark.operators.sketches import condensed
 from tillmark.quality import report
 from tillmark.runtime import checkpoint, is_small, small_rows
 
-_SKETCH_STEPS = 1_000
 # A bracket first reaches this many square roots of the sample's size to each side: four standard errors or more.
 _MARGIN = 2.0
 
@@ -123,17 +122,13 @@ def exact_edges(
 
 def sketch_edges(frame: DataFrame, measures: Measures, bins: int) -> Edges:
     """Edges from mergeable quantile sketches, within 0.2% of rank. A tie-break must be an integer column."""
-    sketches = [_sketch(as_number(m.value)).alias(name) for name, m in measures.items()]
-    tie = _tie_break(measures)
-    spans = [F.array(F.min(tie), F.max(tie)).alias("_ties")] if tie else []
-    found = for_sketching(frame).agg(*sketches, *spans).first()
+    tops = [f"{j} * (total - 1) div {bins}" for j in range(1, bins)]
     edges = {}
-    for name, measure in measures.items():
-        if size := found[name].size:
-            positions = [j * (size - 1) // bins for j in range(1, bins)]
-            edges[name] = [Edge(_read_sketch(found[name], position)) for position in positions]
-            if measure.tie_break:
-                edges[name] = _split_ties(frame, measure, edges[name], positions, *found["_ties"])
+    for name, total, picked in _sketched_values(_stacked(frame, measures, ()), "measure", tops):
+        edges[name] = [Edge(entry.value) for entry in picked]
+        if measures[name].tie_break:
+            positions = [j * (total - 1) // bins for j in range(1, bins)]
+            edges[name] = _split_ties(frame, measures[name], edges[name], positions)
     return edges
 
 
@@ -165,9 +160,9 @@ def _edge_tables(frame: DataFrame, measures: Measures, bins: int, by: Sequence[s
     bottoms = [f"{j} * (total - 1) div {bins}" for j in range(bins)]
     tops = [f"({j + 1} * (total - 1) + {bins - 1}) div {bins}" for j in range(bins)]
     repeated = " OR ".join(f"picked[{j}] = picked[{bins + j}]" for j in range(bins))
-    stacked, keys = _stacked(frame, measures, by), [*by, "measure"]
+    keys = [*by, "measure"]
     for attempt in count():
-        bracketed = _skip_between_brackets(stacked, keys, bins, rows, _MARGIN * 4**attempt)
+        bracketed = _skip_between_brackets(frame, measures, by, bins, rows, _MARGIN * 4**attempt)
         yield values_at(bracketed, keys, ["value", "tie", "skipped"], bottoms + tops, rows=rows).select(
             *keys,
             F.expr(f"slice(picked, 2, {bins - 1}) AS edges"),
@@ -176,9 +171,11 @@ def _edge_tables(frame: DataFrame, measures: Measures, bins: int, by: Sequence[s
         )
 
 
-def _skip_between_brackets(stacked: DataFrame, keys: Sequence[str], bins: int, rows: int, margin: float) -> DataFrame:
-    """Mark the rows well inside a bin as ``skipped``, and give them one value, so that they count as one run."""
-    spark = stacked.sparkSession
+def _skip_between_brackets(
+    frame: DataFrame, measures: Measures, by: Sequence[str], bins: int, rows: int, margin: float
+) -> DataFrame:
+    """Mark the values well inside a bin as ``skipped``, and make them all the same, so that they count as one run."""
+    spark, stacked, keys = frame.sparkSession, _stacked(frame, measures, by), [*by, "measure"]
     if is_small(spark, rows):
         return stacked.withColumn("skipped", F.lit(False))
     reach = f"{margin} * sqrt(total)"
@@ -189,7 +186,7 @@ def _skip_between_brackets(stacked: DataFrame, keys: Sequence[str], bins: int, r
     }
     # The true extremes cannot lie inside those of the sample.
     ends |= {"_from_0": "0", f"_to_{bins - 1}": "total - 1"}
-    sample = stacked.sample(0.9 * small_rows(spark) / rows, seed=0)
+    sample = _stacked(frame.sample(0.9 * small_rows(spark) / rows, seed=0), measures, by)
     picked = values_at(sample, keys, ["value", "tie"], list(ends.values()), rows=small_rows(spark))
     brackets = picked.select(*keys, *(F.col("picked")[slot].alias(name) for slot, name in enumerate(ends)))
 
@@ -199,7 +196,7 @@ def _skip_between_brackets(stacked: DataFrame, keys: Sequence[str], bins: int, r
     cases = " ".join(
         f"WHEN {beyond(f'_from_{j}', '>')} AND {beyond(f'_to_{j}', '<')} THEN _from_{j}" for j in range(bins)
     )
-    placed = lookup(stacked, brackets, keys, "left", row_key=["value", "tie"])
+    placed = lookup(stacked, brackets, keys, "left", rows=None if by else len(measures), row_key=["value", "tie"])
     return placed.withColumn("_stand_in", F.expr(f"CASE {cases} END")).select(
         *keys,
         *(F.expr(f"nvl2(_stand_in, _stand_in.{name}, {name}) AS {name}") for name in ("value", "tie")),
@@ -250,27 +247,18 @@ def _bin_groups(
     return apply_edges(joined, measures, edges).select(*map(quoted, dict.fromkeys([*frame.columns, *measures])))
 
 
-def _sketch(value: Column) -> Column:
-    levels = constant([step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)], "array<double>")
-    grid = F.percentile_approx(value, levels, QUANTILE_ACCURACY)
-    return F.struct(F.count(value).alias("size"), grid.alias("grid"))
-
+def _sketched_values(frame: DataFrame, key: str, positions: Sequence[str]) -> list[Row]:
+    """``values_at`` from sketches of ``value``, for a ``key`` that has only a few values."""
+    return values_at(condensed(frame, [key]), [key], ["value"], positions, weight="weight").collect()
 
-def _read_sketch(sketch: Any, position: int) -> float:
-    inside = min(max(position, 0), sketch.size - 1)
-    return sketch.grid[round(_SKETCH_STEPS * (inside + 0.5) / sketch.size)]
 
-
-def _split_ties(
-    frame: DataFrame, measure: Measure, edges: list[Edge], positions: list[int], lowest: int, highest: int
-) -> list[Edge]:
-    """Find how far into its run of tied values each edge lies, with one more sketch per edge."""
-    value = as_number(measure.value)
+def _split_ties(frame: DataFrame, measure: Measure, edges: list[Edge], positions: list[int]) -> list[Edge]:
+    """Find how far into its run of tied values each edge lies, with one more sketch per run."""
+    value, tie, runs = as_number(measure.value), F.col(measure.tie_break), [edge.value for edge in edges]
+    lowest, highest, *starts = frame.agg(F.min(tie), F.max(tie), *(F.count_if(value < run) for run in runs)).first()
     # Sketches hold doubles, which tell large ids apart only as distances from the lowest one.
-    distance = (F.col(measure.tie_break).cast("decimal(20,0)") - lowest).cast("double")
-    runs = [F.struct(F.count_if(value < edge.value), _sketch(F.when(value == edge.value, distance))) for edge in edges]
-    found = for_sketching(frame).agg(*runs).first()
-    return [
-        Edge(edge.value, min(highest, lowest + int(_read_sketch(tied, position - below))))
-        for edge, position, (below, tied) in zip(edges, positions, found, strict=True)
-    ]
+    distance = (tie.cast("decimal(20,0)") - lowest).cast("double")
+    tied = frame.where(value.isin(runs)).select(value.alias("run"), distance.alias("value"))
+    inside = [f"least(total - 1, {max(0, at - start)})" for at, start in zip(positions, starts, strict=True)]
+    found = {run: picked for run, _, picked in _sketched_values(tied, "run", inside)}
+    return [Edge(run, min(highest, lowest + int(found[run][slot].value))) for slot, run in enumerate(runs)]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import as_number
 from tillmark.operators.cleaning import clean_transactions, with_line_total
 from tillmark.operators.quantiles import column_quantiles
-from tillmark.operators.sketches import QUANTILE_ACCURACY, for_sketching
 from tillmark.sources.tables import literal_table
 
 CAPPED_COLUMNS = ("quantity", "price")
@@ -23,7 +22,7 @@ def outlier_limits(
 ) -> DataFrame:
     """One row per column: ``value_count``, ``p01``, ``p99``, ``low_limit`` and ``up_limit``.
 
-    With ``approximate`` the percentiles come from a sketch, to 0.01% of rank, and no values are shuffled.
+    With ``approximate`` the percentiles come from a sketch, to 0.04% of rank, and only sketches are shuffled.
     """
     names = literal_table(frame.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(_limits(frame, columns, approximate), "column_name", "left").na.fill({"value_count": 0})
@@ -57,20 +56,8 @@ def capped_transactions(lines: DataFrame, *, lower: bool = False, approximate: b
 
 
 def _limits(frame: DataFrame, columns: Sequence[str], approximate: bool) -> DataFrame:
-    quantiles = _sketched_quantiles(frame, columns) if approximate else column_quantiles(frame, columns, _LEVELS)
+    quantiles = column_quantiles(frame, columns, _LEVELS, approximate=approximate)
     low, high = F.col("quantiles")[0], F.col("quantiles")[1]
     reach = (high - low) * _REACH
     limits = {"p01": low, "p99": high, "low_limit": low - reach, "up_limit": high + reach}
     return quantiles.withColumns(limits).drop("quantiles")
-
-
-def _sketched_quantiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(as_number(name)).alias("value_count"),
-            F.percentile_approx(as_number(name), _LEVELS, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        for name in columns
-    ]
-    return for_sketching(frame).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import as_number
 from tillmark.operators.ranking import values_at
+from tillmark.operators.sketches import condensed
 
 
 def stack_numbers(
@@ -41,10 +42,14 @@ def exact_quantiles(
     return picked.select(*by, F.expr("total AS value_count"), F.expr(f"array({', '.join(between)}) AS quantiles"))
 
 
-def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """``exact_quantiles`` of several columns from one scan, keyed by ``column_name``."""
-    stacked = stack_numbers(frame, {name: name for name in columns}, "column_name")
-    return exact_quantiles(stacked, "value", levels, ["column_name"])
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], levels: Sequence[float], *, approximate: bool = False
+) -> DataFrame:
+    """``exact_quantiles`` of several columns from one scan, keyed by ``column_name``, or of their sketches."""
+    stacked, by = stack_numbers(frame, {name: name for name in columns}, "column_name"), ["column_name"]
+    if approximate:
+        return exact_quantiles(condensed(stacked, by), "value", levels, by, weight="weight")
+    return exact_quantiles(stacked, "value", levels, by)
 
 
 def _interpolate(low: str, high: str, position: str) -> str:

@@ -13,16 +13,27 @@ from tillmark.functions.dates import month_start
 _REGISTER_BITS = 14
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _FREQUENCY_ERROR = 3.5
-# A quantile sketch is off by at most one rank in this many.
-QUANTILE_ACCURACY = 10_000
-_MOST_SKETCHES = 10_000
-# Sketches that Spark can merge as values are first merged per this many tasks, so that the scan needs no cap.
+# A quantile sketch is off by at most one rank in this many, and is read off at that many evenly spaced ranks.
+_QUANTILE_ACCURACY = 10_000
+_QUANTILE_POINTS = 2_000
+# Sketches are first merged per this many tasks, so that no task has to merge those of the whole scan.
 _TASKS_PER_MERGE = 1_000
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, for quantile sketches: Spark merges all of those in one task."""
-    return frame.coalesce(_MOST_SKETCHES)
+def condensed(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``by``, some of the numbers in ``value``, each with the ``weight`` of rows that it stands for.
+
+    The weights add up to the count of non-null values. Order statistics of the result are within 0.04% of rank of
+    those of ``frame``.
+    """
+    points = _QUANTILE_POINTS
+    middles = constant([(point + 0.5) / points for point in range(points)], "array<double>")
+    parts = frame.groupBy(*by, _merge_group()).agg(
+        F.count("value").alias("rows"), F.percentile_approx("value", middles, _QUANTILE_ACCURACY).alias("grid")
+    )
+    before, through = (f"((point + {step}) * rows + {points // 2}) div {points}" for step in (0, 1))
+    listed = parts.select(*by, "rows", F.posexplode("grid").alias("point", "value"))
+    return listed.select(*by, "value", F.expr(f"{through} - {before} AS weight")).where("weight > 0")
 
 
 def distinct_by_month(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
