@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, checkpointed, rows_of
 from tillmark.operators import binning
 from tillmark.operators.binning import Measure, quantile_bins, value_tiers
-from tillmark.operators.joins import bloom_split, keep_members, lookup
+from tillmark.operators.joins import BLOOM_WORDS_SETTING, bloom_split, keep_members, lookup
 from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.ranking import number_rows, rank_first, sorted_runs, top_k
 from tillmark.quality import DataQualityError
@@ -159,6 +159,14 @@ def test_a_bloom_split_loses_no_row_and_shuffles_none(spark):
     assert clear.rdd.getNumPartitions() == 5
 
 
+def test_null_keys_never_pass_a_bloom_filter_even_if_it_is_full(spark):
+    rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS k")
+    with session_settings(spark, {BLOOM_WORDS_SETTING: "1"}):
+        doubtful, clear = bloom_split(rows, spark.range(5_000).toDF("k"), ["k"])
+    assert doubtful.count() == 200
+    assert rows_of(clear) == [(None,)] * 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, large_tables, how):
     rows = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 0 WHEN id < 290 THEN id END AS k")

@@ -107,6 +107,9 @@ def bloom_split(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> tu
     word, bits = F.pmod(hashed, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
     bloom = members.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
     passes = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(bits) == bits)
+    # All null keys hash alike, so one false hit would send every one of them to the same task.
+    for key in keys:
+        passes &= F.col(key).isNotNull()
     return frame.join(F.broadcast(bloom), passes, "left_semi"), frame.join(F.broadcast(bloom), passes, "left_anti")
 
 
