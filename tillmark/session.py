@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The library adds no classes to a session, so compiling that code need not look for any in a session's own loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step describes its plan to the listeners, and the short form is much cheaper to make.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
