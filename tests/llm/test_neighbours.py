@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
-from tillmark.llm.graph_search import measure_recall, search_graph
+from tillmark.llm import graph_search
+from tillmark.llm.graph_search import measure_recall, route_queries, search_graph
 from tillmark.llm.nn_descent import build_graph
 from tillmark.sources.tables import literal_table
 
@@ -64,6 +65,30 @@ def test_every_tight_cluster_is_reached_although_the_graph_falls_apart(spark):
     assert np.mean([query // 10 == near // 10 for query, near in rows_of(found, "query_id", "vec_id")]) > 0.95
 
 
+def test_queries_skip_most_shards_of_clustered_vectors_and_keep_their_recall(spark):
+    chance = np.random.default_rng(2)
+    points = (chance.normal(size=(60, 16)).repeat(50, axis=0) + chance.normal(0, 0.2, (3_000, 16))).astype(np.float32)
+    table = embeddings(spark, enumerate(points.tolist()))
+    graph, queries = build_graph(table, degree=8, max_passes=3, shard_size=100), table.where("vec_id % 5 = 0")
+    assert graph.shards == 30
+    assert np.mean([len(row.shards) for row in route_queries(graph, queries, 10, 0.99).collect()]) < 15
+
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(query, near) for query in range(0, 3_000, 5) for near in np.argsort(-scores[query])[:10]}
+    found = rows_of(search_graph(graph, queries, 10, beam=32), "query_id", "vec_id")
+    assert len(found) == len(truth)
+    assert len(truth.intersection(found)) > 0.95 * len(truth)
+    assert search_graph(graph, queries.limit(1), 3_000, coverage=0.01).count() == 2_999
+    assert search_graph(graph, queries.limit(0), 10).count() == 0
+
+
+def test_a_shard_that_most_queries_want_gets_more_lanes(spark):
+    visits = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, 1 + id % 20) AS shard")
+    lanes = dict(rows_of(graph_search._lanes_per_shard(visits, 30_000, 30).frame))
+    assert lanes == {0: 10} | dict.fromkeys(range(1, 21), 1)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [2, 0]), (1, [2, 0]), (2, [-1, 3e38])]
     unusable = [(3, None), (4, [0, 0]), (5, [1, None]), (6, [1, math.nan]), (7, [math.inf, 1]), (8, []), (9, [1, 1, 1])]

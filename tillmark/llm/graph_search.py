@@ -1,6 +1,5 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph."""
 
-import math
 from functools import partial
 
 import numpy as np
@@ -8,47 +7,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import bounds_of, ranges
-from tillmark.llm.nn_descent import NeighbourGraph, as_matrix, for_navigation, padded, usable_vectors
+from tillmark.llm.arrays import as_matrix, bounds_of, ranges
+from tillmark.llm.nn_descent import NeighbourGraph, for_navigation, padded, usable_vectors
 from tillmark.llm.saving import save
 from tillmark.llm.tasks import Batches, map_groups
-from tillmark.runtime import shuffle_partitions
+from tillmark.llm.totals import totals_before
+from tillmark.operators.joins import lookup
+from tillmark.runtime import Checkpoint, shuffle_partitions
 
 _QUERIES_PER_LANE = 128
 _NODES_PER_STEP = 16
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int, *, beam: int | None = 256, skip_self: bool = True
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    *,
+    beam: int | None = 256,
+    coverage: float | None = 0.99,
+    skip_self: bool = True,
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product that a search finds for each row of ``queries``.
 
-    Queries stream through every shard. There they keep the best ``beam`` nodes seen, and follow the links of the best
-    unexplored ones until none is left. The beam is then scored in double precision, with ties to the smaller id.
-    Queries that could not have been indexed get no rows. With ``skip_self``, a query never finds its own id.
-    Without a ``beam``, every vector is scored, which is exact.
+    Queries stream through the shards that ``route_queries`` picks for ``coverage``. There they keep the best ``beam``
+    nodes seen, and follow the links of the best unexplored ones until none is left. The beam is then scored in double
+    precision, with ties to the smaller id. Queries that could not have been indexed get no rows. With ``skip_self``, a
+    query never finds its own id. Without a ``beam``, every vector of every shard is scored, which is exact.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    asked = save(usable_vectors(queries).where(F.size("vector") == graph.dimension))
-    # With fewer shards than partitions, each shard is searched in several lanes that share the queries.
-    spare = math.ceil(shuffle_partitions(queries.sparkSession) / graph.shards)
-    lanes = max(1, min(spare, queries.sparkSession.sparkContext.defaultParallelism, asked.rows // _QUERIES_PER_LANE))
+    asked = save(route_queries(graph, queries, k, coverage if beam else None), visits=F.sum(F.size("shards")))
+    visits = asked.frame.select(F.explode("shards").alias("shard"), F.col("vec_id").alias("query_id"), "vector")
+    shares = _lanes_per_shard(visits, asked.stats["visits"] or 0, graph.shards)
+    lanes = save(totals_before(shares.frame, ["shard"], first_lane="lanes")).frame
 
     # Among identical vectors, only the smallest ids can be in an answer.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     smallest = graph.vectors.withColumn("place", place).where(F.col("place") <= k + 1)
     copies = smallest.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("ids"))
-    nodes = graph.nodes.join(copies.drop("vector"), "vec_id").select(
-        F.explode(F.sequence(F.col("shard") * lanes, F.col("shard") * lanes + lanes - 1)).alias("lane"),
+    first = F.col("first_lane")
+    nodes = lookup(graph.nodes, lanes, ["shard"], rows=shares.rows, row_key=["vec_id"])
+    nodes = nodes.join(copies.drop("vector"), "vec_id").select(
+        F.explode(F.sequence(first, first + F.col("lanes") - 1)).alias("lane"),
         *("position", "vector", "neighbours", "ids"),
     )
-    first_lane = F.pmod(F.xxhash64("vec_id"), F.lit(lanes))
-    visits = asked.frame.select(
-        F.explode(F.sequence(first_lane, F.lit(graph.shards * lanes - 1), F.lit(lanes))).alias("lane"),
-        F.col("vec_id").alias("query_id"),
-        "vector",
+    visits = lookup(visits, lanes, ["shard"], rows=shares.rows, row_key=["query_id"]).select(
+        (first + F.pmod(F.xxhash64("query_id"), F.col("lanes"))).alias("lane"), "query_id", "vector"
     )
     found = map_groups(
         nodes.unionByName(visits, allowMissingColumns=True),
@@ -56,12 +62,31 @@ def search_graph(
         partial(_search_lane, k, beam and max(beam, k + 1), skip_self),
         "query_id long, vec_id long, score double",
         order=[F.asc_nulls_last("position")],
-        groups=graph.shards * lanes,
+        groups=shares.stats["lanes"] or 0,
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def route_queries(
+    graph: NeighbourGraph, queries: DataFrame, k: int, coverage: float | None, *, trial_queries: int = 256
+) -> DataFrame:
+    """``vec_id``, ``vector`` and the ``shards`` to visit, for the queries that could have been indexed.
+
+    Every query visits as many of its most promising regions as it takes to cover the share ``coverage`` of the true
+    ``k`` nearest, going by an exhaustive search for ``trial_queries`` of them. With None, it visits all shards.
+    """
+    if coverage is not None and not 0 < coverage <= 1:
+        raise ValueError("the coverage must be above 0 and at most 1")
+    usable = usable_vectors(queries).where(F.size("vector") == graph.dimension)
+    if graph.regions and coverage:
+        trial = usable.orderBy(F.xxhash64("vec_id")).limit(trial_queries).toArrow()
+        if len(trial):
+            needed = graph.regions.needed(graph.nodes, trial, k, coverage)
+            return usable.withColumn("shards", graph.regions.shards_for("vector", needed, k + 1))
+    return usable.withColumn("shards", F.expr(f"sequence(0L, {graph.shards - 1})"))
+
+
 def measure_recall(graph: NeighbourGraph, queries: DataFrame, k: int, **options) -> float | None:
     """The share of the true ``k`` nearest that ``search_graph`` finds with these options; None if there are none."""
     exact = search_graph(graph, queries, k, **options | {"beam": None}).select("query_id", "vec_id")
@@ -69,6 +94,17 @@ def measure_recall(graph: NeighbourGraph, queries: DataFrame, k: int, **options)
     return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
 
 
+def _lanes_per_shard(visits: DataFrame, total: int, shards: int) -> Checkpoint:
+    """Per visited ``shard``, the number of ``lanes`` that each get a copy of it and a share of its queries.
+
+    Lanes have about equal numbers of queries, so a shard that most of them want does not make one long task.
+    """
+    spark = visits.sparkSession
+    tasks = max(shards, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    lanes = F.greatest(F.round(F.count("*") / max(_QUERIES_PER_LANE, total / tasks)), F.lit(1)).cast("long")
+    return save(visits.groupBy("shard").agg(lanes.alias("lanes")), lanes=F.sum("lanes"))
+
+
 def _search_lane(k: int, beam: int | None, skip_self: bool, _: int, batches: Batches) -> Batches:
     """Load a shard, whose nodes come first, and answer the queries that follow."""
     nodes, shard = [], None

@@ -4,8 +4,8 @@ Starting from random links, each pass joins every node with its neighbours and r
 each other, and lets each keep its best links. Nearness is the inner product.
 See Dong, Charikar and Li (2011), "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures".
 
-Vectors are dealt at random into shards of bounded size, and links stay within a shard. That bounds what a searching
-task must hold, and keeps recall the same however many vectors there are.
+Vectors are cut into shards of bounded size, and links stay within a shard, which bounds what a searching task must
+hold. Vectors of one region lie in the same shards, so that a query can leave out the others.
 """
 
 import math
@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import bounds_of, list_runs, ranges
-from tillmark.llm.saving import store
+from tillmark.llm.arrays import as_matrix, bounds_of, list_runs, ranges
+from tillmark.llm.regions import Regions, fit_centres, with_region
+from tillmark.llm.saving import ScratchTable, store
 from tillmark.llm.tasks import Batches, map_groups
 from tillmark.operators.ranking import number_rows
 
@@ -36,14 +37,16 @@ class NeighbourGraph:
 
     Attributes:
         vectors: ``vec_id`` and ``vector``.
-        nodes: per distinct vector, its ``shard``, ``position``, smallest ``vec_id``, ``vector``, and ``neighbours``
-            in both directions, as positions.
+        nodes: per distinct vector, its ``region``, ``shard``, ``position``, smallest ``vec_id``, ``vector``, and
+            ``neighbours`` in both directions, as positions.
+        regions: how to choose among the shards; None if all vectors are in one region.
     """
 
     vectors: DataFrame
     nodes: DataFrame
     shards: int
     dimension: int
+    regions: Regions | None
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -58,11 +61,19 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def build_graph(
-    embeddings: DataFrame, *, degree: int = 32, max_passes: int = 8, shard_size: int = 32_768, seed: int = 0
+    embeddings: DataFrame,
+    *,
+    degree: int = 32,
+    max_passes: int = 8,
+    shard_size: int = 32_768,
+    max_regions: int = 4_096,
+    sample_per_region: int = 16,
+    seed: int = 0,
 ) -> NeighbourGraph:
     """Index the ``usable_vectors`` of ``embeddings`` that have its most common length. Identical vectors share a node.
 
-    Passes end once one of them renews less than 2% of the links.
+    Passes end once one of them renews less than 2% of the links. There is one region per shard, up to ``max_regions``.
+    Their centres are fitted on ``sample_per_region`` vectors each, and every vector is then put in its region.
     """
     usable = store(usable_vectors(embeddings), "vectors").frame
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
@@ -70,8 +81,7 @@ def build_graph(
     distinct = store(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id")), "distinct-vectors")
     shards = max(1, math.ceil(distinct.rows / shard_size))
     layout = _Layout(distinct.rows, max(1, math.ceil(distinct.rows / shards)), degree)
-    nodes = number_rows(distinct.frame, [F.xxhash64(F.lit(seed), "vec_id"), "vec_id"], "node", start=0)
-    distinct.discard()
+    nodes, regions = _number_by_region(distinct, layout, min(shards, max_regions), sample_per_region, seed)
 
     drawn = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "node"), layout.shard_nodes) for draw in range(degree))
     start = nodes.select("node", F.col("vector").cast("array<float>"), F.array_distinct(F.array(*drawn)).alias("links"))
@@ -85,16 +95,11 @@ def build_graph(
 
     linked = nodes.join(_neighbourhoods(graph.frame, layout, F.desc("back")), "node")
     placed = linked.select(
-        layout.shard.alias("shard"), layout.position.alias("position"), "vec_id", "vector", "neighbours"
+        "region", layout.shard.alias("shard"), layout.position.alias("position"), "vec_id", "vector", "neighbours"
     )
     finished = store(placed, "neighbour-graph").frame
     graph.discard()
-    return NeighbourGraph(vectors, finished, shards, dimension)
-
-
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """A non-empty list array of equal lengths as a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return NeighbourGraph(vectors, finished, shards, dimension, regions)
 
 
 def for_navigation(vectors: np.ndarray) -> np.ndarray:
@@ -142,6 +147,27 @@ class _Layout:
         return self.shard * self.per_shard + position
 
 
+def _number_by_region(
+    distinct: ScratchTable, layout: _Layout, count: int, sample_per_region: int, seed: int
+) -> tuple[DataFrame, Regions | None]:
+    """Add ``region`` and ``node``, which counts region by region and at random within each. Discards ``distinct``."""
+
+    def numbered(table: ScratchTable, frame: DataFrame) -> DataFrame:
+        nodes = number_rows(frame, ["region", F.xxhash64(F.lit(seed), "vec_id"), "vec_id"], "node", start=0)
+        table.discard()
+        return nodes
+
+    if count == 1:
+        return numbered(distinct, distinct.frame.withColumn("region", F.lit(0))), None
+    centres = fit_centres(distinct, count, count * sample_per_region, seed)
+    # Stored before the sort, because a retry on another processor might round a close call the other way.
+    located = store(with_region(distinct.frame, centres), "located-vectors")
+    distinct.discard()
+    counted = dict(located.frame.groupBy("region").count().collect())
+    sizes = np.array([counted.get(region, 0) for region in range(len(centres.value))])
+    return numbered(located, located.frame), Regions(centres, sizes, layout.per_shard)
+
+
 def _neighbourhoods(graph: DataFrame, layout: _Layout, preference: Column) -> DataFrame:
     """Per ``node``, the positions of itself, of its neighbours, and of some nodes that have it as a neighbour.
 
