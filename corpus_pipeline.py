@@ -1,5 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and copies, mix the sources, and pack."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm import queries
@@ -7,7 +10,9 @@ from tillmark.llm.exact_dedup import drop_exact_duplicates
 from tillmark.llm.mixing import mixed_documents
 from tillmark.llm.near_dedup import drop_near_duplicates
 from tillmark.llm.saving import store
+from tillmark.llm.stages import resume_stages
 from tillmark.llm.toxicity import drop_toxic, fit_toxicity
+from tillmark.session import build_session
 from tillmark.sources.tables import read_table
 
 
@@ -54,3 +59,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.frame, written
     return docs
+
+
+def prepare(spark: SparkSession, tables: str, output: str) -> dict[str, str]:
+    """The same stages as a job that can be resumed, ending in ``sequences`` that hold the token ids themselves.
+
+    Returns the folder under ``output`` that holds each stage's result.
+    """
+    sequences = ("sequences", lambda spark, docs, tables: queries.training_sequences(docs))
+    return resume_stages(spark, [*STAGES[:-1], sequences], tables, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run ``prepare``, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="a new folder, or that of a stopped run to go on with")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, folder in prepare(spark, options.tables, options.output).items():
+        print(f"{name:<12} {spark.read.parquet(folder).count():>15,} rows  {folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -12,7 +12,7 @@ from tillmark.llm.language_model import fit_language_model
 from tillmark.llm.mixing import cycle_weights, fair_schedule, words_taken
 from tillmark.llm.near_dedup import near_duplicate_groups
 from tillmark.llm.nn_descent import build_graph
-from tillmark.llm.packing import cut_pieces, pack_pieces
+from tillmark.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillmark.llm.page_diff import extract_main_text
 from tillmark.llm.quality import fit_quality
 from tillmark.llm.token_store import read_token_store, write_token_store
@@ -114,8 +114,16 @@ def mix_schedule(docs: DataFrame) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids, which therefore are not shuffled."""
-    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of ``packing_plan``, each with its token ids and the documents that they come from."""
+    return assemble_sequences(pack_pieces(_pieces(docs), capacity=SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, tokenizer_file(TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_ID)
 
 
 def _predictions(docs: DataFrame, model: TextClassifier, threshold: float) -> DataFrame:

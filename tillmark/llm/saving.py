@@ -20,6 +20,12 @@ def save(frame: DataFrame, **stats: Column) -> Checkpoint:
         return checkpoint(frame, **stats)
 
 
+def write_parquet(frame: DataFrame, folder: str) -> None:
+    """Write rows of any size to a ``folder`` that does not exist yet."""
+    with session_settings(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.options(**_PARQUET).parquet(folder)
+
+
 @dataclass(frozen=True)
 class ScratchTable(Checkpoint):
     """A Parquet table that ``store`` wrote to a new folder of its own."""
@@ -44,7 +50,6 @@ def store(frame: DataFrame, name: str, **stats: Column) -> ScratchTable:
     spark, observation = frame.sparkSession, Observation()
     folder = run_folder(spark, name)
     aggregates = [column.alias(label) for label, column in stats.items()]
-    with session_settings(spark, _FREE_SHUFFLES):
-        frame.observe(observation, F.count("*").alias("_rows"), *aggregates).write.options(**_PARQUET).parquet(folder)
+    write_parquet(frame.observe(observation, F.count("*").alias("_rows"), *aggregates), folder)
     measured = dict(observation.get)
     return ScratchTable(spark.read.schema(frame.schema).parquet(folder), measured.pop("_rows"), measured, folder)
