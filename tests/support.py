@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -94,6 +94,16 @@ def checkpointed(spark: SparkSession) -> Iterator[list[int]]:
         yield sizes
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """How many rows a job shuffles on the way to its checkpoints and to its result."""
+    frame_type = type(spark.range(0))
+    with patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as saving:
+        result = job()
+    result.collect()
+    frames = [result, *(call.args[0] for call in saving.call_args_list)]
+    return sum(_rows_exchanged(frame._jdf.queryExecution().executedPlan()) for frame in frames)
+
+
 def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count of how many have been read, over all scans."""
     read = frame.sparkSession.sparkContext.accumulator(0)
@@ -125,6 +135,16 @@ def stop_after_write(number: int) -> Iterator[None]:
         yield
 
 
+def _rows_exchanged(plan) -> int:
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return _rows_exchanged(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _rows_exchanged(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_rows_exchanged(children.apply(number)) for number in range(children.size()))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple((value is not None, value) if not isinstance(value, float) else (True, 0) for value in row)
     return exact, tuple(math.inf if math.isnan(value) else value for value in row if isinstance(value, float))

Stop reshuffling customers in audience_changes

Symptom: audience_changes shuffled about 13 times the size of its input.
Evidence: On 16 MB of input it wrote 202 MB and read 232 MB of shuffle. Both customer states moved three times (82 MB) to meet a two-row table of analysis times that was sized by the customer count, the merge moved the grouped export again (29 MB with the updates), and members that were unique already were shuffled to drop repeats (13 MB).
Fix: Leave customer rows where they lie. Analysis times are counted and broadcast only under the row limit, merge_updates joins the latest updates onto the grouped export, and keep_members can be told that its members are unique.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 530 s, shuffle 1.98 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 161 MB; at 6 GB of input CPU 1511 -> 1335 s, shuffle 11.81 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 470 -> 532 s, shuffle 2.05 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 161 MB.

@@ -98,7 +98,9 @@ def audience_changes(
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     states = checkpoint(both.select("is_new", *needed)).frame
     segments = rfm.segment_table(rfm.metrics_from_export(states, by=["is_new"], tie_break="master_id"))
-    members = audiences.select_audiences(states.select("is_new", "master_id", CATEGORIES), segments, wanted, ["is_new"])
+    members = audiences.select_audiences(
+        states.select("is_new", "master_id", CATEGORIES), segments, wanted, ["is_new"], unique=True
+    )
     return audiences.membership_changes(members, "is_new")
 
 

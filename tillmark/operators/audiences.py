@@ -33,16 +33,22 @@ def filter_interests(customers: DataFrame, interests: Sequence[str]) -> DataFram
 
 
 def select_audiences(
-    customers: DataFrame, segments: DataFrame, audiences: Mapping[str, Audience], by: Sequence[str] = ()
+    customers: DataFrame,
+    segments: DataFrame,
+    audiences: Mapping[str, Audience],
+    by: Sequence[str] = (),
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """The rows of ``customers`` once per ``audience`` that takes them, without their categories.
 
     A row needs the interest itself, while any row of its ``master_id`` in ``segments`` may supply the segment.
+    Saying that ``segments`` is ``unique``, with one row per customer and group, saves a shuffle.
     """
     by_interest = {name: contains_any(F.col(CATEGORIES), own.interests) for name, own in audiences.items()}
     by_segment = {name: F.col("segment").isin(*own.segments) for name, own in audiences.items()}
     interested = _per_audience(customers, by_interest).drop(CATEGORIES)
-    return keep_members(interested, _per_audience(segments, by_segment), [*by, "audience", "master_id"])
+    return keep_members(interested, _per_audience(segments, by_segment), [*by, "audience", "master_id"], unique=unique)
 
 
 def campaign_audiences(customers: DataFrame, segments: DataFrame, campaigns: DataFrame) -> DataFrame:

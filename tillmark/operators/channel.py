@@ -75,8 +75,18 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
     The winner replaces the whole row, nulls included. Repeats and the order of arrival change nothing.
     """
-    both = current.unionByName(updates.select(current.columns))
-    return _latest_per_customer(both, F.struct("exported_at", "update_id"))
+    age = F.struct("exported_at", "update_id")
+    old, new = (_latest_per_customer(rows, age) for rows in (current, updates.select(current.columns)))
+    # Joining the two sides leaves rows that are grouped by customer already where they lie.
+    both = old.alias("old").join(new.alias("new"), F.expr("old.master_id = new.master_id"), "full")
+    newer = F.struct("new.exported_at", "new.update_id") >= F.struct("old.exported_at", "old.update_id")
+    replaces = F.col("new.master_id").isNotNull() & newer
+    return both.select(
+        *(
+            F.when(replaces, F.col(f"new.{quoted(name)}")).otherwise(F.col(f"old.{quoted(name)}")).alias(name)
+            for name in old.columns
+        )
+    )
 
 
 def orders_since_export(customers: DataFrame, updates: DataFrame) -> DataFrame:

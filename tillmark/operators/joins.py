@@ -86,9 +86,17 @@ def salted_join(
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()) -> DataFrame:
-    """The rows whose ``keys`` occur in ``members``. Repeated rows stay, and a null key never matches."""
-    return lookup(frame, members.select(*keys).distinct(), keys, "left_semi", row_key=row_key).select(frame.columns)
+def keep_members(
+    frame: DataFrame, members: DataFrame, keys: Sequence[str], row_key: Sequence[str] = (), *, unique: bool = False
+) -> DataFrame:
+    """The rows whose ``keys`` occur in ``members``. Repeated rows stay, and a null key never matches.
+
+    ``unique`` says that ``members`` comes from a saved table and holds each key once. It is then merely counted,
+    not shuffled to drop repeats and saved again. The result is the same either way.
+    """
+    listed = members.select(*keys)
+    table, rows = (listed, listed.count()) if unique else (listed.distinct(), None)
+    return lookup(frame, table, keys, "left_semi", rows=rows, row_key=row_key).select(frame.columns)
 
 
 def bloom_split(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from tillmark.operators.cleaning import clean_transactions, dated_before
 from tillmark.operators.customers import customer_totals
 from tillmark.operators.joins import lookup
 from tillmark.quality import Kind, require_columns
-from tillmark.runtime import checkpoint
+from tillmark.runtime import checkpoint, is_small
 
 # Days from the latest purchase to the analysis time.
 LEDGER_OFFSET_DAYS = 2
@@ -164,7 +164,9 @@ def _with_analysis_time(
     saved = checkpoint(customers, latest=F.max("last_purchase"))
     if by and as_of is None:
         times = analysis_time(saved.frame, "last_purchase", offset_days, by)
-        return lookup(saved.frame, times, by, "left", rows=saved.rows), saved.rows
+        # Many customers may be in only a few groups, so a large bound is withheld and the groups are counted.
+        groups = saved.rows if is_small(customers.sparkSession, saved.rows) else None
+        return lookup(saved.frame, times, by, "left", rows=groups), saved.rows
     time = moment(as_of) if as_of else plus_days(moment(saved.stats["latest"]), offset_days)
     return saved.frame.withColumn("analysis_time", time), saved.rows
 
