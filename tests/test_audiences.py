@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_of, shuffled_rows
+from tests.support import metered, rows_of, shuffled_rows
 from tillmark.jobs import campaigns
 from tillmark.operators import audiences, channel, rfm
 from tillmark.operators.audiences import CATEGORIES, Audience
@@ -12,6 +12,7 @@ from tillmark.runtime import SMALL_ROWS_SETTING, session_settings
 from tillmark.sources.tables import literal_table
 
 STATE = "master_id string, spend double, update_id bigint, exported_at timestamp_ntz"
+CAMPAIGN = "campaign_id bigint, segments array<string>, interests array<string>"
 MONDAY, TUESDAY = datetime(2012, 1, 2), datetime(2012, 1, 3)
 
 
@@ -87,3 +88,45 @@ def test_audience_changes_shuffle_only_a_few_rows_per_customer(spark, large_tabl
     customers = export(spark, 10_000)
     with session_settings(spark, {SMALL_ROWS_SETTING: "2000"}):
         assert shuffled_rows(spark, lambda: campaigns.audience_changes(customers, later_orders(customers))) < 75_000
+
+
+@pytest.mark.parametrize("copies", [2, 600])
+def test_campaigns_take_a_customer_once_and_match_across_their_rows(spark, any_size, copies):
+    rows = [
+        *[("split", "champions", "[]"), ("split", "at_risk", None), ("split", None, "[TOYS]")] * copies,
+        ("blank", "champions", None),
+        ("unscored", None, "[TOYS]"),
+        ("", "at_risk", "[TOYS]"),
+        (None, "champions", "[TOYS]"),
+    ]
+    customers = literal_table(spark, rows, f"master_id string, segment string, {CATEGORIES} string")
+    requests = [(1, ["champions", "at_risk"], ["TOYS"]), (2, ["champions", None], []), (3, None, None)]
+    members = audiences.campaign_audiences(customers, customers, literal_table(spark, requests, CAMPAIGN))
+    assert rows_of(members) == [(1, ""), (1, "split"), (2, "blank"), (2, "split")]
+
+
+def test_response_reads_the_members_once_and_counts_only_known_customers(spark, large_tables):
+    listed = [(1, "c0"), (1, "c1"), (1, "stranger"), (1, None)]
+    members, read = metered(literal_table(spark, listed, "campaign_id bigint, master_id string"))
+    outcomes = spark.range(22).selectExpr(
+        "concat('c', id) AS master_id", "id % 4 = 0 AS bought", "if(id % 4 = 0, 2.5D, NULL) AS added_spend"
+    )
+    response = audiences.campaign_response(members, outcomes, spark.range(1, 3).toDF("campaign_id"))
+    assert rows_of(response) == [(1, 2, 1, 2.5, 0.5, 0.25, 2.0), (2, 0, 0, 0.0, None, 6 / 22, None)]
+    assert read.value == len(listed)
+
+
+def test_response_to_an_empty_export_lists_every_campaign(spark, any_size):
+    requests = literal_table(spark, [(1, ["champions"], None)], CAMPAIGN)
+    response = campaigns.measure_response(export(spark, 0), later_orders(export(spark, 20)), requests)
+    assert rows_of(response) == [(1, 0, 0, 0.0, None, None, None)]
+
+
+@pytest.mark.parametrize("master_id", ["concat('c', id)", "if(id % 5 = 0, 'hot', concat('c', id))"])
+def test_response_shuffles_only_a_few_rows_per_customer(spark, large_tables, master_id):
+    customers, requests = export(spark, 10_000, master_id), literal_table(spark, [(1, ["champions"], None)], CAMPAIGN)
+    with session_settings(spark, {SMALL_ROWS_SETTING: "2000"}):
+        scoring = shuffled_rows(spark, lambda: rfm.segment_table(rfm.metrics_from_export(customers)))
+        moved = shuffled_rows(spark, lambda: campaigns.measure_response(customers, later_orders(customers), requests))
+    # A customer's segment, categories, totals and outcome move once each. Scoring varies a little with its sample.
+    assert round((moved - scoring) / 10_000) <= 4

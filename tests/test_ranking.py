@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, checkpointed, rows_of
 from tillmark.operators import binning
 from tillmark.operators.binning import Measure, quantile_bins, value_tiers
-from tillmark.operators.joins import BLOOM_WORDS_SETTING, bloom_split, keep_members, lookup
+from tillmark.operators.joins import BLOOM_WORDS_SETTING, bloom_split, is_balanced, keep_members, lookup
 from tillmark.operators.quantiles import exact_quantiles
 from tillmark.operators.ranking import number_rows, rank_first, sorted_runs, top_k
 from tillmark.quality import DataQualityError
@@ -179,3 +179,8 @@ def test_a_large_lookup_spreads_identical_rows_over_all_tasks(spark, large_table
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4_000
     assert max(sizes) <= 2_000
+
+
+@pytest.mark.parametrize(("key", "expected"), [("id", True), ("id div 3", True), ("if(id % 5 = 0, 0, id)", False)])
+def test_a_table_with_a_hot_key_is_not_balanced(spark, key, expected):
+    assert is_balanced(spark.range(20_000).selectExpr(f"{key} AS k"), ["k"]) is expected

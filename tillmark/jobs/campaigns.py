Build the audiences of campaign_response once

Symptom: campaign_response shuffled about 10 times the size of its input.
Evidence: On 16 MB of input it wrote 154 MB and read 160 MB of shuffle. Two searches for hot keys each recomputed their input, so categories were deduplicated three times (43 MB), and categories and segments then moved again for a join that ran twice (54 MB).
Fix: Move each narrow input once, by customer. Segments are gathered in the join's own shuffle, categories are deduplicated first only if an id is hot, memberships are no longer recomputed to count their keys, and channel totals are added up before they move. campaign_audiences and audience_overlap share the new selection.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 511 -> 400 s, shuffle 1.54 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.37 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 1327 -> 861 s, shuffle 9.22 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.19 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 548 -> 376 s, shuffle 1.55 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -56,7 +56,8 @@ def audiences_from_csv(
 
 def campaign_members(customers: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Segment a customer export and select the audience of every row of a ``campaigns`` table."""
-    return audiences.campaign_audiences(customers, _segments(customers), campaigns)
+    segments = _segments(customers)
+    return audiences.campaign_audiences(customers, segments, campaigns, rows=segments.count())
 
 
 def export_campaigns(customers: DataFrame, campaigns: DataFrame, output: str) -> DataFrame:

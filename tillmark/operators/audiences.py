@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import contains_any
-from tillmark.operators.joins import keep_members, lookup
+from tillmark.operators.joins import is_balanced, keep_members, lookup
 from tillmark.runtime import checkpoint
 
 CATEGORIES = "interested_in_categories_12"
@@ -51,17 +51,27 @@ def select_audiences(
     return keep_members(interested, _per_audience(segments, by_segment), [*by, "audience", "master_id"], unique=unique)
 
 
-def campaign_audiences(customers: DataFrame, segments: DataFrame, campaigns: DataFrame) -> DataFrame:
+def campaign_audiences(
+    customers: DataFrame, segments: DataFrame, campaigns: DataFrame, *, rows: int | None = None
+) -> DataFrame:
     """One row per ``campaign_id`` and ``master_id`` that has one of its ``segments`` and ``interests``.
 
     The two conditions may be met by different rows of the customer. A campaign without interests takes
     its whole segments, and one without segments takes nobody. Customers meet campaigns by an equi-join
     on the segment, so only campaigns that want a customer's segment are tested against their categories.
+
+    ``rows`` is an upper bound on the size of ``segments``. Giving it saves a checkpoint and a shuffle.
     """
-    held = segments.where("master_id IS NOT NULL").select("master_id", "segment").distinct()
+    # There are few segments, so they are gathered per customer, which drops repeats in the join's own shuffle.
+    by_customer = segments.where("master_id IS NOT NULL").groupBy("master_id")
+    held = by_customer.agg(F.explode(F.collect_set("segment")).alias("segment"))
     wanted = campaigns.select("campaign_id", "interests", F.explode(F.array_distinct("segments")).alias("segment"))
-    profiles = customers.where("master_id IS NOT NULL").select("master_id", CATEGORIES).distinct()
-    segmented = lookup(profiles, held, ["master_id"], row_key=[CATEGORIES])
+    profiles = customers.where("master_id IS NOT NULL").select("master_id", CATEGORIES)
+    # Repeated profiles fall away at the end. Only a much-repeated id is worth a shuffle to drop them sooner.
+    balanced = is_balanced(profiles, ["master_id"])
+    if not balanced:
+        profiles = checkpoint(profiles.distinct()).frame
+    segmented = lookup(profiles, held, ["master_id"], rows=rows, row_key=[CATEGORIES], balanced=balanced)
     offers = lookup(segmented, wanted, ["segment"], row_key=["master_id", CATEGORIES])
     waived = "interests IS NULL OR size(interests) = 0"
     matching = offers.where(f"{waived} OR exists(interests, text -> contains({CATEGORIES}, text))")
@@ -100,7 +110,8 @@ def campaign_response(members: DataFrame, outcomes: DataFrame, campaigns: DataFr
     the audience, so they are never listed per campaign. A ratio with a zero divisor is null.
     """
     saved = checkpoint(outcomes, buyers=F.count_if("bought"))
-    reached = lookup(members, saved.frame, ["master_id"], rows=saved.rows, row_key=["campaign_id"])
+    # A customer is a member at most once per campaign, so none is hot.
+    reached = lookup(members, saved.frame, ["master_id"], rows=saved.rows, balanced=True)
     sums = reached.groupBy("campaign_id").agg(
         F.count("*").alias("audience_size"),
         F.count_if("bought").alias("buyer_count"),

@@ -94,9 +94,9 @@ def orders_since_export(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
     A missing order count, before or after, makes no buyer, and a missing spend gives null.
     """
-    old = current_customers(customers.select("row_id", "master_id", *_AMOUNTS))
-    new = _latest_per_customer(updates.select(old.columns), F.struct("exported_at", "update_id"))
-    before, after = (with_channel_totals(state).select("master_id", *_TOTALS) for state in (old, new))
+    old = current_customers(with_channel_totals(customers).select("row_id", "master_id", *_TOTALS))
+    new = _latest_per_customer(with_channel_totals(updates).select(old.columns), F.struct("exported_at", "update_id"))
+    before, after = (state.select("master_id", *_TOTALS) for state in (old, new))
     both = before.join(after.toDF("master_id", "orders", "spend"), "master_id", "left")
     bought = F.coalesce(F.col("orders") > F.col("order_num_total"), F.lit(False))
     added = F.when(bought, F.col("spend") - F.col("customer_value_total"))

@@ -12,6 +12,9 @@ from tillmark.runtime import checkpoint, is_small, shuffle_partitions
 _MOST_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 256
 
+# Enough hash buckets per shuffle partition that a bucket of ordinary keys stays far below a hot key's rows.
+_BUCKETS_PER_PARTITION = 64
+
 # A Bloom filter has at most this many 64-bit words, however many keys there are.
 BLOOM_WORDS_SETTING = "spark.tillmark.bloomFilterWords"
 DEFAULT_BLOOM_WORDS = 1 << 20
@@ -30,6 +33,7 @@ def lookup(
     *,
     rows: int | None = None,
     row_key: Sequence[str] = (),
+    balanced: bool = False,
 ) -> DataFrame:
     """Join ``table``, which has few and narrow rows per key, onto ``frame``, where a key may have any number.
 
@@ -41,6 +45,7 @@ def lookup(
         rows: an upper bound on the size of ``table``. Without it, the table is saved and counted.
         row_key: columns of ``frame`` that tell the rows of one key apart, and whose hash picks their salt.
             Without them, a ``frame`` with hot keys is saved, so that its rows can be salted by position.
+        balanced: no key of ``frame`` is hot, so it need not be computed an extra time to count them.
     """
     spark, keys = frame.sparkSession, list(keys)
     if rows is None:
@@ -48,7 +53,7 @@ def lookup(
         table, rows = saved.frame, saved.rows
     if is_small(spark, rows):
         return frame.join(F.broadcast(table), keys, how)
-    salts = salts_per_key(frame, _as_joined(frame, table, keys))
+    salts = None if balanced else salts_per_key(frame, _as_joined(frame, table, keys))
     if salts is None or row_key:
         return salted_join(frame, table, keys, salts, F.xxhash64(*row_key or keys), how)
     return salted_join(checkpoint(frame).frame, table, keys, salts, F.monotonically_increasing_id(), how)
@@ -72,6 +77,12 @@ def salts_per_key(frame: DataFrame, keys: Sequence[Column | str], weight: str |
     return F.when(key_hash.isin(list(hot)), F.get(constant(list(hot.values()), "array<int>"), place - 1)).otherwise(1)
 
 
+def is_balanced(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether it is certain that no key is hot. Keys are counted by hash bucket, so next to nothing is shuffled."""
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    return salts_per_key(frame, [F.pmod(F.xxhash64(*keys), F.lit(buckets))]) is None
+
+
 def salted_join(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column | None, deal: Column, how: str = "inner"
 ) -> DataFrame:
