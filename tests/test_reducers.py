@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, metered, rows_of
+from tests.support import assert_same_rows, metered, rows_of, shuffled_rows
 from tillmark.operators import reducers
 from tillmark.operators.reducers import PandasReducer, Plain, reduce_groups, reduce_groups_with_pandas
 from tillmark.sources.tables import literal_table
@@ -60,6 +60,28 @@ def test_missing_values_are_skipped_and_null_keys_dropped(spark):
     assert rows_of(reduced) == [(1, 2, 2.5), (2, 0, None)]
 
 
+def test_groups_that_fit_one_task_are_shuffled_once(spark, large_tables):
+    frame = spark.range(400, numPartitions=2).selectExpr("id div 10 AS k", "double(id) AS x", "-id AS y")
+    wanted = {"x": {"middle_x": reducers.median}, "y": {"middle_y": reducers.median}}
+    # Each row moves once, as does the size of each group.
+    assert shuffled_rows(spark, lambda: reduce_groups(frame, "k", wanted)) == 400 + 40
+
+
+def test_a_dominant_group_is_condensed_before_it_moves(spark, any_size):
+    frame = spark.range(4_000, numPartitions=2).selectExpr("0 AS k", "id % 5 AS x")
+    assert shuffled_rows(spark, lambda: reduce_groups(frame, "k", {"x": {"middle": reducers.median}})) < 50
+
+
+def test_gaps_and_repeats_count_alike_in_small_and_large_groups(spark, any_size):
+    group = [(1.0, None), (1.0, None), (math.nan, None), (None, None), (7.0, None)]
+    rows = [(key, *values) for key, copies in (("", 1), ("large", 9), (None, 9)) for values in group * copies]
+    wanted = {"x": {"n": reducers.count, "middle": reducers.median}, "y": {"n_y": reducers.count}}
+    frame = literal_table(spark, rows, "k string, x double, y bigint")
+    assert rows_of(reduce_groups(frame, "k", wanted)) == [("", 3, 1.0, 0), ("large", 27, 1.0, 0)]
+    assert rows_of(reduce_groups(frame, "k", {"k": {"n": reducers.count}})) == [("", 5), ("large", 45)]
+    assert rows_of(reduce_groups(literal_table(spark, [], frame.schema), "k", wanted)) == []
+
+
 def test_pandas_reducers_see_a_hot_group_only_in_parts(spark, table):
     wanted = {
         "x": {

Reduce ordinary groups in one shuffle in custom_aggregate

Symptom: custom_aggregate shuffled more than four times the size of its input.
Evidence: On 50 MB of input it wrote and read 216 MB of shuffle. Counting equal values scattered each customer over all partitions (76 MB), so group sizes barely combined (22 MB) and the runs had to move again to be sorted (111 MB) and reduced (6 MB).
Fix: reduce_groups sizes the groups first. Those within one task's share of the rows move once, by key, and one sort there yields their runs; larger groups are still counted by value before they move, and only their keys are broadcast, under the row limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 611 -> 609 s, shuffle 2.21 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 2974 -> 1934 s, shuffle 14.79 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 575 -> 557 s, shuffle 1.71 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -88,14 +88,20 @@ def sorted_runs(
     *,
     weight: str | None = None,
     positions: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """Lay out each group of ``by``, however large, in ascending ``order`` as runs of equal values.
 
     Beside ``by`` and ``order``, a run has its ``length``, its 0-based ``start`` in the group, the group's
     ``total`` length, and ``previous``, the ``order`` columns of the run before it as a struct. Given
     ``positions``, as in ``values_at``, runs that cover none of them may be left out.
+
+    ``rows`` is an upper bound on the rows of any one group. If it is small, one sort finds the runs: nothing is
+    saved, and a ``frame`` that is partitioned by group is not shuffled.
     """
     spark, length = frame.sparkSession, F.sum(weight) if weight else F.count("*")
+    if is_small(spark, rows) and not weight:
+        return _runs_from_rows(frame, by, order)
     runs = checkpoint(frame.groupBy(*by, *order).agg(length.alias("length")))
     if is_small(spark, runs.rows):
         return _runs_by_group(runs.frame, by, order)
@@ -132,6 +138,14 @@ def _runs_by_group(runs: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def _runs_from_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort the rows themselves, and let the first of equal rows stand for them all."""
+    placed = _runs_by_group(frame.select(*by, *order, F.expr("1L AS length")), by, order)
+    through_equals = Window.partitionBy(*by).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = placed.withColumn("length", F.count("*").over(through_equals) - F.col("start"))
+    return runs.where(~F.col("previous").eqNullSafe(F.struct(*order)))
+
+
 def _runs_by_block(runs: DataFrame, by: Sequence[str], order: Sequence[str], positions: Sequence[str]) -> DataFrame:
     # A range shuffle samples its bounds, so the blocks are saved before anything is counted on them.
     blocked = checkpoint(runs.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())).frame

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import all_present, quoted
 from tillmark.functions.dates import elapsed_days
+from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import sorted_runs
+from tillmark.runtime import checkpoint, shuffle_partitions, small_rows
+
+# A row is sorted once per column, repeats included, so each shuffle partition is cut into this many tasks per column.
+_TASKS_PER_COLUMN = 2
+
+# A group of this many rows unbalances no task, however small the table.
+_FEW_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -96,8 +104,8 @@ def longest_gap_days(runs: Runs) -> Column:
 def reduce_groups(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer | Plain]]) -> DataFrame:
     """One row per non-null ``key``. ``reducers`` maps each input column to its reducers, by result name.
 
-    For reducers of ``Runs``, one scan counts equal values and only those counts are sorted. ``Plain`` reducers
-    share one ordinary aggregation.
+    For reducers of ``Runs``, ``frame`` is scanned once. In a large group, equal values are counted and only those
+    counts are sorted. ``Plain`` reducers share one ordinary aggregation.
     """
     keyed, plain, ordered = frame.where(F.col(key).isNotNull()), [], {}
     for column, own in reducers.items():
@@ -107,7 +115,7 @@ def reduce_groups(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str
                 plain.append(reducer.aggregate(values).alias(name))
             else:
                 ordered.setdefault(column, {})[name] = reducer
-    result = _reduce_runs(keyed, key, ordered) if ordered else keyed.groupBy(key).agg(*plain)
+    result = _reduce_by_size(keyed, key, ordered) if ordered else keyed.groupBy(key).agg(*plain)
     if ordered and plain:
         result = result.join(keyed.groupBy(key).agg(*plain), key)
     return result.select(key, *(quoted(name) for own in reducers.values() for name in own))
@@ -127,7 +135,24 @@ def reduce_groups_with_pandas(
     )
 
 
-def _reduce_runs(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]]) -> DataFrame:
+def _reduce_by_size(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]]) -> DataFrame:
+    """Groups within one task's share of the rows move once, by key. Larger ones stay spread out by value."""
+    spark = frame.sparkSession
+    saved = checkpoint(frame.select(key, *(quoted(name) for name in reducers if name != key)))
+    tasks = _TASKS_PER_COLUMN * len(reducers) * shuffle_partitions(spark)
+    limit = min(small_rows(spark), max(saved.rows // tasks, _FEW_ROWS))
+    sizes = saved.frame.groupBy(key).agg(F.expr("count(1) AS _size"))
+    large = checkpoint(sizes.where(F.col("_size") > limit).select(key))
+    ordinary, hot = (
+        lookup(saved.frame, large.frame, [key], how, rows=large.rows) for how in ("left_anti", "left_semi")
+    )
+    reduced = _reduce_runs(ordinary.repartition(tasks, key), key, reducers, rows=limit)
+    return reduced.unionByName(_reduce_runs(hot, key, reducers)) if large.rows else reduced
+
+
+def _reduce_runs(
+    frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str, Reducer]], rows: int | None = None
+) -> DataFrame:
     """Sort all columns at once: a row becomes one row per column, and a reducer sees other columns' runs as null."""
     slots = [f"value_{number}" for number in range(len(reducers))]
     values = [
@@ -144,7 +169,7 @@ def _reduce_runs(frame: DataFrame, key: str, reducers: Mapping[str, Mapping[str,
         parts = (slots[number], "length", "start", "total", f"previous.{slots[number]}")
         view = Runs(*(F.expr(f"if(column_no = {number}, {part}, NULL)") for part in parts))
         results += [reducer(view).alias(name) for name, reducer in own.items()]
-    return sorted_runs(grouped, [key, "column_no"], slots).groupBy(key).agg(*results)
+    return sorted_runs(grouped, [key, "column_no"], slots, rows=rows).groupBy(key).agg(*results)
 
 
 def _aggregate(function: Callable[[pd.Series], Any], result_type: str) -> Callable[[str], Column]:
